@@ -51,9 +51,5 @@ def one_hot(index: ColumnLike, length: int) -> Column:
     return F.array(*[as_column(index).eqNullSafe(place).cast("int") for place in range(length)])
 
 
-def squared_distance(left: ColumnLike, right: ColumnLike) -> Column:
-    return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
-
-
 def array_sum(values: ColumnLike) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -17,9 +17,17 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(value: ColumnLike) -> Column:
     """The value itself, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+    if isinstance(value, str):
+        # One call to the JVM instead of five, which adds up over dozens of columns and folds.
+        return F.expr(f"CASE WHEN abs({quoted(value)}) < double('inf') THEN {quoted(value)} END")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def is_finite(*values: ColumnLike) -> Column:

@@ -1,0 +1,42 @@
+"""Keeping NumPy on one thread while fits run.
+
+The algebra between two passes is small, and several fits do theirs at once. OpenBLAS would give each a full
+team of spinning threads, which makes that algebra many times slower.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from numpy.linalg import lapack_lite
+
+_LOCK = threading.Lock()
+_counts_to_restore: list[int] = []
+
+
+@cache
+def _thread_controls() -> tuple[Callable[[], int], Callable[[int], None]]:
+    """The getter and setter of the thread count, under the names that NumPy's builds give them."""
+    library = ctypes.CDLL(lapack_lite.__file__)
+    for pattern in ("scipy_openblas_{}_num_threads64_", "openblas_{}_num_threads64_", "openblas_{}_num_threads"):
+        if hasattr(library, pattern.format("set")):
+            return getattr(library, pattern.format("get")), getattr(library, pattern.format("set"))
+    return lambda: 1, lambda count: None
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """The former count returns when the last of any overlapping blocks ends. Other BLAS builds are left alone."""
+    get_count, set_count = _thread_controls()
+    with _LOCK:
+        _counts_to_restore.append(get_count())
+        set_count(1)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            set_count(_counts_to_restore.pop())

@@ -6,6 +6,7 @@ which are added up in a tree of tasks.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ColumnLike
+from fitloom.ml.blas import one_blas_thread
 from fitloom.runtime import cached, partition_count
 
 Block = dict[str, np.ndarray]
@@ -59,7 +61,7 @@ class RowBlocks:
     @contextmanager
     def kept(cls, rows: DataFrame) -> Iterator[RowBlocks]:
         """Cache the blocks themselves, so that the passes of an iterative fit skip the conversion."""
-        with cached(rows.mapInArrow(_packed, "part binary")) as blocks:
+        with cached(rows.mapInArrow(_packed, "part binary")) as blocks, one_blas_thread():
             yield cls(blocks, packed=True)
 
     def sum(self, measure: Callable[..., Any], *arguments: Any) -> Any:
@@ -68,12 +70,11 @@ class RowBlocks:
 
     def sum_by_task(self, measure: Callable[[Iterator[Block]], Any]) -> Any:
         """Like `sum`, but `measure` sees all blocks of a task in turn."""
-        read = self._read
-        sums = self._rows.mapInArrow(lambda batches: iter([_as_batch(measure(read(batches)))]), "part binary")
+        sums = self._rows.mapInArrow(partial(_measured, self._read, measure), "part binary")
         tasks = self._tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(_merged, "part binary")
+            sums = sums.repartition(tasks).mapInArrow(partial(_measured, _unpacked, _total), "part binary")
         return _total(cloudpickle.loads(row.part) for row in sums.collect())
 
 
@@ -136,8 +137,11 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
     return (cloudpickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(_total(_unpacked(batches)))
+def _measured(read: Callable, measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not gc.get_freeze_count():
+        # A worker collects garbage after every task. Walking all imported modules would outlast a short pass.
+        gc.freeze()
+    yield _as_batch(measure(read(batches)))
 
 
 def _total(parts: Iterable[Any]) -> Any:

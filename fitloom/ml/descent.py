@@ -16,11 +16,11 @@ from fitloom.ml.linear import Line, descent_step, mean_squared_error
 from fitloom.ml.moments import Moments
 
 
-def descend(batches: Iterable[Moments], rates: Iterable[float]) -> Iterator[Line]:
-    """Start from zero and yield the line after each batch, stepping at the matching rate."""
+def descend(batches: Iterable[Moments], rates: Iterable[float], l2: float = 0.0) -> Iterator[Line]:
+    """Start from zero and yield the line after each batch, stepping at the matching rate. `l2` is a ridge."""
     line = None
     for batch, rate in zip(batches, rates):
-        line = descent_step(batch, line or Line(0.0, np.zeros(len(batch.mean) - 1)), rate)
+        line = descent_step(batch, line or Line(0.0, np.zeros(len(batch.mean) - 1)), rate, l2)
         yield line
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import divided, one_hot
+from fitloom.functions.arrays import one_hot
+from fitloom.functions.numeric import add_up
 from fitloom.ml.stages import Classifier, Predictor, Setting, Stage
 from fitloom.operators.joins import stack
 from fitloom.runtime import cached, collect_at_most, in_parallel
@@ -24,11 +25,17 @@ class SideBySide(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> PipelineModel:
         members = self.settings.members
-        used = dict.fromkeys(name for each in members for name in (each.settings.features, each.settings.label))
+        used = dict.fromkeys(name for each in members for name in each.input_columns())
         with cached(rows.select(*used)) as inputs:
             return PipelineModel(in_parallel(rows.sparkSession, lambda member: member.fit(inputs), members))
 
 
+def mean_ballot(voters: Sequence[str], classes: int, soft: bool) -> Column:
+    """Per class, the mean probability that the classifiers with these outputs give it, or its share of their votes."""
+    ballots = [F.col(f"{name}_probs") if soft else one_hot(name, classes) for name in voters]
+    return F.array(*[add_up(ballot[label] for ballot in ballots) / len(ballots) for label in range(classes)])
+
+
 class Vote(Classifier):
     """Classifiers that decide together, by mean probability or by majority. Ties go to the lowest class."""
 
@@ -50,9 +57,7 @@ class VoteModel(Predictor):
     def _transform(self, rows: DataFrame) -> DataFrame:
         s = self.settings
         names = [member.settings.output for member in s.members]
-        ballots = [F.col(f"{name}_probs") if s.soft else one_hot(name, s.classes) for name in names]
-        total = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), ballots)
-        return self._with_probabilities(PipelineModel(s.members).transform(rows), divided(total, len(names)))
+        return self._with_probabilities(PipelineModel(s.members).transform(rows), mean_ballot(names, s.classes, s.soft))
 
 
 class PerCategory(Stage, Estimator):

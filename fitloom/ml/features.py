@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal
-from fitloom.functions.numeric import finite, ratio
+from fitloom.functions.numeric import finite, quoted, ratio
 from fitloom.ml.stages import Setting, Stage
 from fitloom.operators.joins import Lookup, fits_broadcast, stack
 from fitloom.operators.profile import value_ranges, vector_stats
@@ -68,12 +68,10 @@ class Standardiser(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> ScalerModel:
         s = self.settings
-        summaries = [
-            F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
-            for value in map(finite, s.columns)
-        ]
-        means, deviations = zip(*rows.agg(*summaries).first())
-        return ScalerModel(columns=list(s.columns), centres=list(means), spreads=list(deviations), output=s.output)
+        positions = sorted(vector_stats(rows.select(F.array(*s.columns).alias("values")), "values").collect())
+        means = [position.mean_value for position in positions] or [None] * len(s.columns)
+        deviations = [position.std_value for position in positions] or means
+        return ScalerModel(columns=list(s.columns), centres=means, spreads=deviations, output=s.output)
 
 
 class RangeScaler(Stage, Estimator):
@@ -95,16 +93,16 @@ class RangeScaler(Stage, Estimator):
 class ScalerModel(Stage, Model):
     columns = Setting("numeric columns")
     centres = Setting("what is subtracted from each")
-    spreads = Setting("what each is then divided by; None for a constant column")
+    spreads = Setting("what each is then divided by; 0 for a constant column")
     output = Setting("array column to add")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         s = self.settings
         scaled = [
-            F.coalesce((finite(name) - centre) / spread, F.lit(0.0)) if spread else F.lit(0.0)
-            for name, centre, spread in zip(s.columns, s.centres, s.spreads)
+            f"if(abs({value}) < double('inf'), ({value} - {centre}D) / {spread}D, 0D)" if spread else "0D"
+            for value, centre, spread in zip(map(quoted, s.columns), s.centres, s.spreads)
         ]
-        return rows.withColumn(s.output, F.array(*scaled).cast("array<double>"))
+        return rows.withColumn(s.output, F.expr(f"array({', '.join(scaled)})").cast("array<double>"))
 
 
 class VectorStandardiser(Stage, Estimator):

@@ -63,12 +63,12 @@ def mean_squared_error(moments: Moments, line: Line) -> float:
     return float(max(residual @ moments.covariance @ residual, 0.0) + (line.intercept + moments.mean @ residual) ** 2)
 
 
-def descent_step(moments: Moments, line: Line, rate: float) -> Line:
-    """Move against the gradient of the mean squared error on the rows behind `moments`."""
+def descent_step(moments: Moments, line: Line, rate: float, l2: float = 0.0) -> Line:
+    """Move against the gradient of MSE + l2 * sum(w**2) on the rows behind `moments`."""
     residual = np.append(line.weights, -1.0)
     mean_error = line.intercept + moments.mean @ residual
-    error_times_input = moments.covariance[:-1] @ residual + mean_error * moments.mean[:-1]
-    return Line(float(line.intercept - 2 * rate * mean_error), line.weights - 2 * rate * error_times_input)
+    half_gradient = moments.covariance[:-1] @ residual + mean_error * moments.mean[:-1] + l2 * line.weights
+    return Line(float(line.intercept - 2 * rate * mean_error), line.weights - 2 * rate * half_gradient)
 
 
 def lines_by_group(rows: DataFrame, x: ColumnLike, y: ColumnLike, by: Sequence[str], least_span: float) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import SEED, draw
 from fitloom.ml.blocks import Block, RowBlocks, on_matrix
 from fitloom.ml.stages import Classifier, Predictor, Setting
-from fitloom.runtime import small_table
+from fitloom.runtime import partition_count, small_table
 
 
 class Layers(NamedTuple):
@@ -34,7 +34,7 @@ class Layers(NamedTuple):
         layers = cls(widths, np.zeros(_weight_count(widths), np.float32))
         source = np.random.default_rng(seed)
         for matrix in layers.matrices():
-            matrix[:-1] = source.normal(0, np.sqrt(2 / sum(matrix.shape)), matrix[:-1].shape)
+            matrix[:-1] = source.normal(0, np.sqrt(2 / len(matrix)), matrix[:-1].shape)
         return layers
 
     def matrices(self) -> list[np.ndarray]:
@@ -110,7 +110,7 @@ class DenseNetwork(Classifier):
         layers = resume.layers() if resume else self._first_layers(len(rows.select(s.features).first()[0]))
         history = list(resume.settings.history) if resume else []
         with ExitStack() as stack:
-            train = stack.enter_context(RowBlocks.kept(self._examples(rows)))
+            train = stack.enter_context(RowBlocks.kept(self._mixed(self._examples(rows))))
             held_out = None if validation is None else stack.enter_context(RowBlocks.kept(self._examples(validation)))
             best, best_epoch = layers, len(history)
             best_loss = _mean_loss(held_out, layers) if resume else None
@@ -127,6 +127,11 @@ class DenseNetwork(Classifier):
     def _examples(self, rows: DataFrame) -> DataFrame:
         return super()._examples(rows).withColumn("features", F.col("features").cast("array<float>"))
 
+    def _mixed(self, examples: DataFrame) -> DataFrame:
+        """Deal the rows out and shuffle them. Averaging weights only works if all tasks see the same kind of rows."""
+        dealt = examples.withColumn("_order", F.rand(self.settings.seed)).repartition(partition_count(examples))
+        return dealt.sortWithinPartitions("_order").drop("_order")
+
     def _first_layers(self, inputs: int) -> Layers:
         s = self.settings
         layers = Layers.random([inputs, *s.hidden, s.classes], s.seed)

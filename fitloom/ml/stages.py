@@ -74,6 +74,10 @@ class Learner(Stage, Estimator):
 
     _label_type = "double"
 
+    def input_columns(self) -> list[str]:
+        """The columns that fitting reads."""
+        return [self.settings.features, self.settings.label]
+
     def loss(self) -> Column:
         """The aggregate by which predictions are judged. Lower is better."""
         raise NotImplementedError

@@ -1,15 +1,18 @@
-"""Decision trees, random forests and bagging, grown by MLlib."""
+"""Decision trees and random forests, grown by MLlib."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import array_sum
+from fitloom.functions.numeric import share
 from fitloom.ml.blocks import Block, RowBlocks, to_numpy
 from fitloom.ml.mllib import MLlibModel, fit_with_mllib
 from fitloom.ml.stages import Candidate, Classifier, Learner, Regressor, Setting
@@ -85,34 +88,10 @@ class ForestRegressor(_Forest, Regressor):
         return fit_with_mllib(self, RandomForestRegressor(**self._options()), rows)
 
 
-class BaggedTrees(_Tree, Classifier):
-    """Many trees, each grown with all features on a small random sample of the rows."""
-
-    trees = Setting("number of trees", 500)
-    rows_per_tree = Setting("expected size of a tree's sample", 100)
-    with_replacement = Setting("true for bagging, false for pasting", True)
-
-    def _fit(self, rows: DataFrame) -> MLlibModel:
-        s = self.settings
-        # MLlib keeps a counter per row and tree. Drawing from a uniform pool the size of all samples together
-        # gives every tree an equally uniform sample and spares the counters of rows that no tree would use.
-        count = rows.count()
-        pool_rows = min(count, s.trees * s.rows_per_tree)
-        forest = RandomForestClassifier(
-            numTrees=s.trees,
-            featureSubsetStrategy="all",
-            bootstrap=s.with_replacement,
-            subsamplingRate=min(1.0, s.rows_per_tree / pool_rows),
-            **self._options(),
-        )
-        return fit_with_mllib(self, forest, rows.sample(pool_rows / count, s.seed))
-
-
 def tree_nodes(spark: SparkSession, fitted: MLlibModel) -> Block:
-    """All nodes of a tree or forest as arrays, read from MLlib's saved form, which is its only full export.
+    """The `linked_nodes` of a tree or forest, read from MLlib's saved form, which is its only full export.
 
-    `roots`, `left` and `right` are places in these arrays, and a leaf is its own child. `value` holds a node's
-    class shares, or its mean as a single column.
+    `value` holds a node's class shares, or its mean as a single column.
     """
     model = fitted.settings.model
     path = scratch_path(spark, "trees")
@@ -120,26 +99,39 @@ def tree_nodes(spark: SparkSession, fitted: MLlibModel) -> Block:
     stored = spark.read.parquet(f"{path}/data")
     is_forest, is_classifier = "treeID" in stored.columns, model.hasParam("probabilityCol")
     flat = stored.select("treeID", "nodeData.*") if is_forest else stored.withColumn("treeID", F.lit(0))
-    table = flat.select(
-        "treeID",
+    shares = F.transform("impurityStats", lambda members: share(members, array_sum("impurityStats")))
+    nodes = flat.select(
+        F.col("treeID").alias("tree"),
         "id",
         F.col("leftChild").alias("left"),
         F.col("rightChild").alias("right"),
         F.col("rawCount").alias("row_count"),
         F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
         F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        (F.col("impurityStats") if is_classifier else F.array("prediction")).alias("value"),
-    ).toArrow()
-    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")]).drop_columns("treeID")
+        (shares if is_classifier else F.array("prediction")).alias("value"),
+    )
+    return linked_nodes(nodes.toArrow())
+
+
+def linked_nodes(table: pa.Table) -> Block:
+    """Turn one row per `tree` and node `id` into arrays in which `roots`, `left` and `right` are places.
+
+    A leaf, which has negative children in the table, becomes its own child.
+    """
+    table = table.sort_by([("tree", "ascending"), ("id", "ascending")]).drop_columns("tree")
     nodes = {name: to_numpy(table[name]) for name in table.schema.names}
     places, place_in_tree = np.arange(table.num_rows), nodes.pop("id")
     for side in ("left", "right"):
         nodes[side] = np.where(nodes[side] < 0, places, places - place_in_tree + nodes[side])
-    if is_classifier:
-        nodes["value"] = nodes["value"] / np.maximum(nodes["value"].sum(axis=1, keepdims=True), 1)
     return nodes | {"roots": np.flatnonzero(place_in_tree == 0)}
 
 
+def step_down(nodes: Block, points: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """Move every point (row) one level down in every tree (column)."""
+    goes_left = np.take_along_axis(points, nodes["feature"][reached], axis=1) <= nodes["threshold"][reached]
+    return np.where(goes_left, nodes["left"][reached], nodes["right"][reached])
+
+
 def _losses_by_size(nodes: Block, trees: int, depth: int, block: Block) -> tuple[int, np.ndarray]:
     """The summed loss of every leading set of trees at every depth, as a matrix of depths by tree counts."""
     points, labels = block["features"], block["label"][:, None]
@@ -151,8 +143,7 @@ def _losses_by_size(nodes: Block, trees: int, depth: int, block: Block) -> tuple
             losses[level] = np.square(votes[:, :, 0] / np.arange(1, trees + 1) - labels).sum(axis=0)
         else:
             losses[level] = (votes.argmax(axis=2) != labels).sum(axis=0)
-        goes_left = np.take_along_axis(points, nodes["feature"][reached], axis=1) <= nodes["threshold"][reached]
-        reached = np.where(goes_left, nodes["left"][reached], nodes["right"][reached])
+        reached = step_down(nodes, points, reached)
     return len(points), losses
 
 

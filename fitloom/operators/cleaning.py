@@ -29,6 +29,11 @@ def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return nulls_for_non_finite(rows).dropna(subset=list(columns))
 
 
+def fill_missing(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Put each column's given value in place of its nulls. A value of None leaves the column as it is."""
+    return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
+
+
 def missing_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows (column_name, row_count, missing_count) from one pass."""
     columns = list(columns or rows.columns)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from fitloom.functions.numeric import add_up
+from fitloom.runtime import checkpoint, shuffle_width
 
+SALT = "_salt"
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 _BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD = 32
@@ -58,13 +60,17 @@ class Lookup:
         if self.broadcast:
             joined = facts.join(F.broadcast(table), list(self.keys), how)
         else:
-            salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in self.keys]
-            copies = F.when(F.xxhash64(*typed_keys).isin(*self.hot_hashes), salts).otherwise(1)
-            salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
-            copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-            joined = salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
-        return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
+            copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._copies(facts) - 1)))
+            joined = self.salted(facts).join(copied, [*self.keys, SALT], how)
+        return joined.select(*dict.fromkeys([*facts.columns, *joined.columns])).drop(SALT)
+
+    def salted(self, facts: DataFrame) -> DataFrame:
+        """Add the salt. Facts that are joined many times can be partitioned by keys and salt beforehand."""
+        return facts if SALT in facts.columns else facts.withColumn(SALT, F.spark_partition_id() % self._copies(facts))
+
+    def _copies(self, facts: DataFrame) -> Column:
+        typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in self.keys]
+        return F.when(F.xxhash64(*typed_keys).isin(*self.hot_hashes), shuffle_width(facts.sparkSession)).otherwise(1)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,12 +80,12 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`."""
-    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    return lookup_join(rows, checkpoint(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `unwanted`."""
-    return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, checkpoint(unwanted.select(*keys).distinct()), keys, "left_anti")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -170,7 +170,7 @@ def kernel_densities(rows: DataFrame, value: str, by: Sequence[str], points: int
 
 def vector_stats(rows: DataFrame, column: str, divisor: float = 1.0) -> DataFrame:
     """Count, mean, population deviation and range of each array position, after dividing by `divisor`."""
-    value = F.col("element").cast("double") / divisor
+    value = finite("element").cast("double") / divisor
     low, high = F.min(value), F.max(value)
     return (
         rows.select(F.posexplode(column).alias("pos", "element"))

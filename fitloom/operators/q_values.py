@@ -6,28 +6,48 @@ has edges. A next state that is null or has no legal action ends the episode and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import Lookup, lookup_join
-from fitloom.runtime import cached, checkpoint
+from fitloom.operators.joins import SALT, Lookup, lookup_join
+from fitloom.runtime import cached, checkpoint, shuffle_width
 
 CHOICE = ["state_id", "action"]
 
-_SWEEPS_PER_CHECKPOINT = 5
+_SWEEPS_PER_CHECKPOINT = 7
+_EDGES_PER_TASK = 200_000
 
 
+@dataclass(frozen=True)
 class _Sweeper:
     """Synchronous Bellman sweeps, for several discounts at once. State values have one column per discount."""
 
-    def __init__(self, edges: DataFrame, discounts: Sequence[float]):
-        self.edges = edges
-        self.discounts = {f"value_{place}": float(discount) for place, discount in enumerate(discounts)}
-        states = edges.select(F.col("state_id").alias("next_state_id")).distinct()
-        self.zeros = checkpoint(states.withColumns(dict.fromkeys(self.discounts, F.lit(0.0))))
-        self.lookup = Lookup.choose(edges, self.zeros, ["next_state_id"])
+    edges: DataFrame
+    lookup: Lookup
+    discounts: dict[str, float]
+    zeros: DataFrame
+
+    @classmethod
+    @contextmanager
+    def over(cls, edges: DataFrame, discounts: Sequence[float]) -> Iterator[_Sweeper]:
+        """Cache the edges in the layout in which a sweep moves least data."""
+        named = {f"value_{place}": float(discount) for place, discount in enumerate(discounts)}
+        states = checkpoint(edges.groupBy(F.col("state_id").alias("next_state_id")).count())
+        zeros = states.drop("count").withColumns(dict.fromkeys(named, F.lit(0.0)))
+        lookup = Lookup.choose(edges, zeros, ["next_state_id"])
+        count, of_busiest_state = (size or 0 for size in states.agg(F.sum("count"), F.max("count")).first())
+        if not lookup.broadcast:
+            edges = lookup.salted(edges).repartition(shuffle_width(edges.sparkSession), "next_state_id", SALT)
+        elif of_busiest_state <= _EDGES_PER_TASK:
+            # With all edges of a state in one task, a sweep needs no shuffle at all.
+            edges = edges.repartition(2 + count // _EDGES_PER_TASK, "state_id")
+        with cached(edges):
+            edges.count()
+            yield cls(edges, lookup, named, zeros)
 
     def action_values(self, state_values: DataFrame) -> DataFrame:
         expected = [
@@ -56,8 +76,7 @@ def iterate_q_values(edges: DataFrame, discounts: Sequence[float], sweeps: int)
     """Rows (state_id, action, discount, q_value) after exactly `sweeps` sweeps from zero."""
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    with cached(edges):
-        sweeper = _Sweeper(edges, discounts)
+    with _Sweeper.over(edges, discounts) as sweeper:
         return sweeper.q_table(sweeper.advance(sweeper.zeros, sweeps - 1))
 
 
@@ -67,8 +86,7 @@ def solve_q_values(edges: DataFrame, discount: float, tolerance: float) -> DataF
         raise ValueError("values only settle for a discount from 0 to below 1")
     # Each stretch of sweeps shrinks the error by this factor, so its largest change bounds the error left.
     shrink = discount**_SWEEPS_PER_CHECKPOINT
-    with cached(edges):
-        sweeper = _Sweeper(edges, [discount])
+    with _Sweeper.over(edges, [discount]) as sweeper:
         values = sweeper.zeros
         while True:
             before = values.withColumnRenamed("value_0", "before")

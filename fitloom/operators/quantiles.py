@@ -6,20 +6,31 @@ Exact quantiles ignore values that are not finite and interpolate linearly at pl
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal
-from fitloom.functions.numeric import finite, is_finite
+from fitloom.functions.numeric import is_finite
 from fitloom.operators.ordering import with_running_totals
 from fitloom.runtime import checkpoint
 
 SORT_LIMIT = 200_000
 _ACCURACY = 2_000
-_GRID_STEPS = 2_000
+_GRID_STEPS = 1_000
+# With more groups than this, Spark would sort the rows instead of keeping one sketch per group.
+_SEARCHES_PER_PASS = 120
+
+
+class _Search(NamedTuple):
+    """The hunt for the value of `rank`, from 0, among a column's values strictly between `low` and `high`."""
+
+    column: int
+    rank: int = 0
+    low: float = -math.inf
+    high: float = math.inf
 
 
 def column_quantiles(
@@ -30,87 +41,80 @@ def column_quantiles(
     A sketch brackets each wanted rank. A second pass counts the values below the bracket and sorts those
     inside it. A bracket that may hold more than `sort_limit` values is first narrowed in the same way.
     """
-    values = {name: finite(F.col(name).cast("double")) for name in columns}
-    sketches = _sketch(rows, values)
-    places = {name: [p * (sketch.size - 1) for p in probabilities] for name, sketch in sketches.items() if sketch.size}
-    searches = {
-        (name, rank): _Search.around(values[name], rank, sketches[name])
-        for name, wanted in places.items()
-        for place in wanted
-        for rank in (math.floor(place), math.ceil(place))
+    values = rows.select(F.array(*columns).cast("array<double>").alias("values"))
+    sketches = _sketch(values, [_Search(column) for column in range(len(columns))])
+    places = {search.column: [p * (sketch.size - 1) for p in probabilities] for search, sketch in sketches.items()}
+    wanted = {
+        _Search(column, rounded(place)): sketches[_Search(column)]
+        for column, own in places.items()
+        for place in own
+        for rounded in (math.floor, math.ceil)
     }
-    found = _find(rows, searches, sort_limit)
+    found = _find(values, wanted, sort_limit)
 
-    def interpolate(name: str, place: float) -> float:
-        low, high = found[name, math.floor(place)], found[name, math.ceil(place)]
+    def interpolate(column: int, place: float) -> float:
+        low, high = found[_Search(column, math.floor(place))], found[_Search(column, math.ceil(place))]
         return low + (high - low) * (place % 1)
 
-    return {
-        name: [interpolate(name, place) for place in places[name]] if name in places else [None] * len(probabilities)
-        for name in columns
-    }
+    quantiles = {columns[column]: [interpolate(column, place) for place in own] for column, own in places.items()}
+    return {name: quantiles.get(name, [None] * len(probabilities)) for name in columns}
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5]).items()}
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The value of a rank, from 0, lies in [low, high], with at most `most_inside` values strictly between."""
-
-    value: Column
-    rank: int
-    low: float
-    high: float
-    most_inside: float
-
-    @classmethod
-    def around(cls, value: Column, rank: int, sketch: Row) -> _Search:
-        margin = 2 * sketch.size / _ACCURACY + 2
-        first = max(math.floor((rank - margin) / sketch.size * _GRID_STEPS), 0)
-        last = min(math.ceil((rank + margin) / sketch.size * _GRID_STEPS), _GRID_STEPS)
-        return cls(value, rank, sketch.grid[first], sketch.grid[last], 4 * margin + 2 * sketch.size / _GRID_STEPS)
-
-    def inside(self) -> Column:
-        return F.when((self.value > self.low) & (self.value < self.high), self.value)
-
-    def probe(self, sort_limit: int) -> Column:
-        rank_inside = self.rank - F.count_if(self.value <= self.low)
-        picked = F.lit(None).cast("double")
-        if self.most_inside <= sort_limit:
-            picked = F.get(F.sort_array(F.collect_list(self.inside())), rank_inside.try_cast("int"))
-        return F.struct(rank_inside.alias("rank"), F.count(self.inside()).alias("size"), picked.alias("picked"))
-
-
-def _sketch(rows: DataFrame, values: Mapping[Hashable, Column]) -> dict[Hashable, Row]:
-    if not values:
-        return {}
-    steps = array_literal([step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])
-    sketches = [
-        F.struct(F.count(value).alias("size"), F.percentile_approx(value, steps, _ACCURACY).alias("grid")).alias(f"s{i}")
-        for i, value in enumerate(values.values())
-    ]
-    return dict(zip(values, rows.agg(*sketches).first()))
-
-
-def _find(rows: DataFrame, searches: Mapping[Hashable, _Search], sort_limit: int) -> dict[Hashable, float]:
-    if not searches:
-        return {}
-    measures = [search.probe(sort_limit).alias(f"p{i}") for i, search in enumerate(searches.values())]
-    probes = dict(zip(searches, rows.agg(*measures).first()))
+def _find(values: DataFrame, sketches: Mapping[_Search, Row], sort_limit: int) -> dict[_Search, float]:
+    brackets = {search: _bracket(search.rank, sketch, sort_limit) for search, sketch in sketches.items()}
+    inside = "if(value > first AND value < last, value, NULL)"
+    rank_inside = "max(rank) - count_if(value <= first)"
+    probes = _measure(
+        values,
+        brackets,
+        f"{rank_inside} AS rank",
+        f"count({inside}) AS size",
+        f"get(sort_array(collect_list(if(sortable, {inside}, NULL))), try_cast({rank_inside} AS int)) AS picked",
+    )
     found, narrowed = {}, {}
-    for key, search in searches.items():
-        if probes[key].rank < 0:
-            found[key] = search.low
-        elif probes[key].rank >= probes[key].size:
-            found[key] = search.high
-        elif probes[key].picked is not None:
-            found[key] = probes[key].picked
+    for search, probe in probes.items():
+        first, last = brackets[search]["first"], brackets[search]["last"]
+        if not 0 <= probe.rank < probe.size:
+            found[search] = first if probe.rank < 0 else last
+        elif probe.picked is not None:
+            found[search] = probe.picked
         else:
-            narrowed[key] = search.inside()
-    closer = {key: _Search.around(narrowed[key], probes[key].rank, s) for key, s in _sketch(rows, narrowed).items()}
-    return found | _find(rows, closer, sort_limit)
+            narrowed[search] = _Search(search.column, probe.rank, first, last)
+    closer = _find(values, _sketch(values, narrowed.values()), sort_limit) if narrowed else {}
+    return found | {search: closer[inner] for search, inner in narrowed.items()}
+
+
+def _bracket(rank: int, sketch: Row, sort_limit: int) -> dict:
+    """Two values that surely enclose the rank, and whether surely few enough values lie strictly between them."""
+    margin = 2 * sketch.size / _ACCURACY + 2
+    first = max(math.floor((rank - margin) / sketch.size * _GRID_STEPS), 0)
+    last = min(math.ceil((rank + margin) / sketch.size * _GRID_STEPS), _GRID_STEPS)
+    most_inside = 4 * margin + 2 * sketch.size / _GRID_STEPS
+    return {"first": sketch.grid[first], "last": sketch.grid[last], "sortable": most_inside <= sort_limit}
+
+
+def _sketch(values: DataFrame, searches: Iterable[_Search]) -> dict[_Search, Row]:
+    steps = f"from_json('{[step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]}', 'array<double>')"
+    aggregates = "count(*) AS size", f"percentile_approx(value, {steps}, {_ACCURACY}) AS grid"
+    return _measure(values, {search: {} for search in searches}, *aggregates)
+
+
+def _measure(values: DataFrame, searches: Mapping[_Search, dict], *aggregates: str) -> dict[_Search, Row]:
+    """Aggregate each search's `value`, with its fields and bracket at hand. Searches without values get no row."""
+    fields = "number int, column int, rank bigint, low double, high double, first double, last double, sortable boolean"
+    listed = list(searches)
+    described = [{"number": number, **search._asdict(), **searches[search]} for number, search in enumerate(listed)]
+    measured = {}
+    for start in range(0, len(listed), _SEARCHES_PER_PASS):
+        some = array_literal(described[start : start + _SEARCHES_PER_PASS], f"array<struct<{fields}>>")
+        long = values.select("values", F.inline(some)).withColumn("value", F.expr("values[column]"))
+        groups = long.where("value > low AND value < high").groupBy("number").agg(*map(F.expr, aggregates))
+        measured |= {listed[row.number]: row for row in groups.collect()}
+    return measured
 
 
 def group_quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:

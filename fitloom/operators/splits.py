@@ -1,4 +1,4 @@
-"""Samples, hold-out splits and cross-validation folds of exact size.
+"""Samples, hold-out splits and cross-validation folds.
 
 Chance enters only through a hash of the row key, so a seed gives the same result however the input is
 ordered or partitioned. `key` always names columns that tell all rows apart.
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal
@@ -76,15 +76,46 @@ def sample_distinct(rows: DataFrame, wanted: int, seed: int = SEED) -> DataFrame
 
 
 def _generous_share(wanted: int, count: int) -> float:
-    """A sampling rate that yields fewer than `wanted` rows with a probability below e**-50 (Chernoff bound)."""
-    return (wanted + 10 * math.sqrt(wanted) + 100) / max(count, 1)
+    """A sampling rate that all but surely yields `wanted` of `count` rows."""
+    return (wanted + _leeway(wanted)) / max(count, 1)
+
+
+def _leeway(expected: Column | int) -> Column | float:
+    """A random count strays this far from its expectation with a probability below e**-50 (Chernoff bound)."""
+    return 10 * expected**0.5 + 100
 
 
 def random_split(rows: DataFrame, key: Sequence[str], test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add `split`: 'test' for a random `test_fraction` of the rows, rounded up, and 'train' for the rest."""
-    held_out = F.col("pos") >= F.col("_size") - share_rounded_up("_size", test_fraction)
-    shuffled = shuffle(rows, key, seed, size="_size")
-    return shuffled.select(*rows.columns, F.when(held_out, TEST).otherwise(TRAIN).alias("split"))
+    count = rows.count()
+    ticket = _ticket(key, seed)
+    quota = {"stratum_rows": F.lit(count), "stratum_test_rows": F.lit(math.ceil(count * _exact(test_fraction)))}
+    last = _last_test_tickets(rows.withColumns({"_stratum": ticket["chance"] >= 0, **quota}), ticket).first()
+    if last is None:
+        return rows.withColumn("split", F.lit(TRAIN))
+    bar = F.struct(*[F.lit(value).alias(name) for name, value in last["_last_ticket"].asDict().items()])
+    return rows.withColumn("split", F.when(ticket <= bar, TEST).otherwise(TRAIN))
+
+
+def _ticket(key: Sequence[str], seed: int) -> Column:
+    """A random sort key that is wide enough for no two rows to share it."""
+    return F.struct(uniform(key, seed, "hold-out").alias("chance"), draw(key, seed, "hold-out ties").alias("tie"))
+
+
+def _last_test_tickets(rows: DataFrame, ticket: Column) -> DataFrame:
+    """Per `_stratum` with a quota, the ticket that fills it. Rows with a ticket up to that one are the test rows.
+
+    Tickets are uniform, so the quota ends near a known value (Meng, 2013). Rows well below it are only counted,
+    rows well above are ignored, and just some twenty times the square root of the quota are sorted.
+    """
+    quota, expected_rank = F.col("stratum_test_rows"), ticket["chance"] * F.col("stratum_rows")
+    counted = (
+        rows.where((quota > 0) & (expected_rank < quota + _leeway(quota)))
+        .groupBy("_stratum", quota, F.when(expected_rank >= quota - _leeway(quota), ticket).alias("_last_ticket"))
+        .count()
+    )
+    filled = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last_ticket"))
+    return counted.withColumn("_filled", filled).where(F.col("_filled") == quota).select("_stratum", "_last_ticket")
 
 
 def three_way_split(rows: DataFrame, key: Sequence[str], held_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -113,14 +144,17 @@ def stratified_split(
 ) -> DataFrame:
     """Hold out `test_fraction` of the rows, rounded up, with every stratum within one row of its share.
 
-    Adds `stratum_rows`, `stratum_test_rows` and `split`. Null is a stratum of its own.
+    Adds `stratum_rows`, `stratum_test_rows` and `split`. Null is a stratum of its own. Each stratum gets a bar
+    that its rows' tickets are compared with, so the rows themselves are not sorted.
     """
     # Wrapped in a struct, null strata match each other in a join.
     grouped = rows.withColumn("_stratum", F.struct(as_column(stratum).alias("value")))
-    placed = with_position(grouped, [draw(key, seed, "stratified"), *key], ["_stratum"], position="_pos")
-    joined = lookup_join(placed, _test_quotas(grouped, _exact(test_fraction)), ["_stratum"])
-    split = F.when(F.col("_pos") < F.col("stratum_test_rows"), TEST).otherwise(TRAIN)
-    return joined.withColumn("split", split).drop("_stratum", "_pos")
+    ticket = _ticket(key, seed)
+    quotas = _test_quotas(grouped, _exact(test_fraction))
+    bars = _last_test_tickets(lookup_join(grouped, quotas, ["_stratum"]), ticket)
+    joined = lookup_join(grouped, checkpoint(quotas.join(bars, "_stratum", "left")), ["_stratum"])
+    split = F.when(ticket <= F.col("_last_ticket"), TEST).otherwise(TRAIN)
+    return joined.withColumn("split", split).drop("_stratum", "_last_ticket")
 
 
 def _test_quotas(grouped: DataFrame, fraction: Fraction) -> DataFrame:
@@ -144,13 +178,18 @@ def with_folds(
     return placed.withColumn(output, block_number("_pos", "_size", folds)).drop("_pos", "_size")
 
 
-def with_random_folds(
-    rows: DataFrame, key: Sequence[str], folds: int, by: Sequence[str] = (), seed: int = SEED
+def with_stratified_folds(
+    rows: DataFrame, key: Sequence[str], folds: int, by: Sequence[str], seed: int = SEED
 ) -> DataFrame:
-    """Like `with_folds`, but in a random order, for tables whose key order carries information."""
+    """Deal the rows of each class to the folds at random, in numbers that differ by at most one."""
     return with_folds(rows, [draw(key, seed, "folds"), *key], folds, by)
 
 
+def with_random_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
+    """Give each row a `fold` on its own. That takes no pass over the data, but sizes are only about equal."""
+    return rows.withColumn("fold", F.pmod(draw(key, seed, "folds"), F.lit(folds)).cast("int"))
+
+
 @dataclass(frozen=True)
 class TimeFolds:
     """Validation on stretches of time, with unused blocks on both sides so that neighbouring hours cannot leak.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.functions.numeric import whole_quotient
+from fitloom.operators.cleaning import with_presence_flags
 from fitloom.operators.ordering import SLICE, across_slices, join_carried, with_position, with_slices
-from fitloom.runtime import checkpoint
+from fitloom.runtime import checkpoint, shuffle_width
 
 
-def densify(rows: DataFrame, keys: Sequence[str], time: str, grid: range | None = None) -> DataFrame:
-    """Add a row of nulls for every missing whole time, from a series' first row to its last or over all of `grid`.
+def densify(
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str], grid: range | None = None
+) -> DataFrame:
+    """Add a row with null `measures` for every missing whole time. Other columns repeat those of a neighbour.
 
-    The input must have one row per series and time, all inside the grid. A series is then no longer than
-    its time span, however many raw rows it was made from.
+    A series runs from its first row to its last, or over all of `grid`. The input must have one row per series
+    and time, inside the grid. A series is then no longer than its time span, however many raw rows it came from.
     """
     series = Window.partitionBy(*keys).orderBy(time)
     now = F.col(time)
@@ -28,33 +31,38 @@ def densify(rows: DataFrame, keys: Sequence[str], time: str, grid: range | None
         "_to": F.coalesce(F.lead(time).over(series) - 1, end),
     }
     expanded = rows.withColumns(reach).withColumn("_time", F.explode(F.sequence("_from", "_to")))
-    values = [name for name in rows.columns if name not in (*keys, time)]
-    return expanded.select(
-        *keys, F.col("_time").alias(time), *[F.when(F.col("_time") == now, F.col(name)).alias(name) for name in values]
-    )
+    observed = {name: F.when(F.col("_time") == now, F.col(name)) for name in measures}
+    return expanded.withColumns({time: F.col("_time"), **observed}).select(*rows.columns)
 
 
-def interpolate(rows: DataFrame, keys: Sequence[str], time: str, fallbacks: Mapping[str, float | None]) -> DataFrame:
-    """Fill the nulls of the columns in `fallbacks` linearly in time, and with the nearest value at both ends.
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str], grid: range | None = None
+) -> DataFrame:
+    """`densify`, then fill the measures linearly in time, and with the nearest value at both ends.
 
-    A series without any value gets the column's fallback. The input must have one row per series and time.
+    `had_<measure>` is 1 where a value was observed. A series without any value keeps its nulls.
     """
-    # Looking ahead is written as looking back in reverse order: Spark rescans a forward frame for every row.
+    # The neighbours are found before the rows multiply. Looking ahead is written as looking back in reverse
+    # order, because Spark rescans a forward frame for every row.
+    series = Window.partitionBy(*keys)
     frames = {
-        side: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        for side, order in (("before", F.asc(time)), ("after", F.desc(time)))
+        "after": series.orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1),
+        "before": series.orderBy(time).rowsBetween(Window.unboundedPreceding, 0),
     }
     anchors, filled = {}, {}
-    for name, fallback in fallbacks.items():
-        observed_time = F.when(F.col(name).isNotNull(), F.col(time))
+    for name in measures:
+        observed_time = F.when(F.isnotnull(name), F.col(time))
         for side, frame in frames.items():
             anchors[f"_{name}_{side}"] = F.last(name, ignorenulls=True).over(frame)
             anchors[f"_{name}_{side}_time"] = F.last(observed_time, ignorenulls=True).over(frame)
         before, after = F.col(f"_{name}_before"), F.col(f"_{name}_after")
         start, end = F.col(f"_{name}_before_time"), F.col(f"_{name}_after_time")
-        between = before + F.try_divide((after - before) * (F.col(time) - start), end - start)
-        filled[name] = F.coalesce(F.col(name), between, before, after, F.lit(fallback))
-    return rows.withColumns(anchors).withColumns(filled).select(*rows.columns)
+        between = F.when(F.col(time) > start, before + (after - before) * (F.col(time) - start) / (end - start))
+        filled[name] = F.coalesce(between, before, after)
+    # A stated partition count keeps Spark from merging partitions that are only small until they are filled.
+    anchored = rows.repartition(shuffle_width(rows.sparkSession), *keys).withColumns(anchors)
+    complete = with_presence_flags(densify(anchored, keys, time, measures, grid), measures)
+    return complete.withColumns(filled).drop(*anchors)
 
 
 def run_lengths(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """Energy use of buildings: from raw meter readings and weather reports to validated models and forecasts."""
 
-from fitloom.plans.energy.faults import energy_zero_cleanup, zero_run_lengths
+from fitloom.plans.energy.faults import (
+    energy_clean_training_table,
+    energy_zero_cleanup,
+    meter_reading_spikes,
+    zero_run_lengths,
+)
 from fitloom.plans.energy.ingest import compact_energy_exports
 from fitloom.plans.energy.models import (
     energy_boosted_validation,
@@ -10,6 +15,7 @@ from fitloom.plans.energy.models import (
 )
 from fitloom.plans.energy.profiles import (
     approx_reading_quantiles,
+    building_register_coverage,
     building_size_outliers,
     energy_site_hour_profile,
     meter_coverage,
@@ -30,9 +36,11 @@ from fitloom.plans.energy.weather import weather_observed, weather_repair
 __all__ = [
     "approx_reading_quantiles",
     "blocked_time_folds",
+    "building_register_coverage",
     "building_size_outliers",
     "compact_energy_exports",
     "energy_boosted_validation",
+    "energy_clean_training_table",
     "energy_linear_baseline",
     "energy_model_training",
     "energy_scoring_table",
@@ -41,6 +49,7 @@ __all__ = [
     "energy_training_table",
     "energy_zero_cleanup",
     "meter_coverage",
+    "meter_reading_spikes",
     "meter_series_repair",
     "per_series_temperature_model",
     "sample_readings",

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.clock import hours_since
-from fitloom.functions.numeric import all_of
-from fitloom.operators.joins import lookup_join
+from fitloom.functions.numeric import all_of, is_positive
+from fitloom.operators.joins import drop_matching, lookup_join
 from fitloom.operators.ordering import with_running_totals
-from fitloom.operators.timeseries import run_lengths
+from fitloom.operators.timeseries import apply_in_order, run_lengths
 from fitloom.plans.energy.conventions import CHILLED_WATER, ELECTRICITY, EPOCH, HOT_WATER, SERIES, STEAM
-from fitloom.runtime import checkpoint
+from fitloom.plans.energy.tables import energy_training_table
+from fitloom.runtime import checkpoint, together
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
@@ -104,3 +106,34 @@ def zero_run_lengths(spark: SparkSession, data_dir: str, rule: Column | None = N
     """
     readings = read_table(spark, data_dir, "meter_readings").withColumn("is_zero", is_zero() if rule is None else rule)
     return run_lengths(readings, SERIES, READING_ORDER, "is_zero")
+
+
+def energy_clean_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ZeroRules = ZeroRules()
+) -> DataFrame:
+    """Give the training table without faulty zeros and unknown meters, for models that should see neither.
+
+    Writes `training_table` and `clean_training_table`.
+    """
+    out = OutputFolder(spark, output_dir)
+    table, judged = together(
+        spark,
+        lambda: energy_training_table(spark, data_dir, out.root),
+        lambda: with_verdicts(read_table(spark, data_dir, "meter_readings"), rules),
+    )
+    clean = drop_matching(table, judged.where(F.col("verdict") != KEPT), ["reading_id"])
+    return out.write_table("clean_training_table", clean)
+
+
+def meter_reading_spikes(spark: SparkSession, data_dir: str, history: int = 24, factor: float = 100.0) -> DataFrame:
+    """List readings over `factor` times the median of the `history` before them, which suggests a wrong unit.
+
+    Only readings above zero count, so the end of a shutdown is no spike.
+    """
+
+    def usual_level(series: pd.DataFrame) -> pd.Series:
+        return series["meter_reading"].rolling(history).median().shift()
+
+    readings = read_table(spark, data_dir, "meter_readings").where(is_positive("meter_reading"))
+    compared = apply_in_order(readings, SERIES, READING_ORDER, usual_level, "usual_reading double", look_back=history)
+    return compared.where(F.col("meter_reading") > factor * F.col("usual_reading"))

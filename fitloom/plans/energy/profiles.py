@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.clock import hour_of_day
 from fitloom.functions.numeric import finite, is_finite, zero_below
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import drop_matching, keep_matching, lookup_join, stack
 from fitloom.operators.ordering import top_k
 from fitloom.operators.profile import box_outliers, correlation_matrix, kernel_densities
 from fitloom.operators.quantiles import approximate_percentiles
 from fitloom.plans.energy.conventions import SERIES, UNKNOWN
 from fitloom.plans.energy.faults import KEPT, with_verdicts
 from fitloom.plans.energy.weather import repair_weather
-from fitloom.runtime import together
+from fitloom.runtime import checkpoint, together
 from fitloom.sources.tables import WEATHER_MEASURES, read_table
 
 _SMALLEST_DENSITY = 1e-12
@@ -60,6 +60,18 @@ def meter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def building_register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every building whether it is 'metered', registered but 'silent', or 'unregistered' yet reporting."""
+    registered = read_table(spark, data_dir, "buildings").select("building_id")
+    reporting = checkpoint(read_table(spark, data_dir, "meter_readings").select("building_id").distinct())
+    groups = {
+        "metered": keep_matching(registered, reporting, ["building_id"]),
+        "silent": drop_matching(registered, reporting, ["building_id"]),
+        "unregistered": drop_matching(reporting, registered, ["building_id"]),
+    }
+    return stack(buildings.withColumn("status", F.lit(status)) for status, buildings in groups.items())
+
+
 def top_readings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the highest readings of every meter series, to inspect peaks and faults."""
     readings = read_table(spark, data_dir, "meter_readings").where(is_finite("meter_reading"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.clock import hours_since
 from fitloom.functions.numeric import finite, is_positive, undo_log_target
 from fitloom.ml.linear import lines_by_group
-from fitloom.operators.cleaning import nulls_for_non_finite
+from fitloom.operators.cleaning import fill_missing, nulls_for_non_finite
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.quantiles import column_medians
-from fitloom.operators.timeseries import densify, interpolate
+from fitloom.operators.timeseries import fill_gaps
 from fitloom.plans.energy.conventions import EPOCH, SCORING_HOURS, SERIES, TRAINING_HOURS, UNKNOWN
 from fitloom.plans.energy.tables import Surroundings
 from fitloom.runtime import cached, together
@@ -36,8 +36,8 @@ def meter_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*SERIES, "hour")
         .agg(F.avg(finite("reading")).alias("reading"))
     )
-    complete = densify(hourly, SERIES, "hour").withColumn("had_reading", F.col("reading").isNotNull())
-    return interpolate(complete, SERIES, "hour", column_medians(readings, ["reading"]))
+    filled = fill_missing(fill_gaps(hourly, SERIES, "hour", ["reading"]), column_medians(readings, ["reading"]))
+    return filled.withColumn("had_reading", F.col("had_reading") == 1)
 
 
 def per_series_temperature_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

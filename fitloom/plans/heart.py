@@ -65,7 +65,7 @@ def heart_disease_vote(
 
     machine = KernelClassifier(label="target", output="tuned", seed=seed)
     candidates = random_candidates(30, seed, gamma=log_uniform_between(0.005, 0.05), c=uniform_between(0, 40))
-    folded = with_random_folds(prepared.where(in_split(TRAIN)), LINE_KEY, 10, ["target"], seed)
+    folded = with_random_folds(prepared.where(in_split(TRAIN)), LINE_KEY, 10, seed)
     with training_rows(folded, LINE_KEY, len(FINDINGS), fits=10) as train:
         vote, found = together(
             spark, lambda: three_way_vote("target", seed).fit(train), lambda: search(machine, candidates, train)

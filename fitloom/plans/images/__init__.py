@@ -6,6 +6,7 @@ from fitloom.plans.images.clusters import (
     image_cluster_members,
     image_density_anomalies,
     image_mixture_samples,
+    image_reconstruction_error,
 )
 from fitloom.plans.images.digits import image_vector_source, pixel_stats
 from fitloom.plans.images.neighbours import approx_image_neighbours, digit_knn_classify, digit_knn_search
@@ -23,6 +24,7 @@ __all__ = [
     "image_density_anomalies",
     "image_dropout_uncertainty",
     "image_mixture_samples",
+    "image_reconstruction_error",
     "image_transfer_learning",
     "image_vector_source",
     "pixel_stats",

@@ -12,7 +12,9 @@ from fitloom.plans.lifting.lines import (
 from fitloom.plans.lifting.models import (
     deadlift_from_body,
     deadlift_prediction,
+    deadlift_tree_regularisation,
     equipment_decision_surface,
+    equipment_vote_comparison,
     softmax_regression,
 )
 from fitloom.plans.lifting.results import (
@@ -26,8 +28,10 @@ from fitloom.plans.lifting.results import (
 __all__ = [
     "deadlift_from_body",
     "deadlift_prediction",
+    "deadlift_tree_regularisation",
     "early_stopping_descent",
     "equipment_decision_surface",
+    "equipment_vote_comparison",
     "gradient_descent_trace",
     "kfold_assign",
     "learning_curve",

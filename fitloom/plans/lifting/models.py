@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import argmax
 from fitloom.functions.hashing import SEED
 from fitloom.functions.labels import class_number
 from fitloom.functions.numeric import capped_bucket
 from fitloom.ml.blocks import training_rows
-from fitloom.ml.ensembles import SideBySide
+from fitloom.ml.ensembles import SideBySide, mean_ballot
 from fitloom.ml.features import Ratios, Standardiser, feature_names, tabular_preparation
 from fitloom.ml.kernels import KernelClassifier
-from fitloom.ml.line_ups import REGRESSORS, cross_validated_rmse, three_regressors
+from fitloom.ml.line_ups import REGRESSORS, VOTERS, cross_validated_rmse, three_regressors, three_way_vote
 from fitloom.ml.mllib import LogisticClassifier, ranked_importances
-from fitloom.operators.metrics import by_model, regression_errors
-from fitloom.operators.splits import TEST, TRAIN, in_split, stratified_split, with_random_folds
+from fitloom.ml.trees import TreeRegressor
+from fitloom.operators.metrics import accuracy_by_model, by_model, regression_errors, rmse
+from fitloom.operators.splits import TEST, TRAIN, in_split, random_split, stratified_split, with_random_folds
 from fitloom.plans.lifting.results import BENCH, BODY, DEADLIFT, KEY, SQUAT, read_full_results
 from fitloom.runtime import checkpoint, together
 from fitloom.sources.generated import even_grid
@@ -24,6 +28,7 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import LIFTS
 
 EQUIPMENT = ("Multi-ply", "Raw", "Single-ply", "Wraps")
+_SIDES = ("Multi-ply", "Raw")
 _CATEGORIES = ["sex", "tested"]
 
 
@@ -72,6 +77,20 @@ def _model_deadlifts(data_dir: str, preparation: Pipeline, out: OutputFolder, se
     return predictions
 
 
+def deadlift_tree_regularisation(
+    spark: SparkSession, data_dir: str, leaf_sizes: Sequence[int] = (1, 10, 100), seed: int = SEED
+) -> DataFrame:
+    """Show how a least leaf size keeps a deep regression tree of the deadlift from fitting noise."""
+    inputs = F.array(*BODY, SQUAT, BENCH).alias("features")
+    results = random_split(read_full_results(spark, data_dir, *BODY).select(*KEY, DEADLIFT, inputs), KEY, seed=seed)
+    trees = [TreeRegressor(label=DEADLIFT, output=str(size), min_leaf_rows=size, seed=seed) for size in leaf_sizes]
+    with training_rows(results.where(in_split(TRAIN)), KEY, fits=len(trees)) as train:
+        scored = SideBySide(members=trees).fit(train).transform(results)
+    errors = [rmse(F.when(in_split(split), F.col("actual")), "predicted").alias(f"{split}_rmse") for split in (TRAIN, TEST)]
+    predictions = by_model(scored, DEADLIFT, {str(size): str(size) for size in leaf_sizes}, ["split"])
+    return predictions.groupBy(F.col("model").cast("int").alias("min_leaf_rows")).agg(*errors)
+
+
 def softmax_regression(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
     """Predict a lifter's equipment class from the three lifts, with a probability for each class."""
     labelled = read_full_results(spark, data_dir).select(*KEY, *LIFTS, class_number("equipment", EQUIPMENT).alias("label"))
@@ -82,16 +101,28 @@ def softmax_regression(spark: SparkSession, data_dir: str, c: float = 10.0) -> D
     return model.transform(results).select(*KEY, "label", F.col("predicted_probs").alias("probs"), "predicted")
 
 
+def _raw_or_multi_ply(spark: SparkSession, data_dir: str) -> DataFrame:
+    lifters = read_full_results(spark, data_dir, "sex", "age").where(F.col("equipment").isin(*_SIDES))
+    return lifters.select(*KEY, DEADLIFT, BENCH, class_number("equipment", _SIDES).alias("label"))
+
+
+def equipment_vote_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Test whether three classifiers of raw against multi-ply lifters do better by hard or by soft voting."""
+    lifters = random_split(_raw_or_multi_ply(spark, data_dir), KEY, seed=seed)
+    with training_rows(lifters.where(in_split(TRAIN)), KEY, fits=len(VOTERS)) as train:
+        model = Pipeline(stages=[Standardiser(columns=[DEADLIFT, BENCH]), three_way_vote("label", seed)]).fit(train)
+    majority = argmax(mean_ballot(VOTERS, classes=2, soft=False))
+    decisions = {name: name for name in VOTERS} | {"hard_vote": majority, "soft_vote": "vote"}
+    return accuracy_by_model(model.transform(lifters.where(in_split(TEST))), "label", decisions)
+
+
 def equipment_decision_surface(spark: SparkSession, data_dir: str, points: int = 100, seed: int = SEED) -> DataFrame:
     """Separate raw from multi-ply lifters with two kernel classifiers and map their decisions over a grid of lifts."""
-    sides = ("Multi-ply", "Raw")
-    lifters = read_full_results(spark, data_dir, "sex", "age").where(F.col("equipment").isin(*sides))
-    examples = lifters.select(*KEY, DEADLIFT, BENCH, class_number("equipment", sides).alias("label"))
     machines = [
         KernelClassifier(output="polynomial", kernel="polynomial", degree=2, constant=1.0, c=5.0, seed=seed),
         KernelClassifier(output="gaussian", gamma=5.0, c=10.0, landmarks=200, seed=seed),
     ]
-    with training_rows(examples, KEY, fits=len(machines)) as train:
+    with training_rows(_raw_or_multi_ply(spark, data_dir), KEY, fits=len(machines)) as train:
         model = Pipeline(stages=[Standardiser(columns=[DEADLIFT, BENCH]), SideBySide(members=machines)]).fit(train)
     grid = even_grid(spark, {DEADLIFT: (0, 600), BENCH: (0, 600)}, points)
     places, kernels = ["i", "j", "deadlift_kg", "bench_kg"], ["polynomial", "gaussian"]
@@ -101,5 +132,5 @@ def equipment_decision_surface(spark: SparkSession, data_dir: str, points: int =
         .toDF(*places, *kernels)
         .unpivot(places, kernels, "kernel", "margin")
     )
-    predicted = F.when(F.col("margin") > 0, sides[1]).otherwise(sides[0])
+    predicted = F.when(F.col("margin") > 0, _SIDES[1]).otherwise(_SIDES[0])
     return margins.select("kernel", *places, "margin", predicted.alias("predicted"))

@@ -72,8 +72,7 @@ def passenger_survival_vote(
     train, names = prepared.where(in_split(TRAIN)), feature_names(preparation)
 
     def tune(learner: Classifier, candidates: list[Candidate], folds: int) -> SearchResult:
-        folded = with_random_folds(train, LINE_KEY, folds, ["survived"], seed)
-        with training_rows(folded, LINE_KEY, len(names), fits=4) as rows:
+        with training_rows(with_random_folds(train, LINE_KEY, folds, seed), LINE_KEY, len(names), fits=4) as rows:
             return search(learner.with_settings(label="survived", seed=seed), candidates, rows, finalists=finalists)
 
     kernel, forest = together(

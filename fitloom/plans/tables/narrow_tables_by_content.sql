@@ -36,7 +36,7 @@ ranges AS (
         min(value) FILTER (isfinite(value)) AS min_value,
         max(value) FILTER (isfinite(value)) AS max_value
     FROM numbers
-    GROUP BY ALL
+    GROUP BY table_name, column_name
     UNION ALL
     SELECT table_name, column_name, 'coded', min(code), max(code) FROM coded GROUP BY ALL
 )

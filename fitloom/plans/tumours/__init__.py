@@ -3,6 +3,7 @@
 from fitloom.plans.tumours.diagnosis import (
     bagged_trees,
     decision_tree_rules,
+    tumour_decision_boundary,
     tumour_diagnosis_vote,
     tumour_random_search,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "decision_tree_rules",
     "rbf_features",
     "tumour_cluster_sweep",
+    "tumour_decision_boundary",
     "tumour_diagnosis_vote",
     "tumour_pair_density",
     "tumour_random_search",

@@ -6,11 +6,13 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import is_finite_vector
 from fitloom.functions.hashing import SEED
 from fitloom.functions.numeric import is_finite
+from fitloom.ml.bagging import BaggedTrees
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.ensembles import SideBySide, Vote
-from fitloom.ml.features import tabular_preparation
+from fitloom.ml.features import Standardiser, tabular_preparation
 from fitloom.ml.kernels import KernelClassifier
 from fitloom.ml.line_ups import VOTERS, cut_at_half, positive_probabilities, three_way_vote
 from fitloom.ml.mllib import LogisticClassifier
@@ -23,12 +25,14 @@ from fitloom.ml.selection import (
     search,
     uniform_between,
 )
-from fitloom.ml.trees import BaggedTrees, ForestClassifier, TreeClassifier, binary_tree_rules
+from fitloom.ml.trees import ForestClassifier, TreeClassifier, binary_tree_rules
 from fitloom.operators.joins import stack
 from fitloom.operators.metrics import accuracy_by_model
-from fitloom.operators.splits import TEST, TRAIN, in_split, random_split, stratified_split, with_random_folds
+from fitloom.operators.profile import value_ranges
+from fitloom.operators.splits import TEST, TRAIN, in_split, random_split, stratified_split, with_stratified_folds
 from fitloom.plans.tumours.samples import KEY, MEANS, WORSTS, read_diagnosed
-from fitloom.runtime import cached, checkpoint, in_parallel, small_table
+from fitloom.runtime import cached, checkpoint, in_parallel, small_table, spread
+from fitloom.sources.generated import even_grid
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import TUMOUR_MEASURES
 
@@ -47,21 +51,35 @@ def decision_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 2)
         return binary_tree_rules(train, MEANS, LABEL, max_depth).withColumnRenamed("p_positive", "p_malignant")
 
 
+def tumour_decision_boundary(
+    spark: SparkSession, data_dir: str, measure: str = "radius_mean", points: int = 1000
+) -> DataFrame:
+    """Trace the probability of malignancy along one measure, and mark the first value at which the verdict flips."""
+    samples = read_diagnosed(spark, data_dir).where(is_finite(measure)).select(*KEY, LABEL, measure)
+    stages = [Standardiser(columns=[measure]), LogisticClassifier(label=LABEL, output=LABEL, tolerance=1e-9)]
+    with training_rows(samples, KEY) as train:
+        grid = even_grid(spark, value_ranges(train, [measure]), points)
+        scored = Pipeline(stages=stages).fit(train).transform(grid)
+    curve = scored.select(f"{measure}_step", measure, *positive_probabilities([LABEL])).toDF("point", "x", "p_malignant")
+    says_malignant = F.col("p_malignant") >= 0.5
+    firsts = curve.agg(*[F.min(F.when(verdict, F.col("point"))) for verdict in (says_malignant, ~says_malignant)]).first()
+    return curve.withColumn("is_boundary", F.col("point").eqNullSafe(None if None in tuple(firsts) else max(firsts)))
+
+
 def bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Compare one deep tree with 500 trees grown on small samples, drawn with and without replacement.
 
     Writes `test_accuracy`.
     """
-    complete = read_diagnosed(spark, data_dir).where(is_finite(*TUMOUR_MEASURES))
-    examples = complete.select(*KEY, LABEL, F.array(*TUMOUR_MEASURES).alias("features"))
-    samples = checkpoint(random_split(examples, KEY, 0.25, seed))
+    examples = read_diagnosed(spark, data_dir).select(*KEY, LABEL, F.array(*TUMOUR_MEASURES).alias("features"))
+    samples = random_split(examples.where(is_finite_vector("features", len(TUMOUR_MEASURES))), KEY, 0.25, seed)
     learners = [
         TreeClassifier(label=LABEL, output="single_tree", seed=seed),
-        BaggedTrees(label=LABEL, output="bagging", seed=seed),
-        BaggedTrees(label=LABEL, output="pasting", with_replacement=False, seed=seed),
+        BaggedTrees(key=KEY, label=LABEL, output="bagging", seed=seed),
+        BaggedTrees(key=KEY, label=LABEL, output="pasting", with_replacement=False, seed=seed),
     ]
     with training_rows(samples.where(in_split(TRAIN)), KEY, len(TUMOUR_MEASURES), fits=len(learners)) as train:
-        scored = SideBySide(members=learners).fit(train).transform(samples)
+        scored = SideBySide(members=learners).fit(train).transform(spread(samples, *KEY))
     ensembles = ["bagging", "pasting"]
     predictions = checkpoint(scored.select(*KEY, "split", LABEL, "single_tree", *positive_probabilities(ensembles)))
     decisions = {"single_tree": "single_tree", **cut_at_half(ensembles)}
@@ -134,7 +152,7 @@ def tumour_random_search(
     def tune(family: str) -> SearchResult:
         kind, folds, space = families[family]
         learner, tried = kind(label=LABEL, output=family, seed=seed), random_candidates(candidates, seed, **space)
-        with training_rows(with_random_folds(train, KEY, folds, [LABEL], seed), KEY, fits=4) as rows:
+        with training_rows(with_stratified_folds(train, KEY, folds, [LABEL], seed), KEY, fits=4) as rows:
             return search(learner, tried, rows, preparation=preparation, finalists=finalists)
 
     kernel, forest = in_parallel(spark, tune, families)

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.sources.folders import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _FOLDER_LOCK = threading.Lock()
+_SCRATCH = f"fitloom-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +49,23 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_SCRATCH}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put at its scratch paths. Call it once no result will be read any more."""
+    system, location = locate(spark, f"{shared_folder(spark)}/{_SCRATCH}")
+    system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once and keep them in the shared folder, where they survive the loss of executors.
+
+    They are stored as Parquet, so later steps read only the columns they need and plan with the true size.
+    """
+    path = scratch_path(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -72,6 +85,11 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a small input before heavy per-row work. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
 
 
 def write_csv(rows: DataFrame, path: str, fractional_seconds: bool = False) -> None:
-    """Write CSV that `read_csv` reads back, keeping the white space around text."""
+    """Write CSV that `read_csv` reads back. White space around text is kept; empty text comes back as null."""
     rows.write.options(
         **_DIALECT,
         timestampNTZFormat=f"{_SECONDS}.SSSSSS" if fractional_seconds else _SECONDS,
