@@ -1,13 +1,16 @@
-"""Comparing a job's result with what DuckDB computes from the same tables."""
+"""Comparing results with what DuckDB or plain NumPy computes from the same rows."""
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
@@ -39,3 +42,46 @@ def _assert_same_values(found: pa.Array, expected: pa.Array, name: str) -> None:
         np.testing.assert_allclose(found, expected.cast(found.type), rtol=1e-8, atol=1e-10, err_msg=name)
     else:
         np.testing.assert_array_equal(found, expected.cast(found.type), err_msg=name)
+
+
+def values(rows: DataFrame, column: str, order: str | None = None) -> list:
+    """One column as a list, sorted by `order` or else by itself."""
+    return [row[0] for row in sorted(rows.select(column, order or column).collect(), key=lambda row: row[1])]
+
+
+def matrix(arrays: pd.Series) -> np.ndarray:
+    return np.array(arrays.tolist(), dtype=np.float64)
+
+
+def hit_rate(predicted, actual) -> float:
+    return float(np.mean(np.asarray(predicted) == np.asarray(actual)))
+
+
+def rms(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def standardised(points: np.ndarray, like: np.ndarray | None = None) -> np.ndarray:
+    basis = points if like is None else like
+    return (points - basis.mean(axis=0)) / basis.std(axis=0)
+
+
+def with_ones(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(points)), points])
+
+
+def all_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.array([np.sqrt(np.square(others - point).sum(axis=1)) for point in points])
+
+
+def exact_silhouette(points: np.ndarray, clusters: np.ndarray) -> float:
+    members = clusters[:, None] == np.unique(clusters)
+    sums, sizes = all_distances(points, points) @ members, members.sum(axis=0)
+    own_size = members @ sizes
+    within = sums[members] / np.maximum(own_size - 1, 1)
+    beyond = np.where(members, np.inf, sums / sizes).min(axis=1)
+    return float(np.mean((own_size > 1) * (beyond - within) / np.maximum(beyond, within)))
+
+
+def is_hashed_to_test(identifier: int) -> bool:
+    return hashlib.md5(identifier.to_bytes(8, "little", signed=True)).digest()[-1] < 256 * 0.2
