@@ -51,7 +51,8 @@ def run(arguments: Sequence[str] | None = None) -> str:
     if "output_dir" in accepted:
         parameters["output_dir"] = options.output
     spark = build_session(f"fitloom {options.job}", options.master)
-    return OutputFolder(spark, options.output).publish(options.job, job(spark, options.data, **parameters).write.parquet)
+    result = job(spark, options.data, **parameters)
+    return OutputFolder(spark, options.output).publish(options.job, result.write.parquet)
 
 
 def main() -> None:

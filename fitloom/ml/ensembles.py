@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +14,7 @@ from fitloom.functions.arrays import one_hot
 from fitloom.functions.numeric import add_up
 from fitloom.ml.stages import Classifier, Predictor, Setting, Stage
 from fitloom.operators.joins import stack
-from fitloom.runtime import cached, collect_at_most, in_parallel
+from fitloom.runtime import cached, collect_at_most, in_parallel, partition_count
 
 MOST_SUBMODELS = 256
 
@@ -70,8 +71,12 @@ class PerCategory(Stage, Estimator):
         s = self.settings
         inner = s.learner.settings
         with cached(rows.select(s.column, inner.features, inner.label)) as inputs:
-            found = collect_at_most(inputs.select(s.column).dropna().distinct(), MOST_SUBMODELS, "categories")
-            parts = {value: inputs.where(F.col(s.column) == value) for (value,) in sorted(found)}
+            sizes = dict(collect_at_most(inputs.groupBy(s.column).count().dropna(), MOST_SUBMODELS, "categories"))
+            tasks_per_row = partition_count(inputs) / max(sum(sizes.values()), 1)
+            parts = {
+                value: inputs.where(F.col(s.column) == value).coalesce(math.ceil(size * tasks_per_row))
+                for value, size in sorted(sizes.items())
+            }
             models = in_parallel(rows.sparkSession, s.learner.fit, parts.values())
         return PerCategoryModel(column=s.column, output=inner.output, models=dict(zip(parts, models)))
 

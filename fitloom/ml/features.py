@@ -165,8 +165,12 @@ class IndicatorsModel(Stage, Model):
         return stack(strangers).groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
 
     def _indicators(self, name: str) -> Column:
-        values = array_literal(self.settings.categories[name], "array<string>")
-        return F.transform(values, lambda value: value.eqNullSafe(F.col(name).cast("string")).cast("int"))
+        values = self.settings.categories[name]
+        found = F.array_position(array_literal(values, "array<string>"), F.col(name).cast("string"))
+        place = F.coalesce(found, F.lit(int(None in values))).cast("int")
+        # Every possible result is a stretch of this one array, and slicing it stays in generated code.
+        zeros = [0] * len(values)
+        return F.slice(array_literal([*zeros, 1, *zeros], "array<int>"), len(values) + 2 - place, len(values))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.settings.output, F.concat(*map(self._indicators, self.settings.categories)))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal, array_sum
-from fitloom.functions.numeric import ColumnLike, zero_below
+from fitloom.functions.numeric import ColumnLike, quoted, zero_below
 from fitloom.ml.moments import Moments, vector_moments
 from fitloom.ml.stages import Predictor, Regressor, Setting
 
 # Standardised inputs that span a direction more thinly than this count as collinear.
 _COLLINEAR = 1e-11
+_MOST_TERMS_IN_GENERATED_CODE = 64
 
 
 class Line(NamedTuple):
@@ -103,5 +104,8 @@ class LinearModel(Predictor):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         s = self.settings
-        terms = F.zip_with(s.features, array_literal(s.weights), lambda value, weight: value * weight)
-        return rows.withColumn(s.output, s.intercept + array_sum(terms))
+        if len(s.weights) <= _MOST_TERMS_IN_GENERATED_CODE:
+            total = F.expr(" + ".join(f"{quoted(s.features)}[{at}] * {weight}D" for at, weight in enumerate(s.weights)))
+        else:
+            total = array_sum(F.zip_with(s.features, array_literal(s.weights), lambda value, weight: value * weight))
+        return rows.withColumn(s.output, s.intercept + total)

@@ -77,7 +77,8 @@ def accuracy_by_model(
 
 
 def _cell_counts(rows: DataFrame, actual: ColumnLike, predicted: ColumnLike, by: Sequence[str]) -> DataFrame:
-    cell = [as_column(actual).cast("int").alias("actual_class"), as_column(predicted).cast("int").alias("predicted_class")]
+    sides = {"actual_class": actual, "predicted_class": predicted}
+    cell = [as_column(side).cast("int").alias(name) for name, side in sides.items()]
     return rows.groupBy(*by, *cell).agg(F.count("*").alias("row_count"))
 
 

@@ -6,9 +6,10 @@ Exact quantiles ignore values that are not finite and interpolate linearly at pl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,46 +18,61 @@ from fitloom.functions.numeric import is_finite
 from fitloom.operators.ordering import with_running_totals
 from fitloom.runtime import checkpoint
 
-SORT_LIMIT = 200_000
+SORT_LIMIT = 100_000
 _ACCURACY = 2_000
 _GRID_STEPS = 1_000
 # With more groups than this, Spark would sort the rows instead of keeping one sketch per group.
-_SEARCHES_PER_PASS = 120
+_SKETCHES_PER_PASS = 120
 
 
-class _Search(NamedTuple):
-    """The hunt for the value of `rank`, from 0, among a column's values strictly between `low` and `high`."""
+class _Stretch(NamedTuple):
+    """A column's values strictly between `low` and `high`."""
 
     column: int
-    rank: int = 0
     low: float = -math.inf
     high: float = math.inf
 
 
+class _Search(NamedTuple):
+    stretch: _Stretch
+    rank: int
+
+
+class _Bracket(NamedTuple):
+    """A stretch, two of its values that enclose a rank, and whether few enough values lie between the two."""
+
+    column: int
+    low: float
+    high: float
+    first: float
+    last: float
+    sortable: bool
+
+
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], sort_limit: int = SORT_LIMIT
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of whole columns, without shuffling them. A column without values gives None.
 
-    A sketch brackets each wanted rank. A second pass counts the values below the bracket and sorts those
-    inside it. A bracket that may hold more than `sort_limit` values is first narrowed in the same way.
+    A sketch brackets each wanted rank within about half a percent of the rows. A second pass counts the values
+    below the bracket and lists those inside. A bracket that may hold over `sort_limit` is narrowed again first.
     """
     values = rows.select(F.array(*columns).cast("array<double>").alias("values"))
-    sketches = _sketch(values, [_Search(column) for column in range(len(columns))])
-    places = {search.column: [p * (sketch.size - 1) for p in probabilities] for search, sketch in sketches.items()}
+    sketches = _sketch(values, [_Stretch(column) for column in range(len(columns))])
+    places = {stretch: [p * (sketch.size - 1) for p in probabilities] for stretch, sketch in sketches.items()}
     wanted = {
-        _Search(column, rounded(place)): sketches[_Search(column)]
-        for column, own in places.items()
+        _Search(stretch, rank): sketches[stretch]
+        for stretch, own in places.items()
         for place in own
-        for rounded in (math.floor, math.ceil)
+        for rank in (math.floor(place), math.ceil(place))
     }
     found = _find(values, wanted, sort_limit)
 
-    def interpolate(column: int, place: float) -> float:
-        low, high = found[_Search(column, math.floor(place))], found[_Search(column, math.ceil(place))]
+    def interpolate(stretch: _Stretch, place: float) -> float:
+        low, high = found[_Search(stretch, math.floor(place))], found[_Search(stretch, math.ceil(place))]
         return low + (high - low) * (place % 1)
 
-    quantiles = {columns[column]: [interpolate(column, place) for place in own] for column, own in places.items()}
+    quantiles = {columns[stretch.column]: [interpolate(stretch, at) for at in own] for stretch, own in places.items()}
     return {name: quantiles.get(name, [None] * len(probabilities)) for name in columns}
 
 
@@ -65,56 +81,63 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 
 def _find(values: DataFrame, sketches: Mapping[_Search, Row], sort_limit: int) -> dict[_Search, float]:
-    brackets = {search: _bracket(search.rank, sketch, sort_limit) for search, sketch in sketches.items()}
-    inside = "if(value > first AND value < last, value, NULL)"
-    rank_inside = "max(rank) - count_if(value <= first)"
-    probes = _measure(
-        values,
-        brackets,
-        f"{rank_inside} AS rank",
-        f"count({inside}) AS size",
-        f"get(sort_array(collect_list(if(sortable, {inside}, NULL))), try_cast({rank_inside} AS int)) AS picked",
-    )
+    brackets = {search: _bracket(search, sketch, sort_limit) for search, sketch in sketches.items()}
+    tallies = _tally(values, list(dict.fromkeys(brackets.values())))
     found, narrowed = {}, {}
-    for search, probe in probes.items():
-        first, last = brackets[search]["first"], brackets[search]["last"]
-        if not 0 <= probe.rank < probe.size:
-            found[search] = first if probe.rank < 0 else last
-        elif probe.picked is not None:
-            found[search] = probe.picked
+    for search, bracket in brackets.items():
+        levels, counts = tallies[bracket]
+        place = np.searchsorted(counts.cumsum(), search.rank, side="right")
+        if bracket.sortable or levels[place] in (bracket.first, bracket.last):
+            found[search] = float(levels[place])
         else:
-            narrowed[search] = _Search(search.column, probe.rank, first, last)
-    closer = _find(values, _sketch(values, narrowed.values()), sort_limit) if narrowed else {}
-    return found | {search: closer[inner] for search, inner in narrowed.items()}
+            stretch = _Stretch(bracket.column, bracket.first, bracket.last)
+            narrowed[search] = _Search(stretch, search.rank - int(counts[:place].sum()))
+    if narrowed:
+        inner = _sketch(values, list({search.stretch for search in narrowed.values()}))
+        closer = _find(values, {search: inner[search.stretch] for search in narrowed.values()}, sort_limit)
+        found |= {search: closer[narrower] for search, narrower in narrowed.items()}
+    return found
 
 
-def _bracket(rank: int, sketch: Row, sort_limit: int) -> dict:
-    """Two values that surely enclose the rank, and whether surely few enough values lie strictly between them."""
+def _bracket(search: _Search, sketch: Row, sort_limit: int) -> _Bracket:
     margin = 2 * sketch.size / _ACCURACY + 2
-    first = max(math.floor((rank - margin) / sketch.size * _GRID_STEPS), 0)
-    last = min(math.ceil((rank + margin) / sketch.size * _GRID_STEPS), _GRID_STEPS)
+    first = max(math.floor((search.rank - margin) / sketch.size * _GRID_STEPS), 0)
+    last = min(math.ceil((search.rank + margin) / sketch.size * _GRID_STEPS), _GRID_STEPS)
     most_inside = 4 * margin + 2 * sketch.size / _GRID_STEPS
-    return {"first": sketch.grid[first], "last": sketch.grid[last], "sortable": most_inside <= sort_limit}
-
-
-def _sketch(values: DataFrame, searches: Iterable[_Search]) -> dict[_Search, Row]:
-    steps = f"from_json('{[step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]}', 'array<double>')"
-    aggregates = "count(*) AS size", f"percentile_approx(value, {steps}, {_ACCURACY}) AS grid"
-    return _measure(values, {search: {} for search in searches}, *aggregates)
-
-
-def _measure(values: DataFrame, searches: Mapping[_Search, dict], *aggregates: str) -> dict[_Search, Row]:
-    """Aggregate each search's `value`, with its fields and bracket at hand. Searches without values get no row."""
-    fields = "number int, column int, rank bigint, low double, high double, first double, last double, sortable boolean"
-    listed = list(searches)
-    described = [{"number": number, **search._asdict(), **searches[search]} for number, search in enumerate(listed)]
-    measured = {}
-    for start in range(0, len(listed), _SEARCHES_PER_PASS):
-        some = array_literal(described[start : start + _SEARCHES_PER_PASS], f"array<struct<{fields}>>")
-        long = values.select("values", F.inline(some)).withColumn("value", F.expr("values[column]"))
-        groups = long.where("value > low AND value < high").groupBy("number").agg(*map(F.expr, aggregates))
-        measured |= {listed[row.number]: row for row in groups.collect()}
-    return measured
+    return _Bracket(*search.stretch, sketch.grid[first], sketch.grid[last], most_inside <= sort_limit)
+
+
+def _sketch(values: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, Row]:
+    """The `size` and a fine `grid` of approximate quantiles of each stretch that has values."""
+    steps = array_literal([step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])
+    aggregates = F.count("*").alias("size"), F.percentile_approx("value", steps, _ACCURACY).alias("grid")
+    sketches = {}
+    for start in range(0, len(stretches), _SKETCHES_PER_PASS):
+        some = stretches[start : start + _SKETCHES_PER_PASS]
+        sketched = _within(values, some).groupBy("number").agg(*aggregates)
+        sketches |= {some[row.number]: row for row in sketched.collect()}
+    return sketches
+
+
+def _tally(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
+    """Ascending levels and their counts. Values outside a bracket count as its ends.
+
+    Inside a bracket that is not sortable, all values count as one of them.
+    """
+    value = F.least(F.greatest("value", "first"), "last")
+    is_told_apart = F.col("sortable") | (value == F.col("first")) | (value == F.col("last"))
+    counted = _within(values, brackets).groupBy("number", F.when(is_told_apart, value))
+    table = counted.agg(F.min(value).alias("level"), F.count("*").alias("rows")).toArrow().sort_by("level")
+    numbers, levels, counts = (table[name].to_numpy() for name in ("number", "level", "rows"))
+    return {bracket: (levels[numbers == own], counts[numbers == own]) for own, bracket in enumerate(brackets)}
+
+
+def _within(values: DataFrame, stretches: Sequence[_Stretch | _Bracket]) -> DataFrame:
+    """One row per stretch and `value` in it, with the stretch's fields and its `number`."""
+    fields = "number int, column int, low double, high double, first double, last double, sortable boolean"
+    described = [{"number": number, **stretch._asdict()} for number, stretch in enumerate(stretches)]
+    long = values.select("values", F.inline(array_literal(described, f"array<struct<{fields}>>")))
+    return long.withColumn("value", F.expr("values[column]")).where("value > low AND value < high")
 
 
 def group_quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:

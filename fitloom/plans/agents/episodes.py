@@ -42,7 +42,7 @@ def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("env", "episode_id", "action")
         .agg(F.count("*").alias("steps"), F.sum("reward").alias("earned"))
     )
-    episodes = by_action.groupBy("env", "episode_id").agg(F.sum("steps").alias("steps"), F.sum("earned").alias("earned"))
+    episodes = by_action.groupBy("env", "episode_id").agg(*[F.sum(name).alias(name) for name in ("steps", "earned")])
     statistics = {
         "episode_count": F.count("*"),
         "mean_return": F.avg("earned"),
@@ -66,11 +66,11 @@ def discounted_advantages(spark: SparkSession, data_dir: str, discount: float =
 
 def advantage_weighted_gradient(spark: SparkSession, data_dir: str, discount: float = DISCOUNT) -> DataFrame:
     """Compute the first policy-gradient step of a logistic pole-balancing policy whose weights are all zero."""
-    steps = with_advantages(read_steps(spark, data_dir, "env", "action", "state", env=POLE), discount)
+    steps = with_advantages(read_steps(spark, data_dir, "env", "action", "state"), discount)
     usable = F.col("action").isin(0, 1) & is_finite_vector("state", POLE_STATE_SIZE) & F.col("advantage").isNotNull()
     weight = F.col("advantage") * (F.col("action") - 0.5)
     return (
-        steps.where(usable)
+        steps.where((F.col("env") == POLE) & usable)
         .select(weight.alias("weight"), F.posexplode(with_bias("state")).alias("pos", "value"))
         .groupBy("pos")
         .agg(F.avg(F.col("weight") * F.col("value")).alias("gradient"), F.count("*").alias("step_count"))

@@ -1,6 +1,9 @@
 WITH readings AS $timed_readings,
 observed AS (
-    SELECT building_id, meter, hour, avg(meter_reading) AS value FROM readings WHERE hour BETWEEN 0 AND 8783 GROUP BY ALL
+    SELECT building_id, meter, hour, avg(meter_reading) AS value
+    FROM readings
+    WHERE hour BETWEEN 0 AND 8783
+    GROUP BY ALL
 ),
 grid AS (
     SELECT building_id, meter, unnest(generate_series(low, high)) AS hour

@@ -37,22 +37,22 @@ def energy_site_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(weather.fillna(UNKNOWN), ["site_id", "hour"], "left")
     )
     readings, temperature = F.col("readings"), F.col("air_temperature")
+    with_weather = F.when(temperature.isNotNull(), readings)
     return (
         hourly.fillna({"site_id": UNKNOWN})
         .groupBy("site_id", hour_of_day("hour").alias("hour_of_day"))
         .agg(
             F.sum(readings).alias("reading_count"),
             (F.sum("log_sum") / F.sum(readings)).alias("mean_log_reading"),
-            (F.sum(readings * temperature) / F.sum(F.when(temperature.isNotNull(), readings))).alias(
-                "mean_temperature"
-            ),
+            (F.sum(readings * temperature) / F.sum(with_weather)).alias("mean_temperature"),
         )
     )
 
 
 def meter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many buildings have each meter type and what they use on average."""
-    means = read_table(spark, data_dir, "meter_readings").groupBy(*SERIES).agg(F.avg(finite("meter_reading")).alias("mean"))
+    readings = read_table(spark, data_dir, "meter_readings")
+    means = readings.groupBy(*SERIES).agg(F.avg(finite("meter_reading")).alias("mean"))
     return means.groupBy("meter").agg(
         F.count("*").alias("building_count"),
         F.count("mean").alias("buildings_with_values"),

@@ -60,8 +60,8 @@ def score_by_series(requests: DataFrame, surroundings: Surroundings, models: Dat
         .when(F.col("had_air_temperature") == UNKNOWN, "no_weather")
         .otherwise("scored")
     )
-    prediction = undo_log_target(F.col("intercept") + F.col("slope") * F.col("air_temperature"))
-    return routed.select("row_id", status.alias("status"), F.when(status == "scored", prediction).alias("meter_reading"))
+    log_use = F.when(status == "scored", F.col("intercept") + F.col("slope") * F.col("air_temperature"))
+    return routed.select("row_id", status.alias("status"), undo_log_target(log_use).alias("meter_reading"))
 
 
 def stream_request_scoring(

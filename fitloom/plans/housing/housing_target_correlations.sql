@@ -15,7 +15,10 @@ pairs AS (
     FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (median_house_value))))
 ),
 measured AS (
-    SELECT feature, count(x) AS pair_count, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+    SELECT
+        feature,
+        count(x) AS pair_count,
+        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
     FROM pairs
     GROUP BY ALL
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ def housing_value_map(spark: SparkSession, data_dir: str, bins: int = 40) -> Dat
 def housing_prepared_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bedrooms_per_room: bool = True
 ) -> DataFrame:
-    """Learn the feature preparation on the training districts and apply it to all.
+    """Learn the feature preparation on the training districts and apply the saved copy to all.
 
     Saves `preparation`, and writes `feature_statistics` and `unseen_categories`.
     """
@@ -89,9 +89,9 @@ def housing_prepared_features(
         "pos int, feature string, median_value double, mean_value double, std_value double",
     )
     unseen = stage_of(fitted, IndicatorsModel).unseen(districts)
-    together(
+    saved, _ = together(
         spark,
-        lambda: out.save_model("preparation", fitted),
+        lambda: PipelineModel.load(out.save_model("preparation", fitted)),
         lambda: out.write_tables(feature_statistics=statistics, unseen_categories=unseen),
     )
-    return fitted.transform(districts).select("district_id", "split", "numbers", "indicators")
+    return saved.transform(districts).select("district_id", "split", "numbers", "indicators")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import SEED, draw
 from fitloom.functions.numeric import is_finite, is_positive, whole_quotient
 from fitloom.ml.descent import decaying_rates, descend, descend_until_no_gain, full_batch_descent
-from fitloom.ml.features import polynomial_terms
+from fitloom.ml.features import Standardiser, polynomial_terms
 from fitloom.ml.linear import has_unique_fit, least_squares, mean_squared_error, penalised_least_squares
 from fitloom.ml.moments import column_moments, group_moments
 from fitloom.operators.ordering import with_position
@@ -35,24 +35,20 @@ def polynomial_regression(spark: SparkSession, data_dir: str, highest_degree: in
 
     A degree without a unique solution has null coefficients.
     """
-    schema = "degree int, age_power int, weight_power int, coefficient double, rmse double"
     results = read_full_results(spark, data_dir, *BODY)
-    body = column_moments(results, BODY)
-    if body is None:
-        return small_table(spark, [], schema)
-    scaled = [(F.col(name) - float(m)) * float(f) for name, m, f in zip(BODY, body.mean, body.inverse_deviation)]
-    terms = polynomial_terms(scaled, highest_degree)
-    moments = column_moments(results, [*terms.values(), DEADLIFT])
+    scaled = Standardiser(columns=BODY).fit(results).transform(results)
+    terms = polynomial_terms([F.col("features")[place] for place in range(len(BODY))], highest_degree)
+    moments = column_moments(scaled, [*terms.values(), DEADLIFT])
     records = []
     for degree in range(1, highest_degree + 1):
         powers = [term for term in terms if sum(term) <= degree]
-        own = moments.select([*range(len(powers)), len(terms)])
+        own = moments and moments.select([*range(len(powers)), len(terms)])
         coefficients, error = itertools.repeat(None), None
-        if has_unique_fit(own):
+        if own and has_unique_fit(own):
             line = least_squares(own)
             coefficients, error = [line.intercept, *line.weights], math.sqrt(mean_squared_error(own, line))
         records += [(degree, *term, weight, error) for term, weight in zip([(0, 0), *powers], coefficients)]
-    return small_table(spark, records, schema)
+    return small_table(spark, records, "degree int, age_power int, weight_power int, coefficient double, rmse double")
 
 
 def regularized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +152,7 @@ def learning_curve(spark: SparkSession, data_dir: str, step_pct: int = 5) -> Dat
             train = train + additions[pct] if train else additions[pct]
         errors = [None, None]
         if train and has_unique_fit(train):
-            errors = [rows and math.sqrt(mean_squared_error(rows, least_squares(train))) for rows in (train, validation)]
+            line = least_squares(train)
+            errors = [rows and math.sqrt(mean_squared_error(rows, line)) for rows in (train, validation)]
         records.append((pct, train.count if train else 0, *errors))
     return small_table(spark, records, "pct int, train_rows bigint, train_rmse double, validate_rmse double")

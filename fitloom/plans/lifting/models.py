@@ -86,15 +86,17 @@ def deadlift_tree_regularisation(
     trees = [TreeRegressor(label=DEADLIFT, output=str(size), min_leaf_rows=size, seed=seed) for size in leaf_sizes]
     with training_rows(results.where(in_split(TRAIN)), KEY, fits=len(trees)) as train:
         scored = SideBySide(members=trees).fit(train).transform(results)
-    errors = [rmse(F.when(in_split(split), F.col("actual")), "predicted").alias(f"{split}_rmse") for split in (TRAIN, TEST)]
+    errors = [
+        rmse(F.when(in_split(split), F.col("actual")), "predicted").alias(f"{split}_rmse") for split in (TRAIN, TEST)
+    ]
     predictions = by_model(scored, DEADLIFT, {str(size): str(size) for size in leaf_sizes}, ["split"])
     return predictions.groupBy(F.col("model").cast("int").alias("min_leaf_rows")).agg(*errors)
 
 
 def softmax_regression(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
     """Predict a lifter's equipment class from the three lifts, with a probability for each class."""
-    labelled = read_full_results(spark, data_dir).select(*KEY, *LIFTS, class_number("equipment", EQUIPMENT).alias("label"))
-    results = labelled.dropna(subset=["label"])
+    label = class_number("equipment", EQUIPMENT).alias("label")
+    results = read_full_results(spark, data_dir).select(*KEY, *LIFTS, label).dropna(subset=["label"])
     regression = LogisticClassifier(classes=len(EQUIPMENT), c=c, output="predicted", iterations=500, tolerance=1e-8)
     with training_rows(results, KEY) as train:
         model = Pipeline(stages=[Standardiser(columns=LIFTS), regression]).fit(train)

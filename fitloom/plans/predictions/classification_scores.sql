@@ -4,7 +4,8 @@ WITH decisions AS (
     SELECT task, model, actual::INT, (score > 0)::INT FROM (SELECT DISTINCT * FROM $binary_margins)
 ),
 classes AS (
-    SELECT DISTINCT task, model, unnest(if(task = 'binary', [1], [actual_class, predicted_class])) AS class FROM decisions
+    SELECT DISTINCT task, model, unnest(if(task = 'binary', [1], [actual_class, predicted_class])) AS class
+    FROM decisions
 ),
 per_class AS (
     SELECT

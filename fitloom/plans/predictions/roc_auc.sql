@@ -1,7 +1,9 @@
 -- The Mann-Whitney statistic, from mid-ranks.
 WITH ranked AS (
     SELECT
-        *, rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
+        *,
+        rank() OVER (PARTITION BY model ORDER BY score)
+            + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
     FROM (SELECT DISTINCT * FROM $binary_margins)
 )
 SELECT

@@ -37,6 +37,12 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import TUMOUR_MEASURES
 
 LABEL = "malignant"
+KERNEL_SPACE = {"gamma": log_uniform_between(0.001, 0.2), "c": uniform_between(0, 45)}
+FOREST_SPACE = {
+    "max_depth": one_of(range(4, 20)),
+    "trees": one_of(range(10, 40)),
+    "criterion": one_of(["gini", "entropy"]),
+}
 
 
 def _split_by_diagnosis(spark: SparkSession, data_dir: str, measures: list[str], seed: int) -> DataFrame:
@@ -60,10 +66,10 @@ def tumour_decision_boundary(
     with training_rows(samples, KEY) as train:
         grid = even_grid(spark, value_ranges(train, [measure]), points)
         scored = Pipeline(stages=stages).fit(train).transform(grid)
-    curve = scored.select(f"{measure}_step", measure, *positive_probabilities([LABEL])).toDF("point", "x", "p_malignant")
-    says_malignant = F.col("p_malignant") >= 0.5
-    firsts = curve.agg(*[F.min(F.when(verdict, F.col("point"))) for verdict in (says_malignant, ~says_malignant)]).first()
-    return curve.withColumn("is_boundary", F.col("point").eqNullSafe(None if None in tuple(firsts) else max(firsts)))
+    point = F.col("point")
+    curve = scored.select(f"{measure}_step", measure, F.col(f"{LABEL}_probs")[1]).toDF("point", "x", "p_malignant")
+    starts = [row[1] for row in curve.groupBy(F.col("p_malignant") >= 0.5).agg(F.min(point)).collect()]
+    return curve.withColumn("is_boundary", (point > 0) & point.isin(starts))
 
 
 def bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -113,7 +119,8 @@ def tumour_diagnosis_vote(
         def predict(name: str) -> DataFrame:
             model = vote.fit(train.withColumn("features", feature_sets[name]))
             scored = model.transform(prepared.withColumns({"features": feature_sets[name], "feature_set": F.lit(name)}))
-            return checkpoint(scored.select(*KEY, "feature_set", "split", LABEL, *positive_probabilities(VOTERS), "vote"))
+            verdicts = [*positive_probabilities(VOTERS), "vote"]
+            return checkpoint(scored.select(*KEY, "feature_set", "split", LABEL, *verdicts))
 
         predictions = stack(in_parallel(spark, predict, feature_sets))
     decisions = {**cut_at_half(VOTERS), "vote": "vote"}
@@ -140,14 +147,7 @@ def tumour_random_search(
     samples = _split_by_diagnosis(spark, data_dir, MEANS, seed)
     train, test = samples.where(in_split(TRAIN)), samples.where(in_split(TEST))
     preparation = tabular_preparation(MEANS)
-    families = {
-        "kernel": (KernelClassifier, 10, {"gamma": log_uniform_between(0.001, 0.2), "c": uniform_between(0, 45)}),
-        "forest": (
-            ForestClassifier,
-            5,
-            {"max_depth": one_of(range(4, 20)), "trees": one_of(range(10, 40)), "criterion": one_of(["gini", "entropy"])},
-        ),
-    }
+    families = {"kernel": (KernelClassifier, 10, KERNEL_SPACE), "forest": (ForestClassifier, 5, FOREST_SPACE)}
 
     def tune(family: str) -> SearchResult:
         kind, folds, space = families[family]
@@ -171,7 +171,5 @@ def tumour_random_search(
         )
         for family, found in zip(families, (kernel, forest))
     )
-    settings = [name for _, _, space in families.values() for name in space]
-    return out.write_table(
-        "candidates", table.select("family", "candidate", *settings, "mean_accuracy", "is_best", "test_accuracy")
-    )
+    columns = ["family", "candidate", *KERNEL_SPACE, *FOREST_SPACE, "mean_accuracy", "is_best", "test_accuracy"]
+    return out.write_table("candidates", table.select(*columns))

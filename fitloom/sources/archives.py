@@ -14,10 +14,21 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from fitloom.runtime import spread
+
 UNREADABLE = "unreadable"
 
 # What the standard codecs raise for cut-off, corrupt, encrypted or unsupported input.
-_DAMAGE = (EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile, zlib.error)
+_DAMAGE = (
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    tarfile.TarError,
+    zipfile.BadZipFile,
+    zlib.error,
+)
 
 
 def unpack_csv_members(files: DataFrame) -> DataFrame:
@@ -27,7 +38,7 @@ def unpack_csv_members(files: DataFrame) -> DataFrame:
     row, with null content.
     """
     schema = "file_id bigint, file_name string, member string, content binary"
-    return files.select("file_id", "file_name", "content").mapInPandas(_unpack_batches, schema)
+    return spread(files.select("file_id", "file_name", "content"), "file_id").mapInPandas(_unpack_batches, schema)
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

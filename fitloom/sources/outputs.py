@@ -8,7 +8,7 @@ result in force, and nothing is ever deleted.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
@@ -40,18 +40,16 @@ class OutputFolder:
 
     def versions(self, name: str) -> list[str]:
         """The paths of all complete versions, oldest first."""
-        paths = (self._path(name, number) for number in self._numbers(name))
-        return [path for path in paths if exists(self.spark, f"{path}/{_MARKER}")]
+        return list(self._newest_first(name))[::-1]
 
     def has(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return any(self._newest_first(name))
 
     def latest(self, name: str) -> str:
         """The path of the version in force."""
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"{self.root} holds no complete {name}")
-        return versions[-1]
+        for path in self._newest_first(name):
+            return path
+        raise FileNotFoundError(f"{self.root} holds no complete {name}")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish Parquet and return the stored table, so that later steps do not compute `rows` again."""
@@ -74,6 +72,10 @@ class OutputFolder:
     def load_model(self, name: str, model_type: type[Loaded]) -> Loaded:
         return model_type.load(self.latest(name))
 
+    def _newest_first(self, name: str) -> Iterator[str]:
+        paths = (self._path(name, number) for number in reversed(self._numbers(name)))
+        return (path for path in paths if exists(self.spark, f"{path}/{_MARKER}"))
+
     def _numbers(self, name: str) -> list[int]:
         entries = children(self.spark, f"{self.root}/{name}")
         return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v\d+", entry))

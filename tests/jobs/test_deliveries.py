@@ -94,7 +94,8 @@ def test_awkward_passenger_lines(spark, tmp_path):
         b'"%s",6,' % long_name.replace('"', '""').encode(),
     ]
     data_dir = deliver(tmp_path, "passengers", {"a.csv": b"\r\n".join(lines), "empty.csv": b""})
-    rows = passenger_ingest(spark, data_dir).select("line_no", "status", "passenger_id", "name", "cabin_rest", "embarked")
+    columns = ["line_no", "status", "passenger_id", "name", "cabin_rest", "embarked"]
+    rows = passenger_ingest(spark, data_dir).select(*columns)
     assert sorted(map(tuple, rows.collect())) == [
         (2, "ok", 1, 'A, "B"', "", "N"),
         (3, "ok", 2, " caf\N{REPLACEMENT CHARACTER} ", None, "N"),

@@ -60,7 +60,8 @@ def test_unfilled_weather_holds_the_hourly_means(run):
 @pytest.mark.job("energy_linear_baseline", "medium")
 def test_linear_baseline_reaches_the_least_squares_optimum(run):
     rows = run.rows.merge(run.written("training_table").drop(columns="building_id"), on="reading_id")
-    assert len(rows) == len(run.sql("FROM meter_readings WHERE meter = 0 AND isfinite(meter_reading)").query("meter_reading > 0"))
+    electric = run.sql("FROM meter_readings WHERE meter = 0 AND isfinite(meter_reading)")
+    assert len(rows) == (electric.meter_reading > 0).sum()
     train = rows[rows.split == "train"]
     indicators = pd.get_dummies(train[["primary_use", *WEATHER_FLAGS]].astype(str))
     inputs = with_ones(np.hstack([train[["building_id", "site_id", "square_feet", *WEATHER_MEASURES]], indicators]))

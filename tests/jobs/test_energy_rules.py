@@ -64,7 +64,11 @@ def repair(table):
         [(site, datetime(2020, 3, 8, hour, 30), warmth, 1.0) for site, hour, warmth in reports],
     )
     settings = {"measures": ["warmth", "wind"], "epoch": date(2020, 3, 8), "offsets": {0: -2, 1: 0}}
-    return lambda **switches: repair_weather(rows, range(6), **settings, **switches).orderBy("site_id", "hour").toPandas()
+
+    def repaired(**switches):
+        return repair_weather(rows, range(6), **settings, **switches).orderBy("site_id", "hour").toPandas()
+
+    return repaired
 
 
 def test_weather_is_shifted_averaged_interpolated_and_falls_back_to_the_median(repair):
@@ -84,7 +88,10 @@ def test_exports_are_stored_narrow_and_read_back_whole(spark, tmp_path):
     exports = {
         "meter_readings": "reading_id,building_id,meter,ts,meter_reading\n1,127,0,2016-03-13 02:30:00,\n",
         "meter_requests": "row_id,building_id,meter,ts\n",
-        "buildings": 'building_id,site_id,primary_use,square_feet,year_built,floor_count\n1,2,"a, ""b""\n",40000,,1e39\n',
+        "buildings": (
+            "building_id,site_id,primary_use,square_feet,year_built,floor_count\n"
+            '1,2,"a, ""b""\n",40000,,1e39\n'
+        ),
         "weather": f"site_id,ts,{','.join(WEATHER_MEASURES)}\n0,2016-01-01 00:00:00,1.5,,,,,,\n",
     }
     for name, text in exports.items():

@@ -22,7 +22,7 @@ def scaled_images(run, ids):
 
 def consecutive_folds(classes: pd.Series, folds: int) -> pd.Series:
     def cut(members):
-        return np.concatenate([np.full(len(part), fold) for fold, part in enumerate(np.array_split(members.index, folds))])
+        return np.repeat(range(folds), [len(part) for part in np.array_split(members.index, folds)])
 
     return classes.astype(int).groupby(classes).transform(cut)
 
@@ -129,7 +129,8 @@ def test_best_cluster_count_classifies_the_test_images(run):
     rows, scores = run.rows, run.written("candidates").set_index("clusters").sort_index().mean_accuracy
     assert (rows.clusters == scores.idxmax()).all() and hit_rate(rows.predicted, rows.label) >= 0.75
     centres = run.out.load_model("classifier", ClusterClassifierModel).settings.centres
-    np.testing.assert_allclose(matrix(rows.distances), all_distances(scaled_images(run, rows.image_id), centres), atol=1e-5)
+    expected = all_distances(scaled_images(run, rows.image_id), centres)
+    np.testing.assert_allclose(matrix(rows.distances), expected, atol=1e-5)
 
 
 @pytest.mark.job("image_reconstruction_error", "odd")

@@ -31,7 +31,8 @@ def test_area_under_roc_is_the_share_of_pairs_ranked_right(table):
     source = np.random.default_rng(6)
     positive = source.random(600) < 0.3
     scores = (source.normal(size=600) + positive).round(1)
-    counts = curves.threshold_counts(table("positive boolean, score double", zip(positive, scores)), "positive", "score")
+    rows = table("positive boolean, score double", zip(positive, scores))
+    counts = curves.threshold_counts(rows, "positive", "score")
     gaps = np.subtract.outer(scores[positive], scores[~positive])
     assert curves.area_under_roc(counts).first().auc == pytest.approx(np.mean(np.sign(gaps) + 1) / 2)
     (chosen,) = curves.precision_recall_curve(counts, wanted_precision=0.6).where("is_chosen").collect()

@@ -37,7 +37,8 @@ def moons(spark):
 @pytest.fixture(scope="module")
 def parabola(spark):
     rows = noisy_polynomial(spark, 600, [2, 1, 0.5], (-3, 3), noise=0.1)
-    return checkpoint(rows.selectExpr("*", "array(x1) AS features", "y AS label", "int(row_no % 3) AS fold").coalesce(2))
+    columns = ["*", "array(x1) AS features", "y AS label", "int(row_no % 3) AS fold"]
+    return checkpoint(rows.selectExpr(*columns).coalesce(2))
 
 
 def score(model, rows, measure=accuracy):
@@ -107,7 +108,11 @@ def test_one_against_one_separates_a_middle_class(spark):
 
 
 def test_sigmoids_need_both_classes_and_varied_scores(table):
-    cases = {"flat": [(True, 1.0), (False, 1.0)], "one class": [(True, 1.0), (True, 2.0)], None: [(True, 1e6), (False, -1e6)]}
+    cases = {
+        "flat": [(True, 1.0), (False, 1.0)],
+        "one class": [(True, 1.0), (True, 2.0)],
+        None: [(True, 1e6), (False, -1e6)],
+    }
     rows = table("name string, positive boolean, score double", [(n, *row) for n, own in cases.items() for row in own])
     slopes = {row.name: row.slope for row in fit_sigmoids(rows, "positive", "score", ["name"]).collect()}
     assert slopes == {"flat": None, "one class": None, None: pytest.approx(np.log(2) / 1e6)}

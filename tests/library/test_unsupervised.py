@@ -39,7 +39,8 @@ def test_sampled_silhouette_is_close_despite_outliers(table, blobs):
 def test_mixture_recovers_its_source_and_finds_an_outlier(spark, table, blobs):
     model = GaussianMixture(components=3, starts=2).fit(table(POINTS, enumerate(blobs)))
     assert sorted(model.settings.weights) == pytest.approx([1 / 6, 1 / 3, 1 / 2], abs=0.01)
-    at_centre, far_away = values(model.transform(table(POINTS, [(0, [0.0, 0.0]), (1, [1e3, 1e3])])), "log_density", "id")
+    probes = table(POINTS, [(0, [0.0, 0.0]), (1, [1e3, 1e3])])
+    at_centre, far_away = values(model.transform(probes), "log_density", "id")
     assert at_centre == pytest.approx(np.log(0.5 / (2 * np.pi * 0.5)), abs=0.1) and -np.inf < far_away < -1000
     drawn = np.array(values(model.sample(spark, 20_000), "features", "sample_no"))
     np.testing.assert_allclose(np.cov(drawn.T), np.cov(blobs.T), rtol=0.05)

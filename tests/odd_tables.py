@@ -28,8 +28,9 @@ def write_odd_tables(source: Path, target: Path) -> Path:
 
 
 def _damaged(table: str, column: str, kind: str, identity: str) -> str:
+    wilder = [] if table == "transitions" else ["NULL", f"{column} * 1000"]
     replacements = {
-        "DOUBLE": ["'nan'", "'inf'", "'-inf'", "'-0.0'", *([] if table == "transitions" else ["NULL", f"{column} * 1000"])],
+        "DOUBLE": ["'nan'", "'inf'", "'-inf'", "'-0.0'", *wilder],
         "VARCHAR": [] if column in _NEVER_NULL else ["NULL", "''", f"{column} || ' '", "'𝒳, \"quoted\"'"],
         "DOUBLE[]": ["NULL", "[]", f"{column}[2:] || [NULL]", f"{column}[2:] || ['inf'::DOUBLE]"],
         "FLOAT[]": ["NULL", f"{column} || [0]", f"{column}[2:] || [NULL]"],
