@@ -8,7 +8,6 @@ import inspect
 from collections.abc import Sequence
 
 from fitloom.plans import all_jobs
-from fitloom.runtime import discard_scratch
 from fitloom.session import build_session
 from fitloom.sources.outputs import OutputFolder
 
@@ -57,7 +56,6 @@ def run(arguments: Sequence[str] | None = None) -> str:
 
 def main() -> None:
     print(run())
-    discard_scratch(build_session())
 
 
 if __name__ == "__main__":

@@ -129,8 +129,9 @@ class DenseNetwork(Classifier):
 
     def _mixed(self, examples: DataFrame) -> DataFrame:
         """Deal the rows out and shuffle them. Averaging weights only works if all tasks see the same kind of rows."""
-        dealt = examples.withColumn("_order", F.rand(self.settings.seed)).repartition(partition_count(examples))
-        return dealt.sortWithinPartitions("_order").drop("_order")
+        # Sorted by content first, a partition gets the same random numbers when it has to be computed again.
+        dealt = examples.repartition(partition_count(examples)).sortWithinPartitions(F.xxhash64(*examples.columns))
+        return dealt.withColumn("_order", F.rand(self.settings.seed)).sortWithinPartitions("_order").drop("_order")
 
     def _first_layers(self, inputs: int) -> Layers:
         s = self.settings

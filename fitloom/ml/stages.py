@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import argmax
 from fitloom.functions.hashing import SEED
 from fitloom.operators.metrics import accuracy, mse
-from fitloom.runtime import in_parallel, small_table
+from fitloom.runtime import in_parallel, jobs_at_once, small_table
 
 Candidate = Mapping[str, Any]
 
@@ -85,10 +85,20 @@ class Learner(Stage, Estimator):
     def losses(self, train: DataFrame, validation: DataFrame, candidates: Sequence[Candidate]) -> list[float]:
         """The validation loss under each change of settings. Subclasses let the candidates share their work."""
 
-        def judge(candidate: Candidate) -> float:
+        def loss_of(candidate: Candidate) -> float:
             return self.with_settings(**candidate).fit(train).transform(validation).agg(self.loss()).first()[0]
 
-        return in_parallel(train.sparkSession, judge, candidates)
+        return in_parallel(train.sparkSession, loss_of, candidates)
+
+    def losses_by_fold(
+        self, rows: DataFrame, folds: Sequence[int], candidates: Sequence[Candidate]
+    ) -> list[list[float]]:
+        """The `losses` with each value of the column `fold` held out in turn."""
+
+        def without(fold: int) -> list[float]:
+            return self.losses(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), candidates)
+
+        return in_parallel(rows.sparkSession, without, folds, jobs_at_once(rows))
 
     def _examples(self, rows: DataFrame) -> DataFrame:
         s = self.settings

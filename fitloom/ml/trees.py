@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 import numpy as np
@@ -63,15 +64,15 @@ class _Forest(_Tree):
             groups.setdefault(tuple(sorted(settings.items())), {})[number] = size
         held_out = RowBlocks(self._examples(validation))
 
-        def judge(shared: tuple) -> dict[int, float]:
+        def losses_of(shared: tuple) -> dict[int, float]:
             sizes = groups[shared]
             trees, depth = map(max, zip(*sizes.values()))
             forest = self.with_settings(**dict(shared), trees=trees, max_depth=depth).fit(train)
             count, losses = held_out.sum(_losses_by_size, tree_nodes(train.sparkSession, forest), trees, depth)
             return {number: float(losses[deep, many - 1] / count) for number, (many, deep) in sizes.items()}
 
-        judged = {n: loss for group in in_parallel(train.sparkSession, judge, groups) for n, loss in group.items()}
-        return [judged[number] for number in range(len(candidates))]
+        by_number = ChainMap(*in_parallel(train.sparkSession, losses_of, groups))
+        return [by_number[number] for number in range(len(candidates))]
 
 
 class ForestClassifier(_Forest, Classifier):

@@ -13,11 +13,13 @@ from fitloom.operators.episodes import STEP_KEY, step_windows
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.profile import value_counts
 from fitloom.plans.agents.episodes import POLE, POLE_STATE_SIZE, read_steps
-from fitloom.runtime import checkpoint
+from fitloom.runtime import checkpoint, small_table
 from fitloom.sources.outputs import OutputFolder
 
 ELITE_SCORE = 60.0
 
+_SCORED_STEPS = "episode_id bigint, step int, action int, score_0 double, score_1 double, predicted int"
+
 
 def elite_episode_pairs(spark: SparkSession, data_dir: str, least_score: float = ELITE_SCORE) -> DataFrame:
     """Turn high-scoring pole episodes into pairs of what the agent saw and, one-hot, what it did next."""
@@ -43,10 +45,12 @@ def elite_policy_cloning(
 ) -> DataFrame:
     """Fit a small network that imitates the actions of the elite episodes, and apply it to their steps.
 
-    Writes `training_pairs` and `action_shares`, and saves `policy`.
+    Writes `training_pairs` and `action_shares`, and saves `policy`. A log without elite episodes gives no rows.
     """
     out = OutputFolder(spark, output_dir)
     pairs = out.write_table("training_pairs", elite_episode_pairs(spark, data_dir))
+    if pairs.isEmpty():
+        return small_table(spark, [], _SCORED_STEPS)
     examples = pairs.select(*STEP_KEY, "observation", argmax("one_hot").alias("action"))
     network = DenseNetwork(
         features="observation", label="action", output="predicted", hidden=[128, 52], epochs=10, sweeps=2, seed=seed

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import SEED
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.features import tabular_preparation
-from fitloom.ml.kernels import KernelClassifier
+from fitloom.ml.kernels import KernelClassifier, KernelModel
 from fitloom.ml.line_ups import VOTERS, cut_at_half, positive_probabilities, three_way_vote
-from fitloom.ml.selection import log_uniform_between, random_candidates, search, uniform_between
+from fitloom.ml.selection import SearchResult, log_uniform_between, random_candidates, search, uniform_between
 from fitloom.operators.cleaning import nulls_for_codes
 from fitloom.operators.metrics import accuracy_by_model
 from fitloom.operators.splits import TEST, TRAIN, in_split, stratified_split, with_random_folds
@@ -66,11 +66,13 @@ def heart_disease_vote(
     machine = KernelClassifier(label="target", output="tuned", seed=seed)
     candidates = random_candidates(30, seed, gamma=log_uniform_between(0.005, 0.05), c=uniform_between(0, 40))
     folded = with_random_folds(prepared.where(in_split(TRAIN)), LINE_KEY, 10, seed)
-    with training_rows(folded, LINE_KEY, len(FINDINGS), fits=10) as train:
-        vote, found = together(
-            spark, lambda: three_way_vote("target", seed).fit(train), lambda: search(machine, candidates, train)
-        )
-        tuned = found.best_learner.fit(train)
+    with training_rows(folded, LINE_KEY, len(FINDINGS)) as train:
+
+        def tune() -> tuple[SearchResult, KernelModel]:
+            searched = search(machine, candidates, train)
+            return searched, searched.best_learner.fit(train)
+
+        vote, (found, tuned) = together(spark, lambda: three_way_vote("target", seed).fit(train), tune)
 
     scored = tuned.transform(vote.transform(prepared))
     predictions = checkpoint(

@@ -34,7 +34,7 @@ from fitloom.operators.splits import (
     with_random_folds,
 )
 from fitloom.plans.housing.preparation import TARGET, housing_preparation
-from fitloom.runtime import checkpoint
+from fitloom.runtime import checkpoint, spread
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import DISTRICT_INPUTS, read_table
 
@@ -72,7 +72,7 @@ def housing_value_model(
         found = search(forest, candidates, train, by_negative_mse, housing_preparation())
         preparation = housing_preparation().fit(train)
         model = found.best_learner.fit(preparation.transform(train))
-    tested = _with_split_rmse(model.transform(preparation.transform(districts)))
+    tested = _with_split_rmse(model.transform(preparation.transform(spread(districts, *KEY))))
     OutputFolder(spark, output_dir).write_tables(
         candidates=found.table(spark, "mean_mse").withColumn("mean_mse", -F.col("mean_mse")),
         importances=ranked_importances(spark, feature_names(preparation), model.importances()),
@@ -89,15 +89,15 @@ def housing_kernel_regression(
     Writes `candidates`.
     """
     complete = _valued_districts(spark, data_dir).where(is_finite(*DISTRICT_INPUTS))
-    districts = checkpoint(random_split(complete.withColumn("actual", F.col("actual") / 100_000), KEY, seed=seed))
+    districts = random_split(complete.withColumn("actual", F.col("actual") / 100_000), KEY, seed=seed)
     machine = KernelRegressor(label="actual", output="predicted", seed=seed)
-    scaling = Standardiser(columns=DISTRICT_INPUTS)
+    scaled = Standardiser(columns=DISTRICT_INPUTS).fit(districts.where(in_split(TRAIN))).transform(districts)
     candidates = random_candidates(
         30, seed, gamma=log_uniform_between(0.08, 0.15), c=uniform_between(1, 13), epsilon=uniform_between(0.1, 0.7)
     )
-    with training_rows(with_random_folds(districts.where(in_split(TRAIN)), KEY, 3, seed=seed), KEY, fits=3) as train:
-        found = search(machine, candidates, train, by_r_squared, scaling)
-        model = Pipeline(stages=[scaling, found.best_learner]).fit(train)
+    with training_rows(with_random_folds(scaled.where(in_split(TRAIN)), KEY, 3, seed), KEY) as train:
+        found = search(machine, candidates, train, by_r_squared)
+        model = found.best_learner.fit(train)
     OutputFolder(spark, output_dir).write_table("candidates", found.table(spark, "mean_r_squared"))
-    tested = _with_split_rmse(model.transform(districts))
+    tested = _with_split_rmse(model.transform(scaled))
     return tested.withColumns({name: F.lit(value) for name, value in found.best.items()})

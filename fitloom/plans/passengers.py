@@ -71,14 +71,14 @@ def passenger_survival_vote(
     prepared = checkpoint(preparation.transform(passengers).select(*identity, "features"))
     train, names = prepared.where(in_split(TRAIN)), feature_names(preparation)
 
-    def tune(learner: Classifier, candidates: list[Candidate], folds: int) -> SearchResult:
-        with training_rows(with_random_folds(train, LINE_KEY, folds, seed), LINE_KEY, len(names), fits=4) as rows:
+    def tune(learner: Classifier, candidates: list[Candidate], folds: int, fits: int) -> SearchResult:
+        with training_rows(with_random_folds(train, LINE_KEY, folds, seed), LINE_KEY, len(names), fits) as rows:
             return search(learner.with_settings(label="survived", seed=seed), candidates, rows, finalists=finalists)
 
     kernel, forest = together(
         spark,
-        lambda: tune(KernelClassifier(output="kernel", probabilities=True), KERNEL_GRID, folds=4),
-        lambda: tune(ForestClassifier(output="forest"), FOREST_GRID, folds=5),
+        lambda: tune(KernelClassifier(output="kernel", probabilities=True), KERNEL_GRID, folds=4, fits=1),
+        lambda: tune(ForestClassifier(output="forest"), FOREST_GRID, folds=5, fits=4),
     )
     with training_rows(train, LINE_KEY, len(names), fits=2) as rows:
         vote = Vote(members=[kernel.best_learner, forest.best_learner], label="survived", output="vote").fit(rows)

@@ -29,7 +29,7 @@ ranges AS (
     SELECT
         table_name, column_name,
         CASE
-            WHEN column_name = 'square_feet' THEN 'integer'
+            WHEN column_name LIKE '%_id' OR column_name = 'square_feet' THEN 'integer'
             WHEN bool_and(coalesce(abs(value) < pow(2, 63) AND value = floor(value), false)) THEN 'integer'
             ELSE 'fraction'
         END AS kind,

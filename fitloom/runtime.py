@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +26,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _FOLDER_LOCK = threading.Lock()
-_SCRATCH = f"fitloom-{uuid.uuid4().hex}"
+_SCRATCH_NAME = f"fitloom-{uuid.uuid4().hex}"
+_scratch_folders: dict[str, tuple] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,14 +51,21 @@ def _temporary_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{_SCRATCH}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there is removed when this process ends."""
+    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    with _FOLDER_LOCK:
+        if folder not in _scratch_folders:
+            _scratch_folders[folder] = locate(spark, folder)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove what this process has put at its scratch paths. Call it once no result will be read any more."""
-    system, location = locate(spark, f"{shared_folder(spark)}/{_SCRATCH}")
-    system.delete(location, True)
+@atexit.register
+def discard_scratch() -> None:
+    """Remove this process's scratch folders. A long-lived application may call it when it holds no more results."""
+    with _FOLDER_LOCK, suppress(Py4JError, ConnectionError):
+        while _scratch_folders:
+            _, (system, location) = _scratch_folders.popitem()
+            system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -106,6 +116,11 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
+def jobs_at_once(rows: DataFrame) -> int:
+    """How many jobs over `rows` it takes to keep the cores busy. For a large table that is one."""
+    return math.ceil(3 * rows.sparkSession.sparkContext.defaultParallelism / max(partition_count(rows), 1))
+
+
 def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent pieces of Spark work side by side."""
     return in_parallel(spark, lambda task: task(), tasks)

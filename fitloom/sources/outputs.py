@@ -24,7 +24,7 @@ _MARKER = "_PUBLISHED"
 
 
 class OutputFolder:
-    """Named results under one root. Without a root, a new folder in the session's shared folder is used."""
+    """Named results under one root. Without a root they are scratch, which lasts as long as the process."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

@@ -90,6 +90,13 @@ def test_kernels_bend_where_a_linear_margin_cannot(moons):
     assert linear > 0.08 and max(curved) < 0.03
 
 
+def test_folds_that_share_passes_score_like_separate_ones(parabola):
+    shifted = parabola.withColumn("label", F.col("label") + F.col("fold") ** 2)
+    machine, candidates = KernelRegressor(), grid(gamma=[0.1, 1.0], c=[0.1, 1.0])
+    separate = Learner.losses_by_fold(machine, shifted, [2, 0], candidates)
+    np.testing.assert_allclose(machine.losses_by_fold(shifted, [2, 0], candidates), separate, rtol=0.05)
+
+
 def test_kernel_probabilities_are_calibrated_and_survive_saving(moons, tmp_path):
     KernelClassifier(gamma=0.3, probabilities=True).fit(moons[0]).save(str(tmp_path / "model"))
     scored = KernelModel.load(str(tmp_path / "model")).transform(moons[1])

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark import StorageLevel
 
+from fitloom import runtime
 from fitloom.runtime import cached, checkpoint, collect_at_most, shared_folder
 from fitloom.sources.csv_files import read_csv, write_csv
+from fitloom.sources.folders import exists
 from fitloom.sources.generated import even_grid
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import SchemaError, conform, require_unique
@@ -64,6 +66,15 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, monkeypatch):
+    earlier = checkpoint(spark.range(3))
+    monkeypatch.setattr(runtime, "_SCRATCH_NAME", "another-process")
+    monkeypatch.setattr(runtime, "_scratch_folders", {})
+    (own,) = checkpoint(spark.range(3).coalesce(1)).inputFiles()
+    runtime.discard_scratch()
+    assert not exists(spark, own) and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

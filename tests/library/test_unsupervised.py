@@ -58,6 +58,14 @@ def test_exact_neighbours_equal_brute_force_with_copies_ties_folds_and_many_tile
     np.testing.assert_array_equal(found.distance, np.sort(distances)[:, :4].ravel())
 
 
+def test_search_in_levels_finds_most_true_neighbours(table):
+    points = np.random.default_rng(13).normal(size=(8200, 6)).astype(np.float32)
+    rows = table(LABELLED, [(number, point, 0, None) for number, point in enumerate(points)])
+    found = approximate_neighbours(rows.where("id < 200"), rows.where("id >= 200"), 3, most_cells=8)
+    distances = found.orderBy("id", "place").toPandas().distance.to_numpy().reshape(200, 3)
+    assert np.mean(distances <= np.sort(all_distances(points[:200], points[200:]))[:, 2:3] + 1e-6) >= 0.9
+
+
 @pytest.mark.parametrize("find", [exact_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("known_rows", [0, 2])
 def test_fewer_known_rows_than_k(table, find, known_rows):
