@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -18,6 +19,11 @@ def array_literal(values: ArrayLike, data_type: str = "array<double>") -> Column
     return F.from_json(F.lit(json.dumps(values, default=np.ndarray.tolist)), data_type)
 
 
+def map_literal(entries: Mapping, key_type: str, value_type: str) -> Column:
+    keys, values = list(entries), list(entries.values())
+    return F.map_from_arrays(array_literal(keys, f"array<{key_type}>"), array_literal(values, f"array<{value_type}>"))
+
+
 def is_finite_vector(values: ColumnLike, length: int) -> Column:
     """Whether the array has exactly `length` elements, all present and finite. Never null."""
     # Searching for NaN answers true if there is one and null if an element is null.

@@ -75,7 +75,7 @@ class RowBlocks:
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.repartition(tasks).mapInArrow(partial(_measured, _unpacked, _total), "part binary")
-        return _total(cloudpickle.loads(row.part) for row in sums.collect())
+        return _total(_unpacked(sums.toArrow().to_batches()))
 
 
 def on_matrix(function: Callable[..., np.ndarray | Block | pa.Array], returns: str, *columns: ColumnLike) -> Column:
@@ -133,7 +133,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(_as_batch, _blocks(batches))
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (cloudpickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
 
 

@@ -79,7 +79,7 @@ class Learner(Stage, Estimator):
         return [self.settings.features, self.settings.label]
 
     def loss(self) -> Column:
-        """The aggregate by which predictions are judged. Lower is better."""
+        """The aggregate by which predictions are compared. Lower is better."""
         raise NotImplementedError
 
     def losses(self, train: DataFrame, validation: DataFrame, candidates: Sequence[Candidate]) -> list[float]:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from fitloom.functions.arrays import map_literal
 from fitloom.functions.numeric import add_up
 from fitloom.runtime import checkpoint, shuffle_width
 
@@ -17,22 +18,22 @@ SALT = "_salt"
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 _BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD = 32
-_HOT_SHARE = 0.001
+_SAMPLES_PER_PART = 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether it is small enough to copy to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    row_bytes = add_up([F.lit(_ROW_OVERHEAD).cast("bigint"), *map(_field_bytes, table.schema)])
+    row_bytes = add_up([F.lit(_ROW_OVERHEAD).cast("bigint"), *map(_column_bytes, table.schema)])
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+def _column_bytes(column: StructField) -> Column:
+    if isinstance(column.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column.name), F.lit(0)) + 8
+    if isinstance(column.dataType, (ArrayType, MapType, StructType)):
         # A nested value takes at least two characters as JSON and at most eight bytes in memory.
-        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * 4 + 16
+        return F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0)) * 4 + 16
     return F.lit(8)
 
 
@@ -46,14 +47,13 @@ class Lookup:
 
     keys: tuple[str, ...]
     broadcast: bool
-    hot_hashes: tuple[int, ...] = ()
+    parts_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def choose(cls, facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
         if fits_broadcast(table):
             return cls(tuple(keys), broadcast=True)
-        frequent = facts.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        return cls(tuple(keys), broadcast=False, hot_hashes=tuple(frequent))
+        return cls(tuple(keys), broadcast=False, parts_by_hash=_hot_keys(facts, keys))
 
     def join(self, facts: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join as 'left', 'inner', 'left_semi' or 'left_anti'. The columns of `facts` come first."""
@@ -69,8 +69,17 @@ class Lookup:
         return facts if SALT in facts.columns else facts.withColumn(SALT, F.spark_partition_id() % self._copies(facts))
 
     def _copies(self, facts: DataFrame) -> Column:
-        typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in self.keys]
-        return F.when(F.xxhash64(*typed_keys).isin(*self.hot_hashes), shuffle_width(facts.sparkSession)).otherwise(1)
+        hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in self.keys])
+        parts = F.try_element_at(map_literal(self.parts_by_hash, "bigint", "int"), hashed)
+        return F.when(hashed.isin(*self.parts_by_hash), parts).otherwise(1)
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys that would fill over a quarter of a shuffle partition, and how many such parts they make."""
+    sample_size = 4 * _SAMPLES_PER_PART * shuffle_width(facts.sparkSession)
+    sample = facts.select(F.xxhash64(*keys).alias("hash")).sample(min(1.0, sample_size / max(facts.count(), 1)), seed=0)
+    parts = sample.groupBy("hash").agg(F.ceil(F.count("*") / _SAMPLES_PER_PART).alias("parts"))
+    return dict(sorted(parts.where(F.col("parts") > 1).collect(), key=lambda key: -key.parts))
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -36,22 +36,23 @@ def with_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     count = rows.count()
     depth = math.ceil(math.log2(min(max(count / ROWS_PER_SLICE, _FEWEST_SLICES), _MOST_SLICES)))
     borders = _sampled_borders(keyed.select("_key"), count, 2**depth)
+    border_type = ArrayType(keyed.schema["_key"].dataType)
     sliced = keyed.withColumn(SLICE, F.lit(0))
-    # A binary search over the borders, with one projection per step so that it stays in generated code.
+    # Each step halves every slice at one border. As plain projections, the steps stay in generated code.
     for stride in (2**level for level in reversed(range(depth))):
-        beyond = F.col("_key") >= F.get(borders, F.col(SLICE) + (stride - 1))
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(beyond, stride).otherwise(0))
+        middles = F.from_json(F.lit(f"[{','.join(borders[stride - 1 :: 2 * stride])}]"), border_type)
+        in_upper_half = F.when(F.col("_key") >= F.get(middles, F.col(SLICE)), 1).otherwise(0)
+        sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half)
     return sliced.drop("_key")
 
 
-def _sampled_borders(keys: DataFrame, count: int, slices: int) -> Column:
+def _sampled_borders(keys: DataFrame, count: int, slices: int) -> list[str]:
+    """The ascending keys, as JSON, that cut a sample into `slices` equal parts."""
     sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * slices / max(count, 1)), seed=0)
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: F.get("keys", (cut / slices * F.size("keys")).cast("int"))
-    )
     in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    text = in_order.select(F.to_json(F.array_compact(evenly_spaced))).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType)))
+    cuts = F.sequence(F.lit(1), F.lit(slices - 1))
+    borders = F.transform(cuts, lambda cut: F.to_json(F.get("keys", (cut / slices * F.size("keys")).cast("int"))))
+    return in_order.select(F.array_compact(borders)).first()[0]
 
 
 def across_slices(by: Sequence[str]) -> WindowSpec:

@@ -107,7 +107,7 @@ def stream_episode_returns(
     """Track each episode's return and length while its steps stream in late, twice or out of order.
 
     Keeps the table `episodes` current and publishes `episode_progress` after every batch. No step is ever too
-    late, so the state remembers all of them; use Spark's RocksDB state store for long logs.
+    late, so the state remembers the keys of all of them.
     """
     out = OutputFolder(spark, output_dir)
     log = stream_table(spark, data_dir, "episode_steps", files_per_batch)

@@ -10,7 +10,7 @@ boxes AS (
     FROM sized
     GROUP BY ALL
 ),
-judged AS (
+flagged AS (
     SELECT *, square_feet NOT BETWEEN q1 - 5 * (q3 - q1) AND q3 + 5 * (q3 - q1) AS is_outlier
     FROM sized JOIN boxes USING (primary_use)
 )
@@ -19,4 +19,4 @@ SELECT
     min(square_feet) FILTER (NOT is_outlier) OVER (PARTITION BY primary_use) AS low_whisker,
     max(square_feet) FILTER (NOT is_outlier) OVER (PARTITION BY primary_use) AS high_whisker,
     is_outlier
-FROM judged
+FROM flagged

@@ -48,12 +48,12 @@ def with_verdicts(readings: DataFrame, rules: ZeroRules = ZeroRules()) -> DataFr
     # Zeros belong to one run exactly if equally many other readings precede them.
     numbered = with_running_totals(timed.where(is_seasonal), READING_ORDER, {"run": (~is_zero()).cast("int")}, SERIES)
     zeros = checkpoint(numbered.where(is_zero()).drop("run_total"))
-    judged = lookup_join(zeros, checkpoint(_faulty_runs(zeros, rules)), [*SERIES, "run"]).fillna({"verdict": KEPT})
+    checked = lookup_join(zeros, checkpoint(_faulty_runs(zeros, rules)), [*SERIES, "run"]).fillna({"verdict": KEPT})
 
     by_row_alone = (
         F.when(~is_seasonal & (F.col("meter") != ELECTRICITY), UNKNOWN_METER).when(is_zero(), BAD_ZERO).otherwise(KEPT)
     )
-    return timed.where(~(is_seasonal & is_zero())).withColumn("verdict", by_row_alone).unionByName(judged.drop("run"))
+    return timed.where(~(is_seasonal & is_zero())).withColumn("verdict", by_row_alone).unionByName(checked.drop("run"))
 
 
 def _faulty_runs(zeros: DataFrame, rules: ZeroRules) -> DataFrame:
@@ -87,15 +87,15 @@ def energy_zero_cleanup(
     Writes `kept_readings`, `bad_zero_ids`, and for unknown meter codes `quarantined_readings` and `meter_errors`.
     """
     readings = read_table(spark, data_dir, "meter_readings")
-    judged = with_verdicts(readings, rules)
-    strangers = judged.where(F.col("verdict") == UNKNOWN_METER)
+    checked = with_verdicts(readings, rules)
+    strangers = checked.where(F.col("verdict") == UNKNOWN_METER)
     OutputFolder(spark, output_dir).write_tables(
-        kept_readings=judged.where(F.col("verdict") == KEPT).select(*readings.columns),
-        bad_zero_ids=judged.where(F.col("verdict") == BAD_ZERO).select("reading_id"),
+        kept_readings=checked.where(F.col("verdict") == KEPT).select(*readings.columns),
+        bad_zero_ids=checked.where(F.col("verdict") == BAD_ZERO).select("reading_id"),
         quarantined_readings=strangers.select(*readings.columns),
         meter_errors=strangers.groupBy("meter").agg(F.count("*").alias("row_count")),
     )
-    return judged.select("reading_id", *SERIES, "hour", "verdict")
+    return checked.select("reading_id", *SERIES, "hour", "verdict")
 
 
 def zero_run_lengths(spark: SparkSession, data_dir: str, rule: Column | None = None) -> DataFrame:
@@ -116,12 +116,12 @@ def energy_clean_training_table(
     Writes `training_table` and `clean_training_table`.
     """
     out = OutputFolder(spark, output_dir)
-    table, judged = together(
+    table, checked = together(
         spark,
         lambda: energy_training_table(spark, data_dir, out.root),
         lambda: with_verdicts(read_table(spark, data_dir, "meter_readings"), rules),
     )
-    clean = drop_matching(table, judged.where(F.col("verdict") != KEPT), ["reading_id"])
+    clean = drop_matching(table, checked.where(F.col("verdict") != KEPT), ["reading_id"])
     return out.write_table("clean_training_table", clean)
 
 

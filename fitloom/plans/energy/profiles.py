@@ -22,12 +22,12 @@ _SMALLEST_DENSITY = 1e-12
 
 def energy_site_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site's daily profile of load and temperature, after removing faulty zeros."""
-    judged, weather = together(
+    checked, weather = together(
         spark,
         lambda: with_verdicts(read_table(spark, data_dir, "meter_readings")),
         lambda: repair_weather(read_table(spark, data_dir, "weather"), measures=["air_temperature"], flags=False),
     )
-    kept = judged.where((F.col("verdict") == KEPT) & is_finite("meter_reading") & (F.col("meter_reading") >= 0))
+    kept = checked.where((F.col("verdict") == KEPT) & is_finite("meter_reading") & (F.col("meter_reading") >= 0))
     sites = read_table(spark, data_dir, "buildings").select("building_id", "site_id")
     # Readings are summed per site and hour first, so the weather meets one row per hour instead of every reading.
     hourly = (

@@ -1,4 +1,4 @@
-"""Judging models by the log of what they predicted."""
+"""Evaluating models by the log of what they predicted."""
 
 from fitloom.plans.predictions.classes import (
     classification_scores,

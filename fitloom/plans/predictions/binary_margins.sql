@@ -1,4 +1,4 @@
--- Every delivered two-class prediction that can be judged, repeats included.
+-- Every delivered two-class prediction that has a known outcome, repeats included.
 SELECT prediction_id, task, model, actual, score
 FROM prediction_log
 WHERE task = 'binary' AND actual IN (0, 1) AND isfinite(score)

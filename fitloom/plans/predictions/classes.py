@@ -17,8 +17,8 @@ from fitloom.plans.predictions.log import (
     CLASSES,
     has_class_scores,
     has_margin,
-    is_judged_binary,
-    is_judged_multiclass,
+    is_labelled_binary,
+    is_labelled_multiclass,
     read_predictions,
 )
 from fitloom.runtime import checkpoint
@@ -34,14 +34,14 @@ def _decisions(spark: SparkSession, data_dir: str, usable: Column, predicted: Co
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each multiclass model's full confusion matrix, with row rates and an errors-only view."""
-    decisions = _decisions(spark, data_dir, is_judged_multiclass(), argmax("class_scores"))
+    decisions = _decisions(spark, data_dir, is_labelled_multiclass(), argmax("class_scores"))
     return metrics.confusion_matrix(decisions, "actual_class", "predicted_class", CLASSES, BY_MODEL)
 
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare classifiers by accuracy, precision, recall and F-score, beside the accuracy of always saying 0."""
-    binary = _decisions(spark, data_dir, is_judged_binary(), F.col("score") > 0, "task")
-    multiclass = _decisions(spark, data_dir, is_judged_multiclass(), argmax("class_scores"), "task")
+    binary = _decisions(spark, data_dir, is_labelled_binary(), F.col("score") > 0, "task")
+    multiclass = _decisions(spark, data_dir, is_labelled_multiclass(), argmax("class_scores"), "task")
     columns = ("actual_class", "predicted_class", ["task", "model"])
     of_class_one = metrics.classification_scores(binary, *columns, positive_class=1)
     return of_class_one.unionByName(metrics.classification_scores(multiclass, *columns))
@@ -49,7 +49,7 @@ def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_examples(spark: SparkSession, data_dir: str, classes: Sequence[int] = (3, 5), count: int = 25) -> DataFrame:
     """Pull right and wrong examples of easily confused classes for inspection."""
-    decisions = _decisions(spark, data_dir, is_judged_multiclass(), argmax("class_scores"), "example_id")
+    decisions = _decisions(spark, data_dir, is_labelled_multiclass(), argmax("class_scores"), "example_id")
     examples = metrics.error_examples(decisions, classes, ["example_id", "prediction_id"], count, BY_MODEL)
     return examples.select("model", "actual_class", "predicted_class", "place", "example_id", "prediction_id")
 

@@ -22,15 +22,15 @@ def has_class_scores() -> Column:
     return (F.col("task") == "multiclass") & is_finite_vector("class_scores", CLASSES)
 
 
-def is_judged_binary() -> Column:
+def is_labelled_binary() -> Column:
     return has_margin() & F.col("actual").isin(0, 1)
 
 
-def is_judged_multiclass() -> Column:
+def is_labelled_multiclass() -> Column:
     return has_class_scores() & is_class("actual", CLASSES)
 
 
-def is_judged_regression() -> Column:
+def is_labelled_regression() -> Column:
     return (F.col("task") == "regression") & is_finite("actual", "score")
 
 

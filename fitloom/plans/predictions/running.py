@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators import metrics
-from fitloom.plans.predictions.log import BY_MODEL, is_judged_binary, is_judged_regression, read_predictions
+from fitloom.plans.predictions.log import BY_MODEL, is_labelled_binary, is_labelled_regression, read_predictions
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.batches import publish_running
@@ -18,7 +18,7 @@ from fitloom.streaming.metrics import running_huber, running_precision
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare regression models by squared, logarithmic and Huber error."""
-    predictions = read_predictions(spark, data_dir, is_judged_regression(), "model", "actual", "score")
+    predictions = read_predictions(spark, data_dir, is_labelled_regression(), "model", "actual", "score")
     return metrics.regression_errors(predictions, "actual", "score", BY_MODEL)
 
 
@@ -29,7 +29,7 @@ def stream_running_precision(
 
     Publishes `running_precision` after every batch.
     """
-    arrivals = stream_table(spark, data_dir, "prediction_log", files_per_batch).where(is_judged_binary())
+    arrivals = stream_table(spark, data_dir, "prediction_log", files_per_batch).where(is_labelled_binary())
     totals = running_precision(arrivals, F.col("actual") == 1, F.col("score") > 0, BY_MODEL)
     return publish_running(totals, OutputFolder(spark, output_dir), "running_precision")
 
@@ -45,6 +45,6 @@ def stream_running_huber(
 
     Publishes `running_huber` after every batch.
     """
-    arrivals = stream_table(spark, data_dir, "prediction_log", files_per_batch).where(is_judged_regression())
+    arrivals = stream_table(spark, data_dir, "prediction_log", files_per_batch).where(is_labelled_regression())
     totals = running_huber(arrivals, F.col("score") - F.col("actual"), BY_MODEL, threshold)
     return publish_running(totals, OutputFolder(spark, output_dir), "running_huber")

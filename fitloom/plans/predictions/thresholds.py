@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from fitloom.ml.calibration import calibrated, fit_sigmoids
 from fitloom.operators import curves
 from fitloom.operators.joins import lookup_join
-from fitloom.plans.predictions.log import BY_MODEL, is_judged_binary, read_predictions
+from fitloom.plans.predictions.log import BY_MODEL, is_labelled_binary, read_predictions
 from fitloom.runtime import checkpoint
 from fitloom.sources.outputs import OutputFolder
 
 
 def _margins(spark: SparkSession, data_dir: str) -> DataFrame:
     is_positive = (F.col("actual") == 1).alias("is_positive")
-    return read_predictions(spark, data_dir, is_judged_binary(), "model", is_positive, "score")
+    return read_predictions(spark, data_dir, is_labelled_binary(), "model", is_positive, "score")
 
 
 def _threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:

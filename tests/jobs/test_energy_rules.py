@@ -40,19 +40,19 @@ def readings_of(table, series):
     return table(SCHEMAS["meter_readings"], [(number, *record) for number, record in enumerate(records)])
 
 
-def test_zero_runs_are_judged_by_meter_and_season(table):
+def test_zero_runs_are_told_apart_by_meter_and_season(table):
     readings = readings_of(table, SERIES.values())
-    judged = with_verdicts(readings).toPandas()
-    assert len(judged) == readings.count()
-    bad = judged[judged.verdict == "bad_zero"]
+    checked = with_verdicts(readings).toPandas()
+    assert len(checked) == readings.count()
+    bad = checked[checked.verdict == "bad_zero"]
     found = {name: sorted(bad.hour[bad.building_id == building]) for building, name in enumerate(SERIES)}
     assert found == {name: sorted(case[3]) for name, case in SERIES.items()}
 
 
 def test_rules_are_parameters_and_unknown_meters_are_set_apart(table):
     readings = readings_of(table, [(2, [10, 11], []), (2, [30, 31], []), (9, [1], [2])])
-    judged = with_verdicts(readings, ZeroRules(long_run=2, summer=(20, 40)))
-    verdicts = {(row.building_id, row.verdict) for row in judged.collect()}
+    checked = with_verdicts(readings, ZeroRules(long_run=2, summer=(20, 40)))
+    verdicts = {(row.building_id, row.verdict) for row in checked.collect()}
     assert verdicts == {(0, "bad_zero"), (1, "kept"), (2, "unknown_meter")}
 
 

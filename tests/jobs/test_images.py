@@ -7,9 +7,10 @@ from fitloom.ml.kmeans import ClusterClassifierModel
 from fitloom.ml.neighbours import NeighbourModel
 from fitloom.ml.network import NetworkModel
 from fitloom.plans import sql_definitions
-from fitloom.plans.images import image_mixture_samples
+from fitloom.plans.images import digit_network, image_mixture_samples
 from fitloom.plans.images.digits import Digits
-from tests.comparison import all_distances, hit_rate, matrix
+from fitloom.sources.outputs import OutputFolder
+from tests.comparison import all_distances, hit_rate, matrix, values
 
 
 def digits(run):
@@ -95,6 +96,16 @@ def test_network_stops_early_and_its_saved_weights_predict_the_same(run):
     np.testing.assert_allclose(rows.macro_precision, precisions.sum() / len({*rows.label, *rows.predicted}))
 
 
+def test_a_second_run_goes_on_from_the_saved_network(spark, data_dirs, tmp_path):
+    def losses_after(**settings):
+        digit_network(spark, str(data_dirs["small"]), str(tmp_path), **settings)
+        return values(OutputFolder(spark, tmp_path).read_table("losses"), "train_loss", "epoch")
+
+    (first,) = losses_after(most_epochs=1)
+    resumed = losses_after(most_epochs=3, seed=1)
+    assert len(resumed) == 3 and resumed[0] == first > resumed[1]
+
+
 @pytest.mark.job("image_transfer_learning", "medium")
 def test_transferred_network_tells_sixes_from_fives(run):
     assert len(run.rows) == len(digits(run).query("split == 'test' and label in (5, 6)"))

@@ -44,3 +44,23 @@ def test_command_line_publishes_a_job_with_its_parameters(spark, data_dirs, tmp_
     assert len(pd.read_parquet(command_line.run([*arguments, "--set", "bins=4"]))) == 5 * 4
     with pytest.raises(SystemExit):
         command_line.run([*arguments, "--set", "colour=red"])
+
+
+# By job: the table and key, the columns to spoil in its test rows, and the columns that it predicts.
+SPOILED = {
+    "bagged_trees": ("tumours", "sample_id", ["radius_mean", "area_worst"], ["single_tree", "p_bagging", "p_pasting"]),
+    "deadlift_from_body": ("lift_results", "result_id", ["age", "bodyweight_kg"], ["pred_linear", "pred_forest"]),
+    "housing_kernel_regression": ("districts", "district_id", ["median_income", "median_house_value"], ["predicted"]),
+}
+
+
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name, "medium")) for name in SPOILED])
+def test_test_rows_never_affect_a_fit(spark, run, tmp_path, name):
+    table, key, spoiled, predicted = SPOILED[name]
+    rows, before = run.sql(f"FROM {table}"), run.rows.set_index(key).sort_index()
+    rows.loc[rows[key].isin(before.index[before.split == "test"]), spoiled] *= 7
+    rows.to_parquet(tmp_path / f"{table}.parquet")
+    after = all_jobs()[name](spark, str(tmp_path)).toPandas().set_index(key).sort_index()
+    is_train = before.split == "train"
+    np.testing.assert_allclose(after[is_train][predicted], before[is_train][predicted], rtol=1e-9)
+    assert not np.allclose(after[predicted], before[predicted])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fitloom.operators import ordering
 from fitloom.operators.ordering import (
     SLICE,
     block_number,
@@ -42,6 +43,13 @@ def test_a_hot_group_with_tied_values_is_spread_over_slices(skewed):
     assert len(sizes) == 32 and max(sizes) < 3 * 3000 / 32
 
 
+def test_thousands_of_slices_with_borders_that_lose_precision_as_text(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 10)
+    rows = spark.range(40_000).withColumn("time", F.timestamp_micros(F.col("id")))
+    placed = with_position(rows, ["time", -F.col("id")])
+    assert placed.where("pos = id").count() == 40_000
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_positions_in_tiny_tables(spark, count):
     placed = with_position(spark.range(count), [-F.col("id")], size="size")
