@@ -59,6 +59,8 @@ class Lookup:
         """Join as 'left', 'inner', 'left_semi' or 'left_anti'. The columns of `facts` come first."""
         if self.broadcast:
             joined = facts.join(F.broadcast(table), list(self.keys), how)
+        elif not self.parts_by_hash and SALT not in facts.columns:
+            joined = facts.join(table, list(self.keys), how)
         else:
             copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._copies(facts) - 1)))
             joined = self.salted(facts).join(copied, [*self.keys, SALT], how)

@@ -91,15 +91,19 @@ def with_running_totals(
         *[F.sum(name).over(group).alias(f"_{name}_group") for name in amounts],
     ).where(F.col("_slices") > 1)
 
-    sort_keys = {f"_order_{place}": as_column(part) for place, part in enumerate(order)}
+    # Computed sort keys become columns first, so that all sums share one window and one sort.
+    computed = {f"_order_{place}": part for place, part in enumerate(order) if not isinstance(part, str)}
+    sort_keys = [part if isinstance(part, str) else f"_order_{place}" for place, part in enumerate(order)]
     inside = Window.partitionBy(*by, SLICE).orderBy(*sort_keys)
     so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = []
+    in_slice, in_group = {}, {}
     for name, amount in amounts.items():
-        added.append((F.sum(amount).over(so_far) + F.coalesce(f"_{name}_earlier", F.lit(0))).alias(name))
-        added.append(F.coalesce(f"_{name}_group", F.sum(amount).over(whole)).alias(f"{name}_total"))
-    return join_carried(sliced, carried, by).withColumns(sort_keys).select(*rows.columns, *added)
+        in_slice |= {f"_{name}_so_far": F.sum(amount).over(so_far), f"_{name}_whole": F.sum(amount).over(whole)}
+        in_group[name] = F.col(f"_{name}_so_far") + F.coalesce(f"_{name}_earlier", F.lit(0))
+        in_group[f"{name}_total"] = F.coalesce(f"_{name}_group", f"_{name}_whole")
+    summed = sliced.withColumns(computed).withColumns(in_slice)
+    return join_carried(summed, carried, by).withColumns(in_group).select(*rows.columns, *in_group)
 
 
 def with_position(

@@ -6,6 +6,7 @@ has edges. A next state that is null or has no legal action ends the episode and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -87,13 +88,17 @@ def solve_q_values(edges: DataFrame, discount: float, tolerance: float) -> DataF
     # Each stretch of sweeps shrinks the error by this factor, so its largest change bounds the error left.
     shrink = discount**_SWEEPS_PER_CHECKPOINT
     with _Sweeper.over(edges, [discount]) as sweeper:
-        values = sweeper.zeros
-        while True:
+        values, error = sweeper.zeros, math.inf
+        while error > tolerance:
             before = values.withColumnRenamed("value_0", "before")
             values = sweeper.advance(values, _SWEEPS_PER_CHECKPOINT)
-            moved = values.join(before, "next_state_id").agg(F.max(F.abs(F.col("value_0") - F.col("before"))))
-            if discount * (moved.first()[0] or 0.0) * shrink / (1 - shrink) <= tolerance:
-                return sweeper.q_table(values).drop("discount")
+            change = F.max(F.abs(F.col("value_0") - F.col("before")))
+            moved = values.join(before, "next_state_id").agg(change).first()[0] or 0.0
+            if not math.isfinite(moved):
+                raise OverflowError("the rewards are too large to add up")
+            # The second bound ends the loop even if rounding keeps huge values from ever standing still.
+            error = min(discount * moved * shrink / (1 - shrink), error * shrink)
+        return sweeper.q_table(values).drop("discount")
 
 
 def observed_edges(steps: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import array_literal
 from fitloom.functions.hashing import SEED, draw, md5_last_byte, uniform
 from fitloom.functions.numeric import ColumnLike, as_column, whole_quotient
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import Lookup
 from fitloom.operators.ordering import block_number, with_position, with_running_totals
 from fitloom.runtime import checkpoint
 
@@ -90,6 +90,7 @@ def random_split(rows: DataFrame, key: Sequence[str], test_fraction: float = 0.2
     count = rows.count()
     ticket = _ticket(key, seed)
     quota = {"stratum_rows": F.lit(count), "stratum_test_rows": F.lit(math.ceil(count * _exact(test_fraction)))}
+    # All rows form one stratum. A constant would make Spark warn of a large window, which this is not.
     last = _last_test_tickets(rows.withColumns({"_stratum": ticket["chance"] >= 0, **quota}), ticket).first()
     if last is None:
         return rows.withColumn("split", F.lit(TRAIN))
@@ -151,8 +152,10 @@ def stratified_split(
     grouped = rows.withColumn("_stratum", F.struct(as_column(stratum).alias("value")))
     ticket = _ticket(key, seed)
     quotas = _test_quotas(grouped, _exact(test_fraction))
-    bars = _last_test_tickets(lookup_join(grouped, quotas, ["_stratum"]), ticket)
-    joined = lookup_join(grouped, checkpoint(quotas.join(bars, "_stratum", "left")), ["_stratum"])
+    # Measured with a stand-in for the bar, the table needs to be measured only once.
+    lookup = Lookup.choose(grouped, quotas.withColumn("_last_ticket", _ticket(["_stratum"], seed)), ["_stratum"])
+    bars = _last_test_tickets(lookup.join(grouped, quotas), ticket)
+    joined = lookup.join(grouped, checkpoint(quotas.join(bars, "_stratum", "left")))
     split = F.when(ticket <= F.col("_last_ticket"), TEST).otherwise(TRAIN)
     return joined.withColumn("split", split).drop("_stratum", "_last_ticket")
 

@@ -1,6 +1,11 @@
 """House values of census districts: exploring, preparing features, and choosing and testing models."""
 
-from fitloom.plans.housing.models import housing_kernel_regression, housing_model_comparison, housing_value_model
+from fitloom.plans.housing.models import (
+    housing_kernel_regression,
+    housing_model_comparison,
+    housing_ratio_search,
+    housing_value_model,
+)
 from fitloom.plans.housing.preparation import (
     hash_split,
     housing_prepared_features,
@@ -13,6 +18,7 @@ __all__ = [
     "housing_kernel_regression",
     "housing_model_comparison",
     "housing_prepared_features",
+    "housing_ratio_search",
     "housing_target_correlations",
     "housing_value_map",
     "housing_value_model",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from fitloom.ml.blocks import training_rows
 from fitloom.ml.features import Standardiser, feature_names
 from fitloom.ml.kernels import KernelRegressor
 from fitloom.ml.line_ups import REGRESSORS, cross_validated_rmse, three_regressors
+from fitloom.ml.linear import LeastSquares
 from fitloom.ml.mllib import ranked_importances
 from fitloom.ml.selection import (
     by_negative_mse,
     by_r_squared,
+    compare_preparations,
     grid,
     log_uniform_between,
     random_candidates,
@@ -33,8 +37,8 @@ from fitloom.operators.splits import (
     with_folds,
     with_random_folds,
 )
-from fitloom.plans.housing.preparation import TARGET, housing_preparation
-from fitloom.runtime import checkpoint, spread
+from fitloom.plans.housing.preparation import RATIOS, TARGET, housing_preparation
+from fitloom.runtime import checkpoint, small_table, spread
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import DISTRICT_INPUTS, read_table
 
@@ -57,6 +61,17 @@ def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10
         return cross_validated_rmse(models, rows, "actual", REGRESSORS)
 
 
+def housing_ratio_search(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Test what each ratio feature is worth to a linear model, by the cross-validated error without it."""
+    preparations = {"nothing": housing_preparation()} | {name: housing_preparation([name]) for name in RATIOS}
+    districts = with_random_folds(_valued_districts(spark, data_dir), KEY, folds, seed)
+    with training_rows(districts, KEY, fits=folds * len(preparations)) as rows:
+        scores = compare_preparations(LeastSquares(label="actual"), preparations, rows, by_negative_mse)
+    best = max(scores, key=scores.get)
+    records = [(name, math.sqrt(-score), name == best) for name, score in scores.items()]
+    return small_table(spark, records, "left_out string, rmse double, is_best boolean")
+
+
 def housing_value_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,9 @@ RATIOS = {
 }
 
 
-def housing_preparation(bedrooms_per_room: bool = True) -> Pipeline:
+def housing_preparation(without: Sequence[str] = ()) -> Pipeline:
     """Median filling, the ratios that turn district totals into per-home figures, scaling and indicators."""
-    ratios = Ratios(ratios=RATIOS, without=[] if bedrooms_per_room else ["bedrooms_per_room"])
-    return tabular_preparation(DISTRICT_INPUTS, ["ocean_proximity"], ratios)
+    return tabular_preparation(DISTRICT_INPUTS, ["ocean_proximity"], Ratios(ratios=RATIOS, without=list(without)))
 
 
 def hash_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2) -> DataFrame:
@@ -77,7 +78,7 @@ def housing_prepared_features(
     out = OutputFolder(spark, output_dir)
     districts = read_table(spark, data_dir, "districts").withColumn("split", split_by_hash("district_id"))
     with cached(districts.where(in_split(TRAIN))) as train:
-        fitted = housing_preparation(bedrooms_per_room).fit(train)
+        fitted = housing_preparation([] if bedrooms_per_room else ["bedrooms_per_room"]).fit(train)
     medians, scaler = stage_of(fitted, MedianImputerModel).settings.medians, stage_of(fitted, ScalerModel).settings
     means, deviations = dict(zip(scaler.columns, scaler.centres)), dict(zip(scaler.columns, scaler.spreads))
     statistics = small_table(

@@ -57,8 +57,10 @@ class Digits:
         return checkpoint(stack([train.drop("_class"), self.index.where(in_split(TEST))]))
 
     def with_pixels(self, index: DataFrame) -> DataFrame:
-        """Some rows of the index, with their `pixels`."""
-        return lookup_join(spread(self._images.drop("label"), *KEY), index, KEY, "inner")
+        """Some rows of the index, with their `pixels`. Splits are ranges of ids, so only that range is read."""
+        first, last = index.agg(F.min("image_id"), F.max("image_id")).first()
+        images = self._images.where(F.col("image_id").between(F.lit(first), F.lit(last))).drop("label")
+        return lookup_join(spread(images, *KEY), index, KEY, "inner")
 
     def vectors(self, index: DataFrame) -> DataFrame:
         """Some rows of the index, with their pixels from 0 to 1 as `features`."""

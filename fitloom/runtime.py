@@ -31,14 +31,16 @@ _scratch_folders: dict[str, tuple] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder that the session names in `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave the setting out. It then gets a temporary folder.
+    Only a single-machine session may go without any checkpoint folder. It then gets a temporary one.
     """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
     context = spark.sparkContext
     with _FOLDER_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master))
+            context.setCheckpointDir(_temporary_folder(context.master))
         return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from fitloom.ml.boosting import BoostedTrees
 from fitloom.plans import sql_definitions
-from fitloom.plans.energy import energy_boosted_validation, energy_submission
+from fitloom.plans.energy import energy_boosted_validation, energy_submission, energy_training_table
 from fitloom.plans.energy.models import EnergyModel
 from fitloom.plans.energy.tables import FEATURE_TYPES, WEATHER_FLAGS
 from fitloom.sources.tables import WEATHER_MEASURES, SchemaError
@@ -57,6 +57,12 @@ def test_unfilled_weather_holds_the_hourly_means(run):
     assert (rows.had_wind_speed == rows.wind_speed.notna()).all()
 
 
+def test_training_table_can_leave_the_weather_unfilled(spark, data_dirs):
+    table = energy_training_table(spark, str(data_dirs["small"]), fill=False, flags=False).toPandas()
+    assert table.reading_id.is_unique and not set(WEATHER_FLAGS) & set(table)
+    assert ((table.cloud_coverage == -1) & (table.sea_level_pressure > 0)).any()
+
+
 @pytest.mark.job("energy_linear_baseline", "medium")
 def test_linear_baseline_reaches_the_least_squares_optimum(run):
     rows = run.rows.merge(run.written("training_table").drop(columns="building_id"), on="reading_id")

@@ -1,11 +1,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from fitloom.sources.tables import read_table
-from tests.comparison import assert_same_rows, rms
+from fitloom.operators.splits import with_random_folds
+from fitloom.plans.housing.preparation import RATIOS
+from fitloom.sources.tables import DISTRICT_INPUTS, read_table
+from tests.comparison import assert_same_rows, rms, with_ones
 
 
 def assert_rmse_is_reported_and_below(rows, share_of_deviation):
@@ -47,6 +50,26 @@ def test_forest_beats_the_single_tree_in_cross_validation(run):
     assert means["forest"] < min(means["tree"], 0.7 * labels.std())
 
 
+@pytest.mark.job("housing_ratio_search", "medium")
+def test_ratio_search_equals_cross_validation_by_hand(spark, run):
+    districts = with_random_folds(read_table(spark, str(run.data_dir), "districts"), ["district_id"], 3).toPandas()
+    districts = districts.dropna(subset="median_house_value")
+
+    def held_out_mse(left_out, fold):
+        is_train, target = districts.fold != fold, districts.median_house_value
+        inputs = districts[list(DISTRICT_INPUTS)].fillna(districts[is_train].median(numeric_only=True))
+        for name in RATIOS.keys() - {left_out}:
+            inputs[name] = inputs[RATIOS[name][0]] / inputs[RATIOS[name][1]].replace(0, np.nan)
+        inputs = inputs.join(pd.get_dummies(districts.ocean_proximity, dtype=float))
+        inputs = with_ones(((inputs - inputs[is_train].mean()) / inputs[is_train].std().replace(0, np.nan)).fillna(0))
+        weights = np.linalg.lstsq(inputs[is_train], target[is_train])[0]
+        return rms((inputs @ weights - target)[~is_train]) ** 2
+
+    assert len(run.rows) == 4 and run.rows.is_best[run.rows.rmse.idxmin()]
+    for row in run.rows.itertuples():
+        assert row.rmse**2 == pytest.approx(np.mean([held_out_mse(row.left_out, fold) for fold in range(3)]))
+
+
 @pytest.mark.job("housing_kernel_regression", "medium")
 def test_best_kernel_candidate_is_chosen_and_tested(run):
     assert_rmse_is_reported_and_below(run.rows, 0.75)

@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,9 @@ def test_generated_sets_have_their_planted_shapes(run):
 
 
 def test_every_job_is_documented_and_needs_only_a_session_and_a_folder():
-    for job in all_jobs().values():
+    catalogue = (Path(__file__).parents[2] / "JOBS.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"`{name}`" in catalogue
         parameters = inspect.signature(job).parameters.values()
         assert job.__doc__ and [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
 
