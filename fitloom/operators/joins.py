@@ -64,11 +64,15 @@ class Lookup:
         else:
             copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._copies(facts) - 1)))
             joined = self.salted(facts).join(copied, [*self.keys, SALT], how)
-        return joined.select(*dict.fromkeys([*facts.columns, *joined.columns])).drop(SALT)
+        return joined.select(*[name for name in dict.fromkeys([*facts.columns, *joined.columns]) if name != SALT])
 
     def salted(self, facts: DataFrame) -> DataFrame:
         """Add the salt. Facts that are joined many times can be partitioned by keys and salt beforehand."""
-        return facts if SALT in facts.columns else facts.withColumn(SALT, F.spark_partition_id() % self._copies(facts))
+        if SALT in facts.columns:
+            return facts
+        # The first other column, usually an id, tells a key's rows apart. The partition does so for exact copies.
+        other = [name for name, kind in facts.dtypes if name not in self.keys and "<" not in kind][:1]
+        return facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *other), self._copies(facts)))
 
     def _copies(self, facts: DataFrame) -> Column:
         hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in self.keys])

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitloom.functions.numeric import ColumnLike, all_of, as_column, whole_quotient
+from fitloom.runtime import shuffle_width
 
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 1_000_000
+_FEWEST_ROWS_PER_SLICE = 1_000
+_SLICES_PER_TASK = 8
 _FEWEST_SLICES = 2**5
 _MOST_SLICES = 2**17
 _SAMPLES_PER_SLICE = 16
@@ -34,7 +37,9 @@ def with_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     """
     keyed = rows.withColumn("_key", F.struct(*[as_column(part).alias(f"k{i}") for i, part in enumerate(order)]))
     count = rows.count()
-    depth = math.ceil(math.log2(min(max(count / ROWS_PER_SLICE, _FEWEST_SLICES), _MOST_SLICES)))
+    # Slices reach their tasks by hash, so it takes several per task for the load to even out.
+    for_balance = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), count / _FEWEST_ROWS_PER_SLICE)
+    depth = math.ceil(math.log2(min(max(count / ROWS_PER_SLICE, for_balance, _FEWEST_SLICES), _MOST_SLICES)))
     borders = _sampled_borders(keyed.select("_key"), count, 2**depth)
     border_type = ArrayType(keyed.schema["_key"].dataType)
     sliced = keyed.withColumn(SLICE, F.lit(0))

@@ -1,12 +1,12 @@
 -- By brute force, which only small tables allow.
 WITH digits AS MATERIALIZED (SELECT * REPLACE (pixels::DOUBLE[] AS pixels) FROM $split_digits),
-nearest AS (
+distances AS MATERIALIZED (
     SELECT
         test.image_id, test.label, train.image_id AS neighbour_id, train.label AS vote,
         list_distance(test.pixels, train.pixels) AS distance
     FROM digits AS test JOIN digits AS train ON test.split = 'test' AND train.split = 'train'
-    QUALIFY row_number() OVER (PARTITION BY test.image_id ORDER BY distance, neighbour_id) <= 5
 ),
+nearest AS (FROM distances QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY distance, neighbour_id) <= 5),
 weighted AS (
     SELECT *, if(min(distance) OVER (PARTITION BY image_id) = 0, (distance = 0)::DOUBLE, 1 / distance) AS weight
     FROM nearest

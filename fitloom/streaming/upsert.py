@@ -14,6 +14,8 @@ from fitloom.sources.outputs import OutputFolder
 
 MOST_PARTITIONS = 4096
 
+_WHOLE, _ADDED = "whole", "added"
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Of the rows with one key, the one with the highest `version`."""
@@ -24,37 +26,52 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 class KeyedTable:
     """One row per key, where the highest `version` wins. Neither order nor repetition of batches matters.
 
-    `partition` is a whole number computed from the key. A batch rewrites only the partitions that it touches,
-    and publishes them together, so readers never see half a batch.
+    `partition` is a whole number computed from the key. A batch adds its rows beside the partitions that it
+    touches, and readers merge them. Only a partition with `most_additions` of those is rewritten, so a few
+    late rows do not cost a rewrite of the table. A batch is published in one step, so none is ever seen in part.
     """
 
     def __init__(
-        self, out: OutputFolder, name: str, schema: StructType, key: Sequence[str], version: str, partition: Column
+        self,
+        out: OutputFolder,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        version: str,
+        partition: Column,
+        most_additions: int = 16,
     ):
         self._out, self._name, self._schema = out, name, schema
-        self._key, self._version = key, version
-        self._partition = F.pmod(partition, F.lit(MOST_PARTITIONS)).alias("part")
-        self._folders: dict[int, str] = {}
+        self._key, self._version, self._most_additions = key, version, most_additions
+        self._partition = F.pmod(partition, F.lit(MOST_PARTITIONS))
+        self._folders: dict[int, list[str]] = {}
         for path in out.versions(name):
             self._adopt(path)
 
     def upsert(self, batch: DataFrame) -> None:
         with cached(batch):
-            touched = [row.part for row in batch.select(self._partition).distinct().collect()]
-            if touched:
-                merged = latest_per_key(self._stored(touched).unionByName(batch), self._key, self._version)
-                writer = merged.select("*", self._partition).hint("rebalance", "part").write.partitionBy("part")
-                self._adopt(self._out.publish(self._name, writer.parquet))
+            touched = [row[0] for row in batch.select(self._partition).distinct().collect()]
+            if not touched:
+                return
+            due = [number for number in touched if len(self._folders.get(number, [])) > self._most_additions]
+            merged = latest_per_key(self._stored(due).unionByName(batch), self._key, self._version)
+            kind = F.when(self._partition.isin(due), _WHOLE).otherwise(_ADDED)
+            parts = merged.withColumn("part", F.concat_ws("-", self._partition, kind)).hint("rebalance", "part")
+            self._adopt(self._out.publish(self._name, parts.write.partitionBy("part").parquet))
 
     def read(self) -> DataFrame:
-        return self._stored(self._folders)
+        settled = {number for number, folders in self._folders.items() if len(folders) == 1}
+        unsettled = latest_per_key(self._stored(self._folders.keys() - settled), self._key, self._version)
+        return self._stored(settled).unionByName(unsettled)
 
     def _stored(self, partitions: Iterable[int]) -> DataFrame:
         spark = self._out.spark
-        paths = [self._folders[part] for part in partitions if part in self._folders]
+        paths = [path for number in partitions for path in self._folders[number]]
         return spark.read.schema(self._schema).parquet(*paths) if paths else small_table(spark, [], self._schema)
 
     def _adopt(self, path: str) -> None:
         for entry in children(self._out.spark, path):
             if entry.startswith("part="):
-                self._folders[int(entry.removeprefix("part="))] = f"{path}/{entry}"
+                number, kind = entry.removeprefix("part=").split("-")
+                earlier = [] if kind == _WHOLE else self._folders.get(int(number), [])
+                self._folders[int(number)] = [*earlier, f"{path}/{entry}"]
