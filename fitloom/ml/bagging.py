@@ -24,6 +24,8 @@ _TREES_AT_ONCE = 32
 
 
 class BaggedTrees(Classifier):
+    """Fully grown trees whose probabilities are averaged."""
+
     key = Setting("columns that tell rows apart")
     trees = Setting("number of trees", 500)
     rows_per_tree = Setting("size of a tree's sample; all rows if there are fewer", 100)

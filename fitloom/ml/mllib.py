@@ -63,7 +63,7 @@ class LogisticClassifier(Classifier):
 
     c = Setting("weight of the summed cross-entropy, beside half the sum of squared weights", 1.0)
     iterations = Setting("most steps of the optimiser", 100)
-    tolerance = Setting("relative gain at which the optimiser stops", 1e-4)
+    tolerance = Setting("relative gain at which the optimiser stops", 1e-6)
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
         s = self.settings

@@ -82,6 +82,8 @@ class _EpochPlan(NamedTuple):
 
 
 class DenseNetwork(Classifier):
+    """A fully connected network under cross-entropy. With `base`, it carries layers over from another task."""
+
     hidden = Setting("units in each hidden layer")
     epochs = Setting("most times that the tasks' weights are averaged", 20)
     sweeps = Setting("passes of a task over its rows per epoch", 1)

@@ -109,11 +109,15 @@ class Learner(Stage, Estimator):
 
 
 class Regressor(Learner):
+    """A learner of numbers, whose loss is the mean squared error."""
+
     def loss(self) -> Column:
         return mse(self.settings.label, self.settings.output)
 
 
 class Classifier(Learner):
+    """A learner of class numbers, whose loss is the share of mistakes."""
+
     classes = Setting("number of classes; labels count from 0", 2)
 
     _label_type = "int"

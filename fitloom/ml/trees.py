@@ -31,6 +31,8 @@ class _Tree(Learner):
 
 
 class TreeClassifier(_Tree, Classifier):
+    """One classification tree, with the class shares of its leaves as probabilities."""
+
     criterion = Setting("'gini' or 'entropy'", "gini")
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
@@ -38,6 +40,8 @@ class TreeClassifier(_Tree, Classifier):
 
 
 class TreeRegressor(_Tree, Regressor):
+    """One regression tree."""
+
     def _fit(self, rows: DataFrame) -> MLlibModel:
         return fit_with_mllib(self, DecisionTreeRegressor(**self._options()), rows)
 
@@ -76,6 +80,8 @@ class _Forest(_Tree):
 
 
 class ForestClassifier(_Forest, Classifier):
+    """Classification trees on bootstrap samples, whose probabilities are averaged."""
+
     criterion = Setting("'gini' or 'entropy'", "gini")
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
@@ -83,6 +89,8 @@ class ForestClassifier(_Forest, Classifier):
 
 
 class ForestRegressor(_Forest, Regressor):
+    """Regression trees on bootstrap samples, whose predictions are averaged."""
+
     max_features = Setting("features tried per split: a count, 'sqrt' or 'all'", "all")
 
     def _fit(self, rows: DataFrame) -> MLlibModel:

@@ -22,11 +22,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def write_csv(rows: DataFrame, path: str, fractional_seconds: bool = False) -> None:
-    """Write CSV that `read_csv` reads back. White space around text is kept; empty text comes back as null."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV for `read_csv`, with times to the second. White space is kept; empty text comes back as null."""
     rows.write.options(
-        **_DIALECT,
-        timestampNTZFormat=f"{_SECONDS}.SSSSSS" if fractional_seconds else _SECONDS,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        **_DIALECT, timestampNTZFormat=_SECONDS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)

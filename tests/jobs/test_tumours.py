@@ -33,7 +33,8 @@ def test_sweep_reports_the_true_inertia_and_silhouette(run):
         assert (len(row.centres), row.row_count) == (row.k, len(points))
         assert row.inertia == pytest.approx(np.sum(distances.min(axis=1) ** 2)) and row.inertia < 1.01 * to_means
         assert row.silhouette == pytest.approx(exact_silhouette(points, clusters))
-    assert run.rows.set_index("k").silhouette.idxmax() == 2
+    by_count = run.rows.set_index("k").sort_index()
+    assert by_count.silhouette.idxmax() == 2 and by_count.inertia.is_monotonic_decreasing
 
 
 @pytest.mark.job("decision_tree_rules", "medium")

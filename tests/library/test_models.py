@@ -18,7 +18,7 @@ from fitloom.ml.margins import Family, fit_families, logistic
 from fitloom.ml.mllib import LogisticClassifier
 from fitloom.ml.moments import column_moments
 from fitloom.ml.multiclass import HingeClassifier, against_rest, loss_by_side
-from fitloom.ml.selection import by_negative_mse, grid, out_of_fold, search
+from fitloom.ml.selection import SearchResult, by_negative_mse, grid, out_of_fold, search
 from fitloom.ml.stages import Learner
 from fitloom.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier
 from fitloom.operators.metrics import accuracy, rmse
@@ -104,6 +104,11 @@ def test_kernel_probabilities_are_calibrated_and_survive_saving(moons, tmp_path)
     assert confidence == pytest.approx(right, abs=0.04)
 
 
+def test_kernel_classifier_refuses_more_than_two_classes(moons):
+    with pytest.raises(ValueError, match="two classes"):
+        KernelClassifier(classes=3).fit(moons[0])
+
+
 def test_kernel_regression_follows_a_curve(parabola):
     assert score(KernelRegressor(gamma=0.5, c=10.0).fit(parabola), parabola, rmse) < 0.12
 
@@ -173,6 +178,14 @@ def test_no_row_is_predicted_by_a_model_that_saw_it(table):
     assert values(out_of_fold(LeastSquares(), rows, ["fold", "prediction"]), "prediction", "fold") == [55, 50.5, 5.5]
 
 
+def test_search_table_holds_any_kind_of_setting(spark):
+    found = SearchResult(LeastSquares(), [{"hidden": [8, 4], "gamma": None}, {"gamma": 0.5}], [None, 0.9])
+    assert list(map(tuple, found.table(spark, "score").collect())) == [
+        (0, "[8, 4]", None, None, False),
+        (1, None, 0.5, 0.9, True),
+    ]
+
+
 def test_search_drops_weak_candidates_early_and_picks_the_best(parabola):
     candidates = grid(l2=[100.0, 0.0, 10.0])
     found = search(LeastSquares(), candidates, parabola, by_negative_mse, finalists=2, qualifying_folds=1)
