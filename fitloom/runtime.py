@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import math
+import re
 import shutil
 import tempfile
 import threading
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -80,6 +82,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release(rows: DataFrame) -> None:
+    """Free the checkpoints that `rows` reads, once nothing needs them. No other file is touched."""
+    own = re.compile(rf".*/{_SCRATCH_NAME}/checkpoint-[0-9a-f]{{32}}")
+    for folder in {file.rpartition("/")[0] for file in rows.inputFiles()}:
+        if own.fullmatch(folder):
+            system, location = locate(rows.sparkSession, unquote(folder))
+            system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. A cache that the caller made is left as it is."""

@@ -59,6 +59,8 @@ def table(spark) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, Path]:
     """The stored tables by size, and an 'odd' copy of the smallest with awkward rows mixed in."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the tables in sf0.001 and sf0.01", returncode=2)
     root = Path(os.environ["TEST_DATA_DIR"])
     odd = write_odd_tables(root / "sf0.001", tmp_path_factory.mktemp("odd"))
     return {"small": root / "sf0.001", "medium": root / "sf0.01", "odd": odd}
