@@ -23,6 +23,18 @@ from fitloom.operators.joins import lookup_join
 from fitloom.runtime import checkpoint, spread
 from fitloom.sources.outputs import OutputFolder
 
+__all__ = [
+    "archived_pages",
+    "contamination_report",
+    "encoding_report",
+    "language_report",
+    "near_duplicate_report",
+    "secret_report",
+    "sharded_documents",
+    "token_counts",
+    "toxicity_report",
+]
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))

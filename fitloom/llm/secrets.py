@@ -34,6 +34,7 @@ Span = tuple[int, int]
 PLACEHOLDER = "[SECRET]"
 DECODED_BUDGET = 32 * 2**20
 _BUDGET_PER_CHARACTER = 16
+_PROBE_LENGTH = 4096
 
 SCAN_SCHEMA = (
     "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>>>, "
@@ -144,19 +145,26 @@ def _base64_span(run: Span, breaks: list[int], skipped: int, length: int, start:
 
 def _decompressed_layer(layer: Layer, magic: re.Match, most: int) -> Iterator[Layer]:
     """The first `most` bytes of a stream. Every one of them maps to the whole stream."""
-    data = layer.text[magic.start() :].encode("latin-1", "replace")
+    start, kind = magic.start(), magic.lastgroup
     try:
-        if magic.lastgroup == "zstd":
-            plain, rest = zstandard.ZstdDecompressor().stream_reader(data).read(most), b""
-        else:
-            gzip_or_zlib = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
-            stream = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}.get(magic.lastgroup, gzip_or_zlib)()
-            plain, rest = stream.decompress(data, most), stream.unused_data
+        # Ordinary text, such as "x^2", starts like a stream. A short probe spares copying all that follows it.
+        _decompress(kind, layer.text[start : start + _PROBE_LENGTH], _PROBE_LENGTH)
+        plain, rest = _decompress(kind, layer.text[start:], most)
     except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
         return
-    span = magic.start(), len(layer.text) - len(rest)
+    span = start, len(layer.text) - len(rest)
     if plain:
-        yield Layer(plain.decode("latin-1"), magic.lastgroup, lambda *_: span, layer)
+        yield Layer(plain.decode("latin-1"), kind, lambda *_: span, layer)
+
+
+def _decompress(kind: str, text: str, most: int) -> tuple[bytes, bytes]:
+    """The plain bytes, and the input that is known to follow the stream."""
+    data = text.encode("latin-1", "replace")
+    if kind == "zstd":
+        return zstandard.ZstdDecompressor().stream_reader(data).read(most), b""
+    gzip_or_zlib = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
+    stream = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}.get(kind, gzip_or_zlib)()
+    return stream.decompress(data, most), stream.unused_data
 
 
 class Scan:

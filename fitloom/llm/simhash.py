@@ -81,7 +81,8 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_side: int
     count = fingerprints.count()
     masks = bucket_masks(count, radius)
     # Small buckets share a cell, so that one call of the comparison has enough to do.
-    cell = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(math.ceil(count / _USUAL_CELL) or 1))
+    bucket = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    cell = F.pmod(F.xxhash64(bucket), F.lit(math.ceil(count / _USUAL_CELL) or 1))
     masked = fingerprints.select("fingerprint", F.explode(array_literal(masks, "array<bigint>")).alias("mask"))
     entries = masked.withColumn("cell", cell)
     parts = entries.groupBy("mask", "cell").agg(F.ceil(F.count("*") / tile_side).alias("parts"))
@@ -90,7 +91,8 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_side: int
         sized.withColumn("own", F.pmod(F.hash("fingerprint"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where((F.col("own") != F.col("other")) | (F.col("parts") == 1))
-        .select("fingerprint", "mask", "cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+        .select("fingerprint", "mask", "cell", "a", "b")
     )
 
     def link(tile: pa.Table) -> pa.Table:

@@ -62,7 +62,8 @@ def read_piece_model(path: str | Path) -> PieceModel:
         "pieces that span words": any(" " in piece.text.lstrip(" ") for piece in pieces),
     }
     unknown_text = trainer.get(44, " ⁇ ".encode()).decode()
-    return PieceModel(pieces, bool(normaliser.get(3, True)), unknown_text, [name for name in features if features[name]])
+    unsupported = [name for name, is_present in features.items() if is_present]
+    return PieceModel(pieces, bool(normaliser.get(3, True)), unknown_text, unsupported)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

@@ -27,6 +27,7 @@ ARCHIVE_BYTES = 32 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_HEADER = "Page-ID"
+_PAGE_TYPE = "text/html; charset=utf-8"
 _GZIP_MAGIC = b"\x1f\x8b"
 _COMPRESSION_LEVEL = 3
 _BATCH_BYTES = 2**20
@@ -104,7 +105,7 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _record(kind: str, date: str, body: Column, more_fields: dict[str, Column]) -> Column:
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": F.lit(_PAGE_TYPE), "Content-Length": F.col("size")})
     fields = {
         "WARC-Type": F.lit(kind),
         "WARC-Record-ID": _record_id("page_id", date),

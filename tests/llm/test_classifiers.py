@@ -27,7 +27,8 @@ def rude(grade, seed):
 
 
 def test_samples_are_bounded_and_count_copies_once(table):
-    rows = [(f"text {number}", "many") for number in range(2000)] + [("copy", "few")] * 1000 + [(None, "x"), ("y", None)]
+    rows = [(f"text {number}", "many") for number in range(2000)] + [("copy", "few")] * 1000
+    rows += [(None, "x"), ("y", None)]
     sample = sample_by_label(table("text string, label string", rows), per_label=200)
     assert dict(sample.rows.groupBy("label").count().collect()) == sample.sizes == {"few": 1, "many": 200}
     assert sample.weights == {"few": 1, "many": pytest.approx(10, rel=0.2)}
@@ -66,7 +67,8 @@ def test_many_languages_and_odd_rows(table, numbered, odd_docs, odd_rows, tmp_pa
 
 def test_one_language_or_none(table, no_docs):
     docs = table("text string, lang string", [("some words", "en"), ("123", None)])
-    assert sorted(fit_language_model(docs).transform(docs).select("lang_pred", "score").collect()) == [("en", 1), ("und", 0)]
+    verdicts = fit_language_model(docs).transform(docs).select("lang_pred", "score")
+    assert sorted(verdicts.collect()) == [("en", 1), ("und", 0)]
     untaught = fit_language_model(no_docs)
     assert [row.lang_pred for row in untaught.transform(docs).collect()] == ["und", "und"]
     assert [row.text for row in untaught.accepted(docs).collect()] == ["some words"]
@@ -96,7 +98,7 @@ def test_four_grades_are_recovered(table, odd_docs, odd_rows, tmp_path):
 
 
 def test_without_telling_words_the_grades_keep_their_shares(table, no_docs):
-    examples = table("text string, grade int", [(f"{number}", grade) for number, grade in enumerate([0] * 6 + [1, 3, 3, 3])])
+    examples = table("text string, grade int", zip("0123456789", [0] * 6 + [1, 3, 3, 3]))
     row = fit_toxicity_model(examples, split_top_grade=True).transform(examples).first()
     assert row.grade_probs == pytest.approx([0.6, 0.1, 0.3], abs=1e-3) and row.severity == pytest.approx(1, abs=1e-2)
     untaught = fit_toxicity_model(no_docs.withColumn("grade", F.lit(1)))

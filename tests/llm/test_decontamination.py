@@ -72,7 +72,8 @@ def test_a_twentieth_is_the_border(numbered, table):
 
 
 def test_odd_rows(odd_docs, odd_rows, no_docs, table):
-    items = [(10, "THE same"), (9, "the same"), (9, "same order"), (None, "a"), (2, None), (3, "?"), (4, LONG_TEXT[:900])]
+    items = [(10, "THE same"), (9, "the same"), (9, "same order")]
+    items += [(None, "a"), (2, None), (3, "?"), (4, LONG_TEXT[:900])]
     rows = with_contamination(odd_docs, table(ITEMS, items)).collect()
     assert len(rows) == len(odd_rows)
     assert_as_by_windows(rows, items)

@@ -89,6 +89,11 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     assert [(kind, encodings) for kind, _, _, encodings in scan.secrets] == [("access", ["base64", "gzip"])]
 
 
+def test_text_that_often_starts_like_a_stream_is_scanned_whole():
+    scan = Scan("x^2 + " * 50_000 + KEY)
+    assert (scan.secrets, scan.unscanned) == ([("access", 300_000, 300_020, [])], [])
+
+
 def test_redaction_removes_every_form(numbered):
     hidden = [f"see {wrap(KEY.encode()).decode()} here" for wrap in WRAPPERS.values()]
     docs = numbered([f'token = "{HEX}" and {KEY}', None, "clean", *hidden])

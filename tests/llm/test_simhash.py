@@ -60,7 +60,8 @@ def test_tiles_lose_no_link(spark_without_broadcasts):
 
 
 def test_components_of_a_chain_and_a_hub(table):
-    links = [(node, node + 1) for node in range(40)] + [(500, leaf) for leaf in range(100, 500)] + [(77, 77), (None, 88)]
+    links = [(node, node + 1) for node in range(40)] + [(500, leaf) for leaf in range(100, 500)]
+    links += [(77, 77), (None, 88)]
     roots = dict(connected_components(table("a bigint, b bigint", links)).collect())
     assert roots == dict.fromkeys(range(41), 0) | dict.fromkeys(range(100, 501), 100)
 
@@ -69,7 +70,7 @@ def test_odd_rows(odd_docs, odd_rows):
     found = near_duplicate_groups(odd_docs).collect()
     prints = [plain_simhash(text) for _, text in odd_rows]
     groups = smallest_reachable(prints, [99 if key is None else key for key, _ in odd_rows])
-    expected = [(key, value, None if group == 99 else group) for (key, _), value, group in zip(odd_rows, prints, groups)]
+    expected = zip([key for key, _ in odd_rows], prints, [None if group == 99 else group for group in groups])
     assert sorted(((key, value % 2**64, group) for key, value, group in found), key=str) == sorted(expected, key=str)
 
 

@@ -42,7 +42,8 @@ def test_anchors_are_the_closed_syncmers(numbered, k, s):
 def test_likeness_follows_the_shared_share(table):
     shared, own = prose(1, 600), prose(2, 200)
     pairs = [(f"{shared} {own}", other) for other in (f"{shared}\n{own} ", f"{prose(3, 200)} {shared}", prose(4, 800))]
-    pairs += [(None, ""), ("", "word"), ("".join(map(chr, range(20000, 20400))), "".join(map(chr, range(20100, 20500))))]
+    unspaced = "".join(map(chr, range(20000, 20500)))
+    pairs += [(None, ""), ("", "word"), (unspaced[:400], unspaced[100:])]
     found = table("a string, b string", pairs).select(likeness(fingerprint("a"), fingerprint("b"))).collect()
     assert [row[0] for row in found] == [1, pytest.approx(0.6, abs=0.06), 0, 1, 0, pytest.approx(0.6, abs=0.06)]
 

@@ -72,7 +72,8 @@ def test_files_are_standard_and_store_a_payload_once(table, tmp_path):
 
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
-    orphan = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Refers-To: <gone>\r\nNote: a\r\n b\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    orphan = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Refers-To: <gone>\r\nNote: a\r\n b\r\n"
+    orphan += b"Content-Length: 0\r\n\r\n\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(orphan)
     records = read_archives(spark, str(tmp_path))
     assert records.first().headers["note"] == "a b"
