@@ -38,9 +38,9 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     return parser
 
 
-def run(arguments: Sequence[str] | None = None) -> str:
+def run(arguments: Sequence[str] | None = None, jobs: dict | None = None) -> str:
     """Run the job that the arguments name, and return the path of its main result."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job, parameters = jobs[options.job], dict(options.set)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import stack
-from fitloom.runtime import cached
-from fitloom.sources.archives import UNREADABLE, unpack_csv_members
-from fitloom.sources.deliveries import data_lines, parse_by_position, publish_parsed, read_deliveries
+from fitloom.sources.archives import archived_lines
+from fitloom.sources.deliveries import parse_by_position, publish_parsed, read_deliveries
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import LIFTS, doubles
 
@@ -20,8 +18,11 @@ def lift_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes `results` and `results_quarantine`.
     """
-    with cached(unpack_csv_members(read_deliveries(spark, data_dir, "lifts"))) as members:
-        lines = parse_by_position(data_lines(members), RESULT_FIELDS)
-        damaged = members.where(F.isnull("content")).drop("content")
-        rows = stack([lines, damaged.withColumns({"line_no": F.lit(0), "status": F.lit(UNREADABLE)})])
-        return publish_parsed(rows, OutputFolder(spark, output_dir), "results", ["file_id", "member", "line_no"])
+    lines = archived_lines(read_deliveries(spark, data_dir, "lifts"))
+    # A line with a defect is withheld from the parser, so that it gets no values, and restored for the quarantine.
+    withheld = lines.withColumns({"text": F.col("line"), "line": F.when(F.isnull("defect"), F.col("line"))})
+    rows = parse_by_position(withheld, RESULT_FIELDS).withColumns(
+        {"line": F.col("text"), "status": F.coalesce("defect", "status")}
+    )
+    key = ["file_id", "member", "line_no"]
+    return publish_parsed(rows.drop("text", "defect"), OutputFolder(spark, output_dir), "results", key)

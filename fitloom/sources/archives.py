@@ -1,23 +1,31 @@
-"""Unpacking of delivered bz2, gzip, zip and tar.gz files, one task per batch of files."""
+"""Unpacking of delivered bz2, gzip, zip and tar.gz files as streams, so a file may unpack to any size."""
 
 from __future__ import annotations
 
 import bz2
 import gzip
 import io
+import itertools
 import lzma
 import tarfile
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.runtime import spread
+from fitloom.runtime import partition_count, spread
 
-UNREADABLE = "unreadable"
+UNREADABLE, SHADOWED = "unreadable", "shadowed"
 
+_COLUMNS = ["file_id", "file_name", "member", "line_no", "line", "defect"]
+_SCHEMA = "file_id bigint, file_name string, member string, line_no int, line binary, defect string"
+_LINES_AT_ONCE = 20_000
+_BYTES_AT_ONCE = 2**20
 # What the standard codecs raise for cut-off, corrupt, encrypted or unsupported input.
 _DAMAGE = (
     EOFError,
@@ -31,42 +39,69 @@ _DAMAGE = (
 )
 
 
-def unpack_csv_members(files: DataFrame) -> DataFrame:
-    """Turn (file_id, file_name, content) into one row per CSV inside, with its path as `member`.
+def archived_lines(files: DataFrame) -> DataFrame:
+    """Turn (file_id, file_name, content) into one row per non-empty line after the header of each CSV inside.
 
-    A compressed single file has the member ''. A file that cannot be unpacked completely gives just one
-    row, with null content.
+    `member` is the CSV's path, or '' in a compressed single file. `defect` is null for a usable line. A file that
+    cannot be unpacked completely gives just one row, 'unreadable'. Where a path occurs again, the last member counts,
+    as when extracting. The lines of the earlier ones are 'shadowed' and numbered from -1 downwards.
     """
-    schema = "file_id bigint, file_name string, member string, content binary"
-    return spread(files.select("file_id", "file_name", "content"), "file_id").mapInPandas(_unpack_batches, schema)
+    tasks = max(partition_count(files), files.sparkSession.sparkContext.defaultParallelism)
+    lines = spread(files.select("file_id", "file_name", "content"), "file_id").mapInPandas(_line_batches, _SCHEMA)
+    text = F.make_valid_utf8(F.col("line").cast("string"))
+    return lines.withColumn("line", text).repartition(tasks, "file_id", "line_no")
 
 
-def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for file_id, file_name, content in batch.itertuples(index=False):
-            try:
-                members = _csv_members(file_name, content)
-            except _DAMAGE:
-                members = {"": None}
-            if members:
-                records = [(file_id, file_name, member, text) for member, text in members.items()]
-                yield pd.DataFrame(records, columns=["file_id", "file_name", "member", "content"])
+def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = (
+        (file_id, file_name, *line)
+        for batch in batches
+        for file_id, file_name, content in batch.itertuples(index=False)
+        for line in _lines(file_name, content)
+    )
+    while some := list(itertools.islice(rows, _LINES_AT_ONCE)):
+        yield pd.DataFrame(some, columns=_COLUMNS)
 
 
-def _csv_members(file_name: str, content: bytes) -> dict[str, bytes]:
+def _lines(file_name: str, content: bytes) -> Iterator[tuple[str, int, bytes | None, str | None]]:
+    # Damage may show only in the last byte, so the file is read once before any line is handed on.
+    to_come = Counter()
+    try:
+        for path, stream in _members(file_name, content):
+            to_come[path] += 1
+            _drain(stream)
+    except _DAMAGE:
+        yield "", 0, None, UNREADABLE
+        return
+    shadow_numbers = itertools.count(-1, -1)
+    for path, stream in _members(file_name, content):
+        to_come[path] -= 1
+        if path.endswith(".csv") or not path:
+            for number, raw in enumerate(stream, start=1):
+                if number > 1 and (line := raw.removesuffix(b"\n").removesuffix(b"\r")):
+                    yield (path, next(shadow_numbers), line, SHADOWED) if to_come[path] else (path, number, line, None)
+
+
+def _members(file_name: str, content: bytes) -> Iterator[tuple[str, BinaryIO]]:
     if not content:
         raise EOFError("no compressed format has zero bytes")
+    packed = io.BytesIO(content)
     if file_name.endswith(".csv.bz2"):
-        return {"": bz2.decompress(content)}
-    if file_name.endswith(".csv.gz"):
-        return {"": gzip.decompress(content)}
-    if file_name.endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = {entry.filename: archive.read(entry) for entry in archive.infolist()}
+        yield "", bz2.open(packed)
+    elif file_name.endswith(".csv.gz"):
+        yield "", gzip.open(packed)
+    elif file_name.endswith(".zip"):
+        with zipfile.ZipFile(packed) as archive:
+            yield from ((entry.filename, archive.open(entry)) for entry in archive.infolist())
     elif file_name.endswith(".tar.gz"):
-        # Decompressing first verifies the checksum at the very end, which reading the members never reaches.
-        with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)), mode="r:", errors="replace") as archive:
-            members = {entry.name: archive.extractfile(entry).read() for entry in archive if entry.isfile()}
+        with gzip.open(packed) as stream, tarfile.open(fileobj=stream, mode="r:", errors="replace") as archive:
+            yield from ((entry.name, archive.extractfile(entry)) for entry in archive if entry.isfile())
+            # The checksum lies at the very end, which reading the members never reaches.
+            _drain(stream)
     else:
         raise ValueError(f"unknown file ending: {file_name}")
-    return {path: text for path, text in members.items() if path.endswith(".csv")}
+
+
+def _drain(stream: BinaryIO) -> None:
+    while stream.read(_BYTES_AT_ONCE):
+        pass

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DIALECT = {"header": True, "escape": '"'}
-_SECONDS = "yyyy-MM-dd HH:mm:ss"
+_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
@@ -16,14 +15,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
 
     Without a schema the types are inferred, which takes one more pass over the files.
     """
-    reader = spark.read.options(
-        **_DIALECT, timestampNTZFormat=f"{_SECONDS}[.SSSSSS]", mode="FAILFAST", enforceSchema=False, **options
-    )
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, **options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV for `read_csv`, with times to the second. White space is kept; empty text comes back as null."""
-    rows.write.options(
-        **_DIALECT, timestampNTZFormat=_SECONDS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    """Write CSV for `read_csv`, with times to the microsecond. White space is kept; empty text comes back as null."""
+    rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

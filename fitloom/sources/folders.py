@@ -30,3 +30,10 @@ def touch(spark: SparkSession, path: str) -> None:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
+
+
+def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """The full name, time of change, size and file count of a file or folder. Rewriting it changes these."""
+    system, location = locate(spark, path)
+    status, summary = system.getFileStatus(location), system.getContentSummary(location)
+    return status.getPath().toString(), status.getModificationTime(), summary.getLength(), summary.getFileCount()

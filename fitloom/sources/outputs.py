@@ -21,6 +21,7 @@ from fitloom.sources.folders import children, exists, touch
 Loaded = TypeVar("Loaded", bound=MLReadable)
 
 _MARKER = "_PUBLISHED"
+_SOURCE_MARKER = "_MADE_FROM_"
 
 
 class OutputFolder:
@@ -30,11 +31,16 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark, "outputs")
 
-    def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Let `write` fill the next version of `name`, then make that version visible. Returns its path."""
+    def publish(self, name: str, write: Callable[[str], None], made_from: str | None = None) -> str:
+        """Let `write` fill the next version of `name`, then make that version visible. Returns its path.
+
+        `made_from` is a `source_stamp` for `has` to check later.
+        """
         numbers = self._numbers(name)
         path = self._path(name, numbers[-1] + 1 if numbers else 1)
         write(path)
+        if made_from:
+            touch(self.spark, f"{path}/{_SOURCE_MARKER}{made_from}")
         touch(self.spark, f"{path}/{_MARKER}")
         return path
 
@@ -42,8 +48,10 @@ class OutputFolder:
         """The paths of all complete versions, oldest first."""
         return list(self._newest_first(name))[::-1]
 
-    def has(self, name: str) -> bool:
-        return any(self._newest_first(name))
+    def has(self, name: str, made_from: str | None = None) -> bool:
+        """Whether a version is in force, and if a stamp is given, whether it was made from that source."""
+        path = next(self._newest_first(name), None)
+        return path is not None and (not made_from or exists(self.spark, f"{path}/{_SOURCE_MARKER}{made_from}"))
 
     def latest(self, name: str) -> str:
         """The path of the version in force."""
@@ -51,9 +59,9 @@ class OutputFolder:
             return path
         raise FileNotFoundError(f"{self.root} holds no complete {name}")
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         """Publish Parquet and return the stored table, so that later steps do not compute `rows` again."""
-        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
+        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet, made_from))
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Publish several independent tables side by side."""
@@ -66,8 +74,8 @@ class OutputFolder:
         """Publish CSV files with a header each. Taken in the order of their names, they are sorted by `order`."""
         return self.publish(name, lambda path: write_csv(rows.orderBy(*order), path))
 
-    def save_model(self, name: str, model: MLWritable) -> str:
-        return self.publish(name, model.write().save)
+    def save_model(self, name: str, model: MLWritable, made_from: str | None = None) -> str:
+        return self.publish(name, model.write().save, made_from)
 
     def load_model(self, name: str, model_type: type[Loaded]) -> Loaded:
         return model_type.load(self.latest(name))

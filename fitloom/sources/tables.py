@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.sources.folders import signature
+
 WEATHER_MEASURES = (
     "air_temperature",
     "dew_temperature",
@@ -111,6 +114,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def source_stamp(spark: SparkSession, data_dir: str, names: Sequence[str], **settings: object) -> str:
+    """A digest of some stored tables and of the settings that a result is made with, by which to tell a stale one."""
+    described = [signature(spark, table_path(data_dir, name)) for name in names], sorted(settings.items())
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, and check it against its declared schema."""
     return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
