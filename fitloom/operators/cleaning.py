@@ -50,3 +50,9 @@ def with_presence_flags(rows: DataFrame, columns: Sequence[str], only_with_gaps:
     if only_with_gaps:
         columns = [row.column_name for row in missing_counts(rows, columns).collect() if row.missing_count]
     return rows.withColumns({f"had_{name}": F.col(name).isNotNull().cast("tinyint") for name in columns})
+
+
+def wholly_missing(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> list[str]:
+    """The columns that have no value at all in some group."""
+    counts = rows.groupBy(*by).agg(*[F.count(name).alias(name) for name in columns])
+    return [name for name, fewest in zip(columns, counts.agg(*map(F.min, columns)).first()) if fewest == 0]

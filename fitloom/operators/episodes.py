@@ -21,22 +21,55 @@ from fitloom.operators.timeseries import chunk_of, overlapping_chunks
 from fitloom.runtime import checkpoint
 
 STEP_KEY = ["episode_id", "step"]
+EPISODE_KEY = ["env", "episode_id"]
+STRETCH_KEY = [*EPISODE_KEY, "stretch"]
 CHUNK_STEPS = 4096
 
+_STRETCH_BITS = 6
+
 
 def distinct_steps(log: DataFrame) -> DataFrame:
-    """Each logged step once, with a missing reward counted as 0. Works on streams too."""
+    """Each logged step once, with a missing reward counted as 0."""
     return log.withColumn("reward", F.coalesce(finite("reward"), F.lit(0.0))).dropDuplicates(STEP_KEY)
 
 
-def episode_totals(steps: DataFrame) -> DataFrame:
+def merge_into_stretches(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Sum up the stretches of 64 steps that the log has new steps for, together with their `earlier` summaries.
+
+    A summary has one bit per step `seen`, so a step that arrives again, however late, counts once.
+    """
+    stretch = F.shiftright("step", _STRETCH_BITS)
+    steps = distinct_steps(log).select(
+        "env",
+        "episode_id",
+        stretch.alias("stretch"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("step", F.lit(2**_STRETCH_BITS))).alias("seen"),
+        F.lit(1).cast("bigint").alias("step_count"),
+        F.col("step").alias("last_step"),
+        "reward",
+        "done",
+    )
+    if earlier is not None:
+        compared = steps.join(earlier.select(*STRETCH_KEY, F.col("seen").alias("before")), STRETCH_KEY, "left")
+        fresh = compared.where(F.isnull("before") | (F.col("before").bitwiseAND(F.col("seen")) == 0)).drop("before")
+        steps = fresh.unionByName(earlier.join(fresh, STRETCH_KEY, "left_semi"))
+    return steps.groupBy(*STRETCH_KEY).agg(
+        F.bit_or("seen").alias("seen"),
+        F.sum("step_count").alias("step_count"),
+        F.max("last_step").alias("last_step"),
+        F.sum("reward").alias("reward"),
+        F.max_by("done", "last_step").alias("done"),
+    )
+
+
+def episode_totals(stretches: DataFrame) -> DataFrame:
     """Per episode: `step_count`, `last_step`, the undiscounted `episode_return`, and whether it `is_complete`."""
-    no_step_lost = (F.min("step") == 0) & (F.count("*") - 1 == F.max("step"))
-    return steps.groupBy("env", "episode_id").agg(
-        F.count("*").alias("step_count"),
-        F.max("step").alias("last_step"),
+    no_step_lost = (F.min("stretch") == 0) & (F.sum("step_count") - 1 == F.max("last_step"))
+    return stretches.groupBy(*EPISODE_KEY).agg(
+        F.sum("step_count").alias("step_count"),
+        F.max("last_step").alias("last_step"),
         F.sum("reward").alias("episode_return"),
-        (F.max_by("done", "step") & no_step_lost).alias("is_complete"),
+        (F.max_by("done", "last_step") & no_step_lost).alias("is_complete"),
     )
 
 
@@ -105,12 +138,13 @@ def step_windows(steps: DataFrame, length: int, columns: Sequence[str], chunk_st
 
 
 def replay_batches(
-    steps: DataFrame, memory: int, batches: int, batch_size: int, by: Sequence[str] = ("env",), seed: int = SEED
+    log: DataFrame, memory: int, batches: int, batch_size: int, by: Sequence[str] = ("env",), seed: int = SEED
 ) -> DataFrame:
-    """Draw steps uniformly, with replacement, from each group's latest `memory` steps.
+    """Draw steps uniformly, with replacement, from each group's latest `memory` distinct steps.
 
     Gives one row per group, `batch` and `slot`, with `memory_size` and the drawn step's columns.
     """
+    steps = checkpoint(distinct_steps(_recent(log, memory, by)))
     placed = with_position(steps, ["logged_at", *STEP_KEY], by, position="_pos", size="_size")
     remembered = checkpoint(
         placed.withColumn("_age", F.col("_size") - 1 - F.col("_pos")).where(F.col("_age") < memory).drop("_pos")
@@ -123,3 +157,14 @@ def replay_batches(
         .withColumn("_age", F.pmod(draw([*by, "batch", "slot"], seed, "replay"), "memory_size"))
     )
     return draws.join(remembered, [*by, "_age"]).drop("_age", "_size")
+
+
+def _recent(log: DataFrame, steps: int, by: Sequence[str]) -> DataFrame:
+    """The rows of each group's last minutes, as many as it takes to hold that many distinct steps."""
+    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("logged_at"))
+    timed = log.withColumn("_minute", minute)
+    counts = timed.groupBy(*by, "_minute").agg(F.count_distinct(*STEP_KEY).alias("steps"))
+    later = F.sum("steps").over(Window.partitionBy(*by).orderBy(F.desc("_minute"))) - F.col("steps")
+    needed = counts.withColumn("later", later).where(F.col("later") < steps)
+    cuts = checkpoint(needed.groupBy(*by).agg(F.min("_minute").alias("_cut")))
+    return lookup_join(timed, cuts, by).where(F.col("_minute") >= F.col("_cut")).select(*log.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import SALT, Lookup, lookup_join
-from fitloom.runtime import cached, checkpoint, shuffle_width
+from fitloom.runtime import cached, checkpoint, release, shuffle_width
 
 CHOICE = ["state_id", "action"]
 
@@ -58,11 +58,15 @@ class _Sweeper:
         return self.lookup.join(self.edges, state_values).groupBy(*CHOICE).agg(*expected)
 
     def advance(self, state_values: DataFrame, sweeps: int) -> DataFrame:
+        stored = None
         for done in range(1, sweeps + 1):
             by_state = self.action_values(state_values).groupBy(F.col("state_id").alias("next_state_id"))
             state_values = by_state.agg(*[F.max(name).alias(name) for name in self.discounts])
             if done % _SWEEPS_PER_CHECKPOINT == 0 or done == sweeps:
                 state_values = checkpoint(state_values)
+                if stored is not None:
+                    release(stored)
+                stored = state_values
         return state_values
 
     def q_table(self, state_values: DataFrame) -> DataFrame:
@@ -94,6 +98,7 @@ def solve_q_values(edges: DataFrame, discount: float, tolerance: float) -> DataF
             values = sweeper.advance(values, _SWEEPS_PER_CHECKPOINT)
             change = F.max(F.abs(F.col("value_0") - F.col("before")))
             moved = values.join(before, "next_state_id").agg(change).first()[0] or 0.0
+            release(before)
             if not math.isfinite(moved):
                 raise OverflowError("the rewards are too large to add up")
             # The second bound ends the loop even if rounding keeps huge values from ever standing still.

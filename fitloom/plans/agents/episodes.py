@@ -9,14 +9,17 @@ from fitloom.functions.arrays import is_finite_vector, with_bias
 from fitloom.functions.hashing import SEED
 from fitloom.functions.numeric import whole_quotient
 from fitloom.operators.episodes import (
+    EPISODE_KEY,
     STEP_KEY,
+    STRETCH_KEY,
     distinct_steps,
     episode_totals,
+    merge_into_stretches,
     replay_batches,
     step_windows,
     with_advantages,
 )
-from fitloom.runtime import checkpoint
+from fitloom.runtime import cached, checkpoint, small_table
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming.batches import process_arrivals
@@ -96,8 +99,8 @@ def replay_sample(
     spark: SparkSession, data_dir: str, memory: int = 2000, batches: int = 100, batch_size: int = 50, seed: int = SEED
 ) -> DataFrame:
     """Draw training batches uniformly, with replacement, from each environment's most recent steps."""
-    steps = checkpoint(read_steps(spark, data_dir, "env", "action", "done", "logged_at"))
-    drawn = replay_batches(steps, memory, batches, batch_size, seed=seed)
+    log = read_table(spark, data_dir, "episode_steps").select(*STEP_KEY, "env", "action", "reward", "done", "logged_at")
+    drawn = replay_batches(log, memory, batches, batch_size, seed=seed)
     return drawn.select("env", "batch", "slot", "memory_size", *STEP_KEY, "action", "reward", "done")
 
 
@@ -107,23 +110,41 @@ def stream_episode_returns(
     """Track each episode's return and length while its steps stream in late, twice or out of order.
 
     Keeps the table `episodes` current and publishes `episode_progress` after every batch. No step is ever too
-    late, so the state remembers the keys of all of them.
+    late, as the table `stretches` remembers a bit for each. A batch reads only the partitions of its own episodes.
     """
     out = OutputFolder(spark, output_dir)
-    log = stream_table(spark, data_dir, "episode_steps", files_per_batch)
-    totals = episode_totals(distinct_steps(log.select(*STEP_KEY, "env", "reward", "done")))
+    log = stream_table(spark, data_dir, "episode_steps", files_per_batch).select(*STEP_KEY, "env", "reward", "done")
+    nothing = merge_into_stretches(small_table(spark, [], log.schema))
     neighbourhood = whole_quotient("episode_id", _EPISODES_PER_PARTITION)
-    episodes = KeyedTable(out, "episodes", totals.schema, ["env", "episode_id"], "step_count", neighbourhood)
-
-    def update(changed: DataFrame, _: int) -> None:
-        episodes.upsert(changed)
-        progress = episodes.read().groupBy("env").agg(
-            F.count("*").alias("episode_count"),
-            F.sum("step_count").alias("step_count"),
-            F.avg("episode_return").alias("mean_return"),
-            F.avg("step_count").alias("mean_length"),
-        )
-        out.write_table("episode_progress", progress)
-
-    process_arrivals(totals, out, "episodes", update, mode="update")
+    stretches = KeyedTable(out, "stretches", nothing.schema, STRETCH_KEY, "step_count", neighbourhood)
+    episodes = KeyedTable(out, "episodes", episode_totals(nothing).schema, EPISODE_KEY, "step_count", neighbourhood)
+
+    def update(batch: DataFrame, _: int) -> None:
+        # Each table is derived anew from the one before it, so a batch that is repeated after a crash does no harm.
+        with cached(batch):
+            touched = stretches.touched_by(batch)
+            stretches.upsert(merge_into_stretches(batch, stretches.read(touched)))
+            changed = batch.select(*EPISODE_KEY).distinct()
+            episodes.upsert(episode_totals(stretches.read(touched)).join(changed, EPISODE_KEY, "left_semi"))
+        _publish_progress(out, episodes, touched)
+
+    process_arrivals(log, out, "episodes", update)
     return episodes.read()
+
+
+def _publish_progress(out: OutputFolder, episodes: KeyedTable, touched: list[int]) -> None:
+    """Renew the subtotals of the touched partitions, and add up all subtotals."""
+    by_part = episodes.read(touched).groupBy("env", episodes.partition.alias("part"))
+    subtotals = by_part.agg(
+        F.count("*").alias("episodes"), F.sum("step_count").alias("steps"), F.sum("episode_return").alias("earned")
+    )
+    if out.has("episode_subtotals"):
+        subtotals = subtotals.unionByName(out.read_table("episode_subtotals").where(~F.col("part").isin(touched)))
+    by_env = out.write_table("episode_subtotals", subtotals).groupBy("env")
+    progress = by_env.agg(
+        F.sum("episodes").alias("episode_count"),
+        F.sum("steps").alias("step_count"),
+        (F.sum("earned") / F.sum("episodes")).alias("mean_return"),
+        (F.sum("steps") / F.sum("episodes")).alias("mean_length"),
+    )
+    out.write_table("episode_progress", progress)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.clock import hours_since
-from fitloom.functions.numeric import finite, is_positive, undo_log_target
+from fitloom.functions.numeric import is_positive, undo_log_target
 from fitloom.ml.linear import lines_by_group
-from fitloom.operators.cleaning import fill_missing, nulls_for_non_finite
+from fitloom.operators.cleaning import fill_missing, nulls_for_non_finite, wholly_missing
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.quantiles import column_medians
 from fitloom.operators.timeseries import fill_gaps
@@ -30,13 +30,12 @@ def meter_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     A series without any value gets the median of all readings.
     """
     readings = read_table(spark, data_dir, "meter_readings").withColumnRenamed("meter_reading", "reading")
-    hourly = (
-        readings.withColumn("hour", hours_since("ts", EPOCH))
-        .where(F.col("hour").between(TRAINING_HOURS[0], TRAINING_HOURS[-1]))
-        .groupBy(*SERIES, "hour")
-        .agg(F.avg(finite("reading")).alias("reading"))
-    )
-    filled = fill_missing(fill_gaps(hourly, SERIES, "hour", ["reading"]), column_medians(readings, ["reading"]))
+    timed = nulls_for_non_finite(readings).withColumn("hour", hours_since("ts", EPOCH))
+    in_year = timed.where(F.col("hour").between(TRAINING_HOURS[0], TRAINING_HOURS[-1]))
+    hourly = in_year.groupBy(*SERIES, "hour").agg(F.avg("reading").alias("reading"))
+    filled = fill_gaps(hourly, SERIES, "hour", ["reading"])
+    if wholly_missing(in_year, ["reading"], SERIES):
+        filled = fill_missing(filled, column_medians(readings, ["reading"]))
     return filled.withColumn("had_reading", F.col("had_reading") == 1)
 
 

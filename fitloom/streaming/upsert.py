@@ -43,25 +43,31 @@ class KeyedTable:
     ):
         self._out, self._name, self._schema = out, name, schema
         self._key, self._version, self._most_additions = key, version, most_additions
-        self._partition = F.pmod(partition, F.lit(MOST_PARTITIONS))
+        self.partition = F.pmod(partition, F.lit(MOST_PARTITIONS))
         self._folders: dict[int, list[str]] = {}
         for path in out.versions(name):
             self._adopt(path)
 
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The numbers of the partitions that these rows belong in."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
     def upsert(self, batch: DataFrame) -> None:
         with cached(batch):
-            touched = [row[0] for row in batch.select(self._partition).distinct().collect()]
+            touched = self.touched_by(batch)
             if not touched:
                 return
             due = [number for number in touched if len(self._folders.get(number, [])) > self._most_additions]
             merged = latest_per_key(self._stored(due).unionByName(batch), self._key, self._version)
-            kind = F.when(self._partition.isin(due), _WHOLE).otherwise(_ADDED)
-            parts = merged.withColumn("part", F.concat_ws("-", self._partition, kind)).hint("rebalance", "part")
+            kind = F.when(self.partition.isin(due), _WHOLE).otherwise(_ADDED)
+            parts = merged.withColumn("part", F.concat_ws("-", self.partition, kind)).hint("rebalance", "part")
             self._adopt(self._out.publish(self._name, parts.write.partitionBy("part").parquet))
 
-    def read(self) -> DataFrame:
-        settled = {number for number, folders in self._folders.items() if len(folders) == 1}
-        unsettled = latest_per_key(self._stored(self._folders.keys() - settled), self._key, self._version)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of the given ones."""
+        wanted = self._folders.keys() if partitions is None else self._folders.keys() & partitions
+        settled = {number for number in wanted if len(self._folders[number]) == 1}
+        unsettled = latest_per_key(self._stored(wanted - settled), self._key, self._version)
         return self._stored(settled).unionByName(unsettled)
 
     def _stored(self, partitions: Iterable[int]) -> DataFrame:

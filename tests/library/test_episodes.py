@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -37,7 +39,8 @@ def test_windows_cross_chunks_but_not_lost_steps(table):
 
 
 def test_replay_uses_all_steps_when_the_memory_is_not_full(table):
-    steps = table(f"{STEPS}, logged_at int", [(1, number, "pole", 0.0, -number) for number in range(3)])
+    logged = [(1, number, "pole", 0.0, datetime(2017, 1, 1, 9 - number)) for number in (0, 0, 0, 1, 2)]
+    steps = table(f"{STEPS}, logged_at timestamp_ntz", logged)
     assert set(values(replay_batches(steps, 10, 5, 10), "step")) == {0, 1, 2}
     assert set(values(replay_batches(steps, 2, 5, 10), "step")) == {0, 1}
 
