@@ -6,7 +6,6 @@ which are added up in a tree of tasks.
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ColumnLike
-from fitloom.ml.blas import one_blas_thread
+from fitloom.ml.outcomes import NoRowsError
 from fitloom.runtime import cached, partition_count
 
 Block = dict[str, np.ndarray]
@@ -28,7 +27,8 @@ Block = dict[str, np.ndarray]
 BLOCK_ROWS = 2048
 _FAN_IN = 32
 _NUMBERS_PER_TASK = 8_000_000
-_FEWEST_ROWS_PER_TASK = 250
+_FEWEST_ROWS_PER_TASK = 1_000
+_TASKS_FOR_SMALL_TABLES = 8
 
 
 @contextmanager
@@ -36,14 +36,14 @@ def training_rows(rows: DataFrame, key: Sequence[str], width: int | None = None,
     """Cache rows for repeated fitting, in a layout that depends on their keys alone.
 
     Bootstrap samples and mini-batches follow the layout, so this makes a fit independent of how the input
-    was stored. `width` is the count of numbers in a row, and `fits` how many fits will share the cores.
+    was stored and of the size of the cluster. `width` is the count of numbers in a row, and `fits` how many fits
+    will run at once.
     """
     count = rows.count()
     if not count:
-        raise ValueError("there are no rows to learn from")
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits)
+        raise NoRowsError
     to_fit_memory = math.ceil(count * (width or len(rows.columns)) / _NUMBERS_PER_TASK)
-    tasks = max(to_fit_memory, min(cores, count // _FEWEST_ROWS_PER_TASK), 2)
+    tasks = max(to_fit_memory, min(math.ceil(_TASKS_FOR_SMALL_TABLES / fits), count // _FEWEST_ROWS_PER_TASK), 2)
     with cached(rows.repartition(tasks, *key).sortWithinPartitions(*key)) as laid_out:
         laid_out.count()
         yield laid_out
@@ -61,7 +61,7 @@ class RowBlocks:
     @contextmanager
     def kept(cls, rows: DataFrame) -> Iterator[RowBlocks]:
         """Cache the blocks themselves, so that the passes of an iterative fit skip the conversion."""
-        with cached(rows.mapInArrow(_packed, "part binary")) as blocks, one_blas_thread():
+        with cached(rows.mapInArrow(_packed, "part binary")) as blocks:
             yield cls(blocks, packed=True)
 
     def sum(self, measure: Callable[..., Any], *arguments: Any) -> Any:
@@ -138,9 +138,6 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 
 
 def _measured(read: Callable, measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not gc.get_freeze_count():
-        # A worker collects garbage after every task. Walking all imported modules would outlast a short pass.
-        gc.freeze()
     yield _as_batch(measure(read(batches)))
 
 

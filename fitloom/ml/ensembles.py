@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import one_hot
 from fitloom.functions.numeric import add_up
 from fitloom.ml.stages import Classifier, Predictor, Setting, Stage
-from fitloom.operators.joins import stack
 from fitloom.runtime import cached, collect_at_most, in_parallel, partition_count
 
 MOST_SUBMODELS = 256
@@ -73,12 +72,15 @@ class PerCategory(Stage, Estimator):
         with cached(rows.select(s.column, inner.features, inner.label)) as inputs:
             sizes = dict(collect_at_most(inputs.groupBy(s.column).count().dropna(), MOST_SUBMODELS, "categories"))
             tasks_per_row = partition_count(inputs) / max(sum(sizes.values()), 1)
-            parts = {
-                value: inputs.where(F.col(s.column) == value).coalesce(math.ceil(size * tasks_per_row))
-                for value, size in sorted(sizes.items())
-            }
-            models = in_parallel(rows.sparkSession, s.learner.fit, parts.values())
-        return PerCategoryModel(column=s.column, output=inner.output, models=dict(zip(parts, models)))
+
+            def fit(value: object) -> Model:
+                # All tasks scan. Only the category's own rows then move to as many tasks as they need.
+                own = inputs.where(F.col(s.column) == value).repartition(math.ceil(sizes[value] * tasks_per_row))
+                with cached(own.sortWithinPartitions(inner.label, inner.features)) as laid_out:
+                    return s.learner.fit(laid_out)
+
+            models = dict(zip(sorted(sizes), in_parallel(rows.sparkSession, fit, sorted(sizes))))
+        return PerCategoryModel(column=s.column, output=inner.output, models=models)
 
 
 class PerCategoryModel(Stage, Model):
@@ -95,6 +97,9 @@ class PerCategoryModel(Stage, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         s = self.settings
-        value = F.col(s.column)
-        unmatched = rows.where(value.isNull() | ~value.isin(*s.models)).withColumn(s.output, F.lit(None).cast("double"))
-        return stack([*[model.transform(rows.where(value == own)) for own, model in s.models.items()], unmatched])
+        # One scan serves all models. Catalyst moves each model's expression into the branch that uses it.
+        routed = rows.withColumn("_routed", F.lit(None).cast("double"))
+        for value, model in s.models.items():
+            chosen = F.when(F.col(s.column) == value, F.col(s.output)).otherwise(F.col("_routed"))
+            routed = model.transform(routed).withColumn("_routed", chosen).drop(s.output)
+        return routed.withColumnRenamed("_routed", s.output)

@@ -166,8 +166,7 @@ class IndicatorsModel(Stage, Model):
 
     def _indicators(self, name: str) -> Column:
         values = self.settings.categories[name]
-        found = F.array_position(array_literal(values, "array<string>"), F.col(name).cast("string"))
-        place = F.coalesce(found, F.lit(int(None in values))).cast("int")
+        place = category_place(name, values)
         # Every possible result is a stretch of this one array, and slicing it stays in generated code.
         zeros = [0] * len(values)
         return F.slice(array_literal([*zeros, 1, *zeros], "array<int>"), len(values) + 2 - place, len(values))
@@ -176,6 +175,12 @@ class IndicatorsModel(Stage, Model):
         return rows.withColumn(self.settings.output, F.concat(*map(self._indicators, self.settings.categories)))
 
 
+def category_place(column: str, values: Sequence[str | None]) -> Column:
+    """The place, from 1, of a column's value among categories as `Indicators` learns them. It is 0 if unseen."""
+    found = F.array_position(array_literal(values, "array<string>"), F.col(column).cast("string"))
+    return F.coalesce(found, F.lit(int(None in values))).cast("int")
+
+
 def _as_text_rows(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     texts = rows.select(*carry, *[F.col(name).cast("string") for name in columns])
     return texts.unpivot(list(carry), list(columns), "column_name", "category")
@@ -230,6 +235,20 @@ def polynomial_terms(inputs: Sequence[Column], degree: int) -> dict[tuple[int, .
     }
 
 
+class Monomials(Stage, Transformer):
+    """Expands an array into all products of its elements up to a degree, which a search can tune."""
+
+    features = Setting("array column", "features")
+    width = Setting("length of that array")
+    degree = Setting("most factors in a product", 2)
+    output = Setting("array column to add", "features")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        s = self.settings
+        inputs = [F.col(s.features)[place].cast("double") for place in range(s.width)]
+        return rows.withColumn(s.output, F.array(*polynomial_terms(inputs, s.degree).values()))
+
+
 class MeanTargetEncoder(Stage, Estimator):
     """Adds `<column>_code`, the category's mean target, so that trees can split on any number of categories.
 

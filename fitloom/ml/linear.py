@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal, array_sum
 from fitloom.functions.numeric import ColumnLike, quoted, zero_below
+from fitloom.ml.blocks import Block, RowBlocks
 from fitloom.ml.moments import Moments, vector_moments
+from fitloom.ml.outcomes import NoRowsError, guarded
 from fitloom.ml.stages import Predictor, Regressor, Setting
 
 # Standardised inputs that span a direction more thinly than this count as collinear.
 _COLLINEAR = 1e-11
+_ROUNDING = 1e-14
 _MOST_TERMS_IN_GENERATED_CODE = 64
 
 
@@ -43,7 +47,7 @@ def penalised_least_squares(moments: Moments, l1: float = 0.0, l2: float = 0.0,
     if not l1:
         return _through_the_means(moments, np.linalg.pinv(curvature, hermitian=True) @ pull)
     weights = np.zeros(len(pull))
-    for _ in range(sweeps):
+    for _ in guarded(sweeps, "coordinate descent"):
         before = weights.copy()
         for place in np.flatnonzero(np.diag(curvature)):
             weights[place] = 0.0
@@ -98,6 +102,40 @@ class LeastSquares(Regressor):
         return LinearModel(**self._columns(), **line._asdict())
 
 
+class StableLeastSquares(Regressor):
+    """Least squares by a tree of QR factorisations, for nearly collinear inputs such as high powers.
+
+    Covariances would square their condition number. Without a unique solution, all predictions are null.
+    """
+
+    def _fit(self, rows: DataFrame) -> LinearModel:
+        triangle = RowBlocks(self._examples(rows)).sum(_Triangle.of)
+        if triangle is None:
+            raise NoRowsError
+        inputs, target = triangle.matrix[:, :-1], triangle.matrix[:, -1]
+        lengths = np.maximum(np.linalg.norm(inputs, axis=0), np.finfo(float).tiny)
+        solution, _, rank, _ = np.linalg.lstsq(inputs / lengths, target, _ROUNDING)
+        if rank < len(solution):
+            return LinearModel(**self._columns(), intercept=None, weights=np.zeros(len(solution) - 1))
+        solution /= lengths
+        return LinearModel(**self._columns(), intercept=float(solution[0]), weights=solution[1:])
+
+
+@dataclass(frozen=True)
+class _Triangle:
+    """The R factor of rows (1, features, label). `+` gives that of both sets of rows."""
+
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block) -> _Triangle:
+        rows = np.column_stack([np.ones(len(block["label"])), block["features"], block["label"]])
+        return cls(np.linalg.qr(rows, "r"))
+
+    def __add__(self, other: _Triangle) -> _Triangle:
+        return _Triangle(np.linalg.qr(np.vstack([self.matrix, other.matrix]), "r"))
+
+
 class LinearModel(Predictor):
     intercept = Setting("prediction at the origin")
     weights = Setting("one weight per feature")
@@ -108,4 +146,4 @@ class LinearModel(Predictor):
             total = F.expr(" + ".join(f"{quoted(s.features)}[{at}] * {weight}D" for at, weight in enumerate(s.weights)))
         else:
             total = array_sum(F.zip_with(s.features, array_literal(s.weights), lambda value, weight: value * weight))
-        return rows.withColumn(s.output, s.intercept + total)
+        return rows.withColumn(s.output, F.lit(s.intercept) + total)

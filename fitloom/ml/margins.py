@@ -13,12 +13,17 @@ from typing import NamedTuple
 import numpy as np
 
 from fitloom.ml.blocks import Block, RowBlocks
+from fitloom.ml.outcomes import guarded
 
 Loss = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+TOLERANCE = 2e-4
+MOST_PASSES = 1000
+CORNER = 0.2
+
 _TYPICAL_CURVATURE = 0.25
-_HISTORY = 10
-_TOLERANCE = 2e-4
+_HISTORY = 20
+_SHORTEST_REACH = 1e-6
 
 
 class Family(NamedTuple):
@@ -30,9 +35,9 @@ class Family(NamedTuple):
     costs: Sequence[float]
 
 
-def hinge(signs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hinge(signs: np.ndarray, scores: np.ndarray, corner: float = CORNER) -> tuple[np.ndarray, np.ndarray]:
     """The hinge loss and its slope. Rows with sign 0 do not count."""
-    losses, slopes = _ramp(1 - signs * scores, 0.2)
+    losses, slopes = _ramp(1 - signs * scores, corner)
     return losses * np.abs(signs), -signs * slopes
 
 
@@ -54,12 +59,19 @@ def _ramp(excess: np.ndarray, corner: float) -> tuple[np.ndarray, np.ndarray]:
     return corner * slopes * slopes + np.maximum(excess - corner, 0), slopes
 
 
-def fit_families(blocks: RowBlocks, families: Sequence[Family], passes: int) -> list[np.ndarray]:
-    """For each family, a matrix with one row per model: its weights, then its intercept."""
+def fit_families(
+    blocks: RowBlocks, families: Sequence[Family], passes: int = MOST_PASSES, tolerance: float = TOLERANCE
+) -> list[np.ndarray]:
+    """For each family, a matrix with one row per model: its weights, then its intercept.
+
+    A family leaves the passes once none of its models expects to gain more than the share `tolerance` of its
+    objective. `passes` is only a guard, and reaching it is reported.
+    """
     count, grams = blocks.sum(_grams, [family.design for family in families])
     bases = [_Basis.of(family, gram / count, count) for family, gram in zip(families, grams)]
     width = max(len(gram) for gram in grams)
-    borders = np.cumsum([len(family.costs) for family in families])[:-1]
+    sizes = [len(family.costs) for family in families]
+    borders, family_of = np.cumsum(sizes)[:-1], np.repeat(np.arange(len(families)), sizes)
     functions = [(family.design, family.loss) for family in families]
 
     def padded(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -70,13 +82,16 @@ def fit_families(blocks: RowBlocks, families: Sequence[Family], passes: int) ->
 
     stiffness = padded([basis.stiffness for basis in bases])
 
-    def objective(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        losses, gradients = zip(*blocks.sum(_losses_and_gradients, functions, weights_at(points)))
-        slopes = padded([basis.gradient(gradient) for basis, gradient in zip(bases, gradients)])
+    def objective(points: np.ndarray, unsettled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers, weights = np.unique(family_of[unsettled]), weights_at(points)
+        sums = blocks.sum(_losses_and_gradients, [functions[n] for n in numbers], [weights[n] for n in numbers])
+        losses, slopes = np.zeros(len(points)), np.zeros_like(points)
+        losses[unsettled] = np.concatenate([loss for loss, _ in sums])
+        slopes[unsettled] = padded([bases[number].gradient(gradient) for number, (_, gradient) in zip(numbers, sums)])
         pull = stiffness * points
-        return np.concatenate(losses) / count + _dot(pull, points) / 2, slopes / count + pull
+        return losses / count + _dot(pull, points) / 2, slopes / count + pull
 
-    return weights_at(_minimise(objective, np.zeros_like(stiffness), passes))
+    return weights_at(_minimise(objective, np.zeros_like(stiffness), family_of, passes, tolerance))
 
 
 class _Basis(NamedTuple):
@@ -124,29 +139,31 @@ def _losses_and_gradients(functions: Sequence[tuple], weights: Sequence[np.ndarr
     return tuple(sums)
 
 
-def _minimise(objective: Callable, start: np.ndarray, passes: int) -> np.ndarray:
+def _minimise(objective: Callable, start: np.ndarray, groups: np.ndarray, passes: int, tolerance: float) -> np.ndarray:
     """L-BFGS on independent convex problems, one per row, with exactly one call of `objective` per step.
 
     There is no line search. A step that gains too little is dropped, but what it showed of the curvature is kept.
     """
-    points, (values, gradients) = start, objective(start)
+    points, (values, gradients) = start, objective(start, np.ones(len(start), bool))
     history: deque = deque(maxlen=_HISTORY)
     reach, scale = np.ones(len(start)), np.ones(len(start))
-    for _ in range(passes - 1):
+    for _ in guarded(passes, "a linear or kernel model"):
         steps = -reach[:, None] * _inverse_curvature_times(gradients, history, scale)
         promised = -_dot(gradients, steps)
-        if np.all(promised <= _TOLERANCE * reach * values):
+        unsettled = np.isin(groups, groups[(promised > tolerance * reach * values) & (reach > _SHORTEST_REACH)])
+        if not unsettled.any():
             break
-        new_values, new_gradients = objective(points + steps)
+        steps[~unsettled] = 0
+        new_values, new_gradients = objective(points + steps, unsettled)
         changes = new_gradients - gradients
         bend = _dot(steps, changes)
         curved = bend > 1e-18
         history.append((steps, changes, np.divide(1, bend, out=np.zeros_like(bend), where=curved)))
         scale = np.minimum(np.divide(bend, _dot(changes, changes), out=scale.copy(), where=curved), 4 * scale)
-        taken = new_values <= values - 1e-4 * promised
+        taken = unsettled & (new_values <= values - 1e-4 * promised)
         points = points + taken[:, None] * steps
         values, gradients = np.where(taken, new_values, values), np.where(taken[:, None], new_gradients, gradients)
-        reach = np.where(taken, 1.0, reach / 2)
+        reach = np.where(taken, 1.0, reach / 2) * unsettled
     return points
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.labels import class_number
+from fitloom.ml.outcomes import ConvergenceWarning
 from fitloom.ml.stages import Classifier, Learner, Predictor, Setting
 from fitloom.runtime import collect_at_most, small_table
 
 
-def fit_with_mllib(learner: Learner, estimator: Estimator, rows: DataFrame, metadata: dict | None = None) -> MLlibModel:
-    """Fit an MLlib estimator on the columns that `learner` names. `metadata` may declare categorical features."""
+def fit_with_mllib(
+    learner: Learner, estimator: Estimator, rows: DataFrame, metadata: dict | None = None, carry: Sequence[str] = ()
+) -> MLlibModel:
+    """Fit an MLlib estimator on `carry` and the columns of `learner`. `metadata` may declare categorical features."""
     s = learner.settings
     estimator.setFeaturesCol("_vector").setLabelCol("_label").setPredictionCol("_prediction")
     label_metadata = None
@@ -26,6 +30,7 @@ def fit_with_mllib(learner: Learner, estimator: Estimator, rows: DataFrame, meta
     vectors = rows.select(
         array_to_vector(F.col(s.features)).alias("_vector", metadata=metadata),
         F.col(s.label).cast("double").alias("_label", metadata=label_metadata),
+        *carry,
     )
     return MLlibModel(features=s.features, output=s.output, model=estimator.fit(vectors))
 
@@ -62,7 +67,7 @@ class LogisticClassifier(Classifier):
     """Logistic regression, or softmax regression for more than two classes."""
 
     c = Setting("weight of the summed cross-entropy, beside half the sum of squared weights", 1.0)
-    iterations = Setting("most steps of the optimiser", 100)
+    iterations = Setting("guard on the steps of the optimiser; reaching it is reported", 1000)
     tolerance = Setting("relative gain at which the optimiser stops", 1e-6)
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
@@ -79,4 +84,6 @@ class LogisticClassifier(Classifier):
         )
         renumbered = rows.withColumn(s.label, class_number(F.col(s.label).cast("int"), present))
         fitted = fit_with_mllib(self.with_settings(classes=max(len(present), 2)), regression, renumbered)
+        if fitted.settings.model.summary.totalIterations >= s.iterations:
+            warnings.warn(f"logistic regression had not settled after {s.iterations} steps", ConvergenceWarning)
         return fitted.with_settings(class_places=[present.index(c) if c in sizes else None for c in range(s.classes)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ColumnLike, as_column
 from fitloom.ml.blocks import Block, RowBlocks
+from fitloom.ml.outcomes import NoRowsError
 from fitloom.runtime import collect_at_most
 
 _MOST_GROUPS = 100_000
@@ -82,7 +83,7 @@ def vector_moments(rows: DataFrame, vector: ColumnLike) -> Moments:
     vectors = rows.select(as_column(vector).alias("vector"))
     first = vectors.first()
     if first is None:
-        raise ValueError("there are no rows to learn from")
+        raise NoRowsError
     # Sums taken about one of the rows stay accurate when the values are large beside their spread.
     anchor = np.array(first.vector, dtype=np.float64)
     count, offsets, products = RowBlocks(vectors).sum(_sums_about, anchor)

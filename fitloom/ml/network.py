@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import SEED, draw
 from fitloom.ml.blocks import Block, RowBlocks, on_matrix
+from fitloom.ml.outcomes import guarded
 from fitloom.ml.stages import Classifier, Predictor, Setting
 from fitloom.runtime import partition_count, small_table
 
 
 class Layers(NamedTuple):
-    """Layer widths, inputs first, and all weights in one vector. Hidden units are ELUs; the output is a softmax."""
+    """Layer widths, inputs first, and all weights in one vector. Hidden units are ELUs."""
 
     widths: Sequence[int]
     values: np.ndarray
@@ -42,14 +43,18 @@ class Layers(NamedTuple):
         ends = [_weight_count(self.widths[:depth]) for depth in range(2, len(self.widths))]
         return [part.reshape(-1, width) for part, width in zip(np.split(self.values, ends), self.widths[1:])]
 
-    def forward(self, points: np.ndarray, thin: Callable = np.asarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The input of every layer, each passed through `thin`, and the log probabilities."""
+    def scores(self, points: np.ndarray, thin: Callable = np.asarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The input of every layer, each passed through `thin`, and the plain outputs of the last."""
         inputs = [thin(points)]
         *hidden, last = self.matrices()
         for matrix in hidden:
             sums = inputs[-1] @ matrix[:-1] + matrix[-1]
             inputs.append(thin(np.maximum(sums, 0) + np.expm1(np.minimum(sums, 0))))
-        scores = inputs[-1] @ last[:-1] + last[-1]
+        return inputs, inputs[-1] @ last[:-1] + last[-1]
+
+    def forward(self, points: np.ndarray, thin: Callable = np.asarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Like `scores`, with the outputs turned into log probabilities by a softmax."""
+        inputs, scores = self.scores(points, thin)
         return inputs, scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
@@ -61,19 +66,27 @@ class Layers(NamedTuple):
         errors = np.exp(log_probabilities)
         errors[np.arange(len(labels)), labels] -= 1
         errors /= len(labels)
+        return -float(log_probabilities[np.arange(len(labels)), labels].sum()), self.gradient(inputs, errors)
+
+    def gradient(self, inputs: list[np.ndarray], errors: np.ndarray) -> np.ndarray:
+        """A loss's gradient by the weights, from the layers' inputs and its gradient by the plain outputs."""
         gradient = Layers(self.widths, np.empty_like(self.values))
         for matrix, slot, below in reversed(list(zip(self.matrices(), gradient.matrices(), inputs))):
             slot[:-1], slot[-1] = below.T @ errors, errors.sum(axis=0)
             if below is not inputs[0]:
                 errors = (errors @ matrix[:-1].T) * np.minimum(below + 1, 1)
-        return -float(log_probabilities[np.arange(len(labels)), labels].sum()), gradient.values
+        return gradient.values
 
 
 def _weight_count(widths: Sequence[int]) -> int:
     return sum((inputs + 1) * outputs for inputs, outputs in itertools.pairwise(widths))
 
 
-class _EpochPlan(NamedTuple):
+# Gives, for a mini-batch, a sum to report and the gradient to descend along.
+Objective = Callable[[Layers, Block], tuple[float, np.ndarray]]
+
+
+class EpochPlan(NamedTuple):
     frozen_weights: int
     sweeps: int
     batch_size: int
@@ -85,11 +98,12 @@ class DenseNetwork(Classifier):
     """A fully connected network under cross-entropy. With `base`, it carries layers over from another task."""
 
     hidden = Setting("units in each hidden layer")
-    epochs = Setting("most times that the tasks' weights are averaged", 20)
+    epochs = Setting("guard on the times that the tasks' weights are averaged; reaching it is reported", 1000)
     sweeps = Setting("passes of a task over its rows per epoch", 1)
     batch_size = Setting("rows per update", 32)
     learning_rate = Setting("Adam's step size", 0.002)
-    patience = Setting("epochs without a better validation loss after which training ends", 10)
+    patience = Setting("epochs without a better loss after which training ends", 10)
+    least_gain = Setting("without validation rows, the fall in training loss that counts as better", 0.005)
     base = Setting("a fitted network whose layers to start from", None)
     reused_layers = Setting("how many leading layers come from the base; by default all", None)
     frozen_layers = Setting("how many leading layers stay unchanged", 0)
@@ -104,7 +118,7 @@ class DenseNetwork(Classifier):
         on_best: Callable[[NetworkModel], object] | None = None,
         resume: NetworkModel | None = None,
     ) -> NetworkModel:
-        """Fit, and with `validation` stop early and keep the weights of the best epoch.
+        """Fit until the loss stops falling. With `validation` that is its loss, and the best epoch's weights are kept.
 
         `on_best` gets the model whenever it has improved. Pass such a model as `resume` to go on from it.
         """
@@ -112,29 +126,28 @@ class DenseNetwork(Classifier):
         layers = resume.layers() if resume else self._first_layers(len(rows.select(s.features).first()[0]))
         history = list(resume.settings.history) if resume else []
         with ExitStack() as stack:
-            train = stack.enter_context(RowBlocks.kept(self._mixed(self._examples(rows))))
+            train = stack.enter_context(RowBlocks.kept(mixed(self._examples(rows), s.seed)))
             held_out = None if validation is None else stack.enter_context(RowBlocks.kept(self._examples(validation)))
             best, best_epoch = layers, len(history)
             best_loss = _mean_loss(held_out, layers) if resume else None
-            while len(history) < min(s.epochs, best_epoch + s.patience):
+            for _ in guarded(s.epochs - len(history), "a network"):
                 layers, train_loss = self._epoch(train, layers, len(history))
                 loss = _mean_loss(held_out, layers)
                 history.append([train_loss, loss])
-                if best_loss is None or loss < best_loss:
-                    best, best_epoch, best_loss = layers, len(history), loss
+                watched, margin = (train_loss, s.least_gain) if loss is None else (loss, 0.0)
+                if is_better := best_loss is None or watched < best_loss - margin:
+                    best_epoch, best_loss = len(history), watched
+                if is_better or loss is None:
+                    best = layers
                     if on_best:
                         on_best(self._model(best, history))
+                if len(history) >= best_epoch + s.patience:
+                    break
         return self._model(best, history)
 
     def _examples(self, rows: DataFrame) -> DataFrame:
         return super()._examples(rows).withColumn("features", F.col("features").cast("array<float>"))
 
-    def _mixed(self, examples: DataFrame) -> DataFrame:
-        """Deal the rows out and shuffle them. Averaging weights only works if all tasks see the same kind of rows."""
-        # Sorted by content first, a partition gets the same random numbers when it has to be computed again.
-        dealt = examples.repartition(partition_count(examples)).sortWithinPartitions(F.xxhash64(*examples.columns))
-        return dealt.withColumn("_order", F.rand(self.settings.seed)).sortWithinPartitions("_order").drop("_order")
-
     def _first_layers(self, inputs: int) -> Layers:
         s = self.settings
         layers = Layers.random([inputs, *s.hidden, s.classes], s.seed)
@@ -146,25 +159,43 @@ class DenseNetwork(Classifier):
     def _epoch(self, train: RowBlocks, layers: Layers, number: int) -> tuple[Layers, float]:
         s = self.settings
         frozen = _weight_count(layers.widths[: s.frozen_layers + 1])
-        plan = _EpochPlan(frozen, s.sweeps, s.batch_size, s.learning_rate, (s.seed, number))
-        count, loss, moved = train.sum_by_task(partial(_train_locally, layers, plan))
-        return Layers(layers.widths, (layers.values + moved / count).astype(np.float32)), loss / count
+        plan = EpochPlan(frozen, s.sweeps, s.batch_size, s.learning_rate, (s.seed, number))
+        return run_epoch(train, layers, plan, _cross_entropy)
 
     def _model(self, layers: Layers, history: list) -> NetworkModel:
         return NetworkModel(**self._columns(), widths=list(layers.widths), values=layers.values, history=list(history))
 
 
-def _train_locally(start: Layers, plan: _EpochPlan, blocks: Iterator[Block]) -> tuple[int, float, np.ndarray]:
-    """One task's epoch. Gives its row count, summed loss, and change of weights times that count."""
+def mixed(examples: DataFrame, seed: int) -> DataFrame:
+    """Deal the rows out and shuffle them. Averaging weights only works if all tasks see the same kind of rows."""
+    # Sorted by content first, a partition gets the same random numbers when it has to be computed again.
+    dealt = examples.repartition(partition_count(examples)).sortWithinPartitions(F.xxhash64(*examples.columns))
+    return dealt.withColumn("_order", F.rand(seed)).sortWithinPartitions("_order").drop("_order")
+
+
+def run_epoch(train: RowBlocks, layers: Layers, plan: EpochPlan, objective: Objective) -> tuple[Layers, float]:
+    """The averaged weights after one epoch, and the mean per row of the sums that `objective` reported."""
+    count, total, moved = train.sum_by_task(partial(_train_locally, layers, plan, objective))
+    return Layers(layers.widths, (layers.values + moved / count).astype(np.float32)), total / count
+
+
+def _cross_entropy(layers: Layers, batch: Block) -> tuple[float, np.ndarray]:
+    return layers.loss_and_gradient(batch["features"], batch["label"])
+
+
+def _train_locally(
+    start: Layers, plan: EpochPlan, objective: Objective, blocks: Iterator[Block]
+) -> tuple[int, float, np.ndarray]:
+    """One task's epoch. Gives its row count, summed reports, and change of weights times that count."""
     layers = Layers(start.widths, start.values.copy())
     free = layers.values[plan.frozen_weights :]
     momentum, energy = np.zeros_like(free), np.zeros_like(free)
     source = np.random.default_rng(plan.seed)
     count, total, step = 0, 0.0, 0
     for block in blocks if plan.sweeps == 1 else list(blocks) * plan.sweeps:
-        order = source.permutation(len(block["label"]))
+        order = source.permutation(len(next(iter(block.values()))))
         for batch in np.array_split(order, math.ceil(len(order) / plan.batch_size)):
-            loss, gradient = layers.loss_and_gradient(block["features"][batch], block["label"][batch])
+            loss, gradient = objective(layers, {name: values[batch] for name, values in block.items()})
             count, total, step, gradient = count + len(batch), total + loss, step + 1, gradient[plan.frozen_weights :]
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient * gradient - energy)

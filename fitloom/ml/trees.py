@@ -19,15 +19,28 @@ from fitloom.ml.mllib import MLlibModel, fit_with_mllib
 from fitloom.ml.stages import Candidate, Classifier, Learner, Regressor, Setting
 from fitloom.runtime import in_parallel, scratch_path, small_table
 
+BINS = 128
+
+_DEEPEST_IN_MLLIB = 30
+
 
 class _Tree(Learner):
-    max_depth = Setting("most splits on the way to a leaf", 16)
+    """Grows until its leaves are pure or small."""
+
+    max_depth = Setting("most splits on the way to a leaf", _DEEPEST_IN_MLLIB)
     min_leaf_rows = Setting("fewest training rows in a leaf", 1)
-    bins = Setting("most intervals that a feature is cut into", 32)
+    min_leaf_share = Setting("least share of the training rows in a leaf, which bounds the size of a tree", 1e-5)
+    bins = Setting("most intervals that a feature is cut into", BINS)
 
     def _options(self) -> dict:
         s = self.settings
-        return {"maxDepth": s.max_depth, "minInstancesPerNode": s.min_leaf_rows, "maxBins": s.bins, "seed": s.seed}
+        return {
+            "maxDepth": s.max_depth,
+            "minInstancesPerNode": s.min_leaf_rows,
+            "minWeightFractionPerNode": s.min_leaf_share,
+            "maxBins": s.bins,
+            "seed": s.seed,
+        }
 
 
 class TreeClassifier(_Tree, Classifier):
@@ -48,7 +61,6 @@ class TreeRegressor(_Tree, Regressor):
 
 class _Forest(_Tree):
     trees = Setting("number of trees", 10)
-    max_depth = Setting("most splits on the way to a leaf", 10)
     max_features = Setting("features tried per split: a count, 'sqrt' or 'all'", "sqrt")
 
     def _options(self) -> dict:

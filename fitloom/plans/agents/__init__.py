@@ -8,7 +8,7 @@ from fitloom.plans.agents.episodes import (
     stream_episode_returns,
     trajectory_windows,
 )
-from fitloom.plans.agents.imitation import elite_episode_pairs, elite_policy_cloning
+from fitloom.plans.agents.imitation import elite_episode_pairs, elite_policy_cloning, pole_q_network
 from fitloom.plans.agents.maze import q_learning_from_log, q_value_iteration, td_targets
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "elite_episode_pairs",
     "elite_policy_cloning",
     "episode_summary",
+    "pole_q_network",
     "q_learning_from_log",
     "q_value_iteration",
     "replay_sample",

@@ -1,4 +1,4 @@
-"""Learning to balance the pole by copying the best logged episodes."""
+"""Learning to balance the pole from the log: by copying the best episodes, or by valuing actions."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from fitloom.functions.arrays import argmax, is_finite_vector, one_hot
 from fitloom.functions.hashing import SEED
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.network import DenseNetwork
+from fitloom.ml.outcomes import empty_without_rows
+from fitloom.ml.q_network import QNetwork
 from fitloom.operators.episodes import STEP_KEY, step_windows
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.profile import value_counts
-from fitloom.plans.agents.episodes import POLE, POLE_STATE_SIZE, read_steps
-from fitloom.runtime import checkpoint, small_table
+from fitloom.plans.agents.episodes import DISCOUNT, POLE, POLE_STATE_SIZE, read_steps
+from fitloom.runtime import checkpoint
 from fitloom.sources.outputs import OutputFolder
 
 ELITE_SCORE = 60.0
 
-_SCORED_STEPS = "episode_id bigint, step int, action int, score_0 double, score_1 double, predicted int"
-
 
 def elite_episode_pairs(spark: SparkSession, data_dir: str, least_score: float = ELITE_SCORE) -> DataFrame:
     """Turn high-scoring pole episodes into pairs of what the agent saw and, one-hot, what it did next."""
@@ -40,6 +40,7 @@ def elite_episode_pairs(spark: SparkSession, data_dir: str, least_score: float =
     )
 
 
+@empty_without_rows("episode_id bigint, step int, action int, score_0 double, score_1 double, predicted int")
 def elite_policy_cloning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -49,11 +50,9 @@ def elite_policy_cloning(
     """
     out = OutputFolder(spark, output_dir)
     pairs = out.write_table("training_pairs", elite_episode_pairs(spark, data_dir))
-    if pairs.isEmpty():
-        return small_table(spark, [], _SCORED_STEPS)
     examples = pairs.select(*STEP_KEY, "observation", argmax("one_hot").alias("action"))
     network = DenseNetwork(
-        features="observation", label="action", output="predicted", hidden=[128, 52], epochs=10, sweeps=2, seed=seed
+        features="observation", label="action", output="predicted", hidden=[128, 52], patience=3, sweeps=2, seed=seed
     )
     with training_rows(examples, STEP_KEY) as train:
         policy = network.fit(train)
@@ -62,3 +61,25 @@ def elite_policy_cloning(
     scored = checkpoint(policy.transform(examples).select(*STEP_KEY, "action", *scores, "predicted"))
     out.write_table("action_shares", value_counts(scored, ["predicted"]))
     return scored
+
+
+@empty_without_rows(
+    "episode_id bigint, step int, action int, q_0 double, q_1 double, next_value double, target double, greedy int"
+)
+def pole_q_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = DISCOUNT, seed: int = SEED
+) -> DataFrame:
+    """Learn the values of pushing left and right from the logged pole steps, and give each step's greedy action.
+
+    Saves `q_network`, which scores any table with a `state`.
+    """
+    logged = read_steps(spark, data_dir, "state", "action", "next_state", "done", env=POLE)
+    has_states = is_finite_vector("state", POLE_STATE_SIZE) & is_finite_vector("next_state", POLE_STATE_SIZE)
+    with training_rows(logged.where(has_states & F.col("action").isin(0, 1)), STEP_KEY) as steps:
+        network = QNetwork(actions=2, hidden=[33, 33], discount=discount, seed=seed).fit(steps)
+        OutputFolder(spark, output_dir).save_model("q_network", network)
+        valued = network.transform(steps).withColumn("next_value", F.array_max(network.action_values("next_state")))
+        target = F.col("reward") + F.when(F.col("done"), 0.0).otherwise(discount * F.col("next_value"))
+        by_action = [F.col("q_values")[action].alias(f"q_{action}") for action in (0, 1)]
+        choice = argmax("q_values").alias("greedy")
+        return checkpoint(valued.select(*STEP_KEY, "action", *by_action, "next_value", target.alias("target"), choice))

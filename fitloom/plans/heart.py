@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import SEED
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.features import tabular_preparation
-from fitloom.ml.kernels import KernelClassifier, KernelModel
-from fitloom.ml.line_ups import VOTERS, cut_at_half, positive_probabilities, three_way_vote
+from fitloom.ml.kernels import LANDMARKS, KernelClassifier, KernelModel
+from fitloom.ml.line_ups import FOREST_LEAF_ROWS, VOTERS, cut_at_half, positive_probabilities, three_way_vote
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.ml.selection import SearchResult, log_uniform_between, random_candidates, search, uniform_between
+from fitloom.ml.trees import BINS, ForestClassifier
 from fitloom.operators.cleaning import nulls_for_codes
 from fitloom.operators.metrics import accuracy_by_model
 from fitloom.operators.splits import TEST, TRAIN, in_split, stratified_split, with_random_folds
@@ -50,8 +52,18 @@ def heart_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return publish_parsed(nulls_for_codes(lines, MISSING_CODES), OutputFolder(spark, output_dir), "patients", LINE_KEY)
 
 
+@empty_without_rows(
+    "file_id bigint, line_no int, target int, split string, p_logistic double, p_forest double, p_kernel double, "
+    "vote int, tuned int"
+)
 def heart_disease_vote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    landmarks: int = LANDMARKS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Diagnose patients with three classifiers, their soft vote and a kernel classifier tuned by random search.
 
@@ -63,7 +75,8 @@ def heart_disease_vote(
     preparation = tabular_preparation(FINDINGS).fit(patients.where(in_split(TRAIN)))
     prepared = checkpoint(preparation.transform(patients).select(*LINE_KEY, "target", "split", "features"))
 
-    machine = KernelClassifier(label="target", output="tuned", seed=seed)
+    voters = three_way_vote("target", seed, ForestClassifier(bins=bins, min_leaf_rows=min_leaf_rows), landmarks)
+    machine = KernelClassifier(label="target", output="tuned", landmarks=landmarks, seed=seed)
     candidates = random_candidates(30, seed, gamma=log_uniform_between(0.005, 0.05), c=uniform_between(0, 40))
     folded = with_random_folds(prepared.where(in_split(TRAIN)), LINE_KEY, 10, seed)
     with training_rows(folded, LINE_KEY, len(FINDINGS)) as train:
@@ -72,7 +85,7 @@ def heart_disease_vote(
             searched = search(machine, candidates, train)
             return searched, searched.best_learner.fit(train)
 
-        vote, (found, tuned) = together(spark, lambda: three_way_vote("target", seed).fit(train), tune)
+        vote, (found, tuned) = together(spark, lambda: voters.fit(train), tune)
 
     scored = tuned.transform(vote.transform(prepared))
     predictions = checkpoint(

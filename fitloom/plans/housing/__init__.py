@@ -3,6 +3,7 @@
 from fitloom.plans.housing.models import (
     housing_kernel_regression,
     housing_model_comparison,
+    housing_overfitting_curves,
     housing_ratio_search,
     housing_value_model,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "hash_split",
     "housing_kernel_regression",
     "housing_model_comparison",
+    "housing_overfitting_curves",
     "housing_prepared_features",
     "housing_ratio_search",
     "housing_target_correlations",

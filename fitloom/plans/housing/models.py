@@ -11,28 +11,32 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import SEED
 from fitloom.functions.numeric import capped_bucket, is_finite
 from fitloom.ml.blocks import training_rows
-from fitloom.ml.features import Standardiser, feature_names
-from fitloom.ml.kernels import KernelRegressor
-from fitloom.ml.line_ups import REGRESSORS, cross_validated_rmse, three_regressors
-from fitloom.ml.linear import LeastSquares
+from fitloom.ml.ensembles import SideBySide
+from fitloom.ml.features import Assembler, Monomials, Standardiser, feature_names
+from fitloom.ml.kernels import LANDMARKS, KernelRegressor
+from fitloom.ml.line_ups import FOREST_LEAF_ROWS, REGRESSORS, cross_validated_rmse, three_regressors
+from fitloom.ml.linear import LeastSquares, StableLeastSquares
 from fitloom.ml.mllib import ranked_importances
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.ml.selection import (
     by_negative_mse,
     by_r_squared,
     compare_preparations,
     grid,
+    learning_curves,
     log_uniform_between,
     random_candidates,
     search,
     uniform_between,
 )
-from fitloom.ml.trees import ForestRegressor
+from fitloom.ml.trees import BINS, ForestRegressor
 from fitloom.operators.metrics import rmse, with_group_measure
 from fitloom.operators.splits import (
     TEST,
     TRAIN,
     in_split,
     random_split,
+    split_by_hash,
     stratified_split,
     with_folds,
     with_random_folds,
@@ -54,13 +58,22 @@ def _with_split_rmse(scored: DataFrame) -> DataFrame:
     return with_group_measure(predictions, "rmse", rmse("actual", "predicted"), ["split"])
 
 
-def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = SEED) -> DataFrame:
+@empty_without_rows("model string, fold int, row_count bigint, rmse double, mean_rmse double, std_rmse double")
+def housing_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = 10,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Compare a linear model, a tree and a forest for house values by cross-validation."""
-    models = Pipeline(stages=[housing_preparation(), three_regressors("actual", seed)])
+    models = Pipeline(stages=[housing_preparation(), three_regressors("actual", seed, bins, min_leaf_rows)])
     with training_rows(with_folds(_valued_districts(spark, data_dir), KEY, folds), KEY, fits=folds) as rows:
         return cross_validated_rmse(models, rows, "actual", REGRESSORS)
 
 
+@empty_without_rows("left_out string, rmse double, is_best boolean")
 def housing_ratio_search(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Test what each ratio feature is worth to a linear model, by the cross-validated error without it."""
     preparations = {"nothing": housing_preparation()} | {name: housing_preparation([name]) for name in RATIOS}
@@ -72,8 +85,16 @@ def housing_ratio_search(spark: SparkSession, data_dir: str, folds: int = 3, see
     return small_table(spark, records, "left_out string, rmse double, is_best boolean")
 
 
+@empty_without_rows(
+    "district_id bigint, split string, actual double, predicted double, rmse double, trees int, max_features int"
+)
 def housing_value_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict house values end to end: split by income class, search for the best forest, and test it.
 
@@ -81,7 +102,7 @@ def housing_value_model(
     """
     income_class = capped_bucket(F.col("median_income") / 1.5)
     districts = checkpoint(stratified_split(_valued_districts(spark, data_dir), KEY, income_class, seed=seed))
-    forest = ForestRegressor(label="actual", output="predicted", seed=seed)
+    forest = ForestRegressor(label="actual", output="predicted", bins=bins, min_leaf_rows=min_leaf_rows, seed=seed)
     candidates = grid(trees=[10, 30], max_features=[4, 8])
     with training_rows(with_random_folds(districts.where(in_split(TRAIN)), KEY, 5, seed=seed), KEY, fits=2) as train:
         found = search(forest, candidates, train, by_negative_mse, housing_preparation())
@@ -96,8 +117,12 @@ def housing_value_model(
     return tested.withColumns({name: F.lit(value) for name, value in found.best.items()})
 
 
+@empty_without_rows(
+    "district_id bigint, split string, actual double, predicted double, rmse double, gamma double, c double, "
+    "epsilon double"
+)
 def housing_kernel_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS, seed: int = SEED
 ) -> DataFrame:
     """Tune Gaussian-kernel support vector regression for house values, in 100,000s, and test the best candidate.
 
@@ -105,7 +130,7 @@ def housing_kernel_regression(
     """
     complete = _valued_districts(spark, data_dir).where(is_finite(*DISTRICT_INPUTS))
     districts = random_split(complete.withColumn("actual", F.col("actual") / 100_000), KEY, seed=seed)
-    machine = KernelRegressor(label="actual", output="predicted", seed=seed)
+    machine = KernelRegressor(label="actual", output="predicted", landmarks=landmarks, seed=seed)
     scaled = Standardiser(columns=DISTRICT_INPUTS).fit(districts.where(in_split(TRAIN))).transform(districts)
     candidates = random_candidates(
         30, seed, gamma=log_uniform_between(0.08, 0.15), c=uniform_between(1, 13), epsilon=uniform_between(0.1, 0.7)
@@ -116,3 +141,34 @@ def housing_kernel_regression(
     OutputFolder(spark, output_dir).write_table("candidates", found.table(spark, "mean_r_squared"))
     tested = _with_split_rmse(model.transform(scaled))
     return tested.withColumns({name: F.lit(value) for name, value in found.best.items()})
+
+
+def housing_overfitting_curves(
+    spark: SparkSession,
+    data_dir: str,
+    degree: int = 10,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give learning curves of a line and a polynomial in the income, and of a forest on all inputs.
+
+    Errors that stay high together mean underfitting, and a wide gap between them overfitting. A least-squares
+    model without a unique solution has null errors.
+    """
+    complete = _valued_districts(spark, data_dir).where(is_finite(*DISTRICT_INPUTS))
+    train, validation = (complete.where(split_by_hash(*KEY) == name) for name in (TRAIN, TEST))
+    learners = {
+        "line": StableLeastSquares(features="income"),
+        "polynomial": StableLeastSquares(features="powers"),
+        "forest": ForestRegressor(bins=bins, min_leaf_rows=min_leaf_rows, seed=seed),
+    }
+    stages = [
+        Standardiser(columns=["median_income"], output="income"),
+        Monomials(features="income", width=1, degree=degree, output="powers"),
+        Assembler(columns=DISTRICT_INPUTS),
+        SideBySide(members=[each.with_settings(label="actual", output=name) for name, each in learners.items()]),
+    ]
+    errors = {name: rmse("actual", name) for name in learners}
+    curves = learning_curves(Pipeline(stages=stages), train, validation, KEY, errors)
+    return curves.withColumnsRenamed({"train_error": "train_rmse", "validate_error": "validate_rmse"})

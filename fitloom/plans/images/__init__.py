@@ -1,9 +1,10 @@
 """Images of drawn digits: classifying, clustering, searching and modelling their density."""
 
-from fitloom.plans.images.classifiers import digit_five_detector, digit_multiclass
+from fitloom.plans.images.classifiers import digit_five_detector, digit_multiclass, digit_soft_vote
 from fitloom.plans.images.clusters import (
     image_cluster_classifier,
     image_cluster_members,
+    image_cluster_sweep,
     image_density_anomalies,
     image_mixture_samples,
     image_reconstruction_error,
@@ -19,8 +20,10 @@ __all__ = [
     "digit_knn_search",
     "digit_multiclass",
     "digit_network",
+    "digit_soft_vote",
     "image_cluster_classifier",
     "image_cluster_members",
+    "image_cluster_sweep",
     "image_density_anomalies",
     "image_dropout_uncertainty",
     "image_mixture_samples",

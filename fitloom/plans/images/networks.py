@@ -13,28 +13,32 @@ from fitloom.ml.blocks import training_rows
 from fitloom.ml.features import VectorStandardiser
 from fitloom.ml.line_ups import positive_probabilities
 from fitloom.ml.network import DenseNetwork, NetworkModel
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.operators.metrics import accuracy, accuracy_by_model, by_model, classification_scores
 from fitloom.operators.ordering import slice_rows, top_k
 from fitloom.operators.splits import TEST, TRAIN, in_split
 from fitloom.plans.images.digits import DIGITS, KEY, PIXELS, Digits
 from fitloom.runtime import checkpoint, together
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import source_stamp
 
 _HIDDEN = [300, 100]
 _TRANSFER_HIDDEN = [300, 100, 50, 50, 50]
 _NEW_TASK = (5, 6)
 
 
+@empty_without_rows("image_id bigint, label int, probs array<double>, predicted int, macro_precision double")
 def digit_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, most_epochs: int = 1000, seed: int = SEED
 ) -> DataFrame:
     """Train a dense network until its validation loss stops falling, and score the test images.
 
-    Saves `network` whenever it improves, and goes on from there if the output folder already holds one.
-    Writes `losses`.
+    Saves `network` whenever it improves, and goes on from there if the output folder already holds one
+    that was trained on the same images. Writes `losses`.
     """
     out = OutputFolder(spark, output_dir)
     digits = Digits(spark, data_dir)
+    stamp = source_stamp(spark, data_dir, ["digit_images"])
     known = digits.index.where(in_split(TRAIN))
     held = known.count() // 12
     validation, train = (
@@ -45,8 +49,8 @@ def digit_network(
         model = network.train(
             rows,
             validation,
-            on_best=lambda best: out.save_model("network", best),
-            resume=out.load_model("network", NetworkModel) if out.has("network") else None,
+            on_best=lambda best: out.save_model("network", best, stamp),
+            resume=out.load_model("network", NetworkModel) if out.has("network", stamp) else None,
         )
     out.write_table("losses", model.loss_table(spark))
     scored = model.transform(digits.vectors(digits.index.where(in_split(TEST))))
@@ -55,6 +59,7 @@ def digit_network(
     return tested.withColumn("macro_precision", F.lit(macro_precision))
 
 
+@empty_without_rows("image_id bigint, is_six boolean, p_scratch double, p_frozen double, p_tuned double")
 def image_transfer_learning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, labelled_images: int = 200, seed: int = SEED
 ) -> DataFrame:
@@ -69,11 +74,11 @@ def image_transfer_learning(
     others = [digit for digit in range(DIGITS) if digit not in _NEW_TASK]
     old_task = digits.index.where(in_split(TRAIN) & ~in_new_task).withColumn("label", class_number("label", others))
     with training_rows(digits.vectors(old_task), KEY, PIXELS) as rows:
-        base = DenseNetwork(classes=len(others), hidden=_TRANSFER_HIDDEN, epochs=12, seed=seed).fit(rows)
+        base = DenseNetwork(classes=len(others), hidden=_TRANSFER_HIDDEN, patience=2, seed=seed).fit(rows)
     out.save_model("base_network", base)
 
     new_task = digits.index.where(in_new_task).withColumn("is_six", F.col("label") == 6)
-    network = DenseNetwork(label="is_six", hidden=_TRANSFER_HIDDEN, epochs=4, sweeps=5, seed=seed)
+    network = DenseNetwork(label="is_six", hidden=_TRANSFER_HIDDEN, patience=2, sweeps=5, seed=seed)
     depth = len(_TRANSFER_HIDDEN)
     labelled = checkpoint(top_k(new_task.where(in_split(TRAIN)), KEY, labelled_images))
     with training_rows(digits.vectors(labelled), KEY, PIXELS) as rows:
@@ -101,6 +106,10 @@ def image_transfer_learning(
     return predictions
 
 
+@empty_without_rows(
+    "image_id bigint, label int, mean_probs array<double>, std_probs array<double>, predicted int, "
+    "plain_predicted int"
+)
 def image_dropout_uncertainty(
     spark: SparkSession,
     data_dir: str,
@@ -115,7 +124,7 @@ def image_dropout_uncertainty(
     """
     digits = Digits(spark, data_dir)
     train, test = (digits.vectors(digits.index.where(in_split(name))) for name in (TRAIN, TEST))
-    network = DenseNetwork(classes=DIGITS, hidden=_HIDDEN, epochs=10, output="plain_predicted", seed=seed)
+    network = DenseNetwork(classes=DIGITS, hidden=_HIDDEN, patience=2, output="plain_predicted", seed=seed)
     with training_rows(train, KEY, PIXELS) as rows:
         scaling = VectorStandardiser().fit(rows)
         model = network.fit(scaling.transform(rows))

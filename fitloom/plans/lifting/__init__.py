@@ -15,6 +15,7 @@ from fitloom.plans.lifting.models import (
     deadlift_tree_regularisation,
     equipment_decision_surface,
     equipment_vote_comparison,
+    polynomial_classifier_search,
     softmax_regression,
 )
 from fitloom.plans.lifting.results import (
@@ -39,6 +40,7 @@ __all__ = [
     "lift_clean_encode",
     "lift_histograms",
     "minibatch_descent",
+    "polynomial_classifier_search",
     "polynomial_regression",
     "regularized_regression",
     "repeat_and_batch",

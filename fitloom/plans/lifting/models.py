@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +14,33 @@ from fitloom.functions.labels import class_number
 from fitloom.functions.numeric import capped_bucket
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.ensembles import SideBySide, mean_ballot
-from fitloom.ml.features import Ratios, Standardiser, feature_names, tabular_preparation
-from fitloom.ml.kernels import KernelClassifier
-from fitloom.ml.line_ups import REGRESSORS, VOTERS, cross_validated_rmse, three_regressors, three_way_vote
+from fitloom.ml.features import (
+    Assembler,
+    Monomials,
+    Ratios,
+    Standardiser,
+    VectorStandardiser,
+    feature_names,
+    tabular_preparation,
+)
+from fitloom.ml.kernels import LANDMARKS, KernelClassifier
+from fitloom.ml.line_ups import (
+    FOREST_LEAF_ROWS,
+    REGRESSORS,
+    VOTERS,
+    cross_validated_rmse,
+    three_regressors,
+    three_way_vote,
+)
 from fitloom.ml.mllib import LogisticClassifier, ranked_importances
-from fitloom.ml.trees import TreeRegressor
+from fitloom.ml.multiclass import HingeClassifier
+from fitloom.ml.outcomes import empty_without_rows
+from fitloom.ml.selection import compare_preparations
+from fitloom.ml.trees import BINS, ForestClassifier, TreeRegressor
 from fitloom.operators.metrics import accuracy_by_model, by_model, regression_errors, rmse
 from fitloom.operators.splits import TEST, TRAIN, in_split, random_split, stratified_split, with_random_folds
 from fitloom.plans.lifting.results import BENCH, BODY, DEADLIFT, KEY, SQUAT, read_full_results
-from fitloom.runtime import checkpoint, together
+from fitloom.runtime import checkpoint, small_table, together
 from fitloom.sources.generated import even_grid
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import LIFTS
@@ -32,8 +50,16 @@ _SIDES = ("Multi-ply", "Raw")
 _CATEGORIES = ["sex", "tested"]
 
 
+@empty_without_rows(
+    "result_id bigint, split string, actual double, pred_linear double, pred_tree double, pred_forest double"
+)
 def deadlift_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict raw lifters' deadlifts from body data and the other lifts, with a line, a tree and a forest.
 
@@ -41,25 +67,35 @@ def deadlift_prediction(
     """
     ratios = Ratios(ratios={"bench_per_squat": (BENCH, SQUAT)})
     preparation = tabular_preparation([*BODY, SQUAT, BENCH], _CATEGORIES, ratios)
-    return _model_deadlifts(data_dir, preparation, OutputFolder(spark, output_dir), seed)
+    regressors = three_regressors("actual", seed, bins, min_leaf_rows)
+    return _model_deadlifts(data_dir, [preparation, regressors], OutputFolder(spark, output_dir), seed)
 
 
+@empty_without_rows(
+    "result_id bigint, split string, actual double, pred_linear double, pred_tree double, pred_forest double"
+)
 def deadlift_from_body(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict the deadlift from age, body weight, sex and testing alone, for when the other lifts are unknown.
 
     Saves and writes the same as `deadlift_prediction`.
     """
-    return _model_deadlifts(data_dir, tabular_preparation(BODY, _CATEGORIES), OutputFolder(spark, output_dir), seed)
+    stages = [tabular_preparation(BODY, _CATEGORIES), three_regressors("actual", seed, bins, min_leaf_rows)]
+    return _model_deadlifts(data_dir, stages, OutputFolder(spark, output_dir), seed)
 
 
-def _model_deadlifts(data_dir: str, preparation: Pipeline, out: OutputFolder, seed: int) -> DataFrame:
+def _model_deadlifts(data_dir: str, stages: list[Estimator], out: OutputFolder, seed: int) -> DataFrame:
     spark = out.spark
     raw = read_full_results(spark, data_dir, "age", *_CATEGORIES).where(F.col("equipment") == "Raw")
     strength_class = capped_bucket((3 * F.col("actual") - 100) / 200)
     results = checkpoint(stratified_split(raw.withColumnRenamed(DEADLIFT, "actual"), KEY, strength_class, seed=seed))
-    models = Pipeline(stages=[preparation, three_regressors("actual", seed)])
+    models = Pipeline(stages=stages)
     with training_rows(with_random_folds(results.where(in_split(TRAIN)), KEY, 3, seed=seed), KEY, fits=4) as train:
         fitted, validated = together(
             spark, lambda: models.fit(train), lambda: cross_validated_rmse(models, train, "actual", REGRESSORS)
@@ -77,6 +113,7 @@ def _model_deadlifts(data_dir: str, preparation: Pipeline, out: OutputFolder, se
     return predictions
 
 
+@empty_without_rows("min_leaf_rows int, train_rmse double, test_rmse double")
 def deadlift_tree_regularisation(
     spark: SparkSession, data_dir: str, leaf_sizes: Sequence[int] = (1, 10, 100), seed: int = SEED
 ) -> DataFrame:
@@ -93,11 +130,12 @@ def deadlift_tree_regularisation(
     return predictions.groupBy(F.col("model").cast("int").alias("min_leaf_rows")).agg(*errors)
 
 
+@empty_without_rows("result_id bigint, label int, probs array<double>, predicted int")
 def softmax_regression(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
     """Predict a lifter's equipment class from the three lifts, with a probability for each class."""
     label = class_number("equipment", EQUIPMENT).alias("label")
     results = read_full_results(spark, data_dir).select(*KEY, *LIFTS, label).dropna(subset=["label"])
-    regression = LogisticClassifier(classes=len(EQUIPMENT), c=c, output="predicted", iterations=500, tolerance=1e-8)
+    regression = LogisticClassifier(classes=len(EQUIPMENT), c=c, output="predicted", tolerance=1e-8)
     with training_rows(results, KEY) as train:
         model = Pipeline(stages=[Standardiser(columns=LIFTS), regression]).fit(train)
     return model.transform(results).select(*KEY, "label", F.col("predicted_probs").alias("probs"), "predicted")
@@ -108,16 +146,26 @@ def _raw_or_multi_ply(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifters.select(*KEY, DEADLIFT, BENCH, class_number("equipment", _SIDES).alias("label"))
 
 
-def equipment_vote_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+@empty_without_rows("model string, row_count bigint, accuracy double")
+def equipment_vote_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    bins: int = BINS,
+    min_leaf_rows: int = FOREST_LEAF_ROWS,
+    landmarks: int = LANDMARKS,
+    seed: int = SEED,
+) -> DataFrame:
     """Test whether three classifiers of raw against multi-ply lifters do better by hard or by soft voting."""
     lifters = random_split(_raw_or_multi_ply(spark, data_dir), KEY, seed=seed)
+    vote = three_way_vote("label", seed, ForestClassifier(bins=bins, min_leaf_rows=min_leaf_rows), landmarks)
     with training_rows(lifters.where(in_split(TRAIN)), KEY, fits=len(VOTERS)) as train:
-        model = Pipeline(stages=[Standardiser(columns=[DEADLIFT, BENCH]), three_way_vote("label", seed)]).fit(train)
+        model = Pipeline(stages=[Standardiser(columns=[DEADLIFT, BENCH]), vote]).fit(train)
     majority = argmax(mean_ballot(VOTERS, classes=2, soft=False))
     decisions = {name: name for name in VOTERS} | {"hard_vote": majority, "soft_vote": "vote"}
     return accuracy_by_model(model.transform(lifters.where(in_split(TEST))), "label", decisions)
 
 
+@empty_without_rows("kernel string, i int, j int, deadlift_kg double, bench_kg double, margin double, predicted string")
 def equipment_decision_surface(spark: SparkSession, data_dir: str, points: int = 100, seed: int = SEED) -> DataFrame:
     """Separate raw from multi-ply lifters with two kernel classifiers and map their decisions over a grid of lifts."""
     machines = [
@@ -136,3 +184,44 @@ def equipment_decision_surface(spark: SparkSession, data_dir: str, points: int =
     )
     predicted = F.when(F.col("margin") > 0, _SIDES[1]).otherwise(_SIDES[0])
     return margins.select("kernel", *places, "margin", predicted.alias("predicted"))
+
+
+@empty_without_rows("result_id bigint, label int, split string, degree int, margin double, predicted int")
+def polynomial_classifier_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    degrees: Sequence[int] = (1, 2, 3),
+    folds: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tell women's results from men's with a linear classifier on polynomial features, tuning their degree.
+
+    Saves `classifier`, which works on the raw columns and gives the result after being loaded again. Writes
+    `candidates` and `test_accuracy`.
+    """
+    out, inputs = OutputFolder(spark, output_dir), [*BODY, *LIFTS]
+    label = class_number("sex", ["M", "F"]).alias("label")
+    known = read_full_results(spark, data_dir, *BODY).select(*KEY, *inputs, label)
+    results = random_split(known.dropna(subset=["label"]), KEY, seed=seed)
+    classifier = HingeClassifier(output="predicted", c=10.0)
+    preparations = {
+        degree: Pipeline(
+            stages=[Assembler(columns=inputs), Monomials(width=len(inputs), degree=degree), VectorStandardiser()]
+        )
+        for degree in sorted(degrees)
+    }
+    with training_rows(with_random_folds(results.where(in_split(TRAIN)), KEY, folds, seed), KEY, fits=folds) as train:
+        scores = compare_preparations(classifier, preparations, train)
+        best = max(scores, key=lambda degree: round(scores[degree], 9))
+        # The model that is kept is fitted to a sharper hinge than it takes to rank the degrees.
+        model = Pipeline(stages=[preparations[best], classifier.with_settings(corner=0.04, tolerance=1e-5)]).fit(train)
+    out.save_model("classifier", model)
+    scored = out.load_model("classifier", PipelineModel).transform(results)
+    margin = F.col("predicted_margin").alias("margin")
+    predictions = checkpoint(scored.select(*KEY, "label", "split", F.lit(best).alias("degree"), margin, "predicted"))
+    out.write_tables(
+        candidates=small_table(spark, scores.items(), "degree int, mean_accuracy double"),
+        test_accuracy=accuracy_by_model(predictions.where(in_split(TEST)), "label", {"classifier": "predicted"}),
+    )
+    return predictions

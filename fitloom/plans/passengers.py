@@ -10,9 +10,10 @@ from fitloom.functions.labels import strip_prefix
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.ensembles import Vote
 from fitloom.ml.features import feature_names, tabular_preparation
-from fitloom.ml.kernels import KernelClassifier
+from fitloom.ml.kernels import LANDMARKS, KernelClassifier
 from fitloom.ml.line_ups import cut_at_half, positive_probabilities
 from fitloom.ml.mllib import ranked_importances
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.ml.selection import SearchResult, grid, search
 from fitloom.ml.stages import Candidate, Classifier
 from fitloom.ml.trees import ForestClassifier
@@ -55,12 +56,21 @@ def passenger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish_parsed(passengers, OutputFolder(spark, output_dir), "passengers", LINE_KEY)
 
 
+@empty_without_rows(
+    "file_id bigint, line_no int, passenger_id bigint, survived int, split string, p_kernel double, p_forest double, "
+    "vote int"
+)
 def passenger_survival_vote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, finalists: int = 12, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    qualifying_folds: int | None = 2,
+    landmarks: int = LANDMARKS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Tune a support vector classifier and a forest by grid search, and predict survival by their soft vote.
 
-    Only the `finalists` best candidates of the first two folds run on the rest. Writes the tables of
+    Candidates that clearly trail after `qualifying_folds` folds are dropped. Writes the tables of
     `passenger_ingest`, `kernel_candidates`, `forest_candidates`, `test_accuracy` and `importances`, and the
     votes for unlabelled passengers as the CSV `submission`.
     """
@@ -73,11 +83,13 @@ def passenger_survival_vote(
 
     def tune(learner: Classifier, candidates: list[Candidate], folds: int, fits: int) -> SearchResult:
         with training_rows(with_random_folds(train, LINE_KEY, folds, seed), LINE_KEY, len(names), fits) as rows:
-            return search(learner.with_settings(label="survived", seed=seed), candidates, rows, finalists=finalists)
+            seeded = learner.with_settings(label="survived", seed=seed)
+            return search(seeded, candidates, rows, qualifying_folds=qualifying_folds)
 
+    machine = KernelClassifier(output="kernel", probabilities=True, landmarks=landmarks)
     kernel, forest = together(
         spark,
-        lambda: tune(KernelClassifier(output="kernel", probabilities=True), KERNEL_GRID, folds=4, fits=1),
+        lambda: tune(machine, KERNEL_GRID, folds=4, fits=1),
         lambda: tune(ForestClassifier(output="forest"), FOREST_GRID, folds=5, fits=4),
     )
     with training_rows(train, LINE_KEY, len(names), fits=2) as rows:

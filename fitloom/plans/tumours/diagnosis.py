@@ -13,9 +13,10 @@ from fitloom.ml.bagging import BaggedTrees
 from fitloom.ml.blocks import training_rows
 from fitloom.ml.ensembles import SideBySide, Vote
 from fitloom.ml.features import Standardiser, tabular_preparation
-from fitloom.ml.kernels import KernelClassifier
+from fitloom.ml.kernels import LANDMARKS, KernelClassifier
 from fitloom.ml.line_ups import VOTERS, cut_at_half, positive_probabilities, three_way_vote
 from fitloom.ml.mllib import LogisticClassifier
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.ml.pca import PrincipalComponents
 from fitloom.ml.selection import (
     SearchResult,
@@ -25,7 +26,7 @@ from fitloom.ml.selection import (
     search,
     uniform_between,
 )
-from fitloom.ml.trees import ForestClassifier, TreeClassifier, binary_tree_rules
+from fitloom.ml.trees import BINS, ForestClassifier, TreeClassifier, binary_tree_rules
 from fitloom.operators.joins import stack
 from fitloom.operators.metrics import accuracy_by_model
 from fitloom.operators.profile import value_ranges
@@ -50,6 +51,7 @@ def _split_by_diagnosis(spark: SparkSession, data_dir: str, measures: list[str],
     return checkpoint(stratified_split(samples, KEY, LABEL, seed=seed).select(*samples.columns, "split"))
 
 
+@empty_without_rows("node int, feature string, threshold double, row_count bigint, p_malignant double, gini double")
 def decision_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 2) -> DataFrame:
     """Learn a small, readable decision tree on the mean measures, with the share of malignancy at every node."""
     samples = read_diagnosed(spark, data_dir).where(is_finite(*MEANS)).select(*KEY, LABEL, *MEANS)
@@ -57,6 +59,7 @@ def decision_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 2)
         return binary_tree_rules(train, MEANS, LABEL, max_depth).withColumnRenamed("p_positive", "p_malignant")
 
 
+@empty_without_rows("point int, x double, p_malignant double, is_boundary boolean")
 def tumour_decision_boundary(
     spark: SparkSession, data_dir: str, measure: str = "radius_mean", points: int = 1000
 ) -> DataFrame:
@@ -72,7 +75,12 @@ def tumour_decision_boundary(
     return curve.withColumn("is_boundary", (point > 0) & point.isin(starts))
 
 
-def bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+@empty_without_rows(
+    "sample_id bigint, split string, malignant int, single_tree int, p_bagging double, p_pasting double"
+)
+def bagged_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: int = BINS, seed: int = SEED
+) -> DataFrame:
     """Compare one deep tree with 500 trees grown on small samples, drawn with and without replacement.
 
     Writes `test_accuracy`.
@@ -80,7 +88,7 @@ def bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = No
     examples = read_diagnosed(spark, data_dir).select(*KEY, LABEL, F.array(*TUMOUR_MEASURES).alias("features"))
     samples = random_split(examples.where(is_finite_vector("features", len(TUMOUR_MEASURES))), KEY, 0.25, seed)
     learners = [
-        TreeClassifier(label=LABEL, output="single_tree", seed=seed),
+        TreeClassifier(label=LABEL, output="single_tree", bins=bins, seed=seed),
         BaggedTrees(key=KEY, label=LABEL, output="bagging", seed=seed),
         BaggedTrees(key=KEY, label=LABEL, output="pasting", with_replacement=False, seed=seed),
     ]
@@ -94,8 +102,12 @@ def bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return predictions
 
 
+@empty_without_rows(
+    "sample_id bigint, feature_set string, split string, malignant int, p_logistic double, p_forest double, "
+    "p_kernel double, vote int"
+)
 def tumour_diagnosis_vote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS, seed: int = SEED
 ) -> DataFrame:
     """Compare four feature sets for diagnosis on one split, each with three classifiers and their soft vote.
 
@@ -108,7 +120,7 @@ def tumour_diagnosis_vote(
         "all": F.col("features"),
         "components": F.col("components"),
     }
-    vote = three_way_vote(LABEL, seed, ForestClassifier(trees=20, max_depth=10, criterion="entropy"))
+    vote = three_way_vote(LABEL, seed, ForestClassifier(trees=20, max_depth=10, criterion="entropy"), landmarks)
     stages = [tabular_preparation(TUMOUR_MEASURES), PrincipalComponents(variance_share=0.95)]
     with cached(samples.where(in_split(TRAIN))) as train:
         preparation = Pipeline(stages=stages).fit(train)
@@ -131,29 +143,38 @@ def tumour_diagnosis_vote(
     return predictions
 
 
+@empty_without_rows(
+    "family string, candidate int, gamma double, c double, max_depth int, trees int, criterion string, "
+    "mean_accuracy double, is_best boolean, test_accuracy double"
+)
 def tumour_random_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     candidates: int = 100,
-    finalists: int = 10,
+    qualifying_folds: int | None = 2,
+    landmarks: int = LANDMARKS,
     seed: int = SEED,
 ) -> DataFrame:
     """Tune a kernel classifier and a forest on the mean measures by random search, and test the two winners.
 
-    Only the `finalists` best candidates of the first two folds run on the rest. Writes `candidates` and
+    Candidates that clearly trail after `qualifying_folds` folds are dropped. Writes `candidates` and
     `test_accuracy`, which includes a soft vote of both winners and logistic regression.
     """
     samples = _split_by_diagnosis(spark, data_dir, MEANS, seed)
     train, test = samples.where(in_split(TRAIN)), samples.where(in_split(TEST))
     preparation = tabular_preparation(MEANS)
-    families = {"kernel": (KernelClassifier, 10, KERNEL_SPACE), "forest": (ForestClassifier, 5, FOREST_SPACE)}
+    families = {
+        "kernel": (KernelClassifier(landmarks=landmarks), 10, KERNEL_SPACE),
+        "forest": (ForestClassifier(), 5, FOREST_SPACE),
+    }
 
     def tune(family: str) -> SearchResult:
-        kind, folds, space = families[family]
-        learner, tried = kind(label=LABEL, output=family, seed=seed), random_candidates(candidates, seed, **space)
+        untuned, folds, space = families[family]
+        learner = untuned.with_settings(label=LABEL, output=family, seed=seed)
+        tried = random_candidates(candidates, seed, **space)
         with training_rows(with_stratified_folds(train, KEY, folds, [LABEL], seed), KEY, fits=4) as rows:
-            return search(learner, tried, rows, preparation=preparation, finalists=finalists)
+            return search(learner, tried, rows, preparation=preparation, qualifying_folds=qualifying_folds)
 
     kernel, forest = in_parallel(spark, tune, families)
     voters = [kernel.best_learner.with_settings(probabilities=True), forest.best_learner]

@@ -15,6 +15,7 @@ from fitloom.ml.blocks import training_rows
 from fitloom.ml.features import Standardiser, tabular_preparation
 from fitloom.ml.kernels import gaussian_similarities
 from fitloom.ml.kmeans import best_clusterings
+from fitloom.ml.outcomes import empty_without_rows
 from fitloom.ml.silhouette import silhouettes
 from fitloom.operators.profile import pair_densities
 from fitloom.operators.splits import sample_distinct
@@ -28,14 +29,20 @@ def tumour_pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> D
     return pair_densities(read_diagnosed(spark, data_dir), MEANS, bins, by=["diagnosis"])
 
 
+@empty_without_rows("k int, row_count bigint, centres array<array<double>>, inertia double, silhouette double")
 def tumour_cluster_sweep(
-    spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 9), starts: int = 5, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    counts: Sequence[int] = range(2, 9),
+    starts: int = 5,
+    silhouette_sample: int = 2000,
+    seed: int = SEED,
 ) -> DataFrame:
     """Compare numbers of k-means clusters by inertia and silhouette, ignoring the diagnosis."""
     with training_rows(read_table(spark, data_dir, "tumours").select(*KEY, *MEANS), KEY) as samples:
         points = tabular_preparation(MEANS).fit(samples).transform(samples)
         clusterings = best_clusterings(points, "features", counts, starts, seed)
-        scores = silhouettes(points, "features", KEY, [found.centres for found in clusterings], seed=seed)
+        scores = silhouettes(points, "features", KEY, [found.centres for found in clusterings], silhouette_sample, seed)
     records = [
         (count, found.sizes.sum(), found.centres.tolist(), found.inertia, score)
         for count, found, score in zip(counts, clusterings, scores)

@@ -1,0 +1,4 @@
+import os
+
+# Several fits run side by side. A full team of BLAS threads for each would only get in the others' way.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

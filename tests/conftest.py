@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import inspect
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fitloom.operators.joins import BROADCAST_LIMIT_SETTING
 from fitloom.plans import all_jobs
@@ -21,6 +22,7 @@ from tests.comparison import run_sql
 from tests.odd_tables import write_odd_tables
 
 JOBS_AT_ONCE = 4
+JOB_PROPERTY = "fitloom.tests.job"
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before an optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -60,15 +64,15 @@ def table(spark) -> Callable[..., DataFrame]:
 def data_dirs(tmp_path_factory) -> dict[str, Path]:
     """The stored tables by size, and an 'odd' copy of the smallest with awkward rows mixed in."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds the tables in sf0.001 and sf0.01", returncode=2)
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the tables in sf0.001, sf0.01 and sf0.1", returncode=2)
     root = Path(os.environ["TEST_DATA_DIR"])
     odd = write_odd_tables(root / "sf0.001", tmp_path_factory.mktemp("odd"))
-    return {"small": root / "sf0.001", "medium": root / "sf0.01", "odd": odd}
+    return {"small": root / "sf0.001", "medium": root / "sf0.01", "large": root / "sf0.1", "odd": odd}
 
 
 @dataclass(frozen=True)
 class Run:
-    """A finished job: its main result, its output folder and the tables that it read."""
+    """A finished job: its main result, the plans of all that it wrote, its output folder and its input tables."""
 
     result: pa.Table
     plan: str
@@ -86,15 +90,37 @@ class Run:
         return run_sql(self.data_dir, query).to_pandas()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture(scope="session")
+def written_plans(spark) -> Iterator[dict[str, list[str]]]:
+    """The plan behind every table and checkpoint that a job writes. Its last plan alone may be a bare scan."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if job := spark.sparkContext.getLocalProperty(JOB_PROPERTY):
+            plans[job].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
 @pytest.fixture(scope="session")
-def started_jobs(request, spark, data_dirs, tmp_path_factory) -> Iterator[dict[tuple, Future[Run]]]:
+def started_jobs(request, spark, data_dirs, written_plans, tmp_path_factory) -> Iterator[dict[tuple, Future[Run]]]:
     """Starts each job that the selected tests examine, a few at a time, since small jobs leave cores idle."""
 
     def run_job(name: str, tables: str, output_dir: Path) -> Run:
         job = all_jobs()[name]
         options = {"output_dir": str(output_dir)} if "output_dir" in inspect.signature(job).parameters else {}
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, str(output_dir))
         result = job(spark, str(data_dirs[tables]), **options)
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        if hasattr(job, "result_schema"):
+            assert result.dtypes == small_table(spark, [], job.result_schema).dtypes
+        plan = "\n".join([*written_plans[str(output_dir)], physical_plan(result)])
         return Run(result.toArrow(), plan, OutputFolder(spark, output_dir), data_dirs[tables])
 
     wanted = dict.fromkeys(marker.args for item in request.session.items for marker in item.iter_markers("job"))

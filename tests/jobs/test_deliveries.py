@@ -18,7 +18,7 @@ from fitloom.plans.lifting import lift_archive_ingest
 from fitloom.plans.passengers import FOREST_GRID, KERNEL_GRID, passenger_ingest
 from fitloom.plans.sky import FEATURES, sky_ingest
 from fitloom.sources.outputs import OutputFolder
-from tests.comparison import hit_rate, standardised
+from tests.comparison import all_distances, hit_rate, standardised
 
 
 def delivered_lines(run, folder, header_line=1):
@@ -139,6 +139,52 @@ def test_archives_are_unpacked_and_damaged_ones_set_aside(spark, tmp_path):
     assert sorted(map(tuple, rows)) == sorted(expected + [("", 0, "unreadable", *nothing)] * 5)
 
 
+def test_a_member_whose_path_recurs_is_set_aside_not_lost(spark, tmp_path):
+    # Made-up results.
+    tarred, out = io.BytesIO(), OutputFolder(spark, tmp_path / "out")
+    with tarfile.open(fileobj=tarred, mode="w:gz") as archive:
+        for content in (b"header\nF,,,1,,,,\nF,,,2,,,,\n", b"header\r\nM,,,3,,,,\r\n"):
+            entry = tarfile.TarInfo("same.csv")
+            entry.size = len(content)
+            archive.addfile(entry, io.BytesIO(content))
+    rows = lift_archive_ingest(spark, deliver(tmp_path, "lifts", {"a.tar.gz": tarred.getvalue()}), out.root)
+    expected = [(-2, "shadowed", None), (-1, "shadowed", None), (2, "ok", 3)]
+    assert sorted(rows.select("line_no", "status", "age").collect()) == expected
+    assert sorted(row.line for row in out.read_table("results_quarantine").collect()) == ["F,,,1,,,,", "F,,,2,,,,"]
+
+
+def unpacked_whole(name, content):
+    if name.endswith(".zip"):
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return {path: archive.read(path) for path in archive.namelist() if path.endswith(".csv")}
+    if name.endswith(".tar.gz"):
+        archive = tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)))
+        return {entry.name: archive.extractfile(entry).read() for entry in archive if entry.name.endswith(".csv")}
+    return {"": (bz2 if name.endswith(".bz2") else gzip).decompress(content or b"empty")}
+
+
+@pytest.mark.job("lift_archive_ingest", "medium")
+def test_delivered_archives_equal_what_pythons_codecs_unpack(run):
+    expected = {}
+    for file in run.sql("FROM raw_files WHERE folder = 'lifts'").itertuples():
+        try:
+            members = unpacked_whole(file.file_name, bytes(file.content))
+        except (EOFError, OSError, ValueError, tarfile.TarError, zipfile.BadZipFile):
+            members, expected[file.file_id, "", 0] = {}, None
+        for member, text in members.items():
+            lines = enumerate(text.decode().splitlines()[1:], start=2)
+            expected |= {(file.file_id, member, number): line.split(",") for number, line in lines if line}
+    found = {row[:3]: row[3:] for row in zip(*run.result.to_pydict().values())}
+    assert found.keys() == expected.keys()
+    for key, (status, *fields) in found.items():
+        texts = expected[key]
+        assert (status == "unreadable") == (texts is None)
+        assert (status == "ok") == bool(texts and len(texts) == 8 and "?" not in texts)
+        if status == "ok":
+            assert fields[:3] == [text or None for text in texts[:3]]
+            assert fields[3:] == [float(text) if text else None for text in texts[3:]]
+
+
 @pytest.mark.job("heart_disease_vote", "medium")
 def test_heart_models_diagnose_held_out_patients(run):
     rows = run.rows
@@ -184,3 +230,12 @@ def test_star_network_separates_held_out_objects(run):
     losses = run.written("losses").sort_values("epoch").train_loss
     assert losses.iloc[-1] < losses.iloc[0]
     assert run.written("test_confusion").row_count.sum() == len(test)
+
+
+@pytest.mark.job("sky_neighbour_map", "medium")
+def test_neighbours_on_the_map_are_near_in_truth(spark, run):
+    objects = run.rows.merge(sky_ingest(spark, str(run.data_dir)).toPandas(), on=["file_id", "line_no"])
+    points, places = standardised(objects[list(FEATURES)].to_numpy()), objects[["x", "y"]].to_numpy()
+    true_ranks = all_distances(points, points).argsort(axis=1).argsort(axis=1)
+    on_map = all_distances(places, places).argsort(axis=1)[:, 1:11]
+    assert np.mean(np.take_along_axis(true_ranks, on_map, axis=1) <= len(points) / 20) >= 0.8

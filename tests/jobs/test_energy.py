@@ -9,7 +9,8 @@ from fitloom.ml.boosting import BoostedTrees
 from fitloom.plans import sql_definitions
 from fitloom.plans.energy import energy_boosted_validation, energy_submission, energy_training_table
 from fitloom.plans.energy.models import EnergyModel
-from fitloom.plans.energy.tables import FEATURE_TYPES, WEATHER_FLAGS
+from fitloom.plans.energy.tables import FEATURE_TYPES, WEATHER_FLAGS, current_training_table
+from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import WEATHER_MEASURES, SchemaError
 from tests.comparison import rms, with_ones
 
@@ -131,3 +132,20 @@ def test_scoring_again_reuses_the_model_and_replaces_the_file(spark, run):
     files = sorted(Path(run.out.latest("submission")).glob("*.csv"))
     written = pd.concat(map(pd.read_csv, files), ignore_index=True)
     pd.testing.assert_frame_equal(written, run.rows.sort_values("row_id", ignore_index=True))
+
+
+def test_a_training_table_from_other_input_is_rebuilt(spark, data_dirs, tmp_path):
+    out, small, odd = OutputFolder(spark, tmp_path), str(data_dirs["small"]), str(data_dirs["odd"])
+    energy_training_table(spark, small, out.root, fill=False)
+    for data_dir, versions in [(small, 2), (small, 2), (odd, 3)]:
+        current_training_table(out, data_dir)
+        assert len(out.versions("training_table")) == versions
+
+
+@pytest.mark.job("energy_model_training", "odd")
+def test_small_categories_are_split_as_sets(run):
+    model = run.out.load_model("energy_model", EnergyModel)
+    by_flag = model.settings.trees.stages[-1].settings.models
+    rules = "".join(each.settings.model.toDebugString for each in by_flag.values())
+    places = [list(model.importances()).index(name) for name in ("meter", "site_id", "primary_use")]
+    assert f"feature {places[0]} in {{" in rules and not any(f"feature {place} <=" in rules for place in places)

@@ -10,7 +10,7 @@ from fitloom.plans import sql_definitions
 from fitloom.plans.images import digit_network, image_mixture_samples
 from fitloom.plans.images.digits import Digits
 from fitloom.sources.outputs import OutputFolder
-from tests.comparison import all_distances, hit_rate, matrix, values
+from tests.comparison import all_distances, exact_silhouette, hit_rate, matrix, values
 
 
 def digits(run):
@@ -74,11 +74,15 @@ def test_neighbour_search_equals_brute_force(spark, run):
     assert hit_rate(scored.prediction, scored.label) == pytest.approx(best.test_accuracy)
 
 
-@pytest.mark.job("approx_image_neighbours", "medium")
-def test_approximate_neighbours_are_mostly_the_true_ones(run):
+@pytest.mark.parametrize(
+    "tables",
+    [pytest.param(size, marks=pytest.mark.job("approx_image_neighbours", size)) for size in ("medium", "large")],
+)
+def test_approximate_neighbours_are_mostly_the_true_ones(run, tables):
     images, rows = digits(run), run.rows.sort_values(["image_id", "place"])
     train, test = images[images.split == "train"], images[images.split == "test"]
-    distances = all_distances(matrix(test.pixels), matrix(train.pixels))
+    asking, known = matrix(test.pixels), matrix(train.pixels)
+    distances = np.sqrt(np.square(asking).sum(axis=1)[:, None] + np.square(known).sum(axis=1) - 2 * asking @ known.T)
     found = train.index.get_indexer(rows.neighbour_id).reshape(len(test), 5)
     reported = rows.distance.to_numpy().reshape(found.shape)
     np.testing.assert_allclose(reported, np.take_along_axis(distances, found, axis=1))
@@ -171,3 +175,24 @@ def test_samples_from_the_saved_mixture_resemble_the_images(spark, run):
     assert np.corrcoef(drawn.mean(axis=0), real.mean(axis=0))[0, 1] > 0.99
     assert np.corrcoef(drawn.std(axis=0), real.std(axis=0))[0, 1] > 0.98
     assert len(run.out.versions("density")) == 1
+
+
+@pytest.mark.job("digit_soft_vote", "medium")
+def test_three_ten_class_models_vote(run):
+    test = run.rows.query("split == 'test'")
+    ballots = np.array([matrix(test[f"p_{name}"]) for name in ("logistic", "forest", "kernel")])
+    np.testing.assert_allclose(ballots.sum(axis=2), 1)
+    assert min(hit_rate(ballot.argmax(axis=1), test.label) for ballot in ballots) >= 0.8
+    assert (test.vote == ballots.mean(axis=0).argmax(axis=1)).all() and hit_rate(test.vote, test.label) >= 0.87
+    assert len(run.rows) == len(digits(run)) and len(run.written("test_accuracy")) == 4
+
+
+@pytest.mark.job("image_cluster_sweep", "medium")
+def test_sweep_reports_the_inertia_and_silhouette_of_its_centres(run):
+    points = matrix(run.sql(sql_definitions()["whole_images"]).pixels) / 255
+    assert len(run.rows) == 15 and (run.rows.row_count == len(points)).all()
+    for row in run.rows.query("k in (2, 25, 175)").itertuples():
+        distances = all_distances(points, np.stack(row.centres))
+        assert row.inertia == pytest.approx(np.square(distances.min(axis=1)).sum(), rel=1e-5)
+        assert row.silhouette == pytest.approx(exact_silhouette(points, distances.argmin(axis=1)), abs=0.005)
+    assert run.rows.query("k >= 75").inertia.max() <= 0.6 * len(points) * points.var(axis=0).sum()

@@ -18,3 +18,8 @@ def test_job_matches_its_definition(name, run):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_plan_has_no_all_pairs_join_and_no_row_by_row_python(name, run):
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in run.plan]
+
+
+@pytest.mark.job("energy_training_table", "odd")
+def test_plans_reach_behind_stored_tables(run):
+    assert "BroadcastHashJoin" in run.plan and "Window" in run.plan

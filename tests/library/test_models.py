@@ -12,19 +12,21 @@ from fitloom.ml.boosting import BoostedTrees
 from fitloom.ml.calibration import fit_sigmoids
 from fitloom.ml.descent import descend
 from fitloom.ml.ensembles import PerCategory, Vote
-from fitloom.ml.kernels import KernelClassifier, KernelModel, KernelRegressor
+from fitloom.ml.kernels import Kernel, KernelClassifier, KernelModel, KernelRegressor
 from fitloom.ml.linear import LeastSquares, has_unique_fit, penalised_least_squares
 from fitloom.ml.margins import Family, fit_families, logistic
 from fitloom.ml.mllib import LogisticClassifier
 from fitloom.ml.moments import column_moments
 from fitloom.ml.multiclass import HingeClassifier, against_rest, loss_by_side
-from fitloom.ml.selection import SearchResult, by_negative_mse, grid, out_of_fold, search
+from fitloom.ml.outcomes import ConvergenceWarning
+from fitloom.ml.selection import SearchResult, by_negative_mse, contenders, grid, out_of_fold, search
 from fitloom.ml.stages import Learner
 from fitloom.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier
 from fitloom.operators.metrics import accuracy, rmse
 from fitloom.runtime import checkpoint
 from fitloom.sources.generated import noisy_polynomial, two_moons
 from tests.comparison import values
+from tests.conftest import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +78,7 @@ def test_descent_with_a_penalty_reaches_the_ridge_solution(parabola):
 def test_models_fitted_together_reach_the_optima_that_mllib_finds(moons):
     costs = [0.01, 10.0]
     family = Family(np.asarray, partial(loss_by_side, logistic, against_rest(2)), np.eye(2), costs)
-    (together,) = fit_families(RowBlocks(moons[0]), [family], passes=40)
+    (together,) = fit_families(RowBlocks(moons[0]), [family])
     for weights, cost in zip(together, costs):
         alone = LogisticClassifier(c=cost, tolerance=1e-10).fit(moons[0]).settings.model
         np.testing.assert_allclose(weights, [*alone.coefficients, alone.intercept], rtol=0.03, atol=0.01)
@@ -104,9 +106,57 @@ def test_kernel_probabilities_are_calibrated_and_survive_saving(moons, tmp_path)
     assert confidence == pytest.approx(right, abs=0.04)
 
 
-def test_kernel_classifier_refuses_more_than_two_classes(moons):
-    with pytest.raises(ValueError, match="two classes"):
-        KernelClassifier(classes=3).fit(moons[0])
+def test_kernel_classifier_separates_three_rings(spark):
+    columns = ["int(id % 3) AS label", "array(id % 3 * sin(id), id % 3 * cos(id)) AS features"]
+    rows = spark.range(0, 300, 1, 2).selectExpr(*columns)
+    machine = KernelClassifier(classes=3, gamma=1.0)
+    scored = machine.with_settings(probabilities=True).fit(rows).transform(rows).toPandas()
+    probabilities = np.stack(scored.prediction_probs)
+    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+    assert (scored.prediction == scored.label).all() and (probabilities.argmax(axis=1) == scored.label).all()
+    curved, straight = machine.losses(rows, rows, [{}, {"kernel": "linear"}])
+    assert curved == 0 and straight > 0.3
+
+
+def test_a_default_fit_has_converged_and_a_guard_is_reported(moons):
+    def objective(model):
+        s = model.settings
+        margins = model.transform(moons[0]).selectExpr("greatest(0, 1 - (2 * label - 1) * prediction_margin) AS loss")
+        norm = s.weights[0, :-1] @ Kernel(*s.kernel).similarities(s.basis, s.basis) @ s.weights[0, :-1]
+        return 10 * margins.agg(F.sum("loss")).first()[0] + norm / 2
+
+    machine = KernelClassifier(gamma=5.0, c=10.0)
+    settled = objective(machine.with_settings(tolerance=1e-7).fit(moons[0]))
+    assert objective(machine.fit(moons[0])) == pytest.approx(settled, rel=0.01)
+    with pytest.warns(ConvergenceWarning, match="after 2 steps"):
+        machine.with_settings(passes=2).fit(moons[0])
+
+
+def test_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
+    def layout(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with training_rows(spark.range(0, 9000, 1, cores), ["id"]) as train:
+            return train.select("id", F.spark_partition_id()).collect()
+
+    assert layout(2) == layout(16)
+
+
+def test_boosting_stops_when_validation_gains_end(parabola):
+    model = BoostedTrees(max_depth=2, learning_rate=0.8).fit(parabola)
+    assert 3 < model.settings.model.getNumTrees < 100 and score(model, parabola, rmse) < 0.45
+
+
+def test_a_rare_category_is_found_by_all_tasks(spark):
+    plans = []
+
+    class Watched(LeastSquares):
+        def _fit(self, rows):
+            plans.append(physical_plan(rows.select("*")))
+            return super()._fit(rows)
+
+    rows = spark.range(0, 1000, 1, 10).selectExpr("id % 50 = 0 AS rare", "array(double(id)) AS features", "id AS label")
+    PerCategory(learner=Watched(), column="rare").fit(rows)
+    assert len(plans) == 2 and all("Exchange" in plan and "Coalesce" not in plan for plan in plans)
 
 
 def test_kernel_regression_follows_a_curve(parabola):
@@ -186,7 +236,12 @@ def test_search_table_holds_any_kind_of_setting(spark):
     ]
 
 
-def test_search_drops_weak_candidates_early_and_picks_the_best(parabola):
-    candidates = grid(l2=[100.0, 0.0, 10.0])
-    found = search(LeastSquares(), candidates, parabola, by_negative_mse, finalists=2, qualifying_folds=1)
-    assert found.best == {"l2": 0.0} and found.scores[0] is None and found.scores[2] < found.scores[1] < 0
+def test_search_drops_weak_candidates_early_but_no_tied_one(parabola):
+    candidates = grid(l2=[100.0, 0.0, 0.0, 1e-3])
+    found = search(LeastSquares(), candidates, parabola, by_negative_mse, qualifying_folds=2)
+    assert found.scores[0] is None and found.scores[1] == found.scores[2] < 0 and found.scores[3] is not None
+    assert found.best["l2"] < 1
+
+
+def test_a_lag_within_fold_noise_is_no_reason_to_drop():
+    assert contenders(np.array([[0.90, 0.91, 0.86, 0.70], [0.92, 0.89, 0.93, 0.71]])).tolist() == [0, 1, 2]

@@ -46,13 +46,14 @@ def test_mixture_recovers_its_source_and_finds_an_outlier(spark, table, blobs):
     np.testing.assert_allclose(np.cov(drawn.T), np.cov(blobs.T), rtol=0.05)
 
 
-def test_exact_neighbours_equal_brute_force_with_copies_ties_folds_and_many_tiles(table):
+@pytest.mark.parametrize("axes", [1, 3])
+def test_exact_neighbours_equal_brute_force_with_copies_ties_folds_and_many_tiles(table, axes):
     source = np.random.default_rng(12)
     points = source.integers(0, 12, (900, 3)) + 4000.0
     points[source.random(900) < 1 / 3] = points[0]
     folds = source.integers(0, 3, 900)
     rows = table(LABELLED, [(number, point.tolist(), 0, folds[number]) for number, point in enumerate(points)])
-    found = exact_neighbours(rows, rows, 4, tile_rows=100).orderBy("id", "place").toPandas()
+    found = exact_neighbours(rows, rows, 4, tile_rows=100, axes=axes).orderBy("id", "place").toPandas()
     distances = np.where(np.equal.outer(folds, folds), np.inf, all_distances(points, points))
     np.testing.assert_array_equal(found.neighbour_id, distances.argsort(axis=1, kind="stable")[:, :4].ravel())
     np.testing.assert_array_equal(found.distance, np.sort(distances)[:, :4].ravel())
@@ -61,7 +62,7 @@ def test_exact_neighbours_equal_brute_force_with_copies_ties_folds_and_many_tile
 def test_search_in_levels_finds_most_true_neighbours(table):
     points = np.random.default_rng(13).normal(size=(8200, 6)).astype(np.float32)
     rows = table(LABELLED, [(number, point, 0, None) for number, point in enumerate(points)])
-    found = approximate_neighbours(rows.where("id < 200"), rows.where("id >= 200"), 3, most_cells=8)
+    found = approximate_neighbours(rows.where("id < 200"), rows.where("id >= 200"), 3, rows_per_cell=24)
     distances = found.orderBy("id", "place").toPandas().distance.to_numpy().reshape(200, 3)
     assert np.mean(distances <= np.sort(all_distances(points[:200], points[200:]))[:, 2:3] + 1e-6) >= 0.9
 
