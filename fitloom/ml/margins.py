@@ -142,13 +142,17 @@ def _losses_and_gradients(functions: Sequence[tuple], weights: Sequence[np.ndarr
 def _minimise(objective: Callable, start: np.ndarray, groups: np.ndarray, passes: int, tolerance: float) -> np.ndarray:
     """L-BFGS on independent convex problems, one per row, with exactly one call of `objective` per step.
 
-    There is no line search. A step that gains too little is dropped, but what it showed of the curvature is kept.
+    There is no line search. A step that gains too little is dropped, but what it showed of the curvature is kept,
+    and the next ones may be only half as long until one of that length succeeds.
     """
     points, (values, gradients) = start, objective(start, np.ones(len(start), bool))
     history: deque = deque(maxlen=_HISTORY)
-    reach, scale = np.ones(len(start)), np.ones(len(start))
+    longest, scale = np.full(len(start), np.inf), np.ones(len(start))
     for _ in guarded(passes, "a linear or kernel model"):
-        steps = -reach[:, None] * _inverse_curvature_times(gradients, history, scale)
+        directions = -_inverse_curvature_times(gradients, history, scale)
+        lengths = np.linalg.norm(directions, axis=1)
+        reach = np.divide(longest, lengths, out=np.ones_like(lengths), where=lengths > longest)
+        steps = reach[:, None] * directions
         promised = -_dot(gradients, steps)
         unsettled = np.isin(groups, groups[(promised > tolerance * reach * values) & (reach > _SHORTEST_REACH)])
         if not unsettled.any():
@@ -163,7 +167,8 @@ def _minimise(objective: Callable, start: np.ndarray, groups: np.ndarray, passes
         taken = unsettled & (new_values <= values - 1e-4 * promised)
         points = points + taken[:, None] * steps
         values, gradients = np.where(taken, new_values, values), np.where(taken[:, None], new_gradients, gradients)
-        reach = np.where(taken, 1.0, reach / 2) * unsettled
+        tried = reach * lengths
+        longest = np.select([taken, unsettled], [np.maximum(longest, 2 * tried), tried / 2], 0)
     return points
 
 

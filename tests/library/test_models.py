@@ -107,7 +107,7 @@ def test_kernel_probabilities_are_calibrated_and_survive_saving(moons, tmp_path)
 
 
 def test_kernel_classifier_separates_three_rings(spark):
-    columns = ["int(id % 3) AS label", "array(id % 3 * sin(id), id % 3 * cos(id)) AS features"]
+    columns = ["int(id % 3) AS label", "array((id % 3 + 0.2) * sin(id), (id % 3 + 0.2) * cos(id)) AS features"]
     rows = spark.range(0, 300, 1, 2).selectExpr(*columns)
     machine = KernelClassifier(classes=3, gamma=1.0)
     scored = machine.with_settings(probabilities=True).fit(rows).transform(rows).toPandas()
@@ -163,6 +163,7 @@ def test_kernel_regression_follows_a_curve(parabola):
     assert score(KernelRegressor(gamma=0.5, c=10.0).fit(parabola), parabola, rmse) < 0.12
 
 
+@pytest.mark.filterwarnings("error:a linear or kernel model had not settled")
 def test_one_against_one_separates_a_middle_class(spark):
     rows = spark.range(0, 300, 1, 2).selectExpr("array(id / 30 - 5) AS features", "int(id / 100) AS label")
     scored = HingeClassifier(classes=3, pairwise_output="duel").fit(rows).transform(rows)
