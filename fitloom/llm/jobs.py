@@ -132,8 +132,8 @@ def sharded_documents(
 def toxicity_report(spark: SparkSession, data_dir: str, texts_per_grade: int = TEXTS_PER_GRADE) -> DataFrame:
     """Every document's expected severity from 0 (harmless) over 1 (mild) to 2 (severe), and whether it is toxic.
 
-    The labels only say toxic or not, so toxic examples are graded by their density of offending words. Of several
-    labels for one document the highest counts.
+    The labels only say toxic or not, so toxic examples are graded by how much offending language they hold.
+    Of several labels for one document the highest counts.
     """
     labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("grade"))
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -32,8 +32,9 @@ MOST_FEATURES = 1_000
 
 _FEATURE_BITS = 31
 _STEM_BYTES = (4, 6, 8)
-# A feature's value is the root of its count per 200 words. Short texts are padded, lest one word decide.
-_USUAL_WORDS, _PADDING_WORDS = 200, 50
+# A feature's value is the root of its count per 200 words plus half its plain count, so that length softens an
+# insult but cannot hide it. Short texts are padded, lest one word decide.
+_USUAL_WORDS, _PADDING_WORDS, _UNDILUTED_SHARE = 200, 50, 0.5
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _TOLERANCE = 1e-6
@@ -63,7 +64,8 @@ def text_features(texts: pa.Array, chosen: np.ndarray | None = None) -> SparseRo
         keys.append(text_at[present] << _FEATURE_BITS | features[present])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     owners = keys >> _FEATURE_BITS
-    values = np.sqrt(counts * _USUAL_WORDS / (np.diff(words.offsets)[owners] + _PADDING_WORDS))
+    emphasis = _USUAL_WORDS / (np.diff(words.offsets) + _PADDING_WORDS) + _UNDILUTED_SHARE
+    values = np.sqrt(counts * emphasis[owners])
     return SparseRows(keys & 2**_FEATURE_BITS - 1, values, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
@@ -138,11 +140,11 @@ def fit_toxicity_model(
     """Learn whole-number grades, 0 being harmless, from at most `texts_per_grade` distinct texts of each.
 
     Sampled texts are weighted back to the size of their grade. The model has the `most_features` features that
-    differ most between harmless and other texts. Rows with a null teach nothing, and without any rows everything
-    is harmless.
+    most clearly mark raised grades. Words typical of harmless texts get no weight, so they cannot excuse an insult.
+    Rows with a null teach nothing, and without any rows everything is harmless.
 
     Where raters only said yes or no, `split_top_grade` adds a level: the half of the top grade whose texts are
-    densest in offending words moves up by one.
+    richest in offending words moves up by one.
     """
     labelled = examples.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("label"))
     sample = sample_by_label(labelled, texts_per_grade, seed)
@@ -166,7 +168,7 @@ def _feature_lists(texts: pa.Array) -> pa.ListArray:
 
 
 def _telling_features(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the highest G statistic, and their smoothed log-odds ratios for a raised grade."""
+    """The signs of a raised grade with the highest G statistic, and their smoothed log-odds ratios."""
     lowest = min(sample.sizes)
     share = 1 - sample.sizes[lowest] / sum(sample.sizes.values())
     listed = F.explode(on_texts(_feature_lists, "array<int>", "text", _SLICE_BYTES)).alias("feature")
@@ -181,7 +183,7 @@ def _telling_features(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray
 
     statistic = surprise(raised, share) + surprise(plain, 1 - share)
     ratio = F.log((raised / share + 1) / (plain / (1 - share) + 1))
-    best = counts.where(statistic > _SIGNIFICANT).orderBy(statistic.desc(), "feature").limit(most)
+    best = counts.where((statistic > _SIGNIFICANT) & (ratio > 0)).orderBy(statistic.desc(), "feature").limit(most)
     chosen = sorted(best.select("feature", ratio).collect())
     return np.array([row[0] for row in chosen], np.int64), np.array([row[1] for row in chosen])
 
@@ -190,7 +192,7 @@ def _dense(features: np.ndarray, log_ratios: np.ndarray, texts: pa.Array) -> pa.
     rows = text_features(texts, features)
     inputs = np.zeros((len(texts), len(features)), np.float32)
     inputs[segment_numbers(rows.offsets), rows.indices] = rows.values
-    density = segment_sums(rows.values**2 * np.maximum(log_ratios, 0)[rows.indices] ** 2, rows.offsets)
+    density = segment_sums(rows.values**2 * log_ratios[rows.indices] ** 2, rows.offsets)
     return to_struct(inputs=_as_lists(inputs), density=density)
 
 
