@@ -24,7 +24,6 @@ from fitloom.functions.numeric import ColumnLike, as_column
 from fitloom.llm.batches import Words, from_bytes, on_texts, to_bytes, to_list, to_struct
 from fitloom.llm.vocabularies import BYTE, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel, Trie, read_piece_model
 
-_SLICE_BYTES = 8 * 2**20
 _ROWS_DECODED_AT_ONCE = 1024
 _REMEMBERED_PAIRS = 500_000
 _NO_MERGE = -math.inf
@@ -48,7 +47,7 @@ class SentencePieces:
         return cls(read_piece_model(path))
 
     def encode(self, text: ColumnLike) -> Column:
-        return on_texts(self.encoder.encode, "array<int>", text, _SLICE_BYTES)
+        return on_texts(self.encoder.encode, "array<int>", text)
 
     def decode(self, ids: ColumnLike) -> Column:
         """The text of a list of ids. An id outside the vocabulary is an error."""
@@ -63,7 +62,7 @@ class SentencePieces:
 
     def round_trip(self, text: ColumnLike) -> Column:
         """A struct of the `ids` and the text `decoded` from them, made in one visit to Python."""
-        return on_texts(self._round_trip, "ids array<int>, decoded string", text, _SLICE_BYTES)
+        return on_texts(self._round_trip, "ids array<int>, decoded string", text)
 
     def _round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encoder.encode(texts)
