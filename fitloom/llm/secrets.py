@@ -37,14 +37,16 @@ _BUDGET_PER_CHARACTER = 16
 _PROBE_LENGTH = 4096
 
 SCAN_SCHEMA = (
-    "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>>>, "
+    "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>, value_start: int>>, "
     "unscanned array<struct<start: int, end: int>>"
 )
 _SPAN_FIELDS = [("start", pa.int32()), ("end", pa.int32())]
-_SECRET_TYPE = pa.struct([("kind", pa.string()), *_SPAN_FIELDS, ("encodings", pa.list_(pa.string()))])
+_SECRET_TYPE = pa.struct(
+    [("kind", pa.string()), *_SPAN_FIELDS, ("encodings", pa.list_(pa.string())), ("value_start", pa.int32())]
+)
 _SCAN_TYPE = pa.struct([("secrets", pa.list_(_SECRET_TYPE)), ("unscanned", pa.list_(pa.struct(_SPAN_FIELDS)))])
 
-# Each kind of secret: a pattern whose group is the secret, and the least length of that group.
+# Each kind of secret: a pattern that ends with the secret value as its group, and the least length of that value.
 RULES = {
     "assign": (re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
@@ -76,6 +78,16 @@ _MEANINGFUL = re.compile(rf"[ -~]{{12}}|{_DISGUISED_BYTES}|{_COMPRESSED.pattern}
 _SUSPICIOUS = rf"[:=%\\]|&[#S]|{_DIGIT}{{16}}|[\x00\x01\x1f^\x9c\xda\xfd{_ZERO_WIDTH}\x{{ff01}}-\x{{ff5e}}]"
 
 
+class Secret(NamedTuple):
+    """A match of a rule, placed in the original text. What must stay secret reaches from `value_start` to `end`."""
+
+    kind: str
+    start: int
+    end: int
+    encodings: list[str]
+    value_start: int
+
+
 class Layer(NamedTuple):
     """A decoded text. `to_parent` turns a span of it into the span of the parent that encodes it."""
 
@@ -173,13 +185,14 @@ class Scan:
     def __init__(self, text: str, budget: int = DECODED_BUDGET):
         self._left = budget + _BUDGET_PER_CHARACTER * len(text)
         self._unscanned: set[Span] = set()
-        found: dict[tuple[int, int, int], tuple] = {}
+        found: dict[tuple[int, int, int], Secret] = {}
         for layer in self._layers(text):
             for rank, (kind, (pattern, shortest)) in enumerate(RULES.items()):
                 for match in pattern.finditer(layer.text):
                     if len(match[1]) >= shortest:
-                        (start, end), encodings = layer.trace(*match.span(1))
-                        found.setdefault((start, rank, end), (kind, start, end, encodings))
+                        (start, end), encodings = layer.trace(*match.span())
+                        (value_start, _), _ = layer.trace(*match.span(1))
+                        found.setdefault((start, rank, end), Secret(kind, start, end, encodings, value_start))
         self.secrets = [found[place] for place in sorted(found)]
         self.unscanned = sorted(self._unscanned)
 
@@ -226,7 +239,7 @@ def _redact_texts(placeholder: str, budget: int, texts: pa.Array) -> pa.Array:
     """The changed texts, and null for the others, which thus need not be sent back."""
     results = []
     for text, scan in zip(texts, _scans(texts, budget)):
-        spans = sorted([(start, end) for _, start, end, _ in scan.secrets] + scan.unscanned)
+        spans = sorted([(secret.value_start, secret.end) for secret in scan.secrets] + scan.unscanned)
         results.append(_without(text.as_py(), spans, placeholder) if spans else None)
     return pa.array(results, pa.string())
 
@@ -244,7 +257,8 @@ def with_secrets(docs: DataFrame, text: str = "text", budget: int = DECODED_BUDG
     """Add `secrets` and `unscanned`, without a shuffle. Both are empty for a null or empty text.
 
     A secret has a kind, a span in code points with exclusive end, and the encodings that hid it, none for one in
-    plain sight. For an assignment the span is the value. Secrets are sorted by start, kind as in `RULES`, and end.
+    plain sight. The span of an assignment includes its name, and `value_start` says where the value begins. Secrets
+    are sorted by start, kind as in `RULES`, and end.
 
     The text itself is always scanned whole. Nesting has no limit, but as a guard against decompression bombs its
     layers may add up to only `budget` characters plus 16 times its length. `unscanned` lists the spans beyond that.
@@ -253,5 +267,5 @@ def with_secrets(docs: DataFrame, text: str = "text", budget: int = DECODED_BUDG
 
 
 def redacted(text: ColumnLike, placeholder: str = PLACEHOLDER, budget: int = DECODED_BUDGET) -> Column:
-    """The text with one placeholder for each stretch of secrets or unscanned spans. Null stays null."""
+    """The text with one placeholder for each stretch of secret values or unscanned spans. Null stays null."""
     return F.coalesce(on_texts(partial(_redact_texts, placeholder, budget), "string", text), as_column(text))

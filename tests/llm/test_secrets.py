@@ -39,7 +39,7 @@ def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -61,16 +61,20 @@ def test_nested_secrets_are_traced_to_their_blob(names):
     for name in names:
         blob = WRAPPERS[name](blob)
     scan = Scan(f"é😀 {blob.decode()} after")
-    spans = [(start, end) for kind, start, end, _ in scan.secrets if kind == "access"]
+    spans = [(start, end) for kind, start, end, *_ in scan.secrets if kind == "access"]
     assert spans and not scan.unscanned
     assert all(3 <= start < end <= 3 + len(blob.decode()) for start, end in spans)
 
 
 def test_spans_are_exact_through_escapes_and_base64():
-    assert Scan("x pass%77ord%3Dhun%74er2 y").secrets == [("assign", 15, 24, ["url"])]
-    assert Scan(f"{KEY[:6]}\u200b{KEY[6:]}").secrets == [("access", 0, 21, ["unicode"])]
+    assert Scan("x pass%77ord%3Dhun%74er2 y").secrets == [("assign", 2, 24, ["url"], 15)]
+    assert Scan(f"{KEY[:6]}\u200b{KEY[6:]}").secrets == [("access", 0, 21, ["unicode"], 0)]
     glued = "id" + base64.b64encode(f"three {HEX} more words".encode()).decode()
-    assert Scan(glued).secrets == [("hex", 10, 42, ["base64"])]
+    assert Scan(glued).secrets == [("hex", 10, 42, ["base64"], 10)]
+
+
+def test_an_assignment_spans_its_name_and_marks_its_value():
+    assert Scan(f'my token: "{HEX}"').secrets == [("assign", 3, 35, [], 11), ("hex", 11, 35, [], 11)]
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search():
@@ -79,19 +83,19 @@ def test_a_layer_that_decodes_to_itself_ends_the_search():
             yield Layer(layer.text[::-1], "mirror", lambda *_: (0, len(layer.text)), layer)
 
     scan = Mirrored(KEY[::-1])
-    assert (scan.secrets, scan.unscanned) == ([("access", 0, 20, ["mirror"])], [])
+    assert (scan.secrets, scan.unscanned) == ([("access", 0, 20, ["mirror"], 0)], [])
 
 
 def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     bomb = WRAPPERS["gzip"](b" " * 5_000_000).decode()
     scan = Scan(f"{bomb} {WRAPPERS['gzip'](KEY.encode()).decode()}", budget=100_000)
     assert scan.unscanned == [(0, len(bomb))]
-    assert [(kind, encodings) for kind, _, _, encodings in scan.secrets] == [("access", ["base64", "gzip"])]
+    assert [(secret.kind, secret.encodings) for secret in scan.secrets] == [("access", ["base64", "gzip"])]
 
 
 def test_text_that_often_starts_like_a_stream_is_scanned_whole():
     scan = Scan("x^2 + " * 50_000 + KEY)
-    assert (scan.secrets, scan.unscanned) == ([("access", 300_000, 300_020, [])], [])
+    assert (scan.secrets, scan.unscanned) == ([("access", 300_000, 300_020, [], 300_000)], [])
 
 
 def test_redaction_removes_every_form(numbered):
@@ -123,4 +127,4 @@ def test_nesting_has_no_limit(depth):
     text = "token=abcdef"
     for _ in range(depth):
         text = quote(text)
-    assert [encodings for kind, *_, encodings in Scan(text).secrets if kind == "assign"] == [["url"] * depth]
+    assert [secret.encodings for secret in Scan(text).secrets if secret.kind == "assign"] == [["url"] * depth]
