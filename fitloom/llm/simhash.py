@@ -3,8 +3,11 @@
 Texts are read once and only their 64-bit fingerprints move. Equal fingerprints are merged first. If the bits are
 cut into m blocks, two fingerprints within distance r agree on m - r of them, so each choice of m - r blocks makes
 buckets and every link lies in some bucket. Tasks compare within buckets by bit slices, and emit only a spanning
-forest of what they find. An oversized bucket is cut into tiles that together cover all its pairs, so the result
-is exact and no task holds more than a bounded number of fingerprints.
+forest of what they find.
+
+A large group of near copies overfills its buckets. Comparing sorted neighbours connects most of it at linear cost,
+and tiles then cover every pair that could still add a link. The result is exact, and no task holds more than a
+bounded number of fingerprints.
 """
 
 from __future__ import annotations
@@ -21,18 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import array_literal
-from fitloom.functions.numeric import ColumnLike
+from fitloom.functions.numeric import ColumnLike, whole_quotient
 from fitloom.llm.batches import on_texts, to_list
 from fitloom.llm.bit_slices import close_pairs
 from fitloom.llm.components import connected_components
 from fitloom.llm.corpus import join_by
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import Lookup, lookup_join
+from fitloom.operators.ordering import with_position
 from fitloom.runtime import checkpoint
 
 SHINGLE_WORDS = 4
 RADIUS = 4
 TILE_SIDE = 4096
 
+_CELL = ["mask", "cell"]
 _HASH_SEED = 42
 _USUAL_BUCKET = 1024
 _USUAL_CELL = 256
@@ -85,20 +90,58 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_side: int
     cell = F.pmod(F.xxhash64(bucket), F.lit(math.ceil(count / _USUAL_CELL) or 1))
     masked = fingerprints.select("fingerprint", F.explode(array_literal(masks, "array<bigint>")).alias("mask"))
     entries = masked.withColumn("cell", cell)
-    parts = entries.groupBy("mask", "cell").agg(F.ceil(F.count("*") / tile_side).alias("parts"))
-    sized = lookup_join(entries, checkpoint(parts.where(F.col("parts") > 1)), ["mask", "cell"]).na.fill({"parts": 1})
-    tiles = (
-        sized.withColumn("own", F.pmod(F.hash("fingerprint"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((F.col("own") != F.col("other")) | (F.col("parts") == 1))
-        .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
-        .select("fingerprint", "mask", "cell", "a", "b")
+    crowded = checkpoint(entries.groupBy(*_CELL).count().where(F.col("count") > 2 * tile_side).select(*_CELL))
+    if crowded.isEmpty():
+        return _links_within(entries, radius)
+    lookup = Lookup.choose(entries, crowded, _CELL)
+    crowds = checkpoint(lookup.join(entries, crowded, "left_semi"))
+    in_small_cells = _links_within(lookup.join(entries, crowded, "left_anti"), radius)
+    stars = connected_components(in_small_cells.union(_links_within(_sorted_runs(crowds, tile_side), radius)))
+    roots = stars.withColumnRenamed("node", "fingerprint")
+    return _links_within(open_tiles(crowds, roots, tile_side), radius).union(roots)
+
+
+def _sorted_runs(crowds: DataFrame, tile_side: int) -> DataFrame:
+    """Each cell in sorted runs that overlap by half. Sorted neighbours share their leading bits, so many link."""
+    # Every mask turns other bits to the front, and so finds other links.
+    turned = F.expr("shiftleft(fingerprint, hash(mask) & 63) | shiftrightunsigned(fingerprint, 64 - (hash(mask) & 63))")
+    run = whole_quotient("pos", tile_side)
+    placed = with_position(crowds, [turned], _CELL)
+    return placed.select("fingerprint", *_CELL, F.explode(F.array(run, run + 1)).alias("run"))
+
+
+def open_tiles(crowds: DataFrame, roots: DataFrame, tile_side: int) -> DataFrame:
+    """Tiles (`a`, `b`) that cover all pairs of each cell, except those inside its core.
+
+    The core is the largest set in a cell that `roots` already shows to be connected. The rest of the cell is cut into
+    parts first and the core after it, and a tile holds two parts of which at least one is from the rest.
+    """
+    rooted = lookup_join(crowds, roots, ["fingerprint"])
+    known = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = known.groupBy(*_CELL, "root").count()
+    cores = groups.groupBy(*_CELL).agg(
+        F.max(F.struct("count", "root")).root.alias("core"),
+        F.ceil(F.max("count") / tile_side).alias("core_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_side).alias("rest_parts"),
+    )
+    in_core, rest, core = F.col("root") == F.col("core"), F.col("rest_parts"), F.col("core_parts")
+    own = F.when(in_core, rest + F.pmod(F.hash("fingerprint"), core)).otherwise(F.pmod(F.hash("fingerprint"), rest))
+    partners = F.when(in_core, rest).otherwise(rest + core)
+    return (
+        lookup_join(known, checkpoint(cores.where(rest > 0)), _CELL, "inner")
+        .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
+        .where(F.col("own") != F.col("other"))
+        .select("fingerprint", *_CELL, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     )
 
+
+def _links_within(tiles: DataFrame, radius: int) -> DataFrame:
+    """A spanning forest of the close pairs among fingerprints that agree in all other columns."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile["fingerprint"].to_numpy(), tile["mask"][0].as_py(), radius)
 
-    return tiles.groupBy("mask", "cell", "a", "b").applyInArrow(link, "fingerprint bigint, other bigint")
+    return tiles.groupBy(*tiles.drop("fingerprint").columns).applyInArrow(link, "fingerprint bigint, other bigint")
 
 
 def _spanning_forest(fingerprints: np.ndarray, mask: int, radius: int) -> pa.Table:

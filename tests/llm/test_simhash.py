@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 import xxhash
@@ -5,7 +7,7 @@ import xxhash
 from fitloom.llm.bit_slices import close_pairs
 from fitloom.llm.components import connected_components
 from fitloom.llm.jobs import near_duplicate_report
-from fitloom.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
+from fitloom.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicate_groups, open_tiles, spanning_links
 from fitloom.runtime import small_table
 
 
@@ -59,6 +61,16 @@ def test_tiles_lose_no_link(spark_without_broadcasts):
     assert [roots.get(value, value) for value in signed] == smallest_reachable(values, signed)
 
 
+def test_tiles_cover_the_open_pairs_without_pairing_up_a_connected_crowd(table):
+    members = [(value, 0, 0) for value in range(410)] + [(value, 0, 1) for value in range(300)]
+    crowds = table("fingerprint bigint, mask bigint, cell bigint", members)
+    roots = table("fingerprint bigint, root bigint", [(value, 0) for value in range(400)])
+    tiles = open_tiles(crowds, roots, tile_side=5).toPandas()
+    covered = {pair for _, tile in tiles.groupby(["a", "b"]) for pair in combinations(sorted(tile.fingerprint), 2)}
+    assert covered >= {(low, high) for high in range(400, 410) for low in range(high)}
+    assert set(tiles.cell) == {0} and len(tiles) == 400 * 2 + 10 * 81
+
+
 def test_components_of_a_chain_and_a_hub(table):
     links = [(node, node + 1) for node in range(40)] + [(500, leaf) for leaf in range(100, 500)]
     links += [(77, 77), (None, 88)]
