@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitloom.functions.numeric import ColumnLike, all_of, as_column, whole_quotient
-from fitloom.runtime import shuffle_width
+from fitloom.operators.joins import lookup_join
+from fitloom.runtime import checkpoint, shuffle_width
 
 SLICE = "_slice"
 
@@ -29,14 +30,15 @@ _MOST_SLICES = 2**17
 _SAMPLES_PER_SLICE = 16
 
 
-def with_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+def with_slices(rows: DataFrame, order: Sequence[ColumnLike], count: int | None = None) -> DataFrame:
     """Add the number of the slice that each row falls in when the table is sorted ascending by `order`.
 
     The borders come from a sample, but are then constants of the plan. A retried task thus puts every row in
-    the same slice as before, and an unlucky sample costs balance, never correctness.
+    the same slice as before, and an unlucky sample costs balance, never correctness. So does a rough `count` of the
+    rows, which spares the pass that counts them.
     """
     keyed = rows.withColumn("_key", F.struct(*[as_column(part).alias(f"k{i}") for i, part in enumerate(order)]))
-    count = rows.count()
+    count = rows.count() if count is None else count
     # Slices reach their tasks by hash, so it takes several per task for the load to even out.
     for_balance = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), count / _FEWEST_ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(max(count / ROWS_PER_SLICE, for_balance, _FEWEST_SLICES), _MOST_SLICES)))
@@ -77,14 +79,19 @@ def join_carried(sliced: DataFrame, carried: DataFrame, by: Sequence[str]) -> Da
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[ColumnLike], amounts: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[ColumnLike],
+    amounts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """For each amount, add its sum up to and including the row, and as `<name>_total` its sum over the group.
 
     `order` is ascending and must tell all rows of a group apart. Negate a number to descend by it.
+    A caller that knows about how many rows there are saves a pass by giving that `count`.
     """
     amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    sliced = with_slices(rows, [*by, *order])
+    sliced = with_slices(rows, [*by, *order], count)
     sums = sliced.groupBy(*by, SLICE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     earlier = across_slices(by).rowsBetween(Window.unboundedPreceding, -1)
     group = across_slices(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -112,14 +119,44 @@ def with_running_totals(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = (), position: str = "pos", size: str | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnLike],
+    by: Sequence[str] = (),
+    position: str = "pos",
+    size: str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 0, and optionally the group's row count as `size`."""
-    counted = with_running_totals(rows, order, {"_rows": F.lit(1)}, by)
+    counted = with_running_totals(rows, order, {"_rows": F.lit(1)}, by, count)
     added = {position: F.col("_rows") - 1} | ({size: F.col("_rows_total")} if size else {})
     return counted.withColumns(added).drop("_rows", "_rows_total")
 
 
+def with_table_and_group_positions(rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
+    """Add `pos` and `size` for the whole table, and `group_pos` and `group_size` for the row's group.
+
+    Both follow the same `order`, so one shuffle of the rows serves both. Null is a group of its own.
+    """
+    sliced = with_slices(rows, order).withColumn("_group", F.struct(*by))
+    counts = checkpoint(sliced.groupBy("_group", SLICE).count())
+
+    def offsets(keys: Sequence[str], earlier: str, size: str) -> DataFrame:
+        in_order = across_slices(keys)
+        so_far = F.sum("count").over(in_order)
+        whole = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        summed = counts.groupBy(*keys, SLICE).agg(F.sum("count").alias("count"))
+        return summed.select(*keys, SLICE, (so_far - F.col("count")).alias(earlier), whole.alias(size))
+
+    def place(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order)) - 1
+
+    starts = join_carried(offsets(["_group"], "_group_start", "group_size"), offsets([], "_start", "size"), [])
+    placed = sliced.repartition(SLICE).withColumns({"pos": place(), "group_pos": place("_group")})
+    joined = lookup_join(placed, checkpoint(starts), ["_group", SLICE])
+    positions = {"pos": F.col("pos") + F.col("_start"), "group_pos": F.col("group_pos") + F.col("_group_start")}
+    return joined.withColumns(positions).select(*rows.columns, "pos", "size", "group_pos", "group_size")
+
+
 def block_number(position: ColumnLike, size: ColumnLike, blocks: int) -> Column:
     """The block, from 0, of a position when `size` rows are cut into near-equal blocks, larger ones first."""
     position, size = as_column(position), as_column(size)

@@ -64,7 +64,8 @@ def sample_rows(
     """
     chance = uniform(key, seed, "sample")
     likely = rows.where(chance < _generous_share(wanted, rows.count() if count is None else count))
-    return with_position(likely, [chance, *key], position="draw_no").where(F.col("draw_no") < wanted)
+    ranked = with_position(likely, [chance, *key], position="draw_no", count=math.ceil(wanted + _leeway(wanted)))
+    return ranked.where(F.col("draw_no") < wanted)
 
 
 def sample_distinct(rows: DataFrame, wanted: int, seed: int = SEED) -> DataFrame:
@@ -163,11 +164,11 @@ def stratified_split(
 def _test_quotas(grouped: DataFrame, fraction: Fraction) -> DataFrame:
     """Share the test rows out among the strata by the largest remainder, ties to the lower stratum."""
     sizes = checkpoint(grouped.groupBy("_stratum").agg(F.count("*").alias("stratum_rows")))
-    count = sizes.agg(F.sum("stratum_rows")).first()[0] or 1
+    strata, count = sizes.agg(F.count("*"), F.coalesce(F.sum("stratum_rows"), F.lit(1))).first()
     test_rows = math.ceil(count * fraction)
     claim = F.col("stratum_rows").cast("decimal(18)") * F.lit(test_rows).cast("decimal(18)")
     whole, remainder = whole_quotient(claim, count), (claim % count).cast("bigint")
-    ranked = with_running_totals(sizes, [-remainder, "_stratum"], {"place": F.lit(1), "whole": whole})
+    ranked = with_running_totals(sizes, [-remainder, "_stratum"], {"place": F.lit(1), "whole": whole}, count=strata)
     gets_spare = F.col("place") <= test_rows - F.col("whole_total")
     quota = (whole + gets_spare.cast("int")).alias("stratum_test_rows")
     return checkpoint(ranked.select("_stratum", "stratum_rows", quota))

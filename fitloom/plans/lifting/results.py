@@ -10,8 +10,9 @@ from fitloom.functions.numeric import is_positive
 from fitloom.operators.batching import as_sequence, pack_batches
 from fitloom.operators.cleaning import drop_missing
 from fitloom.operators.encoding import build_dictionary, encode
+from fitloom.operators.ordering import block_number, with_table_and_group_positions
 from fitloom.operators.profile import histograms
-from fitloom.operators.splits import three_way_split, with_folds
+from fitloom.operators.splits import three_way_split
 from fitloom.runtime import in_parallel
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import LIFTS, read_table
@@ -62,8 +63,11 @@ def shuffle_three_way_split(spark: SparkSession, data_dir: str, seed: int = SEED
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Assign results to cross-validation folds, both consecutively and stratified by equipment."""
     results = read_table(spark, data_dir, "lift_results").select(*KEY, "equipment")
-    plain = with_folds(results, KEY, folds, output="plain_fold").drop("equipment")
-    return plain.join(with_folds(results, KEY, folds, ["equipment"], output="stratified_fold").drop("equipment"), KEY)
+    return with_table_and_group_positions(results, KEY, ["equipment"]).select(
+        *KEY,
+        block_number("pos", "size", folds).alias("plain_fold"),
+        block_number("group_pos", "group_size", folds).alias("stratified_fold"),
+    )
 
 
 def repeat_and_batch(

@@ -14,6 +14,7 @@ from fitloom.operators.ordering import (
     with_position,
     with_running_totals,
     with_slices,
+    with_table_and_group_positions,
 )
 from tests.comparison import assert_same_rows, values
 
@@ -38,6 +39,21 @@ def test_running_totals_equal_those_of_a_plain_window(skewed, by):
     assert_same_rows(with_running_totals(skewed, ["level", "id"], {"sum": amount}, by).toArrow(), expected.toArrow())
 
 
+@pytest.mark.parametrize("count", [1, 10**7])
+def test_a_wrong_row_count_does_not_change_positions(skewed, count):
+    assert with_position(skewed, ["id"], count=count).where("pos = id").count() == 3000
+
+
+def test_table_and_group_positions_equal_plain_windows_after_one_shuffle(skewed):
+    expected = skewed
+    for prefix, group in [("", Window.partitionBy()), ("group_", Window.partitionBy("group"))]:
+        position = F.row_number().over(group.orderBy("level", "id")).cast("bigint") - 1
+        expected = expected.withColumns({f"{prefix}pos": position, f"{prefix}size": F.count("*").over(group)})
+    placed = with_table_and_group_positions(skewed, ["level", "id"], ["group"])
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert_same_rows(placed.toArrow(), expected.toArrow())
+
+
 def test_a_hot_group_with_tied_values_is_spread_over_slices(skewed):
     sizes = values(with_slices(skewed, ["group", "level", "id"]).groupBy(SLICE).count(), "count")
     assert len(sizes) == 32 and max(sizes) < 3 * 3000 / 32
