@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.batches import text_or_empty
 from fitloom.llm.corpus import unpacked
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import Lookup, lookup_join
+from fitloom.operators.ordering import with_position
 from fitloom.runtime import checkpoint, release
 
 SHARD_BYTES = 16 * 2**20
@@ -35,6 +36,16 @@ def shard_hash(key: str, text: str) -> Column:
     return F.shiftleft(key_bits, _TEXT_BITS) + text_bits + 2**_HASH_BITS
 
 
+def _with_repeats_apart(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Number the rows that share a `crowded` hash, and mix that number into its last bits so that they can part."""
+    lookup = Lookup.choose(rows, crowded, ["hash"])
+    # Stored at once, so that a retried task cannot give a row another place.
+    repeats = checkpoint(lookup.join(rows, crowded, "left_semi").withColumn("place", F.monotonically_increasing_id()))
+    numbered = with_position(repeats, ["place"], ["hash"])
+    parted = numbered.withColumn("hash", F.col("hash").bitwiseXOR(F.col("pos") % 2**_TEXT_BITS))
+    return lookup.join(rows, crowded, "left_anti").union(parted.select(*rows.columns))
+
+
 def _slot(depth: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - depth)
 
@@ -81,14 +92,21 @@ def with_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id",
     """Add `shard`, its hash `prefix` in binary, `shard_docs`, `shard_bytes` and `oversized`.
 
     A row weighs the UTF-8 bytes of its text, and null weighs nothing. A null key is hashed like any other.
-    No shard exceeds `limit`, except one that no bit can split: a single larger row, or repeats of one row. Such
-    a shard holds nothing else and is `oversized`. Building the directory moves only hashes and sizes.
+    Repeats of one row stay together if they fit, and are otherwise dealt over several shards. A row that alone
+    exceeds `limit` gets a shard of its own, which is `oversized`. Building the directory moves only hashes and sizes.
     """
     if limit < 1:
         raise ValueError("the limit must be at least one byte")
-    hashed = shard_hash(key, text).alias("hash")
-    entries = checkpoint(docs.select(hashed, F.octet_length(text_or_empty(text)).alias("bytes")))
-    routed = docs.select(hashed, F.struct("*").alias("doc"), F.lit(None).alias("found"))
+    size = F.octet_length(text_or_empty(text))
+    rows = docs.select(shard_hash(key, text).alias("hash"), size.alias("bytes"), F.struct("*").alias("doc"))
+    entries = checkpoint(rows.drop("doc"))
+    by_hash = entries.groupBy("hash").agg(((F.count("*") > 1) & (F.sum("bytes") > limit)).alias("is_crowded"))
+    crowded = checkpoint(by_hash.where("is_crowded").select("hash"))
+    if not crowded.isEmpty():
+        release(entries)
+        rows = _with_repeats_apart(rows, crowded)
+        entries = checkpoint(rows.drop("doc"))
+    routed = rows.withColumn("found", F.lit(None))
     for depth, page in _directory_pages(entries, limit):
         here = F.when(F.col("shard").isNotNull(), F.struct("shard", "shard_docs", "shard_bytes"))
         looked_up = lookup_join(routed.withColumn("slot", _slot(depth)), page, ["slot"])

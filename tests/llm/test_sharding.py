@@ -1,5 +1,7 @@
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,9 +39,29 @@ def test_only_oversized_buckets_split_and_a_hot_key_fits_too(spark_without_broad
     assert len({len(row.prefix) for row in found}) > 3
 
 
+def test_repeats_of_one_row_fit_whatever_the_partitioning(spark, spark_without_broadcasts):
+    rows = [(number, f"text {number}") for number in range(300)] + [(7, "same row")] * 200 + [(None, "no id")] * 100
+
+    def shards(session, partitions):
+        docs = small_table(session, rows, "doc_id bigint, text string").repartition(partitions)
+        return sorted(with_shards(docs, limit=120).collect(), key=str)
+
+    found = shards(spark, 1)
+    assert found == shards(spark_without_broadcasts, 7)
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    sizes = Counter()
+    for row in found:
+        sizes[row.prefix] += len(row.text)
+    assert all(row.shard_bytes == sizes[row.prefix] <= 120 for row in found)
+    assert not any(later.startswith(earlier) for earlier, later in pairwise(sorted(sizes)))
+
+
 def test_odd_rows(odd_docs, no_docs, tmp_path):
-    rows = checked_shards(odd_docs, limit=50)
-    assert {row.doc_id for row in rows if row.oversized} == {4, 6, 7, 8, 9}
+    checked_shards(odd_docs, limit=80)
+    rows = with_shards(odd_docs, limit=50).collect()
+    assert len(rows) == odd_docs.count()
+    assert sorted((row.doc_id, row.shard_docs) for row in rows if row.oversized) == [(6, 1), (7, 1), (8, 1), (9, 1)]
+    assert len({row.shard for row in rows if row.doc_id == 4}) == 2
     assert {(row.hash, row.slot, row._salt, row.doc) for row in rows} == {("hash", "slot", "_salt", "doc")}
     write_shards(with_shards(no_docs), str(tmp_path / "none"))
     with pytest.raises(ValueError, match="at least one byte"):
