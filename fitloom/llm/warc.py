@@ -1,7 +1,7 @@
 """Deduplicated WARC 1.1 archives: writing them, reading them, and resolving their revisit records.
 
 Only headers are grouped by payload digest. The payload of a revisit is never stored, and when an archive is read
-the revisit is joined to the response that holds it.
+the revisit is joined by its digest to the response that holds it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ LEAST_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 32 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DIGEST_LABEL = "sha256:"
 _PAGE_HEADER = "Page-ID"
 _PAGE_TYPE = "text/html; charset=utf-8"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -111,7 +112,7 @@ def _record(kind: str, date: str, body: Column, more_fields: dict[str, Column])
         "WARC-Record-ID": _record_id("page_id", date),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
+        "WARC-Payload-Digest": F.concat(F.lit(_DIGEST_LABEL), "digest"),
         **more_fields,
         _PAGE_HEADER: F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
@@ -206,7 +207,9 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
 
     The columns are `page_id`, `url`, `record_type`, `refers_to` (the page of the original), `payload_bytes`,
     `payload_digest` (SHA-256 of the stored bytes), and on request `payload`. Without payloads only headers move.
-    A revisit whose original is not among the records has nulls for these.
+
+    A revisit finds its original by payload digest, or by record id if it states no digest. Of several responses with
+    that digest, the one with the smallest page id is the original. A revisit without any has nulls for these.
     """
     header = F.col("headers")
     facts = ["payload_bytes", "payload_digest", *["payload"] * with_payloads]
@@ -215,7 +218,8 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
             header[_PAGE_HEADER.lower()].try_cast("bigint").alias("page_id"),
             header["warc-target-uri"].alias("url"),
             header["warc-type"].alias("record_type"),
-            F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("holder"),
+            header["warc-payload-digest"].alias("stated_digest"),
+            F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("holder_id"),
             F.octet_length("payload").cast("bigint").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
             *facts[2:],
@@ -223,7 +227,14 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
     )
     responses = entries.where(F.col("record_type") == "response")
     revisits = entries.where(F.col("record_type") == "revisit").drop(*facts)
-    originals = keep_matching(responses, revisits, ["holder"]).dropDuplicates(["holder"])
-    originals = checkpoint(originals.select("holder", F.col("page_id").alias("refers_to"), *facts))
-    resolved = lookup_join(revisits, originals, ["holder"])
-    return resolved.unionByName(responses, allowMissingColumns=True).drop("holder")
+    revisits = revisits.withColumn("name", F.coalesce("stated_digest", "holder_id"))
+    resolved = lookup_join(revisits, _originals(responses, revisits, facts), ["name"])
+    return resolved.unionByName(responses, allowMissingColumns=True).drop("name", "stated_digest", "holder_id")
+
+
+def _originals(responses: DataFrame, revisits: DataFrame, facts: list[str]) -> DataFrame:
+    """For each `name` by which some revisit asks for a payload, the page and facts of the first response with it."""
+    names = F.array("stated_digest", F.concat(F.lit(_DIGEST_LABEL), "payload_digest"), "holder_id")
+    wanted = keep_matching(responses.withColumn("name", F.explode(F.array_distinct(names))), revisits, ["name"])
+    first = F.min_by(F.struct(F.col("page_id").alias("refers_to"), *facts), F.struct(F.isnull("page_id"), "page_id"))
+    return checkpoint(wanted.groupBy("name").agg(first.alias("first")).select("name", "first.*"))

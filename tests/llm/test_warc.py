@@ -83,6 +83,28 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_revisits_of_other_writers_resolve_by_digest_or_record_id(spark, tmp_path):
+    def record(page_id, kind, *fields, body=""):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"Page-ID: {page_id}", *fields, f"Content-Length: {len(body)}"]
+        return "\r\n".join([*head, "", body, "", ""])
+
+    stated, computed = "WARC-Payload-Digest: sha1:MADEUP", hashlib.sha256(b"other").hexdigest()
+    responses = [record(page_id, "response", stated, body="body") for page_id in (2, "none", 1)]
+    responses.append(record(3, "response", "WARC-Record-ID: <third>", body="other"))
+    revisits = [
+        record(4, "revisit", stated),
+        record(5, "revisit", stated, "WARC-Refers-To: <gone>"),
+        record(6, "revisit", "WARC-Refers-To: <third>"),
+        record(7, "revisit", f"WARC-Payload-Digest: sha256:{computed}"),
+        record(8, "revisit"),
+    ]
+    (tmp_path / "first.warc").write_bytes("".join(responses).encode())
+    (tmp_path / "second.warc").write_bytes("".join(revisits).encode())
+    resolved = resolve_revisits(read_archives(spark, str(tmp_path)), with_payloads=True)
+    found = resolved.where("record_type = 'revisit'").orderBy("page_id").select("refers_to", "payload").collect()
+    assert found == [(1, b"body"), (1, b"body"), (3, b"other"), (3, b"other"), (None, None)]
+
+
 def test_no_pages(spark, table, tmp_path):
     write_archives(table(SCHEMA, []), str(tmp_path / "none"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "none"))).collect() == []
