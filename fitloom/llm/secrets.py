@@ -10,6 +10,7 @@ from __future__ import annotations
 import binascii
 import bz2
 import hashlib
+import html
 import lzma
 import re
 import zlib
@@ -58,11 +59,17 @@ _URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 _DISGUISED_BYTES = r"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe2\x80[\x8b-\x8d]"
 _ZERO_WIDTH = "\u200b\u200c\u200d\u2060\ufeff"
 _FULLWIDTH_SHIFT = 0xFEE0
+# The HTML names of the characters that rules and encodings are written with.
+_ENTITIES = "amp|apos|bsol|colon|equals|lowbar|num|percnt|period|plus|quot|semi|sol"
 _UNICODE_ESCAPE = re.compile(
     r"[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})"
     r"|&#[xX]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
+    rf"""|(?P<entity>&(?:{_ENTITIES});)|(?<!\\)\\+(?P<quoted>["'/])"""
     rf"|(?P<bytes>{_DISGUISED_BYTES})|(?P<disguised>[\uff01-\uff5e{_ZERO_WIDTH}])"
 )
+# ASCII as UTF-16 has a zero byte beside each character. The shortest secret has 12 characters.
+_WIDE_RUN = re.compile(r"[ -~](?:\x00[ -~]){11}")
+_WIDE_PADDING = re.compile(r"\x00")
 # The shortest secret takes 16 digits. Lines of 60 or more digits may go on in the next line, as in mail and PEM.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64_RUN = re.compile(rf"{_DIGIT}{{16,}}(?:(?<={_DIGIT}{{60}})\r?\n{_DIGIT}+)*={{0,2}}")
@@ -73,9 +80,9 @@ _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
     r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
-_MEANINGFUL = re.compile(rf"[ -~]{{12}}|{_DISGUISED_BYTES}|{_COMPRESSED.pattern}")
+_MEANINGFUL = re.compile(rf"[ -~]{{12}}|{_WIDE_RUN.pattern}|{_DISGUISED_BYTES}|{_COMPRESSED.pattern}")
 # Every rule and every decoder needs one of these, so other texts need no closer look.
-_SUSPICIOUS = rf"[:=%\\]|&[#S]|{_DIGIT}{{16}}|[\x00\x01\x1f^\x9c\xda\xfd{_ZERO_WIDTH}\x{{ff01}}-\x{{ff5e}}]"
+_SUSPICIOUS = rf"[:=%\\]|&[#\w]|{_DIGIT}{{16}}|[\x00\x01\x1f^\x9c\xda\xfd{_ZERO_WIDTH}\x{{ff01}}-\x{{ff5e}}]"
 
 
 class Secret(NamedTuple):
@@ -108,17 +115,19 @@ class Layer(NamedTuple):
 
 def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, meaning: Callable[[re.Match], str]) -> Iterator[Layer]:
     """The whole layer with its escapes replaced, since a secret may be escaped only in part."""
-    places, shifts = [0], [0]
+    places, shifts, widths = [0], [0], {}
 
     def replace(match: re.Match) -> str:
         char = meaning(match)
+        if len(char) == 1:
+            widths[match.start() - shifts[-1]] = len(match[0])
         shifts.append(shifts[-1] + len(match[0]) - len(char))
         places.append(match.end() - shifts[-1])
         return char
 
-    def to_parent(*span: int) -> Span:
-        start, end = (place + shifts[bisect_right(places, place) - 1] for place in span)
-        return start, end
+    def to_parent(start: int, end: int) -> Span:
+        first, last = (place + shifts[bisect_right(places, place) - 1] for place in (start, end - 1))
+        return first, last + widths.get(end - 1, 1)
 
     text = escape.sub(replace, layer.text)
     if text != layer.text:
@@ -130,6 +139,8 @@ def _url_character(match: re.Match) -> str:
 
 
 def _unicode_character(match: re.Match) -> str:
+    if match.lastgroup in ("entity", "quoted"):
+        return match["quoted"] or html.unescape(match[0])
     if match.lastgroup in ("bytes", "disguised"):
         char = match["disguised"] or match["bytes"].encode("latin-1").decode()
         return "" if char in _ZERO_WIDTH else chr(ord(char) - _FULLWIDTH_SHIFT)
@@ -211,6 +222,8 @@ class Scan:
     def _unwrapped(self, layer: Layer) -> Iterator[Layer]:
         yield from _unescaped(layer, "url", _URL_ESCAPE, _url_character)
         yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _unicode_character)
+        if "\0" in layer.text and _WIDE_RUN.search(layer.text):
+            yield from _unescaped(layer, "utf16", _WIDE_PADDING, lambda _: "")
         yield from _base64_layers(layer)
         for magic in _COMPRESSED.finditer(layer.text):
             yield from _decompressed_layer(layer, magic, self._left + 1)

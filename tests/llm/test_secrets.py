@@ -2,6 +2,8 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import json
 import lzma
 import re
 import zlib
@@ -73,6 +75,31 @@ def test_spans_are_exact_through_escapes_and_base64():
     assert Scan(glued).secrets == [("hex", 10, 42, ["base64"], 10)]
 
 
+@pytest.mark.parametrize("escape", [html.escape, json.dumps])
+@pytest.mark.parametrize("depth", [1, 3])
+def test_escaped_quotes_hide_no_assignment(escape, depth):
+    text = '{"password": "made-up-value"}'
+    for _ in range(depth):
+        text = escape(text)
+    assert [text[secret.value_start : secret.end] for secret in Scan(text).secrets] == ["made-up-value"]
+
+
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+@pytest.mark.parametrize("outer", ["url", "base64", "gzip"])
+def test_wide_characters_hide_no_secret(codec, outer):
+    (secret,) = Scan(WRAPPERS[outer](f"$key = '{KEY}'".encode(codec)).decode()).secrets
+    assert (secret.kind, secret.encodings[-2:]) == ("access", [outer, "utf16"])
+
+
+def test_invisible_characters_beside_a_secret_do_not_double_it():
+    assert Scan(f"\u200b{KEY}\u200b.").secrets == [("access", 1, 21, [], 1)]
+    assert Scan(KEY.encode("utf-16-le").decode()).secrets == [("access", 0, 39, ["utf16"], 0)]
+
+
+def test_a_long_run_of_backslashes_is_scanned_whole():
+    assert Scan("\\" * 500_000 + KEY).secrets == [("access", 500_000, 500_020, [], 500_000)]
+
+
 def test_an_assignment_spans_its_name_and_marks_its_value():
     assert Scan(f'my token: "{HEX}"').secrets == [("assign", 3, 35, [], 11), ("hex", 11, 35, [], 11)]
 
