@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, near duplicates, benchmark leaks, secrets, encoding.
 
 Each stage takes a session, what the stage before it kept, and the folder of the tables. All but the last return
-the columns that they were given.
+the columns that they were given, whatever their names. An empty table stays empty, and a null in any column is
+carried along unless a stage says otherwise. Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -20,22 +21,36 @@ from fitloom.runtime import checkpoint, release, spread
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or a clear language."""
+    """Learn the languages from the labelled documents, and drop those without letters or a clear language.
+
+    Null and empty texts go, and so does a tie between two languages. A row with a null `lang` teaches nothing but is
+    judged like any other. Repeated rows all stay or all go.
+    """
     return fit_language_model(docs).accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHashes of 4-word shingles link within 4 bits."""
+    """Keep the first document of each group that SimHashes of 4-word shingles link within 4 bits.
+
+    First means the smallest id, with null last, and of repeated rows one stays. Null, empty and blank texts are
+    one group.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=4, radius=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark."""
+    """Drop the documents of which a twentieth or more repeats the benchmark.
+
+    Null and empty texts have no words and stay. Repeated rows all stay or all go.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and encoded secrets by a placeholder. Every document stays, and a changed one is measured anew."""
+    """Replace plain and encoded secrets by a placeholder, and count the characters of a changed text anew.
+
+    Every row stays, repeated ones included, and a null text stays null.
+    """
     text = redacted("text")
     return docs.withColumns(
         {"text": text, "n_chars": F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))}
@@ -43,7 +58,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece `ids` of each document, their number, and whether they decode to exactly its text."""
+    """The SentencePiece `ids` of each document, their number, and whether they decode to exactly its text.
+
+    Every row gives a row, repeated ones included. Null and empty texts have no ids, and count as decoded exactly.
+    """
     coded = SentencePieces.load(default_model_path()).round_trip("text")
     return spread(docs).select(
         "doc_id",
