@@ -1,4 +1,5 @@
 import base64
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitloom.llm.vocabularies import default_model_path
-from fitloom.runtime import checkpoint
+from fitloom.runtime import checkpoint, small_table
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,33 @@ def test_stages_keep_odd_columns(spark, odd_docs, corpus_dir, is_empty):
         assert docs.dtypes == columns
         docs = checkpoint(stage(spark, docs, corpus_dir))
     assert sorted((row.doc_id for row in docs.collect()), key=str) == ([] if is_empty else [3, 3, 4, 6, 7, 8, 9, None])
+
+
+@pytest.fixture(scope="module")
+def unfiltered_docs(odd_docs):
+    """The odd rows and a row of nothing but nulls, as no earlier stage would leave them."""
+    unlabelled = odd_docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("bigint")})
+    nulls = small_table(odd_docs.sparkSession, [(None,)], "doc_id bigint")
+    return checkpoint(unlabelled.unionByName(nulls, allowMissingColumns=True))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped_ids"),
+    [
+        ("language_id", [0, 1, 2, None]),
+        ("simhash_near_dedup", [1, 2, 4, 5, None]),
+        ("benchmark_decontamination", []),
+        ("secret_scan", []),
+    ],
+)
+def test_a_stage_alone_drops_only_what_it_says(spark, unfiltered_docs, corpus_dir, name, dropped_ids):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, unfiltered_docs, corpus_dir)
+    before, after = Counter(unfiltered_docs.collect()), Counter(kept.collect())
+    assert kept.dtypes == unfiltered_docs.dtypes and after <= before
+    assert sorted((row.doc_id for row in (before - after).elements()), key=str) == dropped_ids
+
+
+def test_encoding_alone_gives_a_row_for_every_row(spark, unfiltered_docs, corpus_dir):
+    rows = corpus_pipeline.encode_tokens(spark, unfiltered_docs, corpus_dir).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in unfiltered_docs.collect())
+    assert sorted((row.doc_id for row in rows if not row.ids and row.round_trips), key=str) == [0, 1, None]
