@@ -36,6 +36,7 @@ PLACEHOLDER = "[SECRET]"
 DECODED_BUDGET = 32 * 2**20
 _BUDGET_PER_CHARACTER = 16
 _PROBE_LENGTH = 4096
+_LEAST_STRETCH = 512
 
 SCAN_SCHEMA = (
     "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>, value_start: int>>, "
@@ -64,9 +65,13 @@ _ENTITIES = "amp|apos|bsol|colon|equals|lowbar|num|percnt|period|plus|quot|semi|
 _UNICODE_ESCAPE = re.compile(
     r"[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})"
     r"|&#[xX]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
-    rf"""|(?P<entity>&(?:{_ENTITIES});)|(?<!\\)\\+(?P<quoted>["'/])"""
+    rf"""|(?P<entity>&(?:{_ENTITIES});)(?:(?<=amp;)amp;)*|(?<!\\)\\+(?P<quoted>["'/])"""
     rf"|(?P<bytes>{_DISGUISED_BYTES})|(?P<disguised>[\uff01-\uff5e{_ZERO_WIDTH}])"
 )
+# No secret and no escape reaches across the space between two plain words.
+_PLAIN_WORD = r"[A-Za-z\u0100-\u1fff]+"
+_PLAIN_GAP = re.compile(rf" {_PLAIN_WORD}( ){_PLAIN_WORD} ")
+_LAST_PLAIN_GAP = re.compile(rf"(?s).*{_PLAIN_GAP.pattern}")
 # ASCII as UTF-16 has a zero byte beside each character. The shortest secret has 12 characters.
 _WIDE_RUN = re.compile(r"[ -~](?:\x00[ -~]){11}")
 _WIDE_PADDING = re.compile(r"\x00")
@@ -114,7 +119,27 @@ class Layer(NamedTuple):
 
 
 def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, meaning: Callable[[re.Match], str]) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced, since a secret may be escaped only in part."""
+    """A layer for each stretch with escapes, so that deep nesting in one place does not copy the whole text."""
+    for start, end in _stretches(layer.text, escape):
+        text, to_parent = _replaced(layer.text[start:end], start, escape, meaning)
+        if text != layer.text[start:end]:
+            yield Layer(text, encoding, to_parent, layer)
+
+
+def _stretches(text: str, escape: re.Pattern) -> Iterator[Span]:
+    """Spans that hold all escapes. They reach out to plain words, since a secret may be escaped only in part."""
+    end = 0
+    while found := escape.search(text, end):
+        before = _LAST_PLAIN_GAP.match(text, end, found.start())
+        after = _PLAIN_GAP.search(text, found.end() + _LEAST_STRETCH)
+        start, end = before.start(1) if before else end, after.start(1) if after else len(text)
+        yield start, end
+
+
+def _replaced(
+    text: str, offset: int, escape: re.Pattern, meaning: Callable[[re.Match], str]
+) -> tuple[str, Callable[[int, int], Span]]:
+    """The text without its escapes, and the way back from its spans to those of the layer it was cut from."""
     places, shifts, widths = [0], [0], {}
 
     def replace(match: re.Match) -> str:
@@ -126,12 +151,10 @@ def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, meaning: Callabl
         return char
 
     def to_parent(start: int, end: int) -> Span:
-        first, last = (place + shifts[bisect_right(places, place) - 1] for place in (start, end - 1))
+        first, last = (offset + place + shifts[bisect_right(places, place) - 1] for place in (start, end - 1))
         return first, last + widths.get(end - 1, 1)
 
-    text = escape.sub(replace, layer.text)
-    if text != layer.text:
-        yield Layer(text, encoding, to_parent, layer)
+    return escape.sub(replace, text), to_parent
 
 
 def _url_character(match: re.Match) -> str:
@@ -140,7 +163,7 @@ def _url_character(match: re.Match) -> str:
 
 def _unicode_character(match: re.Match) -> str:
     if match.lastgroup in ("entity", "quoted"):
-        return match["quoted"] or html.unescape(match[0])
+        return match["quoted"] or html.unescape(match["entity"])
     if match.lastgroup in ("bytes", "disguised"):
         char = match["disguised"] or match["bytes"].encode("latin-1").decode()
         return "" if char in _ZERO_WIDTH else chr(ord(char) - _FULLWIDTH_SHIFT)

@@ -120,6 +120,15 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     assert [(secret.kind, secret.encodings) for secret in scan.secrets] == [("access", ["base64", "gzip"])]
 
 
+@pytest.mark.parametrize(("ampersand", "depth"), [("amp;", 5_000), ("#38;", 400)])
+def test_deep_nesting_in_one_place_spares_the_rest_of_a_long_text(ampersand, depth):
+    prose = "plain and harmless words " * 20_000
+    text = f"{prose}token &{ampersand * depth}equals; made-up-value {prose}"
+    scan = Scan(text)
+    assert [text[secret.value_start : secret.end] for secret in scan.secrets] == ["made-up-value"]
+    assert scan.unscanned == []
+
+
 def test_text_that_often_starts_like_a_stream_is_scanned_whole():
     scan = Scan("x^2 + " * 50_000 + KEY)
     assert (scan.secrets, scan.unscanned) == ([("access", 300_000, 300_020, [], 300_000)], [])
