@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards of a few megabytes and builds a suffix array over the words of each.
 Every suffix of every benchmark item is then binary-searched in it, which gives its verbatim matches and their
-places. The corpus is read once and never shuffled. Words are compared exactly, not by hashes.
+places. For a benchmark of one block, the corpus is read once and never shuffled. Words are compared exactly, not
+by hashes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import LETTERS_AND_DIGITS, Words, on_texts, segment_numbers, split_words, to_struct
+from fitloom.llm.corpus import join_by
+from fitloom.operators.joins import stack
 from fitloom.operators.ordering import with_running_totals
 from fitloom.runtime import checkpoint, release
 
@@ -187,6 +190,21 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield numbered.where(F.col("block") == number).select("item_id", "text").toArrow()
 
 
+def _stored_hits(docs: DataFrame, digest: Column, found: Column) -> DataFrame:
+    """The findings of each distinct text that has any, under its digest as `key`."""
+    hits = docs.select(digest.alias("key"), found.alias("found")).where(F.size("found.matches") > 0)
+    return checkpoint(hits.dropDuplicates(["key"]).select("key", "found.*"))
+
+
+def _merged_hits(by_block: list[DataFrame]) -> DataFrame:
+    """One row per `key`. A key has at most one row in each block, however many copies its text has."""
+    hits = stack(by_block)
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "matches")]
+    merged = checkpoint(hits.groupBy("key").agg(F.max("n_words").alias("n_words"), *lists))
+    release(hits)
+    return merged
+
+
 def _covered_words(matches: Column) -> Column:
     """The number of words inside any of the matches, which are sorted by start."""
 
@@ -217,18 +235,25 @@ def with_contamination(
     - `contaminated`, true if some words and at least `hit_share` of all words are hit.
 
     Null and empty texts have no words, on either side. An item without an id causes hits but is not listed.
-    A benchmark that measures more than `block_bytes` is sent to the tasks in blocks, with one pass for each.
+    A benchmark that measures more than `block_bytes` is sent to the tasks in blocks, with one pass over `docs` for
+    each. Between passes only the hits are stored, never the texts.
     """
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
-        found = on_texts(partial(_search_shard, ItemBlock.of(block, window)), _FINDINGS, text, shard_bytes)
-        item_ids, matches = found.item_ids, found.matches
-        if number:
-            earlier, docs = docs, checkpoint(docs)
-            if number > 1:
-                release(earlier)
-            item_ids, matches = F.concat("item_ids", item_ids), F.sort_array(F.concat("matches", matches))
-        listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
-        docs = docs.withColumns({"n_words": found.n_words, "item_ids": listed, "matches": matches})
+    digest = F.unhex(F.sha2(text, 256))
+    searches = (
+        on_texts(partial(_search_shard, ItemBlock.of(block, window)), _FINDINGS, text, shard_bytes)
+        for block in _item_blocks(items, block_bytes)
+    )
+    found, earlier = next(searches), []
+    for following in searches:
+        earlier.append(_stored_hits(docs, digest, found))
+        found = following
+    item_ids, matches = found.item_ids, found.matches
+    if earlier:
+        docs = join_by(docs, digest, _merged_hits(earlier))
+        item_ids = F.concat(item_ids, F.coalesce("item_ids", F.array()))
+        matches = F.sort_array(F.concat(matches, F.coalesce("matches", F.array())))
+    listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
+    docs = docs.withColumns({"n_words": found.n_words, "item_ids": listed, "matches": matches})
     is_over_share = F.try_divide("n_hit", "n_words") >= hit_share
     return docs.withColumn("n_hit", _covered_words(F.col("matches"))).withColumn(
         "contaminated", (F.col("n_hit") > 0) & is_over_share

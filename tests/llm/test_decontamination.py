@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fitloom.llm import decontamination
 from fitloom.llm.decontamination import decontaminate, suffix_array, with_contamination
 from fitloom.llm.jobs import contamination_report
+from fitloom.runtime import checkpoint, small_table
 from tests.llm.conftest import LONG_TEXT
 
 ITEMS = "item_id bigint, text string"
@@ -66,20 +68,38 @@ def test_repetitive_texts_in_any_shards_and_blocks(numbered, table, sizes):
             assert max(match.length for match in row.matches) >= len(words_of(items[row.doc_id - 300][1]))
 
 
+def test_only_distinct_hits_are_stored_between_blocks(spark_without_broadcasts, monkeypatch):
+    spark, stored_rows = spark_without_broadcasts, []
+
+    def counted_checkpoint(rows):
+        stored = checkpoint(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "checkpoint", counted_checkpoint)
+    items = [(1, "first leak"), (2, "other leak"), (3, "third leak")]
+    texts = ["first leak, other leak, third leak"] * 200 + [f"clean text {number}" for number in range(400)]
+    docs = small_table(spark, enumerate(texts), "doc_id bigint, text string")
+    rows = with_contamination(docs, small_table(spark, items, ITEMS), block_bytes=12).collect()
+    assert len(rows) == len(texts) and max(stored_rows) <= len(items)
+    assert_as_by_windows(rows, items)
+
+
 def test_a_twentieth_is_the_border(numbered, table):
     docs = numbered(["Leak " + "other " * 19, "Leak " + "other " * 20])
     assert [row.doc_id for row in decontaminate(docs, table(ITEMS, [(1, "leak")])).collect()] == [1]
 
 
-def test_odd_rows(odd_docs, odd_rows, no_docs, table):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 12}])
+def test_odd_rows(odd_docs, odd_rows, no_docs, table, sizes):
     items = [(10, "THE same"), (9, "the same"), (9, "same order")]
     items += [(None, "a"), (2, None), (3, "?"), (4, LONG_TEXT[:900])]
-    rows = with_contamination(odd_docs, table(ITEMS, items)).collect()
+    rows = with_contamination(odd_docs, table(ITEMS, items), **sizes).collect()
     assert len(rows) == len(odd_rows)
     assert_as_by_windows(rows, items)
     kept = decontaminate(odd_docs, table(ITEMS, []))
     assert (kept.columns, kept.count(), kept.first().matches) == (odd_docs.columns, len(odd_rows), "matches")
-    assert with_contamination(no_docs, table(ITEMS, items)).collect() == []
+    assert with_contamination(no_docs, table(ITEMS, items), **sizes).collect() == []
 
 
 def test_corpus_report(spark, corpus_dir, documents):
