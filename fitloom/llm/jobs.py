@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from fitloom.llm.secrets import RULES, with_secrets
 from fitloom.llm.sentence_pieces import SentencePieces
 from fitloom.llm.sharding import SHARD_BYTES, with_shards, write_shards
 from fitloom.llm.simhash import near_duplicate_groups
+from fitloom.llm.syncmers import LEAST_ANCHORS, shared_passages
 from fitloom.llm.token_counts import WordPieceCounter, with_token_counts
 from fitloom.llm.toxicity import TEXTS_PER_GRADE, fit_toxicity_model
 from fitloom.llm.vocabularies import default_model_path
@@ -29,6 +31,7 @@ __all__ = [
     "encoding_report",
     "language_report",
     "near_duplicate_report",
+    "passage_report",
     "secret_report",
     "sharded_documents",
     "token_counts",
@@ -36,6 +39,12 @@ __all__ = [
 ]
 
 
+def sql_definitions() -> dict[str, str]:
+    """The `.sql` files beside this module, by the name of the job whose result they state in DuckDB's SQL."""
+    files = (file for file in resources.files(__package__).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
@@ -118,6 +127,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def passage_report(spark: SparkSession, data_dir: str, least_anchors: int = LEAST_ANCHORS) -> DataFrame:
+    """Every passage that a document repeats from an earlier one, with its place in both, in words."""
+    return shared_passages(read_corpus_table(spark, data_dir, "documents"), least_anchors=least_anchors)
+
+
 def sharded_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from fitloom.runtime import checkpoint
 
 ANCHOR_WORDS = 5
 INNER_WORDS = 2
+LEAST_ANCHORS = 10
 
 # Thai, Lao, Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
@@ -81,7 +82,11 @@ def likeness(left: ColumnLike, right: ColumnLike) -> Column:
 
 
 def shared_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_anchors: int = 10, k: int = ANCHOR_WORDS
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    least_anchors: int = LEAST_ANCHORS,
+    k: int = ANCHOR_WORDS,
 ) -> DataFrame:
     """Passages that a document has from an earlier one, found by anchors that agree in their shift.
 

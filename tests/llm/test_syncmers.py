@@ -3,6 +3,7 @@ import random
 import pytest
 import xxhash
 
+from fitloom.llm.jobs import passage_report
 from fitloom.llm.syncmers import anchors, as_hex, fingerprint, likeness, shared_passages
 
 
@@ -66,3 +67,12 @@ def test_odd_rows_without_python(odd_docs, odd_rows, no_docs):
     assert len({row.printed for row in rows}) == len({tuple((row.text or "").split()) for row in rows})
     assert [row[:2] for row in shared_passages(odd_docs.where("doc_id > 2"), least_anchors=1).collect()] == [(5, 4)]
     assert shared_passages(no_docs).collect() == []
+
+
+def test_reported_passages_begin_and_end_alike_in_both_documents(spark, corpus_dir, documents):
+    found = passage_report(spark, corpus_dir).collect()
+    assert found
+    for row in found:
+        own = documents.text[row.doc_id].encode().split()[row.start : row.end]
+        source = documents.text[row.source_id].encode().split()[row.source_start :][: len(own)]
+        assert row.source_id < row.doc_id and (own[:5], own[-5:]) == (source[:5], source[-5:])
