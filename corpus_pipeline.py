@@ -7,9 +7,13 @@ carried along unless a stage says otherwise. Texts of any length are read whole.
 
 from __future__ import annotations
 
+import hashlib
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.__main__ import run as run_from_arguments
 from fitloom.llm.corpus import read_corpus_table
 from fitloom.llm.decontamination import decontaminate
 from fitloom.llm.languages import fit_language_model
@@ -17,7 +21,9 @@ from fitloom.llm.secrets import redacted
 from fitloom.llm.sentence_pieces import SentencePieces
 from fitloom.llm.simhash import drop_near_duplicates
 from fitloom.llm.vocabularies import default_model_path
-from fitloom.runtime import checkpoint, release, spread
+from fitloom.runtime import checkpoint, release, small_table, spread
+from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import source_stamp
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,3 +93,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         consumed, docs = docs, checkpoint(stage(spark, docs, sf_dir))
         release(consumed)
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish each stage's result under its name, and report how many documents went in and came out.
+
+    A stopped run that is started again skips the stages that it finished, unless the documents, the benchmark or the
+    tokenizer have changed since.
+    """
+    out = OutputFolder(spark, output_dir)
+    tokenizer = hashlib.sha256(default_model_path().read_bytes()).hexdigest()
+    stamp = source_stamp(spark, data_dir, ("documents", "benchmark"), tokenizer=tokenizer)
+    docs, records = read_corpus_table(spark, data_dir, "documents"), []
+    for step, (name, stage) in enumerate(STAGES, start=1):
+        if not out.has(name, stamp):
+            out.write_table(name, stage(spark, docs, data_dir), stamp)
+        given, docs = docs, out.read_table(name)
+        records.append((step, name, given.count(), docs.count()))
+    return small_table(spark, records, "step int, stage string, docs_in bigint, docs_out bigint")
+
+
+if __name__ == "__main__":
+    print(run_from_arguments(["stage_counts", *sys.argv[1:]], {"stage_counts": publish}))
