@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fitloom.llm.vocabularies import default_model_path
 from fitloom.runtime import checkpoint, small_table
+from fitloom.sources.outputs import OutputFolder
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,33 @@ def test_each_stage_takes_effect(spark, documents, benchmark, tmp_path):
     assert library.decode(result.ids[5004]).endswith(" cGFzc3dvcmQ9[SECRET]")
 
 
+def test_publishing_resumes_unless_the_input_has_changed(spark, documents, benchmark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_first(spark, docs, sf_dir):
+        started.append(first := docs.agg(F.min("doc_id")).first()[0])
+        return docs.where(F.col("doc_id") > first)
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped on purpose").cast("string"))
+
+    def publish(second_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", second_stage)])
+        return corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out")).collect()
+
+    def store(ids):
+        documents.head(len(ids)).reset_index().assign(doc_id=ids).to_parquet(tmp_path / "documents.parquet")
+
+    benchmark.to_parquet(tmp_path / "benchmark.parquet")
+    store(range(5))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish(fail_while_writing)
+    assert publish(drop_first) == [(1, "one", 5, 4), (2, "two", 4, 3)] and started == [0, 1]
+    store(range(10, 13))
+    assert publish(drop_first) == [(1, "one", 3, 2), (2, "two", 2, 1)] and started == [0, 1, 10, 11]
+    assert OutputFolder(spark, str(tmp_path / "out")).read_table("two").first().doc_id == 12
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_stages_keep_odd_columns(spark, odd_docs, corpus_dir, is_empty):
     docs = odd_docs.withColumns({"lang": F.lit("en"), "n_chars": F.lit(None).cast("bigint")}).where(F.lit(not is_empty))
