@@ -22,6 +22,7 @@ from fitloom.runtime import in_parallel, scratch_path, small_table
 BINS = 128
 
 _DEEPEST_IN_MLLIB = 30
+_DEEPEST_SENT_TO_TASKS = 10
 
 
 class _Tree(Learner):
@@ -39,6 +40,8 @@ class _Tree(Learner):
             "minInstancesPerNode": s.min_leaf_rows,
             "minWeightFractionPerNode": s.min_leaf_share,
             "maxBins": s.bins,
+            # Rows of a deep tree remember their node, so that the tree need not be sent out and walked in every pass.
+            "cacheNodeIds": s.max_depth > _DEEPEST_SENT_TO_TASKS,
             "seed": s.seed,
         }
 

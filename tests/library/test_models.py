@@ -141,6 +141,15 @@ def test_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
     assert layout(2) == layout(16)
 
 
+def test_remembered_nodes_do_not_change_a_deep_forest(parabola, monkeypatch):
+    learner = ForestRegressor(trees=2)
+    remembering = learner.fit(parabola)
+    monkeypatch.setattr("fitloom.ml.trees._DEEPEST_SENT_TO_TASKS", learner.settings.max_depth)
+    walking = learner.fit(parabola)
+    assert remembering.settings.model.getCacheNodeIds() and not walking.settings.model.getCacheNodeIds()
+    assert score(remembering, parabola, rmse) == pytest.approx(score(walking, parabola, rmse))
+
+
 def test_boosting_stops_when_validation_gains_end(parabola):
     model = BoostedTrees(max_depth=2, learning_rate=0.8).fit(parabola)
     assert 3 < model.settings.model.getNumTrees < 100 and score(model, parabola, rmse) < 0.45
