@@ -8,6 +8,8 @@ of an insult share their evidence.
 from __future__ import annotations
 
 import math
+from collections import deque
+from collections.abc import Callable
 from functools import partial
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -20,15 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import SEED
-from fitloom.llm.batches import LETTERS, on_texts, segment_numbers, segment_sums, split_words, to_bytes, to_struct
+from fitloom.llm.batches import (
+    LETTERS,
+    from_bytes,
+    on_texts,
+    segment_numbers,
+    segment_sums,
+    split_words,
+    to_bytes,
+    to_struct,
+)
 from fitloom.llm.corpus import with_fields
 from fitloom.llm.sampling import Sample, sample_by_label
 from fitloom.ml.blocks import BLOCK_ROWS, Block, RowBlocks
+from fitloom.ml.outcomes import guarded
 from fitloom.ml.stages import Setting, Stage
 from fitloom.runtime import checkpoint, spread
 
 TEXTS_PER_GRADE = 10_000
-MOST_FEATURES = 1_000
 
 _FEATURE_BITS = 31
 _STEM_BYTES = (4, 6, 8)
@@ -38,6 +49,8 @@ _USUAL_WORDS, _PADDING_WORDS, _UNDILUTED_SHARE = 200, 50, 0.5
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _TOLERANCE = 1e-6
+_HISTORY = 40
+_ENTRY = np.dtype([("index", "<i4"), ("value", "<f4")])
 _SLICE_BYTES = 2 * 2**20
 _VERDICT = "grade int, grade_probs array<double>, severity double, p_toxic double, toxic boolean"
 
@@ -133,14 +146,13 @@ def fit_toxicity_model(
     text: str = "text",
     grade: str = "grade",
     texts_per_grade: int = TEXTS_PER_GRADE,
-    most_features: int = MOST_FEATURES,
     split_top_grade: bool = False,
     seed: int = SEED,
 ) -> ToxicityModel:
     """Learn whole-number grades, 0 being harmless, from at most `texts_per_grade` distinct texts of each.
 
-    Sampled texts are weighted back to the size of their grade. The model has the `most_features` features that
-    most clearly mark raised grades. Words typical of harmless texts get no weight, so they cannot excuse an insult.
+    Sampled texts are weighted back to the size of their grade. The model has every feature that significantly
+    marks raised grades. Words typical of harmless texts get no weight, so they cannot excuse an insult.
     Rows with a null teach nothing, and without any rows everything is harmless.
 
     Where raters only said yes or no, `split_top_grade` adds a level: the half of the top grade whose texts are
@@ -151,8 +163,8 @@ def fit_toxicity_model(
     if len(sample.sizes) < 2:
         nothing = {"features": np.zeros(0, int), "weights": np.zeros(0), "thresholds": np.zeros(0)}
         return ToxicityModel(text=text, grades=np.array([*sample.sizes] or [0]), **nothing)
-    features, log_ratios = _telling_features(sample, most_features)
-    measured = on_texts(partial(_dense, features, log_ratios), "inputs array<float>, density double", "text")
+    features, log_ratios = _telling_features(sample)
+    measured = on_texts(partial(_sparse, features, log_ratios), "entries binary, density double", "text")
     sample = sample._replace(rows=checkpoint(with_fields(spread(sample.rows), measured).drop("text")))
     if split_top_grade:
         sample = _with_top_grade_split(sample)
@@ -167,8 +179,8 @@ def _feature_lists(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(rows.offsets.astype(np.int32), rows.indices.astype(np.int32))
 
 
-def _telling_features(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signs of a raised grade with the highest G statistic, and their smoothed log-odds ratios."""
+def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """All signs of a raised grade with a significant G statistic, and their smoothed log-odds ratios."""
     lowest = min(sample.sizes)
     share = 1 - sample.sizes[lowest] / sum(sample.sizes.values())
     listed = F.explode(on_texts(_feature_lists, "array<int>", "text", _SLICE_BYTES)).alias("feature")
@@ -183,17 +195,18 @@ def _telling_features(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray
 
     statistic = surprise(raised, share) + surprise(plain, 1 - share)
     ratio = F.log((raised / share + 1) / (plain / (1 - share) + 1))
-    best = counts.where((statistic > _SIGNIFICANT) & (ratio > 0)).orderBy(statistic.desc(), "feature").limit(most)
-    chosen = sorted(best.select("feature", ratio).collect())
+    telling = counts.where((statistic > _SIGNIFICANT) & (ratio > 0))
+    chosen = sorted(telling.select("feature", ratio).collect())
     return np.array([row[0] for row in chosen], np.int64), np.array([row[1] for row in chosen])
 
 
-def _dense(features: np.ndarray, log_ratios: np.ndarray, texts: pa.Array) -> pa.StructArray:
+def _sparse(features: np.ndarray, log_ratios: np.ndarray, texts: pa.Array) -> pa.StructArray:
     rows = text_features(texts, features)
-    inputs = np.zeros((len(texts), len(features)), np.float32)
-    inputs[segment_numbers(rows.offsets), rows.indices] = rows.values
+    entries = np.empty(len(rows.indices), _ENTRY)
+    entries["index"], entries["value"] = rows.indices, rows.values
+    packed = from_bytes(entries.view(np.uint8), rows.offsets * _ENTRY.itemsize, pa.binary())
     density = segment_sums(rows.values**2 * log_ratios[rows.indices] ** 2, rows.offsets)
-    return to_struct(inputs=_as_lists(inputs), density=density)
+    return to_struct(entries=packed, density=density)
 
 
 def _with_top_grade_split(sample: Sample) -> Sample:
@@ -210,55 +223,89 @@ def _with_top_grade_split(sample: Sample) -> Sample:
 
 
 def _fit_ordinal(sample: Sample, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Newton's method on the penalised likelihood, which is concave, with one pass over the rows per step."""
+    """Maximise the penalised likelihood, which is concave. A pass over the rows sums two numbers per feature."""
     width, grades = len(penalties), np.array([*sample.sizes])
     row_weights = np.array([sample.weights[grade] for grade in grades])
     masses = row_weights * [*sample.sizes.values()]
     stiffness = np.append(penalties, np.full(len(grades) - 1, 1e-6))
-    rows = sample.rows.select("inputs", "label").repartition(math.ceil(sum(sample.sizes.values()) / BLOCK_ROWS / 2))
+    rows = sample.rows.select("entries", "label").repartition(math.ceil(sum(sample.sizes.values()) / BLOCK_ROWS / 2))
     with RowBlocks.kept(rows) as blocks:
 
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def objective(point: np.ndarray) -> tuple:
+            if np.any(np.diff(point[width:]) <= 0):
+                return math.inf, None, None
             from_rows = blocks.sum(_row_terms, grades, row_weights, point)
-            from_penalty = stiffness @ point**2 / 2, stiffness * point, np.diag(stiffness)
+            from_penalty = stiffness @ point**2 / 2, stiffness * point, stiffness
             return tuple(map(sum, zip(from_rows, _gap_terms(point, width, masses), from_penalty)))
 
         below = np.cumsum(masses)[:-1]
-        point = np.append(np.zeros(width), np.log(below / (masses.sum() - below)))
-        value, gradient, curvature = objective(point)
-        step = np.linalg.solve(curvature, -gradient)
-        while -gradient @ step > _TOLERANCE * value:
-            trial = point + step
-            if np.all(np.diff(trial[width:]) > 0) and (at_trial := objective(trial))[0] < value:
-                point, (value, gradient, curvature) = trial, at_trial
-                step = np.linalg.solve(curvature, -gradient)
-            else:
-                step /= 2
+        point = _minimise(objective, np.append(np.zeros(width), np.log(below / (masses.sum() - below))))
     return point[:width], point[width:]
 
 
+def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
+    """L-BFGS, scaled by the curvature along each coordinate so that rare and common features settle together."""
+    value, gradient, curvature = objective(point)
+    history: deque = deque(maxlen=_HISTORY)
+    step, reach = -gradient / curvature, 1.0
+    for _ in guarded(5000, "the toxicity model"):
+        promised = -gradient @ step
+        if promised <= _TOLERANCE * value:
+            break
+        new_value, new_gradient, curvature = objective(point + reach * step)
+        if not new_value <= value - 1e-4 * reach * promised:
+            reach /= 2
+            continue
+        if step @ (change := new_gradient - gradient) > 0:
+            history.append((reach * step, change))
+        point, value, gradient = point + reach * step, new_value, new_gradient
+        step, reach = _next_step(gradient, curvature, history), 1.0
+    return point
+
+
+def _next_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """Newton's step, as far as earlier moves and the changes of the gradient along them reveal it."""
+    step, shares = -gradient, []
+    for move, change in reversed(history):
+        shares.append(move @ step / (move @ change))
+        step -= shares[-1] * change
+    step /= curvature
+    if history:
+        move, change = history[-1]
+        step *= move @ change / (change @ (change / curvature))
+    for (move, change), share in zip(history, reversed(shares)):
+        step += (share - change @ step / (move @ change)) * move
+    return step
+
+
 def _row_terms(grades: np.ndarray, row_weights: np.ndarray, point: np.ndarray, block: Block) -> tuple:
-    """Loss, gradient and curvature from the rows.
+    """Loss, gradient and curvature along each coordinate from the rows.
 
     With u and l for the upper and lower threshold less the score, a row's likelihood sigmoid(u) - sigmoid(l) equals
     sigmoid(u) * sigmoid(-l) * (1 - exp(l - u)). These are the first two factors. The third is in `_gap_terms`.
     """
-    levels = np.searchsorted(grades, block["label"])
-    thresholds = np.eye(len(grades) - 1)
-    under, over = levels < len(thresholds), levels > 0
-    upper = np.hstack([-block["inputs"][under], thresholds[levels[under]]])
-    lower = np.hstack([block["inputs"][over], -thresholds[levels[over] - 1]])
-    design, weights = np.vstack([upper, lower]), row_weights[np.append(levels[under], levels[over])]
-    margins = design @ point
+    width, levels = len(point) - len(grades) + 1, np.searchsorted(grades, block["label"])
+    entries = np.frombuffer(b"".join(block["entries"]), _ENTRY)
+    indices, values = entries["index"].astype(np.intp), entries["value"].astype(np.float64)
+    sizes = np.fromiter(map(len, block["entries"]), np.intp) // _ENTRY.itemsize
+    scores = segment_sums(values * point[indices], np.append(0, np.cumsum(sizes)))
+    bounds, weights = np.concatenate([[-np.inf], point[width:], [np.inf]]), row_weights[levels]
+    margins = np.array([bounds[levels + 1] - scores, scores - bounds[levels]])
     missed = _sigmoid(-margins)
-    scaled = design * np.sqrt(weights * missed * (1 - missed))[:, None]
-    return weights @ np.logaddexp(0, -margins), -(weights * missed) @ design, scaled.T @ scaled
+    slopes, bends = weights * missed, weights * missed * (1 - missed)
+
+    def by_coordinate(inputs: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        by_threshold = np.bincount(levels, upper, len(grades))[:-1] + np.bincount(levels, lower, len(grades))[1:]
+        return np.append(np.bincount(indices, inputs * np.repeat(upper + lower, sizes), width), by_threshold)
+
+    loss = weights @ np.logaddexp(0, -margins).sum(axis=0)
+    return loss, by_coordinate(-values, -slopes[0], slopes[1]), by_coordinate(values**2, *bends)
 
 
 def _gap_terms(point: np.ndarray, width: int, masses: np.ndarray) -> tuple:
-    """Loss, gradient and curvature from the gaps between thresholds. They keep the thresholds in order."""
+    """The same three terms from the gaps between thresholds. They keep the thresholds in order."""
     to_gaps = np.diff(np.eye(len(point) - width, len(point), width), axis=0)
     gaps, inner = to_gaps @ point, masses[1:-1]
-    slopes = 1 / np.expm1(gaps)
-    curvature = to_gaps.T * (inner * slopes * (1 + slopes)) @ to_gaps
+    slopes = np.exp(-gaps) / -np.expm1(-gaps)
+    curvature = (inner * slopes * (1 + slopes)) @ to_gaps**2
     return -inner @ np.log(-np.expm1(-gaps)), -(inner * slopes) @ to_gaps, curvature

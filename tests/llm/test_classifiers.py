@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -26,6 +27,12 @@ def rude(grade, seed):
     return " ".join([invented("plain", seed, words=100), *insults])
 
 
+def coined(kind, count):
+    """Nine-letter words made up for the test."""
+    draw = random.Random(kind)
+    return ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def test_samples_are_bounded_and_count_copies_once(table):
     rows = [(f"text {number}", "many") for number in range(2000)] + [("copy", "few")] * 1000
     rows += [(None, "x"), ("y", None)]
@@ -97,6 +104,22 @@ def test_four_grades_are_recovered(table, odd_docs, odd_rows, tmp_path):
     assert [row.toxic for row in model.transform(odd_docs).collect()] == [False] * len(odd_rows)
 
 
+@pytest.mark.filterwarnings("error::fitloom.ml.outcomes.ConvergenceWarning")
+@pytest.mark.parametrize(("insult_count", "near_copies"), [(320, 0), (20, 400)])
+def test_every_significant_insult_counts(table, numbered, insult_count, near_copies):
+    insults, copied = coined("insults", insult_count), " ".join(coined("ordinary", 400))
+    toxic = [f"{invented('plain', seed, 30)} {insult}" for seed, insult in enumerate(insults * 12)]
+    toxic += [f"{copied} {insults[0]} {number}" for number in range(near_copies)]
+    harmless = [invented("plain", -seed - 1, 31) for seed in range(len(toxic))]
+    examples = [(text, 1) for text in toxic] + [(text, 0) for text in harmless]
+    model = fit_toxicity_model(table("text string, grade int", examples))
+    endings = insults + [""] * 50
+    unseen = [f"{invented('plain', f'unseen {seed}', 30)} {ending}" for seed, ending in enumerate(endings)]
+    verdicts = [row.toxic for row in model.transform(numbered(unseen)).orderBy("doc_id").collect()]
+    assert (sum(verdicts[:insult_count]), sum(verdicts[insult_count:])) == (insult_count, 0)
+    assert len(model.settings.features) > 1000
+
+
 def test_without_telling_words_the_grades_keep_their_shares(table, no_docs):
     examples = table("text string, grade int", zip("0123456789", [0] * 6 + [1, 3, 3, 3]))
     row = fit_toxicity_model(examples, split_top_grade=True).transform(examples).first()
