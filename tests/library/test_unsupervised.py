@@ -3,6 +3,7 @@ import pytest
 
 from fitloom.ml.kmeans import KMeans, fit_clusterings
 from fitloom.ml.mixture import GaussianMixture
+from fitloom.ml.neighbour_map import NeighbourMap
 from fitloom.ml.neighbours import approximate_neighbours, exact_neighbours, neighbour_vote
 from fitloom.ml.silhouette import silhouettes
 from tests.comparison import all_distances, exact_silhouette, values
@@ -18,6 +19,17 @@ def blobs():
     return np.repeat(CENTRES, [1500, 1000, 500], axis=0) + source.normal(size=(3000, 2)) @ [[1.0, 0.5], [0.0, 0.5]]
 
 
+def test_small_groups_of_a_large_table_keep_to_themselves_on_the_map(table):
+    source, groups = np.random.default_rng(5), np.repeat(np.arange(1500), 4)
+    points = source.normal(size=(1500, 30))[groups] + source.normal(0, 0.4, (6000, 30))
+    model = NeighbourMap().fit(table(POINTS, enumerate(points)))
+    with_copy_and_unseen = table(POINTS, enumerate([*points, points[0], points[1] + 1e-9]))
+    places, added = np.split(np.array(values(model.transform(with_copy_and_unseen), "place", "id")), [6000])
+    nearest = [np.argpartition(np.square(places - place).sum(axis=1), 1)[1] for place in places]
+    assert np.mean(groups[nearest] == groups) > 0.95
+    np.testing.assert_array_equal(added, places[:2])
+
+
 def test_k_means_finds_planted_clusters(table, blobs):
     one, three = fit_clusterings(table(POINTS, enumerate(blobs)), "features", [1, 3])
     np.testing.assert_allclose(sorted(three.centres.tolist()), CENTRES, atol=0.15)
