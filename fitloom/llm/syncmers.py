@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ColumnLike, all_of
@@ -90,13 +90,27 @@ def shared_passages(
 ) -> DataFrame:
     """Passages that a document has from an earlier one, found by anchors that agree in their shift.
 
-    Each anchor is matched with its first occurrence in the corpus only, so a passage in a million documents makes
-    a million rows. A row has `doc_id`, `source_id`, the words from `start` up to `end`, `source_start`, and the
+    Each anchor is matched with its first occurrence in the corpus, which bridges edits. So is each run of
+    `least_anchors` consecutive anchors, which finds a passage wherever its single anchors occur first. A passage in
+    a million documents thus makes a million rows. One that is periodic or has several sources may take several rows,
+    which can overlap. A row has `doc_id`, `source_id`, the words from `start` up to `end`, `source_start`, and the
     number of `anchors`, at least `least_anchors`. Rows without an id are skipped, and repeated rows count once.
     """
-    placed = checkpoint(
-        docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.inline_outer(anchors(text, k)))
+    with_ids = docs.where(F.col(doc_id).isNotNull())
+    listed = checkpoint(with_ids.select(F.col(doc_id).alias("doc_id"), anchors(text, k).alias("anchors")))
+    singly = _with_first_sources(listed.select("doc_id", F.inline("anchors")))
+    matched = singly.unionByName(_matched_in_runs(listed, max(least_anchors, 1)))
+    passages = matched.groupBy("doc_id", "source_id", "shift").agg(
+        F.min("position").alias("start"),
+        (F.max("position") + k).alias("end"),
+        F.min(F.col("position") - F.col("shift")).alias("source_start"),
+        F.count_distinct("position").alias("anchors"),
     )
+    return passages.where(F.col("anchors") >= least_anchors).drop("shift")
+
+
+def _with_first_sources(placed: DataFrame) -> DataFrame:
+    """The rows whose `hash` first occurs in an earlier document, with its `source_id` and their `shift` from there."""
     by_hash = placed.groupBy("hash").agg(
         F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")
     )
@@ -104,11 +118,25 @@ def shared_passages(
         "hash", F.col("first.doc_id").alias("source_id"), F.col("first.position").alias("source_position")
     )
     matched = lookup_join(placed, checkpoint(sources), ["hash"], "inner").where(F.col("doc_id") > F.col("source_id"))
-    aligned = matched.groupBy("doc_id", "source_id", (F.col("position") - F.col("source_position")).alias("shift"))
-    passages = aligned.agg(
-        F.min("position").alias("start"),
-        (F.max("position") + k).alias("end"),
-        F.min("source_position").alias("source_start"),
-        F.count_distinct("position").alias("anchors"),
+    return matched.withColumn("shift", F.col("position") - F.col("source_position")).drop("hash", "source_position")
+
+
+def _matched_in_runs(listed: DataFrame, length: int) -> DataFrame:
+    """Every anchor that lies in a run of `length` which an earlier document has too, with a source and shift.
+
+    Consecutive anchors overlap, so their hashes and distances stand for every word of the run.
+    """
+    number = F.col("number")
+    numbered = listed.where(F.size("anchors") >= length).select(
+        "doc_id", "anchors", F.xxhash64("anchors").alias("version")
     )
-    return passages.where(F.col("anchors") >= least_anchors).drop("shift")
+    members = numbered.withColumn("number", F.explode(F.sequence(F.lit(0), F.size("anchors") - length))).select(
+        "doc_id", "version", "number", F.slice("anchors", number + 1, length).alias("run")
+    )
+    shape = F.transform("run", lambda anchor: _anchor(anchor.position - F.col("position"), anchor.hash))
+    runs = members.withColumn("position", F.col("run")[0].position).withColumn("hash", F.xxhash64(shape))
+    matched = _with_first_sources(runs.withColumn("run", F.col("run.position"))).distinct()
+    # In an unbroken row of matched runs, the two at its ends and those that abut between them hold all its anchors.
+    nearby = Window.partitionBy("doc_id", "version").orderBy(number).rangeBetween(-1, 1)
+    covering = matched.withColumn("needed", (F.count("*").over(nearby) < 3) | (number % length == 0)).where("needed")
+    return covering.select("doc_id", "source_id", "shift", F.explode("run").alias("position"))

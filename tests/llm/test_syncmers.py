@@ -59,6 +59,26 @@ def test_a_moved_passage_is_located_in_its_first_source(numbered):
         assert 10 <= row.source_start <= 12 and 56 <= row.end - row.start <= 60
 
 
+def test_every_repeated_window_of_51_words_is_reported(numbered):
+    lines = [prose(100 + number, 12) for number in range(6)]
+    pairs = [f"{first} {second}" for first, second in zip(lines, lines[1:])]
+    scraps = [" ".join(pair.split()[start : start + 10]) for pair in pairs for start in (0, 5, 10, 14)]
+    passages = ["ha " * 60, "tick tock " * 40, " ".join(lines)] * 2
+    texts = scraps + [f"{prose(n, 9 + n)} {passage} {prose(50 + n, 20)}" for n, passage in enumerate(passages)]
+    words, reported = [text.split() for text in texts], set()
+    for row in shared_passages(numbered(texts)).collect():
+        own = words[row.doc_id][row.start : row.end]
+        assert row.source_id < row.doc_id and own == words[row.source_id][row.source_start :][: len(own)]
+        reported |= {(row.doc_id, place) for place in range(row.start, row.end)}
+    first_holders, repeated = {}, set()
+    for number, own in enumerate(words):
+        for start in range(len(own) - 50):
+            if first_holders.setdefault(tuple(own[start : start + 51]), number) < number:
+                # The outermost anchors may lie two words inside a passage.
+                repeated |= {(number, place) for place in range(start + 2, start + 49)}
+    assert len({number for number, _ in repeated}) == 3 and len(repeated - reported) == 0
+
+
 def test_odd_rows_without_python(odd_docs, odd_rows, no_docs):
     printed = odd_docs.select("text", as_hex(fingerprint("text")).alias("printed"))
     assert not any(word in printed._jdf.queryExecution().executedPlan().toString() for word in ("Python", "InArrow"))
