@@ -1,7 +1,7 @@
 """Matrix arithmetic inside Spark tasks.
 
 Spark partitions the rows. A task sees its share as blocks of NumPy arrays and returns model-sized sums,
-which are added up in a tree of tasks.
+which Spark adds up with `treeReduce`.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ColumnLike
 from fitloom.ml.outcomes import NoRowsError
-from fitloom.runtime import cached, partition_count
+from fitloom.runtime import cached
 
 Block = dict[str, np.ndarray]
 
@@ -52,17 +52,19 @@ def training_rows(rows: DataFrame, key: Sequence[str], width: int | None = None,
 class RowBlocks:
     """Numeric and array columns of a DataFrame, seen as blocks. Every call of a `sum` method is one pass."""
 
-    def __init__(self, rows: DataFrame, packed: bool = False):
+    def __init__(self, rows: DataFrame, kept: RDD[Block] | None = None):
         self._rows = rows
-        self._read = _unpacked if packed else _blocks
-        self._tasks = partition_count(rows)
+        self._kept = kept
 
     @classmethod
     @contextmanager
     def kept(cls, rows: DataFrame) -> Iterator[RowBlocks]:
         """Cache the blocks themselves, so that the passes of an iterative fit skip the conversion."""
-        with cached(rows.mapInArrow(_packed, "part binary")) as blocks:
-            yield cls(blocks, packed=True)
+        blocks = _by_task(rows, iter).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield cls(rows, blocks)
+        finally:
+            blocks.unpersist()
 
     def sum(self, measure: Callable[..., Any], *arguments: Any) -> Any:
         """Add up `measure(*arguments, block)` over all blocks, tuples element by element. None if there are none."""
@@ -70,12 +72,14 @@ class RowBlocks:
 
     def sum_by_task(self, measure: Callable[[Iterator[Block]], Any]) -> Any:
         """Like `sum`, but `measure` sees all blocks of a task in turn."""
-        sums = self._rows.mapInArrow(partial(_measured, self._read, measure), "part binary")
-        tasks = self._tasks
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(partial(_measured, _unpacked, _total), "part binary")
-        return _total(_unpacked(sums.toArrow().to_batches()))
+
+        def measured(blocks: Iterator[Block]) -> list:
+            return [measure(blocks)]
+
+        sums = _by_task(self._rows, measured) if self._kept is None else self._kept.mapPartitions(measured)
+        if not (tasks := sums.getNumPartitions()):
+            return None
+        return sums.treeReduce(_add, depth=max(math.ceil(math.log(tasks, _FAN_IN)), 1))
 
 
 def on_matrix(function: Callable[..., np.ndarray | Block | pa.Array], returns: str, *columns: ColumnLike) -> Column:
@@ -125,20 +129,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield {name: to_numpy(batch[name].slice(start, BLOCK_ROWS)) for name in batch.schema.names}
 
 
-def _as_batch(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([cloudpickle.dumps(value)], pa.binary())})
-
-
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_as_batch, _blocks(batches))
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (cloudpickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
+def _by_task(rows: DataFrame, work: Callable[[Iterator[Block]], Iterable[Any]]) -> RDD:
+    """What `work` makes of each task's blocks. The rows arrive through Arrow, without a Python object for each."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value in work(_blocks(batches)):
+            yield pa.record_batch({"part": pa.array([cloudpickle.dumps(value)], pa.binary())})
 
-def _measured(read: Callable, measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(measure(read(batches)))
+    return rows.mapInArrow(packed, "part binary").rdd.map(lambda row: cloudpickle.loads(row.part))
 
 
 def _total(parts: Iterable[Any]) -> Any:

@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from fitloom.ml.bagging import BaggedTrees
@@ -53,6 +54,20 @@ def test_sums_of_many_tasks_are_merged_in_a_tree(spark):
     assert RowBlocks(spark.range(0)).sum(len) is None
 
 
+def test_spark_adds_up_the_sums_of_kept_blocks(spark, monkeypatch):
+    depths, tree_reduce = [], RDD.treeReduce
+
+    def recorded(sums, add, depth):
+        depths.append(depth)
+        return tree_reduce(sums, add, depth)
+
+    monkeypatch.setattr(RDD, "treeReduce", recorded)
+    for tasks in (2, 40):
+        with RowBlocks.kept(spark.range(0, 30, 1, tasks)) as blocks:
+            assert blocks.sum(lambda block: block["id"].sum()) == sum(range(30))
+    assert depths == [1, 2]
+
+
 def test_a_forest_does_not_depend_on_how_its_rows_were_stored(moons):
     def predictions(rows):
         with training_rows(rows, ["row_no"]) as train:
