@@ -121,8 +121,10 @@ def energy_clean_training_table(
         lambda: energy_training_table(spark, data_dir, out.root),
         lambda: with_verdicts(read_table(spark, data_dir, "meter_readings"), rules),
     )
-    clean = drop_matching(table, checked.where(F.col("verdict") != KEPT), ["reading_id"])
-    return out.write_table("clean_training_table", clean)
+    # Only zeros and unknown meters can be turned down, so the other wide rows need not be shuffled for the join.
+    is_sound = (~is_zero() & F.col("meter").isin(ELECTRICITY, CHILLED_WATER, STEAM, HOT_WATER)).eqNullSafe(True)
+    cleared = drop_matching(table.where(~is_sound), checked.where(F.col("verdict") != KEPT), ["reading_id"])
+    return out.write_table("clean_training_table", table.where(is_sound).unionByName(cleared))
 
 
 def meter_reading_spikes(spark: SparkSession, data_dir: str, history: int = 24, factor: float = 100.0) -> DataFrame:
