@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.functions.arrays import map_literal
 from fitloom.runtime import cached, small_table
 from fitloom.sources.folders import children
 from fitloom.sources.outputs import OutputFolder
@@ -15,6 +19,7 @@ from fitloom.sources.outputs import OutputFolder
 MOST_PARTITIONS = 4096
 
 _WHOLE, _ADDED = "whole", "added"
+_ROWS_PER_TASK, _FEWEST_ROWS_PER_TASK = 1_000_000, 50_000
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -54,15 +59,29 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame) -> None:
         with cached(batch):
-            touched = self.touched_by(batch)
-            if not touched:
+            sizes = self._sizes(batch)
+            if not sizes:
                 return
-            due = [number for number in touched if len(self._folders.get(number, [])) > self._most_additions]
-            merged = latest_per_key(self._stored(due).unionByName(batch), self._key, self._version)
+            due = [number for number in sizes if len(self._folders.get(number, [])) > self._most_additions]
+            stored = self._stored(due)
+            dealt = self._dealt(stored.unionByName(batch), sizes + self._sizes(stored) if due else sizes)
+            merged = latest_per_key(dealt, ["_task", *self._key], self._version).drop("_task")
             kind = F.when(self.partition.isin(due), _WHOLE).otherwise(_ADDED)
-            parts = merged.withColumn("part", F.concat_ws("-", self.partition, kind)).hint("rebalance", "part")
+            parts = merged.withColumn("part", F.concat_ws("-", self.partition, kind))
             self._adopt(self._out.publish(self._name, parts.write.partitionBy("part").parquet))
 
+    def _sizes(self, rows: DataFrame) -> Counter[int]:
+        return Counter(dict(rows.groupBy(self.partition).count().collect()))
+
+    def _dealt(self, rows: DataFrame, sizes: Counter[int]) -> DataFrame:
+        """Shuffle the rows to a `_task` of bounded size. Small partitions share one, and large ones split by key."""
+        starts = dict(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
+        start, size = (map_literal(each, "bigint", "bigint")[self.partition.cast("bigint")] for each in (starts, sizes))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(sizes.total() / _ROWS_PER_TASK), min(cores, sizes.total() // _FEWEST_ROWS_PER_TASK))
+        task = ((start + F.pmod(F.xxhash64(*self._key), size)) / sizes.total() * tasks).cast("int")
+        return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
         wanted = self._folders.keys() if partitions is None else self._folders.keys() & partitions

@@ -41,3 +41,12 @@ def test_precision_is_taken_over_all_rows_not_averaged_over_batches(spark, table
         totals = running_precision(stream, F.col("actual") == "1", F.col("claimed") == "1", by=[])
         published.append(publish_running(totals, out, "precision").first().precision_value)
     assert published == [0.8, 0.5]
+
+
+def test_a_large_partition_is_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fitloom.streaming.upsert._ROWS_PER_TASK", 500)
+    batch = spark.range(0, 2000, 1, 1).selectExpr("id % 1000 AS key", "id AS version")
+    current = KeyedTable(OutputFolder(spark, tmp_path), "current", batch.schema, ["key"], "version", F.col("key") * 0)
+    current.upsert(batch)
+    assert sorted(map(tuple, current.read().collect())) == [(key, key + 1000) for key in range(1000)]
+    assert len(current.read().inputFiles()) == 4
