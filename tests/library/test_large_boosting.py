@@ -39,3 +39,14 @@ def test_a_large_category_is_neither_shuffled_nor_cached(spark):
     rows = spark.range(0, 300_000, 1, 2).selectExpr("sign(id + 1) AS kind", "array(id / 9) AS features", "id AS label")
     PerCategory(learner=Watched(), column="kind").fit(rows)
     assert len(plans) == 1 and "Exchange" not in plans[0] and "InMemory" not in plans[0]
+
+
+def test_a_saved_model_scores_alike_however_often_its_residuals_were_rebuilt(loads, monkeypatch, tmp_path):
+    monkeypatch.setattr("fitloom.ml.boosting._MOST_ROWS_FOR_MLLIB", 0)
+    learner = BoostedTrees(max_depth=2, tolerance=0.05)
+    expected = learner.fit(loads)
+    monkeypatch.setattr("fitloom.ml.boosting._TREES_PER_LINEAGE", 2)
+    learner.fit(loads).save(str(tmp_path / "model"))
+    loaded = BoostedModel.load(str(tmp_path / "model"))
+    assert len(loaded.settings.trees) > 3
+    np.testing.assert_allclose(*(values(each.transform(loads), "prediction", "id") for each in (loaded, expected)))
