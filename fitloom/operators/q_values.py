@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import SALT, Lookup, lookup_join
-from fitloom.runtime import cached, checkpoint, release, shuffle_width
+from fitloom.runtime import cached, checkpoint, release
 
 CHOICE = ["state_id", "action"]
 
@@ -34,18 +34,19 @@ class _Sweeper:
 
     @classmethod
     @contextmanager
-    def over(cls, edges: DataFrame, discounts: Sequence[float]) -> Iterator[_Sweeper]:
-        """Cache the edges in the layout in which a sweep moves least data."""
+    def over(cls, edges: DataFrame, discounts: Sequence[float], sweeps: int = 1) -> Iterator[_Sweeper]:
+        """Cache the edges in the layout in which about so many `sweeps` move least data."""
         named = {f"value_{place}": float(discount) for place, discount in enumerate(discounts)}
         states = checkpoint(edges.groupBy(F.col("state_id").alias("next_state_id")).count())
         zeros = states.drop("count").withColumns(dict.fromkeys(named, F.lit(0.0)))
-        lookup = Lookup.choose(edges, zeros, ["next_state_id"])
+        lookup = Lookup.choose(edges, zeros, ["next_state_id"], sweeps)
         count, of_busiest_state = (size or 0 for size in states.agg(F.sum("count"), F.max("count")).first())
+        tasks = 2 + count // _EDGES_PER_TASK
         if not lookup.broadcast:
-            edges = lookup.salted(edges).repartition(shuffle_width(edges.sparkSession), "next_state_id", SALT)
+            edges = lookup.salted(edges).repartition(tasks, "next_state_id", SALT)
         elif of_busiest_state <= _EDGES_PER_TASK:
             # With all edges of a state in one task, a sweep needs no shuffle at all.
-            edges = edges.repartition(2 + count // _EDGES_PER_TASK, "state_id")
+            edges = edges.repartition(tasks, "state_id")
         with cached(edges):
             edges.count()
             yield cls(edges, lookup, named, zeros)
@@ -55,6 +56,9 @@ class _Sweeper:
             F.sum(F.col("prob") * (F.col("reward") + discount * F.coalesce(name, F.lit(0.0)))).alias(name)
             for name, discount in self.discounts.items()
         ]
+        if not self.lookup.broadcast:
+            # Without the hint, Spark would judge each sweep's values alone and broadcast them after all.
+            state_values = state_values.hint("shuffle_hash")
         return self.lookup.join(self.edges, state_values).groupBy(*CHOICE).agg(*expected)
 
     def advance(self, state_values: DataFrame, sweeps: int) -> DataFrame:
@@ -91,7 +95,7 @@ def solve_q_values(edges: DataFrame, discount: float, tolerance: float) -> DataF
         raise ValueError("values only settle for a discount from 0 to below 1")
     # Each stretch of sweeps shrinks the error by this factor, so its largest change bounds the error left.
     shrink = discount**_SWEEPS_PER_CHECKPOINT
-    with _Sweeper.over(edges, [discount]) as sweeper:
+    with _Sweeper.over(edges, [discount], math.ceil(_SWEEPS_PER_CHECKPOINT / (1 - discount))) as sweeper:
         values, error = sweeper.zeros, math.inf
         while error > tolerance:
             before = values.withColumnRenamed("value_0", "before")
