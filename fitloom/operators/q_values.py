@@ -34,7 +34,7 @@ class _Sweeper:
 
     @classmethod
     @contextmanager
-    def over(cls, edges: DataFrame, discounts: Sequence[float], sweeps: int = 1) -> Iterator[_Sweeper]:
+    def over(cls, edges: DataFrame, discounts: Sequence[float], sweeps: int) -> Iterator[_Sweeper]:
         """Cache the edges in the layout in which about so many `sweeps` move least data."""
         named = {f"value_{place}": float(discount) for place, discount in enumerate(discounts)}
         states = checkpoint(edges.groupBy(F.col("state_id").alias("next_state_id")).count())
@@ -85,7 +85,7 @@ def iterate_q_values(edges: DataFrame, discounts: Sequence[float], sweeps: int)
     """Rows (state_id, action, discount, q_value) after exactly `sweeps` sweeps from zero."""
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    with _Sweeper.over(edges, discounts) as sweeper:
+    with _Sweeper.over(edges, discounts, sweeps) as sweeper:
         return sweeper.q_table(sweeper.advance(sweeper.zeros, sweeps - 1))
 
 

@@ -25,3 +25,7 @@ def ring(spark, monkeypatch):
 
 def test_solving_counts_the_broadcasts_of_all_sweeps(ring):
     assert values(q_values.solve_q_values(ring, 0.2, 0.01), "q_value") == pytest.approx([1.25] * 50, abs=0.01)
+
+
+def test_iterating_counts_the_broadcasts_of_all_sweeps(ring):
+    assert values(q_values.iterate_q_values(ring, [0.5], 4), "q_value") == [1.875] * 50
