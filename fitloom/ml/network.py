@@ -40,8 +40,11 @@ class Layers(NamedTuple):
 
     def matrices(self) -> list[np.ndarray]:
         """Views of the weights, one matrix per layer, with the biases as its last row."""
-        ends = [_weight_count(self.widths[:depth]) for depth in range(2, len(self.widths))]
-        return [part.reshape(-1, width) for part, width in zip(np.split(self.values, ends), self.widths[1:])]
+        views, end = [], 0
+        for inputs, outputs in itertools.pairwise(self.widths):
+            start, end = end, end + (inputs + 1) * outputs
+            views.append(self.values[start:end].reshape(-1, outputs))
+        return views
 
     def scores(self, points: np.ndarray, thin: Callable = np.asarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The input of every layer, each passed through `thin`, and the plain outputs of the last."""
@@ -173,9 +176,14 @@ def mixed(examples: DataFrame, seed: int) -> DataFrame:
     return dealt.withColumn("_order", F.rand(seed)).sortWithinPartitions("_order").drop("_order")
 
 
-def run_epoch(train: RowBlocks, layers: Layers, plan: EpochPlan, objective: Objective) -> tuple[Layers, float]:
-    """The averaged weights after one epoch, and the mean per row of the sums that `objective` reported."""
-    count, total, moved = train.sum_by_task(partial(_train_locally, layers, plan, objective))
+def run_epoch(
+    train: RowBlocks, layers: Layers, plan: EpochPlan, objective: Objective, prepare: Callable[[Block], Block] = dict
+) -> tuple[Layers, float]:
+    """The averaged weights after one epoch, and the mean per row of the sums that `objective` reported.
+
+    `prepare` works out, once for a whole block, what stays the same throughout the epoch.
+    """
+    count, total, moved = train.sum_by_task(lambda own: _train_locally(layers, plan, objective, map(prepare, own)))
     return Layers(layers.widths, (layers.values + moved / count).astype(np.float32)), total / count
 
 

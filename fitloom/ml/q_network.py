@@ -53,33 +53,32 @@ class QNetwork(Stage, Estimator):
         with RowBlocks.kept(mixed(steps, s.seed)) as blocks:
             for epoch in guarded(s.epochs, "the Q-network"):
                 rate = s.learning_rate / (1 + epoch / _EPOCHS_TO_HALVE_THE_RATE)
-                objective = partial(_values_and_gradient, layers, centre, factors, s.discount, limits)
+                with_targets = partial(_with_targets, layers, centre, factors, s.discount, limits)
                 plan = EpochPlan(0, s.sweeps, s.batch_size, rate, (s.seed, epoch))
-                layers, level = run_epoch(blocks, layers, plan, objective)
+                layers, level = run_epoch(blocks, layers, plan, _values_and_gradient, with_targets)
                 levels = [*levels[-s.patience :], level]
                 if len(levels) > s.patience and np.ptp(levels) <= s.tolerance * np.ptp(limits):
                     break
         return QNetworkModel(widths=list(layers.widths), values=layers.values, centre=centre, factors=factors)
 
 
-def _values_and_gradient(
-    frozen: Layers,
-    centre: np.ndarray,
-    factors: np.ndarray,
-    discount: float,
-    limits: tuple[float, float],
-    layers: Layers,
-    batch: Block,
-) -> tuple[float, np.ndarray]:
-    """The summed values of the taken actions, and the gradient of their mean squared error."""
-    states, next_states = (np.float32((batch[name] - centre) * factors) for name in ("state", "next_state"))
+def _with_targets(
+    frozen: Layers, centre: np.ndarray, factors: np.ndarray, discount: float, limits: tuple[float, float], block: Block
+) -> Block:
+    """The scaled states, their actions, and the targets that the `frozen` network gives them."""
+    states, next_states = (np.float32((block[name] - centre) * factors) for name in ("state", "next_state"))
     next_values = np.clip(frozen.scores(next_states)[1].max(axis=1), *limits)
-    targets = batch["reward"] + discount * next_values * ~batch["done"]
-    inputs, values = layers.scores(states)
+    targets = block["reward"] + discount * next_values * ~block["done"]
+    return {"state": states, "action": block["action"], "target": targets}
+
+
+def _values_and_gradient(layers: Layers, batch: Block) -> tuple[float, np.ndarray]:
+    """The summed values of the taken actions, and the gradient of their mean squared error."""
+    inputs, values = layers.scores(batch["state"])
     taken = np.arange(len(values)), batch["action"]
-    errors = np.zeros_like(values)
-    errors[taken] = (values[taken] - targets) / len(values)
-    return float(values[taken].sum()), layers.gradient(inputs, errors)
+    errors, taken_values = np.zeros(values.shape, values.dtype), values[taken]
+    errors[taken] = (taken_values - batch["target"]) / len(values)
+    return float(taken_values.sum()), layers.gradient(inputs, errors)
 
 
 class QNetworkModel(Stage, Model):
