@@ -23,6 +23,8 @@ from fitloom.ml.outcomes import guarded
 from fitloom.ml.stages import Classifier, Predictor, Setting
 from fitloom.runtime import partition_count, small_table
 
+_WEIGHTS_AT_ONCE = 16_384
+
 
 class Layers(NamedTuple):
     """Layer widths, inputs first, and all weights in one vector. Hidden units are ELUs."""
@@ -75,7 +77,8 @@ class Layers(NamedTuple):
         """A loss's gradient by the weights, from the layers' inputs and its gradient by the plain outputs."""
         gradient = Layers(self.widths, np.empty_like(self.values))
         for matrix, slot, below in reversed(list(zip(self.matrices(), gradient.matrices(), inputs))):
-            slot[:-1], slot[-1] = below.T @ errors, errors.sum(axis=0)
+            np.matmul(below.T, errors, out=slot[:-1])
+            slot[-1] = errors.sum(axis=0)
             if below is not inputs[0]:
                 errors = (errors @ matrix[:-1].T) * np.minimum(below + 1, 1)
         return gradient.values
@@ -205,12 +208,24 @@ def _train_locally(
         for batch in np.array_split(order, math.ceil(len(order) / plan.batch_size)):
             loss, gradient = objective(layers, {name: values[batch] for name, values in block.items()})
             count, total, step, gradient = count + len(batch), total + loss, step + 1, gradient[plan.frozen_weights :]
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient * gradient - energy)
-            free -= plan.rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step) * momentum / (np.sqrt(energy) + 1e-7)
+            _adam_step(free, momentum, energy, gradient, plan.rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step))
     return count, total, (layers.values - start.values) * count
 
 
+def _adam_step(free: np.ndarray, momentum: np.ndarray, energy: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Update the weights and both averages in place, in stretches short enough to stay in the processor's cache."""
+    for start in range(0, len(free), _WEIGHTS_AT_ONCE):
+        some = slice(start, start + _WEIGHTS_AT_ONCE)
+        weights, mean, square, slope = free[some], momentum[some], energy[some], gradient[some]
+        first, second = slope - mean, np.square(slope)
+        mean += np.multiply(first, 0.1, out=first)
+        second -= square
+        square += np.multiply(second, 0.001, out=second)
+        np.sqrt(square, out=second)
+        second += 1e-7
+        weights -= np.divide(np.multiply(mean, rate, out=first), second, out=first)
+
+
 def _mean_loss(held_out: RowBlocks | None, layers: Layers) -> float | None:
     sums = held_out and held_out.sum(_summed_loss, layers)
     return sums[1] / sums[0] if sums else None
