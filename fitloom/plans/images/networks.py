@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fitloom.functions.arrays import argmax
 from fitloom.functions.hashing import SEED
 from fitloom.functions.labels import class_number
 from fitloom.functions.scores import binary_cross_entropy
-from fitloom.ml.blocks import training_rows
+from fitloom.ml.blocks import BLOCK_ROWS, training_rows
 from fitloom.ml.features import VectorStandardiser
 from fitloom.ml.line_ups import positive_probabilities
 from fitloom.ml.network import DenseNetwork, NetworkModel
@@ -128,7 +130,10 @@ def image_dropout_uncertainty(
     with training_rows(train, KEY, PIXELS) as rows:
         scaling = VectorStandardiser().fit(rows)
         model = network.fit(scaling.transform(rows))
-    scored = model.with_dropout_spread(model.transform(scaling.transform(test)), KEY, rate, passes, seed)
+    # The test images are one range of ids, so they lie in few partitions. Dealt out, a task holds about one block.
+    blocks = math.ceil(digits.index.where(in_split(TEST)).count() / BLOCK_ROWS)
+    dealt = test.repartition(max(blocks, spark.sparkContext.defaultParallelism), *KEY)
+    scored = model.with_dropout_spread(model.transform(scaling.transform(dealt)), KEY, rate, passes, seed)
     predicted = argmax("mean_probs").alias("predicted")
     predictions = checkpoint(scored.select(*KEY, "label", "mean_probs", "std_probs", predicted, "plain_predicted"))
     accuracies = accuracy_by_model(predictions, "label", {"dropout": "predicted", "plain": "plain_predicted"})
