@@ -33,3 +33,10 @@ def test_classification_keeps_the_classes_of_equal_rows_apart(monkeypatch, entro
     codes = source.integers(0, 8, (3, COUNT), np.uint8)
     labels = np.where(codes[0] < 2, 0, (codes[1] + source.integers(0, 2, COUNT)) % 3).astype(np.int32)
     assert_same_branch_from_fewer_rows(monkeypatch, growth.Rules(1, 18, 5, 3, 2, 8, 3, entropy, 0), codes, labels)
+
+
+def test_regression_sums_the_labels_of_equal_rows(monkeypatch):
+    source = np.random.default_rng(0)
+    codes = source.integers(0, 8, (3, COUNT), np.uint8)
+    labels = np.where(codes[0] < 2, 7.5, 2.5 * (codes[1] * codes[2] + source.integers(0, 9, COUNT)))
+    assert_same_branch_from_fewer_rows(monkeypatch, growth.Rules(1, 30, 5, 3, 2, 8, 0, False, 0), codes, labels)
