@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import pairwise
 from pathlib import Path
 
@@ -228,11 +229,13 @@ class Decoder:
                 ids[first] += self._size
         surfaces = self._surfaces.take(ids)
         data, offsets = to_bytes(surfaces)
-        try:
-            return from_bytes(data, offsets[bounds], pa.binary()).cast(pa.string())
-        except pa.ArrowInvalid:
-            rows = (zip(ids[start:stop], surfaces[start:stop].to_pylist()) for start, stop in pairwise(bounds))
-            return pa.array(map(self._repaired, rows), pa.string())
+        # A control piece has no bytes, so a character that it cuts in two would pass as valid.
+        gaps = offsets[1:][(np.diff(offsets) == 0) & (offsets[1:] < len(data))]
+        if not (data[gaps] & 0xC0 == 0x80).any():
+            with suppress(pa.ArrowInvalid):
+                return from_bytes(data, offsets[bounds], pa.binary()).cast(pa.string())
+        rows = (zip(ids[start:stop], surfaces[start:stop].to_pylist()) for start, stop in pairwise(bounds))
+        return pa.array(map(self._repaired, rows), pa.string())
 
     def _repaired(self, tokens: Iterator[tuple[int, bytes]]) -> str:
         """Replace each stray byte by U+FFFD. Bytes on both sides of a control piece do not form a character."""

@@ -54,6 +54,10 @@ def test_any_ids_are_decoded_as_by_the_library(pieces, library, lists):
     assert found.to_pylist() == [library.decode(ids) for ids in lists]
 
 
+def test_bytes_around_a_control_piece_are_decoded_as_by_the_library(pieces, library):
+    assert pieces.decoder.decode(pa.array([[197, 1, 131]])).to_pylist() == [library.decode([197, 1, 131])]
+
+
 def test_unknown_ids_and_models_are_refused(pieces):
     with pytest.raises(ValueError, match="outside the vocabulary"):
         pieces.decoder.decode(pa.array([[32_000]]))
